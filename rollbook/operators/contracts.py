@@ -84,6 +84,15 @@ def violations(frame: DataFrame, contract: Contract) -> DataFrame:
     return stack(found)
 
 
+def rule_names(contract: Contract) -> list[tuple[str, str]]:
+    """The column name and rule name of every check that :func:`violations` makes."""
+    checks = []
+    for each in contract:
+        names = ["present", "type", *(rule.name for rule in each.rules)]
+        checks += [(each.name, name) for name in ([*names, "unique"] if each.unique else names)]
+    return checks
+
+
 def schema_problems(frame: DataFrame, contract: Contract) -> list[tuple[str, str, str | None]]:
     """The column name, rule name and actual type of each missing or mistyped column."""
     types = dict(frame.dtypes)

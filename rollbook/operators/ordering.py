@@ -92,11 +92,8 @@ def running_total_of_slices(
         )
     )
     in_slice = Window.partitionBy(group, SLICE).orderBy(*order)
-    return (
-        sliced.join(carried, [group, SLICE])
-        .withColumn("before", F.col("_carried") + sum_before(weight, in_slice))
-        .drop("_carried")
-    )
+    before = (F.col("_carried") + sum_before(weight, in_slice)).alias("before")
+    return sliced.join(carried, [group, SLICE]).select(*sliced.columns, before, "total")
 
 
 def with_position(frame: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:

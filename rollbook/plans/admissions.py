@@ -99,6 +99,11 @@ def admission_rate_by_school_type(spark: SparkSession, source: Source) -> DataFr
     return _admission_rate_by_trait(open_school(spark, source), "escola_origem")
 
 
+def admission_rate_by_channel(spark: SparkSession, source: Source) -> DataFrame:
+    """The share of enrolled students who were admitted, by the channel that recruited them."""
+    return _admission_rate_by_trait(open_school(spark, source), "canal_captacao")
+
+
 def cohort_admission_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Students by year of entry and year of first admission since then (null: none so far)."""
     school = open_school(spark, source)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.contracts import is_invalid
 from rollbook.operators.frames import column, literal_frame
-from rollbook.operators.ordering import top_per_group
-from rollbook.plans.quality import correction_counts, validate_dataset
+from rollbook.plans.quality import correction_counts, top_validation_failures
 from rollbook.runtime import in_parallel, scratch_folder
 from rollbook.school.dataset import SchoolData, Source, open_school
 from rollbook.school.schema import Table
@@ -80,13 +79,6 @@ def cleaning_audit(
     return write_table(correction_counts(school), output, "corrections")
 
 
-def top_validation_failures(spark: SparkSession, source: Source, per_table: int = 5) -> DataFrame:
-    """For each table, the few contract failures that affect the most rows: what to fix first."""
-    order = [F.desc_nulls_first("row_count"), "column_name", "rule_name", "bad_text", "bad_number"]
-    failures = validate_dataset(spark, source)
-    return top_per_group(failures, ["table_name"], order, per_table, "failure_rank")
-
-
 def export_cleaned_csv(
     spark: SparkSession,
     source: Source,

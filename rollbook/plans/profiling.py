@@ -18,9 +18,9 @@ from rollbook.operators.profiling import (
 )
 from rollbook.operators.quantiles import numeric_summary
 from rollbook.operators.standardize import DATE, MATCH_KEY, NUMBER, TIMESTAMP, read_as
-from rollbook.school.cleaning import first_records
+from rollbook.school.cleaning import cleaned_columns, first_records
 from rollbook.school.dataset import SchoolData, Source, open_school
-from rollbook.school.schema import Field, Table
+from rollbook.school.schema import POSITION, Field, Table
 from rollbook.school.tables import ENROLMENTS, RESULTS, TABLES
 
 _COLUMN = ["table_name", "column_name"]
@@ -28,6 +28,24 @@ _LABEL_KINDS = ("category", "place", "acronym")
 _DATE_KINDS = (DATE.name, TIMESTAMP.name)
 
 
+def table_shapes(spark: SparkSession, source: Source) -> DataFrame:
+    """Each table's rows and columns before and after cleaning, without parsing a cell."""
+    school = open_school(spark, source)
+
+    def shapes(table: Table) -> DataFrame:
+        raw = school.raw(table).drop(POSITION)
+        layers = {
+            "raw": (raw.agg(F.count("*").alias("row_count")), raw.columns),
+            "cleaned": (school.cleaned_count(table), cleaned_columns(raw, table)),
+        }
+        return stack(
+            count.select(F.lit(layer).alias("layer"), "*", F.lit(len(names)).alias("column_count"))
+            for layer, (count, names) in layers.items()
+        )
+
+    return school.per_table(TABLES, shapes)
+
+
 def profile_raw_dataset(spark: SparkSession, source: Source) -> DataFrame:
     """Every column's rows and blanks as delivered, and its type, rows and nulls once cleaned."""
     school = open_school(spark, source)

@@ -22,6 +22,8 @@ from rollbook.scoring.importance import auc_drops
 from rollbook.scoring.labels import FOLDS, SEED, label_counts, with_folds
 from rollbook.scoring.logistic import LogisticModel, logistic_scores
 from rollbook.scoring.validation import Scorer, auc_over_folds, held_out_scores
+from rollbook.sources import files
+from rollbook.sources.parquet import write_table
 
 # Low, medium and high propensity.
 SCORE_BANDS = Bands((-math.inf, 0.33, 0.66, math.inf), ("Baixa", "Média", "Alta"))
@@ -126,6 +128,18 @@ class Evaluation:
             .orderBy(F.desc("auc_drop"), "feature")
         )
 
+    def publish(self, folder: files.Path) -> dict[str, DataFrame]:
+        """Write every output as a Parquet table under its own name, and return those tables."""
+        outputs = (
+            self.auc,
+            self.scores,
+            self.segments,
+            self.histogram,
+            self.coefficients,
+            self.importance,
+        )
+        return {each.__name__: write_table(each(), folder, each.__name__) for each in outputs}
+
     @cached_property
     def _folded(self) -> DataFrame:
         folded = with_folds(self.students, FEATURES.id, FEATURES.label, self.folds, self.seed)

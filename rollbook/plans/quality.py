@@ -1,4 +1,4 @@
-"""What is wrong with the data: broken rules, broken keys and records that contradict others."""
+"""What is wrong with the data: broken rules, broken keys and incomplete deliveries."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.text import has_content
-from rollbook.operators.contracts import VIOLATION_SCHEMA, violations
+from rollbook.operators.contracts import VIOLATION_SCHEMA, rule_names, violations
 from rollbook.operators.dedup import is_marked, key_repeats
 from rollbook.operators.frames import literal_frame, per_column, stack, stack_labelled
 from rollbook.operators.joins import flag_matches
-from rollbook.operators.standardize import ID, NUMBER, read_as, standardize
-from rollbook.school.cleaning import clean, read_cells
+from rollbook.operators.ordering import top_per_group
+from rollbook.operators.standardize import ID, NUMBER, read_as
+from rollbook.plans.consistency import results_over_limits, wrong_teacher_names
 from rollbook.school.dataset import SchoolData, Source, open_school
 from rollbook.school.schema import POSITION, Table
 from rollbook.school.tables import (
@@ -19,18 +20,14 @@ from rollbook.school.tables import (
     ATTENDANCE,
     ENROLMENTS,
     MANIFEST,
-    MOCK_EXAMS,
-    OFFERINGS,
     RESULTS,
     SCORE_RANGE,
     STUDENTS,
     TABLES,
-    TEACHERS,
     TYPED_TEACHER_NAME,
 )
 
 _SCORE_COLUMNS = {ENROLMENTS: "nota_diagnostico", RESULTS: "nota"}
-_TABLES_NAMING_TEACHERS = (OFFERINGS, MOCK_EXAMS)
 _POPULATIONS = {
     "registered": STUDENTS,
     "enrolled": ENROLMENTS,
@@ -46,9 +43,38 @@ def validate_dataset(spark: SparkSession, source: Source) -> DataFrame:
     All rules run and none stops the job. Tables that the source lacks are skipped.
     """
     school = open_school(spark, source)
-    if tables := school.present(TABLES):
-        return school.per_table(tables, lambda each: violations(school.cleaned(each), each.contract))
-    return literal_frame(spark, [], f"table_name string, {VIOLATION_SCHEMA}")
+    tables = school.present(TABLES)
+    if not tables:
+        return literal_frame(spark, [], f"table_name string, {VIOLATION_SCHEMA}")
+    return school.per_table(tables, lambda table: violations(school.cleaned(table), table.contract))
+
+
+def validation_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """Every rule of the data contract, passed or not, with the values and rows that break it."""
+    school = open_school(spark, source)
+    rule = ["table_name", "column_name", "rule_name"]
+    declared = literal_frame(
+        spark,
+        [(t.name, *each) for t in school.present(TABLES) for each in rule_names(t.contract)],
+        "table_name string, column_name string, rule_name string",
+    )
+    failures = validate_dataset(spark, school).withColumn("failure", F.lit(True))
+    return (
+        stack([declared, failures])
+        .groupBy(*rule)
+        .agg(
+            F.count("failure").alias("failing_values"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("failing_rows"),
+            (F.count("failure") == 0).alias("passed"),
+        )
+    )
+
+
+def top_validation_failures(spark: SparkSession, source: Source, per_table: int = 5) -> DataFrame:
+    """For each table, the few contract failures that affect the most rows: what to fix first."""
+    order = [F.desc_nulls_first("row_count"), "column_name", "rule_name", "bad_text", "bad_number"]
+    failures = validate_dataset(spark, source)
+    return top_per_group(failures, ["table_name"], order, per_table, "failure_rank")
 
 
 def correction_counts(school: SchoolData) -> DataFrame:
@@ -66,33 +92,6 @@ def out_of_range_scores(spark: SparkSession, source: Source) -> DataFrame:
     return school.per_table(_SCORE_COLUMNS, lambda table: _impossible_scores(school, table))
 
 
-def results_over_limits(spark: SparkSession, source: Source) -> DataFrame:
-    """Raw results with more correct answers than questions, or more time than the exam allows."""
-    school = open_school(spark, source)
-    identity = [POSITION, "resultado_id", "simulado_id"]
-    limits = {
-        "over_questions": ("acertos", "total_questoes"),
-        "over_time": ("tempo_finalizacao_min", "tempo_limite_min"),
-    }
-    used, allowed = zip(*limits.values(), strict=True)
-    results = read_cells(school.raw(RESULTS), RESULTS, [*identity, *used])
-    compared = school.with_parent(results, RESULTS, MOCK_EXAMS, *allowed).select(
-        *identity,
-        *(name for pair in limits.values() for name in pair),
-        *(
-            F.coalesce(F.col(amount) > F.col(limit), F.lit(False)).alias(flag)
-            for flag, (amount, limit) in limits.items()
-        ),
-    )
-    return compared.where(F.col("over_questions") | F.col("over_time"))
-
-
-def teacher_name_mismatches(spark: SparkSession, source: Source) -> DataFrame:
-    """Offerings and mock exams whose typed teacher name is not the one in the register."""
-    school = open_school(spark, source).require(TEACHERS, *_TABLES_NAMING_TEACHERS)
-    return school.per_table(_TABLES_NAMING_TEACHERS, lambda table: _name_mismatches(school, table))
-
-
 def repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Keys that several raw rows hold. One version is a plain re-send, and more are a conflict."""
     school = open_school(spark, source)
@@ -191,25 +190,6 @@ def reconcile_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     return actual.join(declared, "table_name", "left").withColumn("status", status)
 
 
-def admission_duplicate_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """One row: raw admissions that repeat a business key, against those that staff marked."""
-    business_key = ["aluno_id", "universidade", "curso_aprovado", "ano_vestibular"]
-    marker_column, marker = ADMISSIONS.duplicate_marker
-    raw = standardize(open_school(spark, source).raw(ADMISSIONS), dict.fromkeys(business_key, ID))
-    students = (
-        raw.groupBy(*business_key)
-        .agg(F.count("*").alias("rows"), F.count_if(F.col(marker_column) == marker).alias("marked"))
-        .groupBy("aluno_id")
-        .agg(*(F.sum(name).alias(name) for name in ("rows", "marked")), F.count("*").alias("keys"))
-    )
-    return students.agg(
-        F.sum("rows").alias("raw_rows"),
-        F.sum(F.col("rows") - F.col("keys")).alias("surplus_rows"),
-        F.sum("marked").alias("marked_rows"),
-        F.count_if(F.col("rows") > 1).alias("repeat_students"),
-    ).fillna(0)
-
-
 def _corrections(school: SchoolData, table: Table) -> DataFrame:
     raw, rows = school.raw(table), F.count("*")
     # Repeats are the unmarked raw rows less the cleaned ones; the final sum takes the difference.
@@ -221,8 +201,8 @@ def _corrections(school: SchoolData, table: Table) -> DataFrame:
     terms.append(school.cleaned_count(table).select(F.negative("row_count").alias("repeated_key")))
     if table in _SCORE_COLUMNS:
         terms.append(_impossible_scores(school, table).agg(rows.alias("score_out_of_range")))
-    if table in _TABLES_NAMING_TEACHERS:
-        terms.append(_name_mismatches(school, table).agg(rows.alias("teacher_name_differs")))
+    if TYPED_TEACHER_NAME in table.fields:
+        terms.append(wrong_teacher_names(school, table).agg(rows.alias("teacher_name_differs")))
     if table is RESULTS:
         terms.append(
             results_over_limits(school.spark, school).agg(
@@ -244,18 +224,3 @@ def _impossible_scores(school: SchoolData, table: Table) -> DataFrame:
         read_as(raw, name, NUMBER).alias("score"),
     )
     return scores.where(SCORE_RANGE.broken_by(F.col("score")))
-
-
-def _name_mismatches(school: SchoolData, table: Table) -> DataFrame:
-    """An export that leaves the typed name out has nothing to contradict the register with."""
-    columns = ["record_id", "professor_id", "given_name", "registered_name"]
-    raw, typed = school.raw(table), TYPED_TEACHER_NAME.name
-    if typed not in raw.columns:
-        return literal_frame(school.spark, [], ", ".join(f"{name} string" for name in columns))
-    records = clean(raw, table, [table.key, "professor_id", typed])
-    return (
-        school.with_parent(records, table, TEACHERS, "nome_professor")
-        .where(F.col(typed) != F.col("nome_professor"))
-        .select(table.key, "professor_id", typed, "nome_professor")
-        .toDF(*columns)
-    )

@@ -1,13 +1,7 @@
 -- The cleaned cells that break a range or a domain rule.
-WITH ranges (column_name, low, high) AS (VALUES
-    ('ano', 2021, 2025), ('ano_vestibular', 2021, 2025), ('carga_horaria_semanal', 0, 80),
-    ('bolsa_percentual', 0, 100), ('nota_diagnostico', 0, 100), ('nota', 0, 100),
-    ('nota_final_vestibular', 0, 1000), ('total_questoes', 1, 300), ('tempo_limite_min', 1, 600),
-    ('preco_lista', 0, NULL), ('acertos', 0, NULL), ('atraso_min', 0, NULL)
-)
 SELECT table_name, linha, column_name, 'range' AS rule_name, NULL::VARCHAR AS bad_text,
        coalesce(number_value, integer_value) AS bad_number
-FROM cleaned_cells JOIN ranges USING (column_name)
+FROM cleaned_cells JOIN value_ranges USING (column_name)
 WHERE bad_number < low OR bad_number > high
 UNION ALL
 SELECT table_name, linha, column_name, 'domain', text_value, NULL

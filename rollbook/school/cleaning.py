@@ -18,9 +18,13 @@ def clean(raw: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataFram
     Columns that the table does not declare pass through unchanged. Cells are read after the one
     shuffle, so no work is spent on records that lose to an earlier one.
     """
+    return read_cells(first_records(raw, table), table, columns or cleaned_columns(raw, table))
+
+
+def cleaned_columns(raw: DataFrame, table: Table) -> list[str]:
+    """The raw columns that the cleaned table keeps."""
     dropped = {POSITION, *(field.name for field in table.fields if field.redundant)}
-    wanted = columns or [name for name in raw.columns if name not in dropped]
-    return read_cells(first_records(raw, table), table, wanted)
+    return [name for name in raw.columns if name not in dropped]
 
 
 def first_records(raw: DataFrame, table: Table) -> DataFrame:

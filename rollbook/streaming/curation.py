@@ -53,8 +53,8 @@ class ValidatedStream(ArrivalJob):
         """The raw records that passed."""
         return self._read("accepted", self.table.raw_schema)
 
-    def quarantine(self) -> DataFrame:
-        """The raw records that failed, with the names of their ``failed_columns``."""
+    def read(self) -> DataFrame:
+        """The quarantine: the raw records that failed, and their ``failed_columns``."""
         return self._read("quarantine", f"{self.table.raw_schema}, failed_columns array<string>")
 
     def _judged(self, records: DataFrame) -> DataFrame:

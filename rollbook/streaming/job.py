@@ -28,6 +28,10 @@ class ArrivalJob(ABC):
     def apply(self, batch: DataFrame, number: int) -> None:
         """Bring the output up to date with one batch of raw records."""
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The job's result, as it is stored now."""
+
     def start(
         self, arrivals: files.Path, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:

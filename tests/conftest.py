@@ -3,6 +3,7 @@
 import pytest
 
 from rollbook.session import build_session
+from tests.odd_school import write_odd_school
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +21,11 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory):
+    return write_odd_school(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

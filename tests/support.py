@@ -10,9 +10,12 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import literal_frame
+from rollbook.plans.sql import SqlDefinitions
 from rollbook.school.schema import POSITION, Table
 from rollbook.school.tables import MANIFEST, TABLES
 
+SQL = SqlDefinitions()
+
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "VARCHAR[]": "array<string>",
@@ -53,6 +56,12 @@ def sql_result(statement: str, folder) -> tuple[list[tuple[str, str]], list[tupl
         return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
+def sql_rows(name: str, folder) -> list[dict]:
+    """The rows of a named SQL definition, by column name."""
+    types, found = sql_result(SQL.statement(name), folder)
+    return [dict(zip(dict(types), row, strict=True)) for row in found]
+
+
 def assert_matches_sql(frame: DataFrame, statement: str, folder) -> None:
     types, expected = sql_result(statement, folder)
     assert frame.dtypes == types
