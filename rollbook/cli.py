@@ -58,7 +58,9 @@ def curate(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land, clean and publish a delivery in one go."""
-    return refresh_from_raw_files(spark, options.delivery, options.output, options.strict)
+    return refresh_from_raw_files(
+        spark, options.delivery, options.output, options.strict, options.run_id
+    )
 
 
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -126,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(curate, "source", "output")
     sub.add_argument("--strict", **strict)
     sub.add_argument("--no-csv", action="store_true", help="write Parquet only")
-    command(refresh, "delivery", "output").add_argument("--strict", **strict)
+    sub = command(refresh, "delivery", "output")
+    sub.add_argument("--strict", **strict)
+    sub.add_argument("--run-id", help="a name for the run, under which it resumes after a stop")
     sub = command(report, "name", "source", name=REPORTS)
     sub.add_argument("--output", help="folder to write the whole result to, as Parquet")
     sub.add_argument("--parameters", type=json.loads, default={}, help='as in {"years": [2024]}')

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import NON_SPACE, SPACE, blank_if_null, has_content, null_if_blank
+from rollbook.functions.text import NON_SPACE, SPACE, blank_if_null, has_content
 
 _YEAR = r"((?!0000)\d{4})"
 _FIELD = r"(\d\d?)"
@@ -38,12 +38,10 @@ def parse_timestamp(cell: Column) -> Column:
     The time is added as a duration, so ``26:75`` rolls over into the next day. Seconds are
     dropped, and a missing or unreadable time gives midnight.
     """
-    clock = rf"\A{SPACE}*+{NON_SPACE}++{SPACE}++(\d\d?):(\d\d)"
-    hours, minutes = (
-        F.coalesce(null_if_blank(F.regexp_extract(cell, clock, group)).cast("int"), F.lit(0))
-        for group in (1, 2)
-    )
-    return parse_date(cell).cast("timestamp_ntz") + F.make_dt_interval(hours=hours, mins=minutes)
+    clock = F.regexp_extract(cell, rf"\A{SPACE}*+{NON_SPACE}++{SPACE}++(\d\d?:\d\d)", 1)
+    digits = F.lpad(F.replace(clock, F.lit(":")), 4, "0").cast("int")
+    time = F.make_dt_interval(hours=(digits / 100).cast("int"), mins=digits % 100)
+    return parse_date(cell).cast("timestamp_ntz") + time
 
 
 def date_layout(cell: Column) -> Column:

@@ -12,6 +12,8 @@ from rollbook.functions.text import SPACE
 
 # Spark's own cast would also accept "12d", "0x1p3", "NaN" and "inf".
 _DECIMAL = rf"\A{SPACE}*+([+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)?){SPACE}*+\z"
+# What most cells look like, which is much cheaper to recognise.
+_PLAIN_DECIMAL = r"\A\d++[.,]?\d*+\z"
 
 _LARGEST_DOUBLE = sys.float_info.max
 _BIGINT_RANGE = (-(2.0**63), math.nextafter(2.0**63, 0))
@@ -41,5 +43,8 @@ def padded_digits(cell: Column, width: int) -> Column:
 
 
 def _decimal(cell: Column) -> Column:
-    text = F.replace(F.regexp_extract(cell, _DECIMAL, 1), F.lit(","), F.lit("."))
-    return text.try_cast("double")
+    """Only text known to be a number reaches the cast, because a failed cast is very slow."""
+    text = F.when(cell.rlike(_PLAIN_DECIMAL), cell).when(
+        cell.rlike(_DECIMAL), F.regexp_extract(cell, _DECIMAL, 1)
+    )
+    return F.replace(text, F.lit(","), F.lit(".")).cast("double")

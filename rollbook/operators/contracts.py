@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +68,12 @@ class ColumnContract:
 Contract = Sequence[ColumnContract]
 
 
+class _Check(NamedTuple):
+    column_name: str
+    rule_name: str
+    broken: Column
+
+
 def violations(frame: DataFrame, contract: Contract) -> DataFrame:
     """Every distinct way in which the frame breaks the contract, with the rows affected.
 
@@ -105,14 +111,13 @@ def schema_problems(frame: DataFrame, contract: Contract) -> list[tuple[str, str
 
 def is_invalid(frame: DataFrame, contract: Contract) -> Column:
     """Whether a row breaks at least one value rule. Never null."""
-    broken = [rule.broken_by(column(name)) for name, rule in _value_checks(frame, contract)]
-    return reduce(or_, broken, F.lit(False)).eqNullSafe(True)
+    return _any_broken(_value_checks(frame, contract))
 
 
 def failed_columns(frame: DataFrame, contract: Contract) -> Column:
     """The sorted names of the columns in which a row breaks a value rule."""
     checks = _value_checks(frame, contract)
-    names = F.array(*(F.when(rule.broken_by(column(name)), name) for name, rule in checks))
+    names = F.array(*(F.when(check.broken, check.column_name) for check in checks))
     return F.sort_array(F.array_distinct(F.array_compact(names.cast("array<string>"))))
 
 
@@ -121,17 +126,25 @@ def _usable(frame: DataFrame, contract: Contract) -> list[ColumnContract]:
     return [each for each in contract if types.get(each.name) == each.data_type]
 
 
-def _value_checks(frame: DataFrame, contract: Contract) -> list[tuple[str, Rule]]:
-    return [(each.name, rule) for each in _usable(frame, contract) for rule in each.rules]
+def _value_checks(frame: DataFrame, contract: Contract) -> list[_Check]:
+    return [
+        _Check(each.name, rule.name, rule.broken_by(column(each.name)))
+        for each in _usable(frame, contract)
+        for rule in each.rules
+    ]
+
+
+def _any_broken(checks: Sequence[_Check]) -> Column:
+    return reduce(or_, (check.broken for check in checks), F.lit(False)).eqNullSafe(True)
 
 
-def _failing_values(frame: DataFrame, checks: Sequence[tuple[str, Rule]]) -> DataFrame:
+def _failing_values(frame: DataFrame, checks: Sequence[_Check]) -> DataFrame:
     """All value rules in one pass; only the distinct failures are shuffled."""
-    findings = [
-        F.when(rule.broken_by(column(name)), F.struct(*_finding(frame, name, rule.name)))
-        for name, rule in checks
-    ]
-    failures = frame.select(F.inline(F.array(*findings))).where(F.isnotnull("rule_name"))
+    findings = F.array(
+        *(F.when(broken, F.struct(*_finding(frame, name, rule))) for name, rule, broken in checks)
+    )
+    # Filtering out the valid rows would be pushed below the cleaning and parse every cell twice.
+    failures = frame.select(F.inline(F.when(_any_broken(checks), findings))).dropna(how="all")
     return failures.groupBy(*failures.columns).agg(F.count("*").alias("row_count"))
 
 

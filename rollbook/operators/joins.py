@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import literal_frame
@@ -52,7 +52,8 @@ def lookup(
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
-    pieces = {} if _fits_broadcast(parents) else hot_keys(key_source or rows, key)
+    keys = rows if key_source is None else key_source
+    pieces = {} if _fits_broadcast(parents) else hot_keys(keys, key)
     if not pieces:
         return rows.join(parents, key, how)
 
@@ -60,7 +61,7 @@ def lookup(
     splits = literal_frame(rows.sparkSession, pieces.items(), f"{key} {key_type}, _pieces int")
     count = F.coalesce("_pieces", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(F.broadcast(splits), key, "left").withColumn("_salt", salt).drop("_pieces")
 
     dealt = salted(rows, F.pmod(F.hash(*spread_by), count))

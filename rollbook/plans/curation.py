@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.contracts import is_invalid
 from rollbook.operators.frames import column, literal_frame
-from rollbook.plans.quality import correction_counts, top_validation_failures
-from rollbook.runtime import in_parallel, scratch_folder
+from rollbook.plans.quality import ROW_REMOVING_RULES, correction_counts, top_validation_failures
+from rollbook.runtime import in_parallel, scratch_folder, side_by_side
+from rollbook.school.cleaning import clean
 from rollbook.school.dataset import SchoolData, Source, open_school
 from rollbook.school.schema import Table
 from rollbook.school.tables import CLASSES, TABLES
@@ -18,7 +23,7 @@ from rollbook.sources.parquet import write_table
 
 REPORT_FOLDER = "report"
 
-_SHAPE_SCHEMA = (
+_SUMMARY_SCHEMA = (
     "table_name string, raw_rows bigint, row_count bigint, column_count int, "
     "null_cells bigint, invalid_rows bigint, passed boolean"
 )
@@ -47,27 +52,27 @@ def curate_dataset(
     school = open_school(spark, source).require(*TABLES)
     output = _output_folder(school, output_folder, "curated")
 
-    def curate(table: Table) -> tuple[DataFrame, tuple]:
-        raw_rows = school.raw(table).count()
-        written = write_table(school.cleaned(table), output, table.name)
+    def write_cleaned(table: Table) -> DataFrame:
+        return write_table(clean(school.raw(table), table), output, table.name)
+
+    written = dict(zip(TABLES, in_parallel(spark, write_cleaned, TABLES), strict=True))
+    curated, report = school.using_cleaned(written), files.join(output, REPORT_FOLDER)
+
+    def copy_and_measure(table: Table) -> _Shape:
         if csv_copies:
-            write_csv(written, output, table.name)
-        return written, (table.name, raw_rows, *_shape(written, table))
-
-    tables, shapes = zip(*in_parallel(spark, curate, TABLES), strict=True)
-    curated = school.using_cleaned(dict(zip(TABLES, tables, strict=True)))
-    sections = {
-        "shapes": lambda: literal_frame(spark, shapes, _SHAPE_SCHEMA),
-        "corrections": lambda: correction_counts(curated),
-        "failures": lambda: top_validation_failures(spark, curated),
-    }
-    report = files.join(output, REPORT_FOLDER)
-    written_shapes, _, failures = in_parallel(
-        spark, lambda name: write_table(sections[name]().repartition(1), report, name), sections
+            write_csv(written[table], output, table.name)
+        return _Shape.of(written[table], table)
+
+    corrections, failures, shapes = side_by_side(
+        spark,
+        lambda: _write_section(correction_counts(curated), report, "corrections"),
+        lambda: _write_section(top_validation_failures(spark, curated), report, "failures"),
+        lambda: dict(zip(TABLES, in_parallel(spark, copy_and_measure, TABLES), strict=True)),
     )
+    summary = _write_section(_summary(shapes, corrections), report, "shapes")
     if strict and (failed := sorted({row.table_name for row in failures.collect()})):
         raise ContractError(f"validation failed for {', '.join(failed)}; see {report}")
-    return written_shapes
+    return summary
 
 
 def cleaning_audit(
@@ -76,7 +81,7 @@ def cleaning_audit(
     """Count every correction that cleaning makes, and write the counts as ``corrections``."""
     school = open_school(spark, source)
     output = _output_folder(school, output_folder, "audit")
-    return write_table(correction_counts(school), output, "corrections")
+    return _write_section(correction_counts(school), output, "corrections")
 
 
 def export_cleaned_csv(
@@ -99,11 +104,35 @@ def _output_folder(school: SchoolData, chosen: files.Path | None, purpose: str)
     return chosen
 
 
-def _shape(written: DataFrame, table: Table) -> tuple[int, int, int, int, bool]:
-    """A table's rows, columns, null cells and invalid rows, and whether it has none of those."""
-    rows, invalid, *filled = written.agg(
-        F.count("*"),
-        F.count_if(is_invalid(written, table.contract)),
-        *(F.count(column(name)) for name in written.columns),
-    ).first()
-    return rows, len(filled), rows * len(filled) - sum(filled), invalid, invalid == 0
+def _write_section(rows: DataFrame, folder: files.Path, name: str) -> DataFrame:
+    """A section of the report has a few rows per table, and goes into a single file."""
+    return write_table(rows.repartition(1), folder, name)
+
+
+class _Shape(NamedTuple):
+    row_count: int
+    column_count: int
+    null_cells: int
+    invalid_rows: int
+
+    @classmethod
+    def of(cls, written: DataFrame, table: Table) -> _Shape:
+        rows, invalid, *filled = written.agg(
+            F.count("*"),
+            F.count_if(is_invalid(written, table.contract)),
+            *(F.count(column(name)) for name in written.columns),
+        ).first()
+        return cls(rows, len(filled), rows * len(filled) - sum(filled), invalid)
+
+
+def _summary(shapes: Mapping[Table, _Shape], corrections: DataFrame) -> DataFrame:
+    """Raw rows are the written plus the removed ones, which saves another scan of the input."""
+    removed = Counter()
+    for table_name, rule_name, row_count in corrections.collect():
+        if rule_name in ROW_REMOVING_RULES:
+            removed[table_name] += row_count
+    rows = [
+        (table.name, shape.row_count + removed[table.name], *shape, shape.invalid_rows == 0)
+        for table, shape in shapes.items()
+    ]
+    return literal_frame(corrections.sparkSession, rows, _SUMMARY_SCHEMA)

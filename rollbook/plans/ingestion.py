@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollbook.operators.frames import literal_frame, stack_labelled
+from rollbook.operators.frames import literal_frame
 from rollbook.plans.admissions import admission_rate_by_year
 from rollbook.plans.curation import curate_dataset
 from rollbook.plans.exams import score_by_subject
@@ -15,6 +15,7 @@ from rollbook.school.tables import TABLES
 from rollbook.sources import files
 from rollbook.sources.csv import read_numbered_csv, write_csv
 from rollbook.sources.parquet import table_path, write_table
+from rollbook.sources.progress import Progress
 
 # A sample delivery's files are named with this prefix before the table name.
 SAMPLE_PREFIX = "amostra_"
@@ -23,24 +24,35 @@ PUBLISHED_ANSWERS = (admission_rate_by_year, score_by_subject)
 
 
 def refresh_from_raw_files(
-    spark: SparkSession, delivery_folder: files.Path, work_folder: files.Path, strict: bool = False
+    spark: SparkSession,
+    delivery_folder: files.Path,
+    work_folder: files.Path,
+    strict: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Land, clean and publish a delivery; returns the rows that each stage wrote per table.
 
-    The stages write ``landed``, ``cleaned`` and ``published`` in the work folder. Each reads only
-    what the one before wrote and replaces its own output, so a stopped run is simply started
-    again. A stage that fails stops the run.
+    The stages write ``landed``, ``cleaned`` and ``published`` in the work folder, and one that
+    fails stops the run. Each reads only what the one before wrote and replaces its own output, so
+    a stopped run is simply started again. Under the same ``run_id`` (the delivery's date, say), it
+    then skips the stages that it had finished.
     """
     landed, cleaned, published = (
         files.join(work_folder, stage) for stage in ("landed", "cleaned", "published")
     )
     files.require_apart(spark, delivery_folder, cleaned)
+    check_delivery(spark, delivery_folder)
     stages = {
-        "landed": ingest_raw_dataset(spark, delivery_folder, landed),
-        "cleaned": curate_dataset(spark, landed, cleaned, strict=strict),
-        "published": publish_answers(spark, cleaned, published),
+        "landed": lambda: ingest_raw_dataset(spark, delivery_folder, landed),
+        "cleaned": lambda: curate_dataset(spark, landed, cleaned, strict=strict),
+        "published": lambda: publish_answers(spark, cleaned, published),
     }
-    return stack_labelled("stage", stages).select("stage", "table_name", "row_count")
+    progress = Progress(spark, files.join(work_folder, "progress.json"), run_id)
+    for stage, run in stages.items():
+        if stage not in progress.finished:
+            progress.record(stage, run().select("table_name", "row_count").collect())
+    counts = [(stage, *row) for stage, rows in progress.finished.items() for row in rows]
+    return literal_frame(spark, counts, "stage string, table_name string, row_count bigint")
 
 
 def ingest_raw_dataset(
@@ -52,7 +64,7 @@ def ingest_raw_dataset(
     position column so that the order of the delivered file is not lost.
     """
     files.require_apart(spark, delivery_folder, landing_folder)
-    kind, delivered = delivered_files(spark, delivery_folder)
+    kind, delivered = check_delivery(spark, delivery_folder)
 
     def land(table: Table) -> tuple:
         records = read_numbered_csv(spark, files.join(delivery_folder, delivered[table]), POSITION)
@@ -67,7 +79,7 @@ def ingest_raw_dataset(
     )
 
 
-def delivered_files(
+def check_delivery(
     spark: SparkSession, delivery_folder: files.Path
 ) -> tuple[str, dict[Table, str]]:
     """Whether the delivery is ``full`` or a ``sample``, and the file of each table.

@@ -109,7 +109,8 @@ class Evaluation:
         return literal_frame(
             self.spark,
             rows,
-            "term string, coefficient double, odds_ratio double, magnitude_rank int, top_ten boolean",
+            "term string, coefficient double, odds_ratio double, "
+            "magnitude_rank int, top_ten boolean",
         )
 
     def importance(self, repeats: int = 30) -> DataFrame:

@@ -27,6 +27,8 @@ from rollbook.school.tables import (
     TYPED_TEACHER_NAME,
 )
 
+ROW_REMOVING_RULES = ("marked_duplicate", "repeated_key")
+
 _SCORE_COLUMNS = {ENROLMENTS: "nota_diagnostico", RESULTS: "nota"}
 _POPULATIONS = {
     "registered": STUDENTS,
@@ -177,17 +179,20 @@ def reconcile_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     actual = school.per_table(
         TABLES, lambda table: school.raw(table).agg(F.count("*").alias("actual_rows"))
     )
+    # Mistyped counts can add up to more than 64 bits, so they are summed as decimals.
     declared = (
         school.cleaned(MANIFEST, "tabela", "linhas_declaradas")
         .groupBy(F.lower("tabela").alias("table_name"))
-        .agg(F.sum("linhas_declaradas").alias("declared_rows"))
+        .agg(F.sum(F.col("linhas_declaradas").cast("decimal(20, 0)")).alias("declared_rows"))
     )
     status = (
         F.when(F.isnull("declared_rows"), "undeclared")
         .when(F.col("actual_rows") < F.col("declared_rows"), "truncated")
         .otherwise("complete")
     )
-    return actual.join(declared, "table_name", "left").withColumn("status", status)
+    return actual.join(declared, "table_name", "left").withColumns(
+        {"declared_rows": F.col("declared_rows").try_cast("bigint"), "status": status}
+    )
 
 
 def _corrections(school: SchoolData, table: Table) -> DataFrame:

@@ -24,7 +24,7 @@ class SqlDefinitions:
         return name in self._texts
 
     def statement(self, name: str) -> str:
-        """One self-contained query, with the files that it builds on as common table expressions."""
+        """One self-contained query, with the files that it builds on in its WITH clause."""
         steps = ",\n".join(f"{step} AS (\n{self._texts[step]}\n)" for step in self._steps(name))
         return f"WITH {steps}\nSELECT * FROM {name}"
 

@@ -1,4 +1,4 @@
 """Training, cross-validating and explaining a binary score with MLlib.
 
-Rows stay on the executors throughout. Only fitted parameters are collected, and their size is bounded.
+Rows stay on the executors. Only fitted parameters are collected, and their size is bounded.
 """

@@ -15,7 +15,8 @@ SEED = 42
 
 def label_counts(frame: DataFrame, label: str) -> dict[int, int]:
     """The number of rows with label 0 and with label 1."""
-    return dict(enumerate(frame.agg(*(F.count_if(F.col(label) == each) for each in (0, 1))).first()))
+    counts = frame.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first()
+    return dict(enumerate(counts))
 
 
 def balanced_weight(label: str, counts: Mapping[int, int]) -> Column:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from statistics import fmean
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
@@ -47,7 +48,7 @@ class LogisticModel:
         ).fit(preparation.with_vector(training, features.label, weight))
         values = fitted.coefficients.toArray().tolist()
         coefficients = dict(zip(preparation.terms, values, strict=True))
-        return cls(features, preparation, coefficients, fitted.intercept)
+        return cls(features, preparation, coefficients, fitted.intercept)._centred()
 
     def score(self, frame: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns and ``score``, the probability of label 1."""
@@ -60,13 +61,28 @@ class LogisticModel:
         columns = [effect.alias(name) for name, effect in self._effects().items()]
         return self.preparation.scale_numbers(frame).select(*kept, *columns)
 
+    def _centred(self) -> LogisticModel:
+        """Move the mean of each feature's category coefficients into the intercept.
+
+        That changes no training score and minimises the penalty. The more rows there are, the
+        flatter the objective is in this direction, and an iterative solver stops short on it.
+        """
+        coefficients, intercept = dict(self.coefficients), self.intercept
+        for name in self.features.categorical:
+            terms = self.preparation.one_hot.terms_of(name).values()
+            shift = fmean(coefficients[term] for term in terms)
+            coefficients |= {term: coefficients[term] - shift for term in terms}
+            intercept += shift
+        return replace(self, coefficients=coefficients, intercept=intercept)
+
     def _effects(self) -> dict[str, Column]:
         effects = dict.fromkeys(self.features.numeric, F.lit(0.0))
         for term, name in self.preparation.fill.terms.items():
             effects[name] = effects[name] + F.col(term) * self.coefficients[term]
         one_hot = self.preparation.one_hot
-        for name, categories in one_hot.categories.items():
-            table = {value: self.coefficients[f"{name}_{value}"] for value in categories}
+        for name in self.features.categorical:
+            terms = one_hot.terms_of(name)
+            table = {value: self.coefficients[term] for value, term in terms.items()}
             effects[name] = F.coalesce(look_up(one_hot.category(name), table, "double"), F.lit(0.0))
         return effects
 

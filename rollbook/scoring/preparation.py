@@ -111,7 +111,11 @@ class OneHot:
     @property
     def terms(self) -> list[str]:
         """The names of the inputs, in order."""
-        return [f"{name}_{value}" for name, values in self.categories.items() for value in values]
+        return [term for name in self.categories for term in self.terms_of(name).values()]
+
+    def terms_of(self, name: str) -> dict[str, str]:
+        """Each category of one feature, with the name of its input."""
+        return {value: f"{name}_{value}" for value in self.categories[name]}
 
     def category(self, name: str) -> Column:
         """The feature's value, with null read as the missing category."""

@@ -36,6 +36,8 @@ _WRITE_OPTIONS = {
     **files.MARK_COMPLETE,
     "header": "true",
     "lineSep": "\n",
+    # Keeps the parts small enough to be read back one per task.
+    "maxRecordsPerFile": "1000000",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,22 @@ def has_file_over(spark: SparkSession, path: Path, size: int) -> bool:
     return not listing.where(listing.length > size).isEmpty()
 
 
+def read_text(spark: SparkSession, path: Path) -> str:
+    """The content of a small text file; empty if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: Path, text: str) -> None:
+    """Write a small text file, replacing its content."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, folder: Path) -> None:
     """Create the folder and its parents."""
     file_system, location = _locate(spark, folder)

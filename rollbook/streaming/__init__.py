@@ -1,5 +1,5 @@
 """Jobs that keep tables current while raw Parquet files arrive in a folder.
 
 Each job keeps its output and its Spark checkpoint in one folder. Started again on that folder, it
-resumes where it stopped. Exports can be months late, so no job has a watermark that would drop them.
+resumes where it stopped. Exports can be months late, so no job has a watermark to drop them.
 """

@@ -35,7 +35,7 @@ class ArrivalJob(ABC):
     def start(
         self, arrivals: files.Path, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        """Look for new files ``every`` so often (``"5 minutes"``), or take what is there and end."""
+        """Look for files ``every`` so often (``"5 minutes"``), or take what is there and end."""
         reader = self.spark.readStream.schema(self.table.raw_schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

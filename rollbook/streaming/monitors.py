@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.functions.measures import one_if
 from rollbook.operators.dedup import DISPLACED, earlier_arrivals
 from rollbook.operators.frames import stack
 from rollbook.operators.joins import lookup
@@ -65,14 +66,13 @@ class AttendanceMonitor(ArrivalJob):
         return totals.withColumn("attendance_rate", F.try_divide("attended", "records"))
 
     def _ledger_changes(self, batch: DataFrame) -> DataFrame:
-        columns = ["presenca_id", POSITION, "aula_id", "aluno_id", "status_presenca"]
-        ids = read_cells(batch, ATTENDANCE, ["presenca_id", "aula_id"])
-        records = clean(batch, ATTENDANCE, columns)
-        entries = lookup(records, self._classes, "aula_id", [POSITION], "left", ids).select(
-            "presenca_id", POSITION, *self._GROUP, attended().cast("bigint").alias("attended")
-        )
-        counted = self._ledger.rows_for(ids).select(*entries.columns)
-        return earlier_arrivals(entries, counted, "presenca_id", POSITION)
+        key = ATTENDANCE.key
+        ids = read_cells(batch, ATTENDANCE, [key, "aula_id"])
+        records = clean(batch, ATTENDANCE, [*ids.columns, POSITION, "aluno_id", "status_presenca"])
+        counted = self._ledger.rows_for(ids).drop(DISPLACED, BATCH)
+        changes = earlier_arrivals(records, counted, key, POSITION)
+        entries = lookup(changes, self._classes, "aula_id", [POSITION], "left", key_source=ids)
+        return entries.withColumn("attended", one_if(attended()))
 
     def _movements(self, changes: DataFrame) -> DataFrame:
         added = changes.select(*self._GROUP, F.lit(1).alias("records"), "attended")
@@ -122,9 +122,10 @@ class DailyScoreMonitor(ArrivalJob):
             )
             .where(F.isnotnull("exam_day"))
         )
-        self._days.add(sittings.join(self._exams, "simulado_id", "left").drop("simulado_id"), number)
+        by_subject = sittings.join(self._exams, "simulado_id", "left").drop("simulado_id")
+        self._days.add(by_subject, number)
 
     def read(self) -> DataFrame:
-        """Per ``exam_day`` and subject: ``records``, ``scores``, ``out_of_range``, ``mean_score``."""
+        """Per day and subject: ``records``, ``scores``, ``out_of_range``, ``mean_score``."""
         days = self._days.read().withColumn("mean_score", F.try_divide("points", "scores"))
         return days.drop("points", BATCH)

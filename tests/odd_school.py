@@ -30,6 +30,7 @@ _ROWS = {STUDENTS: 70, ADMISSIONS: 90, ENROLMENTS: 500, RESULTS: 900, ATTENDANCE
 _EMPTY = [None, "", " \t", " ", "-", "NA"]
 _TEXTS = ["Turma A", " turma  a", 'disse: "oi", saiu', "duas\r\nlinhas", "c:\\temp\\", "🤒", "null"]
 _NAMES = ["ana-lu d'ávila", "ANA-LU  D'ÁVILA", "Ana Lu Davila", "ﬁlipe 2º"]
+_DATE_LAYOUTS = ["{y}-{m:02}-{d:02}", "{d}/{m}/{y}", "{m:02}-{d:02}-{y}", "{y}/{m}-{d}"]
 _CELLS = {
     "name": _NAMES,
     "email": [" A@Example.COM", "sem email"],
@@ -44,7 +45,7 @@ _CELLS = {
 def write_odd_school(folder: Path, seed: int = 0) -> Path:
     draws = random.Random(seed)
     for table in (*TABLES, MANIFEST):
-        count = _ROWS.get(table, 40)
+        count = _size(table)
         columns = {POSITION: pa.array(draws.sample(range(-count, 5 * count), count), pa.int64())}
         for field in table.fields:
             cells = [_cell(draws, table, field) for _ in range(count)]
@@ -53,12 +54,16 @@ def write_odd_school(folder: Path, seed: int = 0) -> Path:
     return folder
 
 
+def _size(table: Table) -> int:
+    return _ROWS.get(table, 40)
+
+
 def _cell(draws: random.Random, table: Table, field: Field) -> str | None:
     kind = field.kind.name
     if draws.random() < 0.1:
         return draws.choice(_EMPTY)
     if kind == "id":
-        number = 0 if draws.random() < 1 / 3 else draws.randrange(_ROWS.get(field.parent or table, 40))
+        number = 0 if draws.random() < 1 / 3 else draws.randrange(_size(field.parent or table))
         return draws.choices([f"X{number}", f"x{number}", f" X{number} "], [30, 1, 1])[0]
     if field.rule is SCHOOL_YEARS:
         return draws.choice(["2021", "2022.0", " 2023", "2024,0", "2025", "2025", "23", "2026"])
@@ -67,12 +72,13 @@ def _cell(draws: random.Random, table: Table, field: Field) -> str | None:
         number = f"{draws.uniform(0, 110):.3f}".replace(".", draws.choice(".,"))
         return draws.choice(odd) if draws.random() < 0.2 else number
     if kind in ("date", "timestamp"):
-        layout = draws.choice(["{y}-{m:02}-{d:02}", "{d}/{m}/{y}", "{m:02}-{d:02}-{y}", "{y}/{m}-{d}"])
+        layout = draws.choice(_DATE_LAYOUTS)
         day = layout.format(y=2023, m=draws.randint(1, 4), d=draws.choice([1, 2, 3, 13, 31]))
         return day + draws.choice(["", " 8:00", " 08:00:59", " 26:75", " 14h30"])
     if isinstance(field.rule, Domain):
         label = draws.choice([*field.rule.labels, "Outro", "outro", "Cadastro duplicado?"])
-        return draws.choice([label, label.upper(), f" {label}. ", unicodedata.normalize("NFD", label)])
+        decomposed = unicodedata.normalize("NFD", label)
+        return draws.choice([label, label.upper(), f" {label}. ", decomposed])
     if field.name == "tabela":
         return draws.choice(["Aulas", " matriculas", "PRESENCAS_AULAS", "outra"])
     return draws.choice(_CELLS.get(kind, _TEXTS))

@@ -12,14 +12,16 @@ from tests.support import assert_same_rows, rows
 
 HEADER = ["first", "with.dot", 'a, "quoted" name']
 # Deliberately awkward text, made up for the test.
-PIECES = ["a", ",", '"', "\n", "\r", "\r\n", " ", "\t", "\\", "#", "'", "é", "🤒", "NA", "null", "\x00"]
+PIECES = [*"a,\"\n\r \t\\#'é🤒\x00", "\r\n", "NA", "null"]
 _DRAWS = random.Random(6)
 RECORDS = [
     tuple("".join(_DRAWS.choices(PIECES, k=_DRAWS.randint(0, 4))) for _ in HEADER)
     for _ in range(3000)
 ] + [("", "", ""), ("007", "line\n" * 5000, "x" * 100_000), tuple(HEADER)]
 
-either_reader = pytest.mark.parametrize("split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "split"])
+either_reader = pytest.mark.parametrize(
+    "split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "split"]
+)
 
 
 @pytest.fixture(autouse=True)
@@ -27,12 +29,13 @@ def tiny_splits(configure):
     configure({"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"})
 
 
+def quoted(cell):
+    return '"' + cell.replace('"', '""') + '"' if set(cell) & set(',"\r\n') else cell
+
+
 def write_file(path, records, header=HEADER, ending="\n", encoding="utf-8"):
-    with open(path, "w", newline="", encoding=encoding) as file:
-        # Quoting is decided for CRLF, so that cells with either character get their quotes.
-        for record in [header, *records]:
-            cells = ['"' + c.replace('"', '""') + '"' if set(c) & set(',"\r\n') else c for c in record]
-            file.write(",".join(cells) + ending)
+    lines = (",".join(map(quoted, record)) + ending for record in [header, *records])
+    path.write_bytes("".join(lines).encode(encoding))
     return path
 
 

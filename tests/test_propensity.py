@@ -72,7 +72,10 @@ def test_bands_segments_and_histogram_use_the_unrounded_scores(evaluation, publi
 
 
 def test_both_models_are_judged_on_the_same_folds(evaluation, published, students):
-    models = {"logistic": evaluation.logistic_probabilities, "forest": evaluation.forest_probabilities}
+    models = {
+        "logistic": evaluation.logistic_probabilities,
+        "forest": evaluation.forest_probabilities,
+    }
     expected = []
     for name, frame in models.items():
         scores = frame.toPandas().set_index("aluno_id")

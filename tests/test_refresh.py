@@ -2,15 +2,18 @@
 
 import csv
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators.frames import literal_frame
+from rollbook.plans import ingestion
 from rollbook.plans.catalog import REPORTS
 from rollbook.plans.curation import ContractError, curate_dataset, export_cleaned_csv
 from rollbook.plans.ingestion import (
-    delivered_files,
+    check_delivery,
     ingest_raw_dataset,
     publish_answers,
     refresh_from_raw_files,
@@ -42,7 +45,8 @@ def deliver(source, folder, sample=False):
 def refreshed(spark, odd_folder, tmp_path_factory):
     """A run on a work folder in which a stopped run has left unfinished outputs."""
     work = tmp_path_factory.mktemp("work")
-    for output in ("landed/aulas.csv", "cleaned/aulas.parquet", "published/score_by_subject.parquet"):
+    left = ["landed/aulas.csv", "cleaned/aulas.parquet", "published/score_by_subject.parquet"]
+    for output in left:
         (work / output).mkdir(parents=True)
         (work / output / "part-00000").write_text("half written")
     delivery = deliver(odd_folder, tmp_path_factory.mktemp("delivery"))
@@ -76,7 +80,9 @@ def test_the_reported_counts_are_those_of_the_written_outputs(spark, refreshed):
         ("cleaned/report/failures", "top_validation_failures"),
     ],
 )
-def test_written_answers_equal_those_from_the_raw_tables(spark, odd_folder, refreshed, path, definition):
+def test_written_answers_equal_those_from_the_raw_tables(
+    spark, odd_folder, refreshed, path, definition
+):
     written = spark.read.parquet(f"{refreshed[0]}/{path}.parquet")
     assert_matches_sql(written, SQL.statement(definition), odd_folder)
 
@@ -109,7 +115,7 @@ def test_sample_files_count_only_without_any_full_file(spark, odd_folder, tmp_pa
         (table.name, f"amostra_{table.name}.csv", "sample", sizes[table], len(table.columns))
         for table in TABLES
     ]
-    assert delivered_files(spark, deliver(odd_folder, delivery))[0] == "full"
+    assert check_delivery(spark, deliver(odd_folder, delivery))[0] == "full"
 
 
 def test_a_partial_delivery_is_refused_before_anything_is_written(spark, odd_folder, tmp_path):
@@ -121,6 +127,31 @@ def test_a_partial_delivery_is_refused_before_anything_is_written(spark, odd_fol
     assert not (tmp_path / "work").exists()
 
 
+def test_only_the_same_run_skips_finished_stages(spark, odd_folder, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name):
+        def run(*_, **__):
+            started.append(name)
+            if started == ["land", "curate"]:
+                raise OSError("machine lost")
+            return literal_frame(spark, [(name, 1)], "table_name string, row_count bigint")
+
+        return run
+
+    monkeypatch.setattr(ingestion, "ingest_raw_dataset", stage("land"))
+    monkeypatch.setattr(ingestion, "curate_dataset", stage("curate"))
+    monkeypatch.setattr(ingestion, "publish_answers", stage("publish"))
+    refresh = partial(refresh_from_raw_files, spark, deliver(odd_folder, tmp_path / "in"), tmp_path)
+    with pytest.raises(OSError):
+        refresh(run_id="monday")
+    resumed = rows(refresh(run_id="monday"))
+    assert started == ["land", "curate", "curate", "publish"]
+    for run_id in ("tuesday", None, None, "monday"):
+        assert rows(refresh(run_id=run_id)) == resumed
+    assert started[4:] == ["land", "curate", "publish"] * 4
+
+
 def test_nothing_is_published_from_an_unfinished_base(spark, tmp_path):
     for table in TABLES:
         (tmp_path / f"{table.name}.parquet").mkdir()

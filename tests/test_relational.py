@@ -19,7 +19,7 @@ def skewed(spark):
     """90,000 rows, a third of them on key 0. Keys from 900 have no parent."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
     facts = spark.range(90_000, numPartitions=4).withColumn("key", key)
-    return facts, spark.range(900).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
+    return facts, spark.range(900).selectExpr("id AS key", "id * 2 AS twice")
 
 
 def test_keep_first_takes_the_earliest_row_whole(spark):
@@ -41,7 +41,7 @@ def test_marker_is_dropped_in_any_spelling(spark):
 
 
 def test_key_repeats_tell_resends_from_conflicts(spark):
-    records = [(1, "a", "x"), (5, "a", "x"), (2, "b", "x"), (3, "b", "X"), (9, "b", "x"), (4, "c", "")]
+    records = zip([1, 5, 2, 3, 9, 4], "aabbbc", "xxxXxy", strict=True)
     frame = literal_frame(spark, records, "position int, key string, cell string")
     assert_same_rows(key_repeats(frame, "key", "position"), [("a", 2, 1, 5, 1), ("b", 3, 2, 9, 2)])
 

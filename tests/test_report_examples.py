@@ -150,7 +150,7 @@ def test_the_choice_of_years_affects_only_the_yearly_panel(spark, school):
 
 
 def test_the_dashboard_names_every_missing_table(spark, school):
-    partial = {name: frame for name, frame in school.items() if name not in ("professores", "aulas")}
+    partial = {name: school[name] for name in school.keys() - {"professores", "aulas"}}
     with pytest.raises(MissingTablesError, match="professores, aulas"):
         REPORTS["dashboard_datasets"](spark, partial)
 

@@ -124,12 +124,12 @@ def test_importance_agrees_with_shuffling_and_rescoring(people, model, plain, as
     assert set(drops[drops.feature.isin(["constant", "absent"])]["drop"]) == {0}
 
 
-@pytest.mark.parametrize("max_leaves", [Forest.max_leaves, 64])
-def test_forest_finds_on_unseen_rows_what_a_line_cannot(people, max_leaves):
+@pytest.mark.parametrize("leaves", [Forest.leaves_per_tree, 64])
+def test_forest_finds_on_unseen_rows_what_a_line_cannot(people, leaves):
     held_out = F.xxhash64("id") % 3 == 0
     training, unseen = people.where(~held_out), people.where(held_out)
     twins = unseen.union(unseen.withColumn("id", F.concat("id", F.lit(" again"))))
-    forest = Forest(trees=25, grove_size=10, max_leaves=max_leaves)
+    forest = Forest(trees=25, leaves_per_tree=leaves)
     found = forest.scores(training, twins, FEATURES).toPandas().set_index("id")
     table = unseen.toPandas()
     scores = found.score[table.id]
@@ -137,3 +137,11 @@ def test_forest_finds_on_unseen_rows_what_a_line_cannot(people, max_leaves):
     assert scores.tolist() == found.score[table.id + " again"].tolist()
     linear = PlainModel(training.toPandas(), FEATURES).score(table)
     assert plain_auc(scores, table.y) > max(0.78, plain_auc(linear, table.y) + 0.1)
+
+
+@pytest.mark.parametrize("size", [10, 8_000, 10**10])
+def test_groves_hold_every_tree_once_and_stay_small(size):
+    forest = Forest()
+    groves = forest.groves(size)
+    assert [tree for grove in groves for tree in grove] == list(range(300))
+    assert len(groves[0]) * min(size, forest.leaves_per_tree) <= forest.leaves_per_grove

@@ -20,12 +20,12 @@ from tests.support import rows
 
 CASES = {
     kinds.ID: {None: "", " a1 ": " a1 ", "NA": "NA"},
-    kinds.SQUISHED: {" a \t b ": "a b", "a \x1cb　": "a b", "a\r\nb": "a b", None: ""},
-    kinds.TEXT: {"   ": None, None: None, "NA": "NA", "a​b": "a​b", " null": "null"},
+    kinds.SQUISHED: {" a \t b ": "a b", "a\u00a0\x1cb\u3000": "a b", "a\r\nb": "a b", None: ""},
+    kinds.TEXT: {"   ": None, None: None, "NA": "NA", "a\u200bb": "a\u200bb", " null": "null"},
     kinds.EMAIL: {" Ana@Example.COM ": "ana@example.com", "": None, "NÃO TEM": "não tem"},
     kinds.MATCH_KEY: {
         "MATEMÁTICA": "matematica",
-        "Matemática": "matematica",
+        "Matema\u0301tica": "matematica",
         "1ª Chamada": "1a chamada",
         "On-line": "online",
         "a - b": "a b",
@@ -39,7 +39,7 @@ CASES = {
         "2a": "2A",
         "mª  JOSÉ": "Mª José",
         "ﬁlipe": "Filipe",
-        "joão": "JoãO",
+        "joa\u0303o": "Joa\u0303O",
         " ": "",
         None: "",
     },
@@ -63,7 +63,7 @@ CASES = {
     kinds.label_list(SUBJECT): {
         "mat.;FISICA;;mat": "Matemática; Física; Matemática",
         "artes ; ? ;inglês": "artes;  ? ; Inglês",
-        " ; ": None,
+        " ;\u00a0": None,
         None: None,
     },
     kinds.id_number(11): {
@@ -73,7 +73,7 @@ CASES = {
         "abc": None,
         "١٢": None,
     },
-    kinds.NUMBER: {" 7,5 ": 7.5, "1e3": 1000.0, "1.250": 1.25, ".5": 0.5, "+12.": 12.0}
+    kinds.NUMBER: {" 7,5\u00a0": 7.5, "1e3": 1000.0, "1.250": 1.25, ".5": 0.5, "+12.": 12.0}
     | dict.fromkeys(["1.234,5", "10%", "1d", "0x1p3", "NaN", "inf", "1e999", "1 0", ".", "", None]),
     kinds.bounded_number(0, 100): {"0": 0.0, "100": 100.0, "-0.1": None, "100,1": None},
     kinds.INTEGER: {
@@ -106,8 +106,8 @@ CASES = {
     },
     Kind("date_layout", "string", date_layout): {
         None: "empty",
-        " ": "empty",
-        " 2023-03-05 ": "9999-99-99",
+        "\u00a0": "empty",
+        " 2023-03-05\u00a0": "9999-99-99",
         "31/04/2022": "99/99/9999",
         "ontem 10:30": "with_time",
         "5/3/2023": "other",
@@ -123,7 +123,9 @@ CASES = {
     },
 }
 
-batches_of = settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck), database=None)
+batches_of = settings(
+    max_examples=4, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 def read(spark, kind, cells):
@@ -163,7 +165,7 @@ def test_squish_and_match_key_on_any_text(spark, cells):
 
 
 @batches_of
-@given(st.lists(st.text("aBçÉßﬁªǆЖж -'.1$\\\t́😀"), min_size=50, max_size=100))
+@given(st.lists(st.text("aBçÉßﬁªǆЖж -'.1$\\\t\u0301😀"), min_size=50, max_size=100))
 def test_names_get_title_case(spark, cells):
     assert read(spark, kinds.NAME, cells) == [" ".join(cell.split()).title() for cell in cells]
 
@@ -183,8 +185,8 @@ def test_number_like_noise_reads_as_python_would(spark):
             return None
         return number if math.isfinite(number) else None
 
-    draws = random.Random(1)
-    cells = ["".join(draws.choices("00123459..,+-eE d\n", k=draws.randint(0, 6))) for _ in range(20_000)]
+    draws, alphabet = random.Random(1), "00123459..,+-eE d\n"
+    cells = ["".join(draws.choices(alphabet, k=draws.randint(0, 6))) for _ in range(20_000)]
     numbers = [plain_number(cell) for cell in cells]
     assert read(spark, kinds.NUMBER, cells) == numbers
     integers = [None if n is None or abs(n) >= 2**63 else round(n) for n in numbers]
