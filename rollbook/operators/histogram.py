@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.frames import stack
-from rollbook.operators.joins import join_null_safe
+from rollbook.operators.joins import with_group_figures
 
 
 def histogram(frame: DataFrame, groups: Sequence[str], value: str, bins: int) -> DataFrame:
@@ -17,30 +16,27 @@ def histogram(frame: DataFrame, groups: Sequence[str], value: str, bins: int) ->
     The bins span the group's own least to greatest value, or that value ± 0.5 if the two are
     equal. A bin includes its lower edge, and the last one its upper edge too. Empty bins count 0.
     """
-    values = frame.select(*groups, value).where(F.isnotnull(value))
+    counts = frame.where(F.isnotnull(value)).groupBy(*groups, value).count()
     padding = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    ranges = values.groupBy(*groups).agg(
-        (F.min(value) - padding).alias("_low"), (F.max(value) + padding).alias("_high")
-    )
+    span = (F.min(value) - padding).alias("_low"), (F.max(value) + padding).alias("_high")
     low, high, number = F.col("_low"), F.col("_high"), F.col("bin_number")
+    bucket = F.least(F.width_bucket(value, low, high, F.lit(bins)), F.lit(bins))
 
     def edge(index: Column) -> Column:
         return F.when(index == bins, high).otherwise(low + (high - low) * index / bins)
 
-    all_bins = ranges.withColumn("bin_number", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    edges = all_bins.select(
-        *groups, number, edge(number - 1).alias("lower_edge"), edge(number).alias("upper_edge")
-    )
-    bucket = F.least(F.width_bucket(value, low, high, F.lit(bins)), F.lit(bins)).cast("int")
-    binned = join_null_safe(values, ranges, groups).select(
-        *groups, bucket.alias("bin_number"), value
-    )
     return (
-        stack([edges, binned])
-        .groupBy(*groups, number)
-        .agg(
-            F.max("lower_edge").alias("lower_edge"),
-            F.max("upper_edge").alias("upper_edge"),
-            F.count(value).alias("values"),
+        with_group_figures(counts, groups, value, *span)
+        .groupBy(*groups, low, high, bucket.alias("bin_number"))
+        .agg(F.sum("count").alias("values"))
+        .groupBy(*groups, low, high)
+        .agg(F.map_from_entries(F.collect_list(F.struct(number, "values"))).alias("_filled"))
+        .withColumn("bin_number", F.explode(F.sequence(F.lit(1), F.lit(bins))))
+        .select(
+            *groups,
+            number,
+            edge(number - 1).alias("lower_edge"),
+            edge(number).alias("upper_edge"),
+            F.coalesce(F.try_element_at("_filled", number), F.lit(0)).alias("values"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import literal_frame
+from rollbook.runtime import shuffle_tasks
 
 # A key is split until each of its pieces fills at most this fraction of an average task.
 _PIECE_OF_TASK = 0.25
@@ -33,6 +34,24 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_group_figures(
+    frame: DataFrame, groups: Sequence[str], spread_by: str, *figures: Column
+) -> DataFrame:
+    """Put named aggregates of each group beside all of its rows.
+
+    A window, or a plain join, would bring a whole group to one task. Here a group's rows are dealt
+    into pieces by a hash of ``spread_by``, and each piece gets its own copy of the figures.
+    """
+    pieces = shuffle_tasks(frame.sparkSession)
+    dealt = frame.withColumn("_piece", F.pmod(F.hash(spread_by), F.lit(pieces)))
+    copies = (
+        dealt.groupBy(*groups)
+        .agg(*figures, F.collect_set("_piece").alias("_piece"))
+        .withColumn("_piece", F.explode("_piece"))
+    )
+    return join_null_safe(dealt, copies, [*groups, "_piece"]).drop("_piece")
+
+
 def lookup(
     rows: DataFrame,
     parents: DataFrame,
@@ -74,7 +93,7 @@ def hot_keys(frame: DataFrame, key: str) -> dict[object, int]:
 
     Shares add up to 1, so there are at most four such keys per shuffle partition.
     """
-    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(frame.sparkSession)
     counts = frame.select(key).sample(_KEY_SAMPLE_FRACTION, seed=0).groupBy(key).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = counts.select(key, F.ceil(share * tasks / _PIECE_OF_TASK).alias("_pieces"))

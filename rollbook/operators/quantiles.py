@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.operators.joins import join_null_safe
+from rollbook.operators.joins import with_group_figures
 from rollbook.operators.ordering import running_total
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
@@ -21,15 +21,14 @@ _FENCE_DISTANCE = 1.5
 _FENCE_SLACK = 1e-9
 
 
-def ranked_values(frame: DataFrame, groups: Sequence[str], value: Column | str) -> DataFrame:
-    """One row per group and distinct ``value``, with its ``occurrences``.
+def ranked_values(frame: DataFrame, groups: Sequence[str], measure: str) -> DataFrame:
+    """One row per group and distinct ``value`` of the measure, with its ``occurrences``.
 
     ``before`` counts the group's smaller values and ``total`` all of them. Nulls count only
     in ``rows``, which keeps a group without any value in the results.
     """
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
     counts = (
-        frame.select(*groups, number.alias("value"))
+        frame.select(*groups, F.col(measure).cast("double").alias("value"))
         .groupBy(*groups, "value")
         .agg(F.count("value").alias("occurrences"), F.count("*").alias("rows"))
     )
@@ -52,9 +51,9 @@ def mean() -> Column:
     return F.try_divide(F.sum(F.col("value") * F.col("occurrences")), F.sum("occurrences"))
 
 
-def median_summary(frame: DataFrame, groups: Sequence[str], value: Column | str) -> DataFrame:
+def median_summary(frame: DataFrame, groups: Sequence[str], measure: str) -> DataFrame:
     """Per group: its ``rows``, its non-null ``values``, their ``mean`` and exact ``median``."""
-    ranked = ranked_values(frame, groups, value)
+    ranked = ranked_values(frame, groups, measure)
     return ranked.groupBy(*groups).agg(
         F.sum("rows").alias("rows"),
         F.sum("occurrences").alias("values"),
@@ -64,19 +63,18 @@ def median_summary(frame: DataFrame, groups: Sequence[str], value: Column | str)
 
 
 def numeric_summary(
-    frame: DataFrame, groups: Sequence[str], value: Column | str, threshold: float
+    frame: DataFrame, groups: Sequence[str], measure: str, threshold: float
 ) -> DataFrame:
     """Per group: ``values``, ``mean``, sample ``std``, ``min``, quartiles and ``max``.
 
     ``above`` counts the values over the threshold.
     """
-    ranked = ranked_values(frame, groups, value)
-    means = ranked.groupBy(*groups).agg(mean().alias("mean"))
+    ranked = ranked_values(frame, groups, measure)
     value, occurrences = F.col("value"), F.col("occurrences")
     count = F.sum(occurrences)
     squares = F.sum(occurrences * (value - F.col("mean")) ** 2)
     return (
-        join_null_safe(ranked, means, groups)
+        with_group_figures(ranked, groups, "value", mean().alias("mean"))
         .groupBy(*groups)
         .agg(
             count.alias("values"),
@@ -90,19 +88,18 @@ def numeric_summary(
     )
 
 
-def box_summary(frame: DataFrame, groups: Sequence[str], value: Column | str) -> DataFrame:
+def box_summary(frame: DataFrame, groups: Sequence[str], measure: str) -> DataFrame:
     """Box-plot figures for each group that has values.
 
     Gives the number of ``values``, the quartiles, ``whisker_low`` and ``whisker_high`` at the
     furthest values inside the fences, and the number of ``outliers`` beyond them.
     """
-    ranked = ranked_values(frame, groups, value).where(F.col("occurrences") > 0)
-    boxes = ranked.groupBy(*groups).agg(*_quartiles())
+    ranked = ranked_values(frame, groups, measure).where(F.col("occurrences") > 0)
     value, occurrences, q1, q3 = map(F.col, ("value", "occurrences", "q1", "q3"))
     reach = (q3 - q1) * _FENCE_DISTANCE
     inside = value.between(q1 - reach - _FENCE_SLACK, q3 + reach + _FENCE_SLACK)
     return (
-        join_null_safe(ranked, boxes, groups)
+        with_group_figures(ranked, groups, "value", *_quartiles())
         .groupBy(*groups)
         .agg(
             F.sum(occurrences).alias("values"),

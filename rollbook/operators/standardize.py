@@ -6,7 +6,8 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 
 from rollbook.functions import dates, labels, numbers, text
 from rollbook.functions.labels import Vocabulary
@@ -73,10 +74,10 @@ def standardize(frame: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:
 
 def read_as(frame: DataFrame, name: str, kind: Kind) -> Column:
     """The frame's text column ``name``, read by the given kind."""
-    return _reading(frame.sparkSession, name, kind)
+    return _reading(frame.sparkSession.sparkContext, name, kind)
 
 
 @lru_cache(maxsize=1024)
-def _reading(_session: SparkSession, name: str, kind: Kind) -> Column:
-    """Building an expression takes dozens of calls into the JVM, so a session does it once."""
+def _reading(_application: SparkContext, name: str, kind: Kind) -> Column:
+    """Building an expression takes dozens of calls into the JVM, so it is done only once."""
     return kind.read(column(name))

@@ -65,11 +65,11 @@ def curate_dataset(
 
     corrections, failures, shapes = side_by_side(
         spark,
-        lambda: _write_section(correction_counts(curated), report, "corrections"),
-        lambda: _write_section(top_validation_failures(spark, curated), report, "failures"),
+        lambda: write_table(correction_counts(curated), report, "corrections"),
+        lambda: write_table(top_validation_failures(spark, curated), report, "failures"),
         lambda: dict(zip(TABLES, in_parallel(spark, copy_and_measure, TABLES), strict=True)),
     )
-    summary = _write_section(_summary(shapes, corrections), report, "shapes")
+    summary = write_table(_summary(shapes, corrections), report, "shapes")
     if strict and (failed := sorted({row.table_name for row in failures.collect()})):
         raise ContractError(f"validation failed for {', '.join(failed)}; see {report}")
     return summary
@@ -81,7 +81,7 @@ def cleaning_audit(
     """Count every correction that cleaning makes, and write the counts as ``corrections``."""
     school = open_school(spark, source)
     output = _output_folder(school, output_folder, "audit")
-    return _write_section(correction_counts(school), output, "corrections")
+    return write_table(correction_counts(school), output, "corrections")
 
 
 def export_cleaned_csv(
@@ -104,11 +104,6 @@ def _output_folder(school: SchoolData, chosen: files.Path | None, purpose: str)
     return chosen
 
 
-def _write_section(rows: DataFrame, folder: files.Path, name: str) -> DataFrame:
-    """A section of the report has a few rows per table, and goes into a single file."""
-    return write_table(rows.repartition(1), folder, name)
-
-
 class _Shape(NamedTuple):
     row_count: int
     column_count: int

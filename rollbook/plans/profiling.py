@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.dates import date_layout, date_outcome
+from rollbook.functions.text import has_content
 from rollbook.operators.frames import literal_frame, stack, stack_labelled
 from rollbook.operators.ordering import top_per_group
 from rollbook.operators.profiling import (
@@ -17,7 +18,7 @@ from rollbook.operators.profiling import (
     spelling_counts,
 )
 from rollbook.operators.quantiles import numeric_summary
-from rollbook.operators.standardize import DATE, MATCH_KEY, NUMBER, TIMESTAMP, read_as
+from rollbook.operators.standardize import DATE, MATCH_KEY, NUMBER, read_as
 from rollbook.school.cleaning import cleaned_columns, first_records
 from rollbook.school.dataset import SchoolData, Source, open_school
 from rollbook.school.schema import POSITION, Field, Table
@@ -25,7 +26,8 @@ from rollbook.school.tables import ENROLMENTS, RESULTS, TABLES
 
 _COLUMN = ["table_name", "column_name"]
 _LABEL_KINDS = ("category", "place", "acronym")
-_DATE_KINDS = (DATE.name, TIMESTAMP.name)
+_NUMERIC_KINDS = ("number", "bounded_number", "integer", "id_number")
+_DATE_KINDS = ("date", "timestamp")
 
 
 def table_shapes(spark: SparkSession, source: Source) -> DataFrame:
@@ -87,6 +89,7 @@ def top_blank_columns(
     """The columns of a raw table that are most often left blank."""
     blanks = blank_counts(open_school(spark, source).raw(table), table.columns)
     order = [F.desc("blank_cells"), "column_name"]
+    # All columns share the table's row count, so together they are one group.
     return top_per_group(blanks, ["rows"], order, count, "blank_rank").drop("rows")
 
 
@@ -122,9 +125,9 @@ def category_spellings(spark: SparkSession, source: Source) -> DataFrame:
     school = open_school(spark, source)
 
     def spellings(table: Table) -> DataFrame:
-        return _labelled_spellings(school.raw(table), table.fields_of_kind(*_LABEL_KINDS))
+        return _read_spellings(school.raw(table), table.fields_of_kind(*_LABEL_KINDS))
 
-    found = school.per_table(TABLES, spellings)
+    found = school.per_table(TABLES, spellings).withColumnRenamed("reading", "label")
     key = read_as(found, "spelling", MATCH_KEY).alias("match_key")
     return found.select(*_COLUMN, "spelling", key, "label", "row_count").orderBy(
         *_COLUMN, F.desc("row_count"), "spelling"
@@ -140,8 +143,8 @@ def cardinality_change(spark: SparkSession, source: Source) -> DataFrame:
         return spelling_counts(school.raw(table), _names(fields[table])).drop("row_count")
 
     def labels(table: Table) -> DataFrame:
-        kept = _labelled_spellings(first_records(school.raw(table), table), fields[table])
-        return kept.select("column_name", "label")
+        kept = _read_spellings(first_records(school.raw(table), table), fields[table])
+        return kept.select("column_name", F.col("reading").alias("label"))
 
     columns = literal_frame(
         spark,
@@ -160,6 +163,22 @@ def cardinality_change(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def unreadable_numbers(spark: SparkSession, source: Source) -> DataFrame:
+    """What was typed into the numeric columns that cleaning cannot read, and how often.
+
+    Such cells become null and pass validation, so this is where a new format like ``15%`` shows.
+    """
+    school = open_school(spark, source)
+
+    def unreadable(table: Table) -> DataFrame:
+        # An impossible score is still a readable number; it has a report of its own.
+        fields = [field.unbounded() for field in table.fields_of_kind(*_NUMERIC_KINDS)]
+        lost = F.isnull("reading") & has_content(F.col("spelling"))
+        return _read_spellings(school.raw(table), fields).where(lost).drop("reading")
+
+    return school.per_table(TABLES, unreadable)
+
+
 def score_summary_before_after(spark: SparkSession, source: Source) -> DataFrame:
     """Mock-exam scores as a naive reader sees them (no decimal commas, no limits), and cleaned."""
     school = open_school(spark, source)
@@ -192,10 +211,12 @@ def _date_spellings(school: SchoolData) -> DataFrame:
     return school.per_table(tables, lambda table: spelling_counts(school.raw(table), dated[table]))
 
 
-def _labelled_spellings(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def _read_spellings(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The spelling counts of the fields, with the ``reading`` of each spelling as text."""
     counts = spelling_counts(records, _names(fields))
 
-    def label_if_from(field: Field) -> Column:
-        return F.when(F.col("column_name") == field.name, read_as(counts, "spelling", field.kind))
+    def reading_if_from(field: Field) -> Column:
+        reading = read_as(counts, "spelling", field.kind).cast("string")
+        return F.when(F.col("column_name") == field.name, reading)
 
-    return counts.withColumn("label", F.coalesce(*map(label_if_from, fields)))
+    return counts.withColumn("reading", F.coalesce(*map(reading_if_from, fields)))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -39,18 +38,14 @@ def checkpoint_folder(spark: SparkSession) -> str:
         elif not current:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors share")
-            temporary = "file://" + tempfile.mkdtemp(prefix="rollbook-")
-            files.remove_at_exit(spark, temporary)
-            context.setCheckpointDir(temporary)
+            temporary = "file://" + tempfile.gettempdir()
+            context.setCheckpointDir(files.make_scratch_folder(spark, temporary, "rollbook"))
         return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = files.join(checkpoint_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
-    files.make_folder(spark, folder)
-    files.remove_at_exit(spark, folder)
-    return folder
+    return files.make_scratch_folder(spark, checkpoint_folder(spark), purpose)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -68,6 +63,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_parallel(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 9
 ) -> list[Result]:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from rollbook.functions.labels import Vocabulary
 from rollbook.operators.contracts import ColumnContract, Domain, NotNull, Rule
-from rollbook.operators.standardize import ID, Kind, category
+from rollbook.operators.standardize import ID, NUMBER, Kind, category
 
 # A raw record's position in its source file. It alone says which of two records came first.
 POSITION = "linha"
@@ -26,6 +26,10 @@ class Field:
     parent: Table | None = None
     redundant: bool = False
 
+    def unbounded(self) -> Field:
+        """This field with impossible numbers kept, for checks that need to see them."""
+        return replace(self, kind=NUMBER) if self.kind.name == "bounded_number" else self
+
 
 @dataclass(frozen=True, eq=False)
 class Table:

@@ -5,11 +5,11 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollbook.operators.auc import roc_auc
-from rollbook.runtime import materialize
+from rollbook.runtime import materialize, shuffle_tasks
 from rollbook.scoring.labels import SEED, shuffled_position
 from rollbook.scoring.logistic import LogisticModel
 
@@ -23,29 +23,35 @@ def auc_drops(frame: DataFrame, model: LogisticModel, repeats: int, seed: int =
     id_column, label = model.features.id, model.features.label
     names = [*model.features.numeric, *model.features.categorical]
     numbered = shuffled_position(model.effects(frame, id_column, label), id_column, seed)
-    rows = materialize(numbered.select("position", label, F.struct(*names).alias("own")))
+    rows = numbered.select("position", label, F.struct(*names).alias("own"))
+    # Each row is about to become hundreds, so the usual merging of small partitions is declined.
+    rows = materialize(rows.repartition(shuffle_tasks(frame.sparkSession), "position"))
 
     def log_odds(shuffled: str | None) -> Column:
         # The order of the additions never changes, so rows with equal effects tie exactly.
         return F.expr(" + ".join(f"{'lent' if n == shuffled else 'own'}.`{n}`" for n in names))
 
-    baseline = roc_auc(rows.withColumn("score", log_odds(None)), [], "score", label).first()
-    size = baseline.positives + baseline.negatives
-    borrowers = F.posexplode(_permutations(F.col("position"), size, repeats, seed))
-    loans = rows.select(borrowers.alias("repeat", "position"), F.col("own").alias("lent"))
+    # Repeat 0 lends each row its own effects, and so measures the model as it is.
+    position = F.col("position")
+    borrowers = F.array(position, *_permutations(position, rows.count(), repeats, seed))
+    loans = rows.select(
+        F.posexplode(borrowers).alias("repeat", "position"), F.col("own").alias("lent")
+    )
     trials = rows.join(loans, "position").select(
         "repeat", label, F.posexplode(F.array(*map(log_odds, names))).alias("index", "score")
     )
-    return roc_auc(trials, ["index", "repeat"], "score", label).select(
+    baseline = F.min_by("auc", "repeat").over(Window.partitionBy("index"))
+    drops = roc_auc(trials, ["index", "repeat"], "score", label).select(
         F.get(F.lit(names), "index").alias("feature"),
         "repeat",
-        F.lit(baseline.auc).alias("baseline_auc"),
-        (baseline.auc - F.col("auc")).alias("drop"),
+        baseline.alias("baseline_auc"),
+        (baseline - F.col("auc")).alias("drop"),
     )
+    return drops.where(F.col("repeat") > 0)
 
 
-def _permutations(position: Column, size: int, count: int, seed: int) -> Column:
-    """An array with the image of a position under each of ``count`` random permutations.
+def _permutations(position: Column, size: int, count: int, seed: int) -> list[Column]:
+    """The image of a position under each of ``count`` random permutations.
 
     ``(a × position + b) mod size`` is one-to-one when ``a`` and ``size`` share no factor. The
     positions are in random order already, so this shuffles them without another sort.
@@ -55,4 +61,4 @@ def _permutations(position: Column, size: int, count: int, seed: int) -> Column:
         factor = draws.randint(1, min(size, 2**62 // size))
         if math.gcd(factor, size) == 1:
             images.append((position * factor + draws.randrange(size)) % size)
-    return F.array(*images)
+    return images

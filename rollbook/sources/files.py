@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -74,16 +75,13 @@ def write_text(spark: SparkSession, path: Path, text: str) -> None:
         stream.write(text.encode())
 
 
-def make_folder(spark: SparkSession, folder: Path) -> None:
-    """Create the folder and its parents."""
+def make_scratch_folder(spark: SparkSession, parent: Path, purpose: str) -> str:
+    """Create a uniquely named folder in ``parent``, which goes away when the application ends."""
+    folder = join(parent, f"{purpose}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
-
-
-def remove_at_exit(spark: SparkSession, own_folder: Path) -> None:
-    """Have a scratch folder that this run has just created removed when the application ends."""
-    file_system, location = _locate(spark, own_folder)
     file_system.deleteOnExit(location)
+    return folder
 
 
 def _locate(spark: SparkSession, path: Path):

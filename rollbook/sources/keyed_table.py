@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.dedup import keep_first
 from rollbook.operators.frames import literal_frame
 from rollbook.operators.joins import join_null_safe
-from rollbook.runtime import cached
+from rollbook.runtime import materialize
 from rollbook.sources import files
 
 BATCH = "batch"
@@ -83,9 +83,9 @@ class KeyedTable:
     def add(self, amounts: DataFrame, batch: int) -> None:
         """Add amounts to a table of running sums, in which every column but the keys is a sum."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-        with cached(amounts.groupBy(*self.keys).agg(*sums)) as added:
-            so_far = self.rows_for(added).drop(BATCH)
-            self.upsert(added.unionByName(so_far).groupBy(*self.keys).agg(*sums), batch)
+        added = materialize(amounts.groupBy(*self.keys).agg(*sums))
+        so_far = self.rows_for(added).drop(BATCH)
+        self.upsert(added.unionByName(so_far).groupBy(*self.keys).agg(*sums), batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later ones have absorbed. Expire them once no reader can still use them."""

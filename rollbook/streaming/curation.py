@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.contracts import failed_columns
 from rollbook.operators.frames import literal_frame
-from rollbook.operators.standardize import NUMBER, standardize
+from rollbook.operators.standardize import standardize
 from rollbook.runtime import cached
 from rollbook.school.schema import Table
 from rollbook.school.stored import StoredTable
-from rollbook.school.tables import SCORE
 from rollbook.sources import files
 from rollbook.streaming.job import ArrivalJob
 
@@ -58,12 +57,7 @@ class ValidatedStream(ArrivalJob):
         return self._read("quarantine", f"{self.table.raw_schema}, failed_columns array<string>")
 
     def _judged(self, records: DataFrame) -> DataFrame:
-        # Cleaning blanks out an impossible score. Here it has to stay visible in order to fail.
-        kinds = {
-            field.name: NUMBER if field.kind is SCORE else field.kind
-            for field in self.table.fields
-            if field.rule
-        }
+        kinds = {field.name: field.unbounded().kind for field in self.table.fields if field.rule}
         values = standardize(records.select(F.struct("*").alias("record"), *kinds), kinds)
         failed = failed_columns(values, self.table.contract)
         return values.select("record.*", failed.alias("failed_columns"))

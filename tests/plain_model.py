@@ -1,4 +1,6 @@
-"""The logistic model solved exactly in NumPy, to hold the Spark fit against."""
+"""The models written out plainly in NumPy, to hold the Spark fits against."""
+
+import math
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ class PlainModel:
         inputs = (numbers - fitted.mean()) / fitted.std(ddof=0).where(fitted.nunique() > 1, 1.0)
         missing = self.features.missing_category
         for name in self.features.categorical:
-            for value in set(self.training[name].fillna(missing)):
+            for value in sorted(set(self.training[name].fillna(missing))):
                 inputs[f"{name}_{value}"] = (rows[name].fillna(missing) == value).astype(float)
         return inputs.assign(intercept=1.0)
 
@@ -39,6 +41,39 @@ class PlainModel:
         return given[medians.index].fillna(medians).join(flags.astype(float))
 
 
+def plain_forest(model: PlainModel, unseen: pd.DataFrame, trees: int) -> np.ndarray:
+    """Scores from fully grown trees that try every threshold, on the inputs of ``model``."""
+    x, new = (model.inputs(rows).to_numpy()[:, :-1] for rows in (model.training, unseen))
+    y = model.training[model.features.label].to_numpy()
+    mass = np.eye(2)[y] / np.bincount(y)
+    draws, votes = np.random.default_rng(0), np.zeros(len(new))
+
+    def best_cut(rows, column):
+        rows = rows[np.argsort(x[rows, column])]
+        values, left = x[rows, column], mass[rows].cumsum(axis=0)
+        sides = left[:-1], left[-1] - left[:-1]
+        gini = sum(side.prod(axis=1) / side.sum(axis=1) for side in sides)
+        at = np.where(values[:-1] < values[1:], gini, np.inf).argmin()
+        return gini[at], column, (values[at] + values[at + 1]) / 2, values[at]
+
+    def grow(rows, voters):
+        if not len(voters):
+            return
+        varying = np.flatnonzero(np.ptp(x[rows], axis=0))
+        if not len(varying) or not np.ptp(y[rows]):
+            votes[voters] += mass[rows, 1].sum() / mass[rows].sum()
+            return
+        candidates = draws.permutation(varying)[: math.isqrt(x.shape[1])]
+        _, column, middle, last_left = min(best_cut(rows, column) for column in candidates)
+        goes_left, votes_left = x[rows, column] <= last_left, new[voters, column] <= middle
+        grow(rows[goes_left], voters[votes_left])
+        grow(rows[~goes_left], voters[~votes_left])
+
+    for _ in range(trees):
+        grow(draws.integers(len(x), size=len(x)), np.arange(len(new)))
+    return votes / trees
+
+
 def plain_auc(scores, labels) -> float:
     scores, labels = np.asarray(scores), np.asarray(labels)
     return (np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0])).mean() + 1) / 2

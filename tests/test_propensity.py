@@ -3,12 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.plans import propensity
 from rollbook.plans.features import FEATURES, stratified_folds
 from rollbook.school.tables import ADMISSIONS, ENROLMENTS
 from rollbook.scoring.forest import Forest
-from tests.plain_model import PlainModel, plain_auc
+from tests.plain_model import PlainModel, plain_auc, plain_forest
 from tests.support import assert_same_rows, data_folder, raw_school, rows, sql_rows
 
 
@@ -87,6 +88,19 @@ def test_both_models_are_judged_on_the_same_folds(evaluation, published, student
     assert sorted(rows(published["auc"]), reverse=True) == expected
 
 
+def test_the_forest_ranks_as_well_as_one_that_tries_every_threshold(evaluation, students):
+    unseen = students[students.fold < 2]
+    is_unseen = F.col("aluno_id").isin(*unseen.index)
+    training, to_score = (evaluation.students.where(side) for side in (~is_unseen, is_unseen))
+    found = Forest().scores(training, to_score, FEATURES).toPandas().set_index("aluno_id")
+    scores = found.score[unseen.index]
+    plain = plain_forest(PlainModel(students.drop(unseen.index), FEATURES), unseen, trees=150)
+    assert np.corrcoef(scores, plain)[0, 1] > 0.9
+    assert plain_auc(scores, unseen.aprovado) == pytest.approx(
+        plain_auc(plain, unseen.aprovado), abs=0.03
+    )
+
+
 def test_coefficients_are_the_optimum_and_ranked_by_magnitude(published, students):
     found = published["coefficients"].toPandas().set_index("term")
     exact = PlainModel(students, FEATURES).coefficients
