@@ -66,34 +66,27 @@ def sum_before(weight: Column, window: WindowSpec) -> Column:
 def running_total(
     frame: DataFrame, groups: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:
-    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of them all."""
-    # One struct for all group columns joins null groups too, and stands in where there are none.
-    group = F.struct(*groups, F.lit(True).alias("_any"))
-    sliced = materialize(slice_in_order(frame, [*groups, *order]).withColumn("_group", group))
-    return running_total_of_slices(sliced, "_group", order, weight).drop("_group", SLICE)
-
-
-def running_total_of_slices(
-    sliced: DataFrame, group: str, order: Sequence[str], weight: Column
-) -> DataFrame:
-    """:func:`running_total` for rows that have a non-null group and a ``SLICE`` that never moves.
+    """Add ``before``, the weight of the group's earlier rows, and ``total``, that of them all.
 
     Every slice sums its own rows and then adds the totals of the slices before it.
     """
-    slices = Window.partitionBy(group)
+    # One struct for all group columns joins null groups too, and stands in where there are none.
+    group = F.struct(*groups, F.lit(True).alias("_any"))
+    sliced = materialize(slice_in_order(frame, [*groups, *order]).withColumn("_group", group))
+    slices = Window.partitionBy("_group")
     carried = (
-        sliced.groupBy(group, SLICE)
+        sliced.groupBy("_group", SLICE)
         .agg(F.sum(weight).alias("_weight"))
         .select(
-            group,
+            "_group",
             SLICE,
             sum_before(F.col("_weight"), slices.orderBy(SLICE)).alias("_carried"),
             F.sum("_weight").over(slices).alias("total"),
         )
     )
-    in_slice = Window.partitionBy(group, SLICE).orderBy(*order)
+    in_slice = Window.partitionBy("_group", SLICE).orderBy(*order)
     before = (F.col("_carried") + sum_before(weight, in_slice)).alias("before")
-    return sliced.join(carried, [group, SLICE]).select(*sliced.columns, before, "total")
+    return sliced.join(carried, ["_group", SLICE]).select(*frame.columns, before, "total")
 
 
 def with_position(frame: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:

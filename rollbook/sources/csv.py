@@ -10,14 +10,14 @@ import csv
 import os
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rollbook.functions.text import blank_if_null
 from rollbook.operators.frames import column, literal_frame
-from rollbook.operators.ordering import SLICE, running_total_of_slices
 from rollbook.sources import files
+from rollbook.sources.csv_lines import records_from_lines
 
 # A file beyond this size is not left to a single task.
 SPLIT_ABOVE_BYTES = 512 * 2**20
@@ -102,7 +102,7 @@ def _read_records(spark: SparkSession, path: str, split_above: int) -> DataFrame
     # it also rewrites the CRLFs inside cells.
     if first.value.endswith("\r") or files.has_file_over(spark, path, split_above):
         parsed = F.from_csv("_text", schema.toDDL(), _PARSE_OPTIONS).alias("_cells")
-        records = _records_from_lines(lines, first.value).select("_file", "_offset", parsed)
+        records = records_from_lines(lines, first.value).select("_file", "_offset", parsed)
         cells = [F.col("_cells")[name] for name in names]
     else:
         records = spark.read.options(**_READ_OPTIONS).csv(path, schema)
@@ -114,44 +114,6 @@ def _read_records(spark: SparkSession, path: str, split_above: int) -> DataFrame
     return records.select("_file", "_offset", *text)
 
 
-def _records_from_lines(text: DataFrame, header: str) -> DataFrame:
-    """Rebuild records from text lines, which Spark can read from any point of a file.
-
-    A line with an odd number of quotes either opens a quoted cell that runs on, or closes one.
-    Counting such lines from the top of the file therefore tells which lines belong together.
-    """
-    lines = text.select(
-        F.col("value").alias("_text"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias(SLICE),
-        _row_in_task().alias("_row"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("_odd"),
-    )
-    line, odd, odd_before = F.col("_text"), F.col("_odd"), F.col("before")
-    in_slice = Window.partitionBy("_file", SLICE).orderBy("_row")
-    lines = (
-        running_total_of_slices(lines, "_file", ["_row"], odd)
-        .withColumn("_offset", F.col(SLICE) + F.row_number().over(in_slice) - 1)
-        .where(_insist(F.col("total") % 2 == 0, "has an unclosed quote"))
-    )
-    is_whole = (odd == 0) & (odd_before % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("_offset", line)))["_text"]
-    rejoined = (
-        lines.where(~is_whole)
-        .groupBy("_file", F.shiftright(odd_before, 1))
-        .agg(F.min("_offset").alias("_offset"), F.array_join(pieces, "\n").alias("_text"))
-    )
-    kept = ["_file", "_offset", F.regexp_replace(line, r"\r\z", "").alias("_text")]
-    records = lines.where(is_whole).select(*kept).union(rejoined.select(*kept))
-    same_header = _insist(line == header.removesuffix("\r"), "has another header")
-    return records.where(F.when(F.col("_offset") == 0, ~same_header).otherwise(line != ""))
-
-
 def _row_in_task() -> Column:
     """The low 33 bits of Spark's row id count the rows of a task in the order it reads them."""
     return F.monotonically_increasing_id() % 2**33
-
-
-def _insist(condition: Column, problem: str) -> Column:
-    """True where the condition holds; anywhere else it fails the job, naming the file."""
-    return F.when(condition, True).otherwise(F.raise_error(F.concat("_file", F.lit(f" {problem}"))))

@@ -1,0 +1,94 @@
+"""CSV records rebuilt from text lines, so that many tasks can share one large file.
+
+A line with an odd number of quotes either opens a quoted cell that runs on, or closes one. Counting
+such lines from the top of the file therefore tells which lines belong together. Each file split
+counts its own lines and adds the totals of the splits before it, so the only lines to be shuffled
+are those of records that span several.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from rollbook.operators.ordering import sum_before
+
+
+def records_from_lines(text: DataFrame, header: str) -> DataFrame:
+    """Each record's ``_text``, its ``_file``, and an ``_offset`` that rises within that file.
+
+    ``text`` is a plain text scan. Every file must start with the given header line.
+    """
+    line, odd = F.col("_text"), F.col("_odd")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    lines = text.select(
+        F.col("value").alias("_text"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        (quotes % 2).alias("_odd"),
+    )
+    # This side has one row per file split, a list that Spark holds in memory to plan the scan.
+    carried = F.broadcast(_odd_lines_before_splits(lines))
+    odd_before = F.col("_carried") + F.col("_odd_in_split")
+    placed = (
+        _count_within_splits(lines)
+        .join(carried, ["_file", "_split"])
+        .withColumn("_offset", F.col("_split") + F.col("_line_in_split"))
+    )
+    is_whole = (odd == 0) & (odd_before % 2 == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("_offset", line)))["_text"]
+    rejoined = (
+        placed.where(~is_whole)
+        .groupBy("_file", F.shiftright(odd_before, 1))
+        .agg(F.min("_offset").alias("_offset"), F.array_join(pieces, "\n").alias("_text"))
+    )
+    kept = ["_file", "_offset", F.rtrim(line, F.lit("\r")).alias("_text")]
+    records = placed.where(is_whole).select(*kept).union(rejoined.select(*kept))
+    same_header = _insist(line == header.rstrip("\r"), "has another header")
+    return records.where(F.when(F.col("_offset") == 0, ~same_header).otherwise(line != ""))
+
+
+def _odd_lines_before_splits(lines: DataFrame) -> DataFrame:
+    odd, in_file = F.col("_odd"), Window.partitionBy("_file")
+    closed = _insist(F.sum(odd).over(in_file) % 2 == 0, "has an unclosed quote")
+    carried = F.when(closed, sum_before(odd, in_file.orderBy("_split")))
+    totals = lines.groupBy("_file", "_split").agg(F.sum(odd).alias("_odd"))
+    return totals.select("_file", "_split", carried.alias("_carried"))
+
+
+def _count_within_splits(lines: DataFrame) -> DataFrame:
+    """Add how many lines, and how many odd ones, come before each line in its split.
+
+    A window would shuffle and sort the whole file to regain the order that the scan already has.
+    """
+    names = [*lines.columns, "_line_in_split", "_odd_in_split"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines_seen, odd_seen = Counter(), Counter()
+        for batch in batches:
+            file_number = pc.dictionary_encode(batch["_file"]).indices
+            changes = np.flatnonzero(np.diff(file_number) | np.diff(batch["_split"])) + 1
+            for start, end in pairwise([0, *changes, len(batch)]):
+                part = batch[start:end]
+                split = part["_file"][0].as_py(), part["_split"][0].as_py()
+                odd = part["_odd"].to_numpy().astype("int64")
+                lines_before = lines_seen[split] + np.arange(len(odd))
+                odd_before = odd_seen[split] + odd.cumsum() - odd
+                yield pa.record_batch([*part.columns, lines_before, odd_before], names)
+                lines_seen[split] += len(odd)
+                odd_seen[split] += odd.sum()
+
+    schema = f"{lines.schema.toDDL()}, _line_in_split bigint, _odd_in_split bigint"
+    return lines.mapInArrow(count, schema)
+
+
+def _insist(condition: Column, problem: str) -> Column:
+    """True where the condition holds; anywhere else it fails the job, naming the file."""
+    return F.when(condition, True).otherwise(F.raise_error(F.concat("_file", F.lit(f" {problem}"))))
