@@ -12,10 +12,12 @@ from rollbook.functions.text import SPACE
 
 # Spark's own cast would also accept "12d", "0x1p3", "NaN" and "inf".
 _DECIMAL = rf"\A{SPACE}*+([+-]?(?:\d++[.,]?\d*+|[.,]\d++)(?:[eE][+-]?\d++)?){SPACE}*+\z"
-# What most cells look like, which is much cheaper to recognise.
-_PLAIN_DECIMAL = r"\A\d++[.,]?\d*+\z"
 
-_LARGEST_DOUBLE = sys.float_info.max
+# What most cells look like. These are cheap to recognise and too short to overflow.
+_PLAIN_DECIMAL = r"\A\d{1,15}(?:[.,]\d*+)?\z"
+_PLAIN_INTEGER = r"\A\d{1,15}\z"
+
+_DOUBLE_RANGE = (-sys.float_info.max, sys.float_info.max)
 _BIGINT_RANGE = (-(2.0**63), math.nextafter(2.0**63, 0))
 
 
@@ -24,16 +26,21 @@ def null_outside(value: Column, low: float, high: float) -> Column:
     return F.when((value >= low) & (value <= high), value)
 
 
-def parse_number(
-    cell: Column, low: float = -_LARGEST_DOUBLE, high: float = _LARGEST_DOUBLE
-) -> Column:
-    """A decimal with a dot or a comma as its mark, as a double; null outside the bounds."""
+def parse_number(cell: Column) -> Column:
+    """A decimal with a dot or a comma as its mark, as a finite double."""
+    plain = F.when(cell.rlike(_PLAIN_DECIMAL), _to_double(cell))
+    return plain.otherwise(parse_bounded_number(cell, *_DOUBLE_RANGE))
+
+
+def parse_bounded_number(cell: Column, low: float, high: float) -> Column:
+    """Like :func:`parse_number`, but null outside the bounds."""
     return null_outside(_decimal(cell), low, high)
 
 
 def parse_integer(cell: Column) -> Column:
     """A number rounded half to even, as a bigint; null if it needs more than 64 bits."""
-    return null_outside(F.rint(_decimal(cell)), *_BIGINT_RANGE).cast("bigint")
+    rounded = null_outside(F.rint(_decimal(cell)), *_BIGINT_RANGE)
+    return F.when(cell.rlike(_PLAIN_INTEGER), cell.cast("bigint")).otherwise(rounded.cast("bigint"))
 
 
 def padded_digits(cell: Column, width: int) -> Column:
@@ -44,7 +51,9 @@ def padded_digits(cell: Column, width: int) -> Column:
 
 def _decimal(cell: Column) -> Column:
     """Only text known to be a number reaches the cast, because a failed cast is very slow."""
-    text = F.when(cell.rlike(_PLAIN_DECIMAL), cell).when(
-        cell.rlike(_DECIMAL), F.regexp_extract(cell, _DECIMAL, 1)
-    )
+    text = F.when(cell.rlike(_PLAIN_DECIMAL), cell)
+    return _to_double(text.when(cell.rlike(_DECIMAL), F.regexp_extract(cell, _DECIMAL, 1)))
+
+
+def _to_double(text: Column) -> Column:
     return F.replace(text, F.lit(","), F.lit(".")).cast("double")

@@ -14,6 +14,8 @@ from rollbook.runtime import shuffle_tasks
 _PIECE_OF_TASK = 0.25
 # The sample only decides which keys get split. The join itself always sees every row.
 _KEY_SAMPLE_FRACTION = 0.01
+# A Bloom filter has at most this many rows of 64 bits.
+_BLOOM_WORDS = 2**20
 
 
 def flag_matches(frame: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
@@ -25,13 +27,33 @@ def flag_matches(frame: DataFrame, other: DataFrame, keys: Sequence[str], flag:
     return frame.join(present, list(keys), "left").withColumn(flag, F.isnotnull(flag))
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner, left, semi or anti join in which a null key matches a null key."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), condition).drop(*renamed.values())
+
+
+def possible_matches(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``other``, and a few more, found without shuffling the frame.
+
+    This thins out a large frame before an exact join. The keys of ``other`` are broadcast as a
+    Bloom filter of fixed size; with tens of millions of them it lets more rows through, but it
+    never loses one. Null keys match.
+    """
+    # Equal values hash alike only if their types are equal.
+    digest = F.xxhash64(*(F.col(key).cast(frame.schema[key].dataType) for key in keys))
+    slot = {
+        "_word": F.pmod("_digest", F.lit(_BLOOM_WORDS)),
+        "_bits": F.expr("(1L << int(_digest >>> 58)) | (1L << int((_digest >>> 52) & 63))"),
+    }
+
+    def slotted(side: DataFrame) -> DataFrame:
+        return side.withColumn("_digest", digest).withColumns(slot)
+
+    bloom = slotted(other.select(*keys)).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    candidates = slotted(frame).join(F.broadcast(bloom), "_word").where("(_set & _bits) = _bits")
+    return candidates.drop("_digest", "_set", *slot)
 
 
 def with_group_figures(

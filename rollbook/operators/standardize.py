@@ -64,7 +64,8 @@ def id_number(width: int) -> Kind:
 @cache
 def bounded_number(low: float, high: float) -> Kind:
     """A number that is blanked out where it is impossible, that is, outside the bounds."""
-    return Kind("bounded_number", "double", partial(numbers.parse_number, low=low, high=high))
+    read = partial(numbers.parse_bounded_number, low=low, high=high)
+    return Kind("bounded_number", "double", read)
 
 
 def standardize(frame: DataFrame, kinds: Mapping[str, Kind]) -> DataFrame:

@@ -47,7 +47,7 @@ def curate_dataset(
     them all. Failed validation never blocks the writing, because the report is how staff learn of
     it; ``strict`` raises :class:`ContractError` afterwards, to stop whatever comes next.
 
-    Text is de-duplicated and parsed once. Everything else reads the written Parquet.
+    Each table is de-duplicated and parsed once; its copy and its validation read what was written.
     """
     school = open_school(spark, source).require(*TABLES)
     output = _output_folder(school, output_folder, "curated")

@@ -55,8 +55,8 @@ class SchoolData:
     def stored(self, table: Table) -> DataFrame:
         """The table as it lies in the source, raw or cleaned."""
         if table.name not in self._stored:
-            self._open(table)
-        return self.require(table)._stored[table.name]
+            self.require(table)
+        return self._stored[table.name]
 
     def is_raw(self, table: Table) -> bool:
         """Whether the source holds the table as uncleaned text."""

@@ -30,13 +30,13 @@ class StoredTable:
     def merge(self, raw: DataFrame, delivery: int) -> None:
         """Clean the raw records and merge them in. Nothing is ever deleted.
 
-        Deliveries are numbered upwards from 0, and a number that is already merged is skipped, so
+        Deliveries are numbered upwards from 0, and a repeat of the latest one is skipped, so
         a merge that was stopped can be run again. Of the stored table only keys and positions are
         read, and only the rows that change are parsed and written.
         """
         key = self.table.key
         incoming = first_records(raw, self.table)
-        stored = self._rows.rows_for(read_cells(raw, self.table, [key])).select(key, POSITION)
+        stored = self._rows.candidates(read_cells(raw, self.table, [key])).select(key, POSITION)
         changes = earlier_arrivals(incoming, stored, key, POSITION).withColumn(
             "merge_action", F.when(F.isnull(DISPLACED), "inserted").otherwise("replaced")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.dedup import keep_first
 from rollbook.operators.frames import literal_frame
-from rollbook.operators.joins import join_null_safe
+from rollbook.operators.joins import possible_matches
 from rollbook.runtime import materialize
 from rollbook.sources import files
 
@@ -29,7 +29,7 @@ class KeyedTable:
     that a row is rewritten grow with the logarithm of the number of batches.
 
     Finished folders are never changed, and unfinished ones are never read. A stop at any moment
-    therefore leaves the previous state, and repeating a batch is harmless. One writer at a time.
+    therefore leaves the previous state, and the batch can be sent again. One writer at a time.
     """
 
     def __init__(
@@ -50,11 +50,10 @@ class KeyedTable:
         rows = self._scan(*folders.values())
         return self._latest(rows) if len(folders) > 1 else rows
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the given keys. Only those are sorted out, not the whole table."""
+    def candidates(self, keys: DataFrame) -> DataFrame:
+        """The current rows with the given keys, and a few others. The rest is never shuffled."""
         rows = self._scan(*self._live_folders().values())
-        wanted = keys.select(*self.keys).distinct()
-        return self._latest(join_null_safe(rows, wanted, self.keys, "left_semi"))
+        return self._latest(possible_matches(rows, keys, self.keys))
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest finished batch wrote."""
@@ -63,9 +62,12 @@ class KeyedTable:
         return rows.where(F.col(BATCH).isin([batch for batch, _ in latest]))
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Add or replace rows, which hold each key once. A batch already stored is skipped."""
+        """Add or replace rows that hold each key once. A repeat of the latest batch is skipped."""
         folders = self._live_folders()
-        if batch <= max(folders, default=-1):
+        latest = max(folders, default=-1)
+        if batch < max(latest, 0):
+            raise ValueError(f"batch {batch} is out of order: {self.folder} is at batch {latest}")
+        if batch == latest:
             return
         span = 1
         while (batch + 1) % (span * _FOLD_EVERY) == 0:
@@ -84,8 +86,9 @@ class KeyedTable:
         """Add amounts to a table of running sums, in which every column but the keys is a sum."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
         added = materialize(amounts.groupBy(*self.keys).agg(*sums))
-        so_far = self.rows_for(added).drop(BATCH)
-        self.upsert(added.unionByName(so_far).groupBy(*self.keys).agg(*sums), batch)
+        terms = added.withColumn(BATCH, F.lit(batch)).unionByName(self.candidates(added))
+        totals = terms.groupBy(*self.keys).agg(*sums, F.max(BATCH).alias(BATCH))
+        self.upsert(totals.where(F.col(BATCH) == batch), batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later ones have absorbed. Expire them once no reader can still use them."""

@@ -69,7 +69,7 @@ class AttendanceMonitor(ArrivalJob):
         key = ATTENDANCE.key
         ids = read_cells(batch, ATTENDANCE, [key, "aula_id"])
         records = clean(batch, ATTENDANCE, [*ids.columns, POSITION, "aluno_id", "status_presenca"])
-        counted = self._ledger.rows_for(ids).drop(DISPLACED, BATCH)
+        counted = self._ledger.candidates(ids).drop(DISPLACED, BATCH)
         changes = earlier_arrivals(records, counted, key, POSITION)
         entries = lookup(changes, self._classes, "aula_id", [POSITION], "left", key_source=ids)
         return entries.withColumn("attended", one_if(attended()))
@@ -120,12 +120,12 @@ class DailyScoreMonitor(ArrivalJob):
                 F.count_if(impossible).alias("out_of_range"),
                 F.sum(valid).alias("points"),
             )
-            .where(F.isnotnull("exam_day"))
         )
         by_subject = sittings.join(self._exams, "simulado_id", "left").drop("simulado_id")
         self._days.add(by_subject, number)
 
     def read(self) -> DataFrame:
         """Per day and subject: ``records``, ``scores``, ``out_of_range``, ``mean_score``."""
-        days = self._days.read().withColumn("mean_score", F.try_divide("points", "scores"))
-        return days.drop("points", BATCH)
+        # Undated sittings are left out here, as a filter on arrival would parse each time twice.
+        days = self._days.read().where(F.isnotnull("exam_day"))
+        return days.withColumn("mean_score", F.try_divide("points", "scores")).drop("points", BATCH)

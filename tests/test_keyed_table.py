@@ -52,6 +52,12 @@ def test_a_repeated_batch_adds_nothing_twice(spark, table):
     assert contents(table) == [("a", 111), ("b", 2), ("c", 5)]
 
 
+def test_an_earlier_number_is_refused_rather_than_dropped(spark, table):
+    table.upsert(frame_of(spark, a=1), 3)
+    with pytest.raises(ValueError, match="out of order"):
+        table.upsert(frame_of(spark, b=1), 2)
+
+
 def test_a_failed_write_leaves_the_previous_state(spark, table):
     table.upsert(frame_of(spark, a=1), 0)
     failing = frame_of(spark, a=2).repartition(1).withColumn("amount", F.raise_error("lost"))

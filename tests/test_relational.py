@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from rollbook.functions.measures import Bands, distinct_estimate, round_half_even
 from rollbook.operators.dedup import drop_marked, earlier_arrivals, keep_first, key_repeats
 from rollbook.operators.frames import literal_frame
-from rollbook.operators.joins import flag_matches, hot_keys, join_null_safe, lookup
+from rollbook.operators.joins import (
+    flag_matches,
+    hot_keys,
+    join_null_safe,
+    lookup,
+    possible_matches,
+    with_group_figures,
+)
 from rollbook.operators.ordering import first_and_last, running_total, top_per_group, with_position
 from tests.support import assert_same_rows, physical_plan, rows
 
@@ -22,6 +29,10 @@ def skewed(spark):
     return facts, spark.range(900).selectExpr("id AS key", "id * 2 AS twice")
 
 
+def task_sizes(frame):
+    return [size for _, size in rows(frame.groupBy(F.spark_partition_id()).count())]
+
+
 def test_keep_first_takes_the_earliest_row_whole(spark):
     records = [("a", 7, "late"), ("a", 2, None), (None, 5, "x"), (None, 3, "y"), ("A", 9, "z")]
     frame = literal_frame(spark, records, "key string, position int, cell string")
@@ -67,6 +78,25 @@ def test_null_keys_can_match(spark):
     assert rows(join_null_safe(left, right, ["key"])) == [(None, 1, 3)]
 
 
+def test_possible_matches_lose_no_match_and_keep_few_others(spark):
+    key = F.nullif("id", F.lit(0))
+    frame = spark.range(1_000_000).select(key.alias("key"), "id")
+    other = spark.range(0, 1_000_000, 50).select(key.cast("int").alias("key"))
+    kept = possible_matches(frame, other, ["key"])
+    ids = [row.id for row in kept.collect()]
+    assert kept.columns == frame.columns
+    assert set(ids) >= set(range(0, 1_000_000, 50))
+    assert len(ids) == len(set(ids)) < 20_100
+
+
+def test_group_figures_reach_every_row_without_gathering_the_group(skewed, as_on_a_cluster):
+    one_group = skewed[0].withColumn("team", F.when(F.col("id") < 10, "few"))
+    joined = with_group_figures(one_group, ["team"], "id", F.max("id").alias("top"))
+    expected = [("few", 9, 10), (None, 89_999, 89_990)]
+    assert_same_rows(joined.groupBy("team", "top").count(), expected)
+    assert max(task_sizes(joined)) < 90_000 / 2
+
+
 def test_only_a_dominant_key_is_hot(skewed):
     assert list(hot_keys(skewed[0], "key")) == [0]
     assert hot_keys(skewed[0].limit(0), "key") == {}
@@ -78,8 +108,7 @@ def test_lookup_spreads_a_hot_key_and_loses_nothing(skewed, as_on_a_cluster, how
     joined, plain = lookup(facts, parents, "key", ["id"], how), facts.join(parents, "key", how)
     assert joined.columns == plain.columns
     assert joined.exceptAll(plain).isEmpty() and plain.exceptAll(joined).isEmpty()
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 90_000 / 4
+    assert max(task_sizes(joined)) < 90_000 / 4
 
 
 def test_lookup_of_small_parents_shuffles_nothing(skewed):
