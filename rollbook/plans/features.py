@@ -18,6 +18,7 @@ from rollbook.school.vocabularies import NOT_PROVIDED
 from rollbook.scoring.labels import FOLDS, SEED, balanced_weight, label_counts, with_folds
 from rollbook.scoring.preparation import Features, MedianFill, OneHot, Scaling
 
+# The columns of the modelling table, under the names that the school's analysts know them by.
 FEATURES = Features(
     id="aluno_id",
     label="aprovado",

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import literal_frame
+from rollbook.plans.catalog import REPORTS
 from rollbook.plans.sql import SqlDefinitions
 from rollbook.school.schema import POSITION, Table
 from rollbook.school.tables import MANIFEST, TABLES
@@ -79,6 +82,29 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), (got, wanted)
 
 
+class Finished(NamedTuple):
+    types: list[tuple[str, str]]
+    rows: list[tuple]
+    plan: str
+
+
+def run_selected_reports(request, spark, source) -> dict[str, Future[Finished]]:
+    """Run the reports of all selected tests that use the requesting fixture, several at a time.
+
+    On tiny tables a report mostly waits for its next stage, so this is several times faster. An
+    error stays in its future and fails only that report's test.
+    """
+
+    def run(name: str) -> Finished:
+        report = REPORTS[name](spark, source)
+        return Finished(report.dtypes, rows(report), physical_plan(report))
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -5,7 +5,7 @@ import pytest
 from rollbook.plans.catalog import REPORTS
 from rollbook.school.dataset import MissingTablesError
 from rollbook.school.tables import ADMISSIONS, ATTENDANCE, ENROLMENTS, MOCK_EXAMS, RESULTS
-from tests.support import assert_same_rows, raw_school, rows
+from tests.support import assert_same_rows, raw_school, rows, run_selected_reports
 
 EXPECTED = {
     "admission_rate_by_year": [
@@ -121,8 +121,8 @@ def school(spark):
 
 
 @pytest.fixture(scope="module")
-def empty_school(spark):
-    return raw_school(spark, {})
+def on_empty_tables(request, spark):
+    return run_selected_reports(request, spark, raw_school(spark, {}))
 
 
 @pytest.mark.parametrize("name", EXPECTED)
@@ -156,9 +156,9 @@ def test_the_dashboard_names_every_missing_table(spark, school):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_without_any_records(spark, empty_school, name):
-    report = REPORTS[name](spark, empty_school)
-    found = report.collect()
+def test_report_without_any_records(on_empty_tables, name):
+    types, found, _ = on_empty_tables[name].result()
     assert len(found) == ROWS_WITHOUT_RECORDS.get(name, 0)
-    for column in (column for column, data_type in report.dtypes if data_type == "bigint"):
-        assert {row[column] for row in found} <= ({0, None} if column in MAY_BE_NULL else {0})
+    for index, (column, data_type) in enumerate(types):
+        if data_type == "bigint":
+            assert {row[index] for row in found} <= ({0, None} if column in MAY_BE_NULL else {0})

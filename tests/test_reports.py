@@ -3,6 +3,7 @@
 import inspect
 import math
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,10 +12,11 @@ from rollbook.plans import admissions, attendance, exams, profiling
 from rollbook.plans.catalog import REPORTS
 from tests.support import (
     SQL,
-    assert_matches_sql,
+    assert_same_rows,
     data_folder,
     physical_plan,
     rows,
+    run_selected_reports,
     sql_result,
     sql_rows,
 )
@@ -23,22 +25,39 @@ WITH_SQL = [name for name in REPORTS if name in SQL]
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 
 
+@pytest.fixture(scope="module")
+def on_school_data(request, spark):
+    return run_selected_reports(request, spark, data_folder("sf0.001"))
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_folder):
+    without_broadcasts = spark.newSession()
+    without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return run_selected_reports(request, without_broadcasts, odd_folder)
+
+
+def assert_as_defined(name, finished, folder):
+    types, expected = sql_result(SQL.statement(name), folder)
+    assert finished.types == types
+    assert_same_rows(finished.rows, expected)
+    assert not UNSCALABLE.search(finished.plan)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_report_on_school_data(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(REPORTS[name](spark, folder), SQL.statement(name), folder)
+def test_report_on_school_data(on_school_data, name):
+    assert_as_defined(name, on_school_data[name].result(), data_folder("sf0.001"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_report_on_odd_rows_planned_for_large_tables(spark, odd_folder, configure, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    report = REPORTS[name](spark, odd_folder)
-    assert not UNSCALABLE.search(physical_plan(report))
-    assert_matches_sql(report, SQL.statement(name), odd_folder)
+def test_report_on_odd_rows_planned_for_large_tables(on_odd_rows, odd_folder, name):
+    assert_as_defined(name, on_odd_rows[name].result(), odd_folder)
 
 
 def test_every_report_says_what_it_is_for():
     assert all(inspect.getdoc(report) for report in REPORTS.values())
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == set(REPORTS)
 
 
 def test_scans_read_only_the_columns_in_use(spark, odd_folder):
