@@ -27,7 +27,7 @@ def auc_drops(frame: DataFrame, model: LogisticModel, repeats: int, seed: int =
     # Each row is about to become hundreds, so the usual merging of small partitions is declined.
     rows = materialize(rows.repartition(shuffle_tasks(frame.sparkSession), "position"))
 
-    def log_odds(shuffled: str | None) -> Column:
+    def log_odds(shuffled: str) -> Column:
         # The order of the additions never changes, so rows with equal effects tie exactly.
         return F.expr(" + ".join(f"{'lent' if n == shuffled else 'own'}.`{n}`" for n in names))
 

@@ -22,8 +22,8 @@ INDICATOR_PREFIX = "missingindicator_"
 # Each category is a model parameter that every executor needs, so their number is checked.
 MAX_CATEGORIES = 20_000
 
-# A deviation this small beside the mean is rounding noise, which scaling must not blow up.
-_NOISE = 1e-12
+# A difference this small beside the mean is rounding noise, which scaling must not blow up.
+_NOISE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -73,23 +73,26 @@ class MedianFill:
 class Scaling:
     """Gives columns a training mean of 0 and deviation of 1. A constant one is only centred."""
 
-    centre_and_scale: Mapping[str, tuple[float, float]]
+    moments: Mapping[str, tuple[float, float]]
 
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str]) -> Scaling:
         def moments(value: Column) -> Column:
-            return F.array(F.avg(value), F.stddev_pop(value), F.min(value), F.max(value))
+            return F.array(F.avg(value), F.stddev_pop(value))
 
         rows = per_column(training, columns, moments, "moments").collect() if columns else []
-        fitted = {}
-        for name, (mean, deviation, least, greatest) in rows:
-            varies = least < greatest and deviation > _NOISE * abs(mean)
-            fitted[name] = (mean, deviation) if varies else (least, 1.0)
-        return cls(fitted)
+        return cls({name: (mean, deviation) for name, (mean, deviation) in rows})
 
     def apply(self, frame: DataFrame) -> DataFrame:
-        fitted = self.centre_and_scale.items()
-        return frame.withColumns({n: (F.col(n) - centre) / scale for n, (centre, scale) in fitted})
+        return frame.withColumns({name: self._z_score(name) for name in self.moments})
+
+    def _z_score(self, name: str) -> Column:
+        mean, deviation = self.moments[name]
+        centred, noise = F.col(name) - mean, _NOISE * abs(mean)
+        if deviation > noise:
+            return centred / deviation
+        # MLlib rescales its inputs, and a column of mere noise then stalls its solver.
+        return F.when(F.abs(centred) > noise, centred).otherwise(0.0)
 
 
 @dataclass(frozen=True)

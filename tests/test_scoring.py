@@ -103,6 +103,13 @@ def test_logistic_fit_reaches_the_exact_optimum(model, plain):
     assert found == pytest.approx(plain.coefficients.to_dict(), abs=1e-3)
 
 
+def test_rounding_noise_in_a_constant_feature_does_not_disturb_the_fit(people, model):
+    # Means of equal values can differ in their last digit, depending on how many were added.
+    noisy = F.when(F.col("signal") > 0, 0.1).otherwise((0.1 + 0.1 + 0.1) / 3)
+    refitted = LogisticModel.fit(people.withColumn("constant", noisy), FEATURES)
+    assert refitted.coefficients == pytest.approx(model.coefficients, abs=1e-4)
+
+
 def test_rows_with_nulls_and_unseen_categories_get_a_score(spark, model, plain):
     strangers = literal_frame(spark, STRANGERS, SCHEMA)
     scores = [score for (score,) in rows(model.score(strangers))]
