@@ -53,13 +53,13 @@ def land(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def curate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the cleaned base and its report from raw tables."""
-    return curate_dataset(spark, options.source, options.output, not options.no_csv, options.strict)
+    return curate_dataset(spark, options.source, options.output, **_curation(options))
 
 
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land, clean and publish a delivery in one go."""
     return refresh_from_raw_files(
-        spark, options.delivery, options.output, options.strict, options.run_id
+        spark, options.delivery, options.output, options.run_id, **_curation(options)
     )
 
 
@@ -100,6 +100,10 @@ def monitor(spark: SparkSession, options: Namespace) -> DataFrame:
     return _follow(_MONITORS[options.job](spark, options.output, options.source), options)
 
 
+def _curation(options: Namespace) -> dict[str, bool]:
+    return {name: getattr(options, name) for name in ("csv_copies", "strict", "by_student")}
+
+
 def _follow(job: ArrivalJob, options: Namespace) -> DataFrame:
     job.start(options.arrivals, options.every, options.files_per_batch).awaitTermination()
     return job.read()
@@ -123,14 +127,14 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name, choices=choices.get(name), metavar=name.upper())
         return sub
 
-    strict = {"action": "store_true", "help": "exit with an error if validation fails"}
     command(land, "delivery", "output")
-    sub = command(curate, "source", "output")
-    sub.add_argument("--strict", **strict)
-    sub.add_argument("--no-csv", action="store_true", help="write Parquet only")
-    sub = command(refresh, "delivery", "output")
-    sub.add_argument("--strict", **strict)
-    sub.add_argument("--run-id", help="a name for the run, under which it resumes after a stop")
+    curating = command(curate, "source", "output")
+    refreshing = command(refresh, "delivery", "output")
+    refreshing.add_argument("--run-id", help="a name under which the run resumes after a stop")
+    for sub in (curating, refreshing):
+        sub.add_argument("--strict", action="store_true", help="fail if validation does")
+        sub.add_argument("--no-csv", action="store_false", dest="csv_copies", help="Parquet only")
+        sub.add_argument("--by-student", action="store_true", help="store rows by student")
     sub = command(report, "name", "source", name=REPORTS)
     sub.add_argument("--output", help="folder to write the whole result to, as Parquet")
     sub.add_argument("--parameters", type=json.loads, default={}, help='as in {"years": [2024]}')

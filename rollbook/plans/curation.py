@@ -16,10 +16,10 @@ from rollbook.runtime import in_parallel, scratch_folder, side_by_side
 from rollbook.school.cleaning import clean
 from rollbook.school.dataset import SchoolData, Source, open_school
 from rollbook.school.schema import Table
-from rollbook.school.tables import CLASSES, TABLES
+from rollbook.school.tables import CLASSES, STUDENTS, TABLES
 from rollbook.sources import files
 from rollbook.sources.csv import read_csv, write_csv
-from rollbook.sources.parquet import write_table
+from rollbook.sources.parquet import clustered_by, write_table
 
 REPORT_FOLDER = "report"
 
@@ -39,6 +39,7 @@ def curate_dataset(
     output_folder: files.Path | None = None,
     csv_copies: bool = True,
     strict: bool = False,
+    by_student: bool = False,
 ) -> DataFrame:
     """Clean, write and validate the nine raw tables; returns each written table's shape.
 
@@ -48,12 +49,17 @@ def curate_dataset(
     it; ``strict`` raises :class:`ContractError` afterwards, to stop whatever comes next.
 
     Each table is de-duplicated and parsed once; its copy and its validation read what was written.
+    ``by_student`` spends one more shuffle to store each student's rows together. That pays off on
+    large data, where every later report then shuffles one row per student instead of per record.
     """
     school = open_school(spark, source).require(*TABLES)
     output = _output_folder(school, output_folder, "curated")
 
     def write_cleaned(table: Table) -> DataFrame:
-        return write_table(clean(school.raw(table), table), output, table.name)
+        rows = clean(school.raw(table), table)
+        if by_student and any(field.parent is STUDENTS for field in table.fields):
+            rows = clustered_by(rows, STUDENTS.key)
+        return write_table(rows, output, table.name)
 
     written = dict(zip(TABLES, in_parallel(spark, write_cleaned, TABLES), strict=True))
     curated, report = school.using_cleaned(written), files.join(output, REPORT_FOLDER)

@@ -27,15 +27,15 @@ def refresh_from_raw_files(
     spark: SparkSession,
     delivery_folder: files.Path,
     work_folder: files.Path,
-    strict: bool = False,
     run_id: str | None = None,
+    **curation: bool,
 ) -> DataFrame:
     """Land, clean and publish a delivery; returns the rows that each stage wrote per table.
 
     The stages write ``landed``, ``cleaned`` and ``published`` in the work folder, and one that
     fails stops the run. Each reads only what the one before wrote and replaces its own output, so
     a stopped run is simply started again. Under the same ``run_id`` (the delivery's date, say), it
-    then skips the stages that it had finished.
+    then skips the stages that it had finished. Further options go to :func:`curate_dataset`.
     """
     landed, cleaned, published = (
         files.join(work_folder, stage) for stage in ("landed", "cleaned", "published")
@@ -44,7 +44,7 @@ def refresh_from_raw_files(
     check_delivery(spark, delivery_folder)
     stages = {
         "landed": lambda: ingest_raw_dataset(spark, delivery_folder, landed),
-        "cleaned": lambda: curate_dataset(spark, landed, cleaned, strict=strict),
+        "cleaned": lambda: curate_dataset(spark, landed, cleaned, **curation),
         "published": lambda: publish_answers(spark, cleaned, published),
     }
     progress = Progress(spark, files.join(work_folder, "progress.json"), run_id)

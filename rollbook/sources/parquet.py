@@ -12,6 +12,14 @@ def table_path(folder: files.Path, name: str) -> str:
     return files.join(folder, f"{name}.parquet")
 
 
+def clustered_by(frame: DataFrame, key: str) -> DataFrame:
+    """The rows arranged for writing so that those of one key lie together.
+
+    Unlike a plain repartition, a rebalance lets Spark split a hot key over several even files.
+    """
+    return frame.hint("rebalance", key).sortWithinPartitions(key)
+
+
 def write_table(frame: DataFrame, folder: files.Path, name: str) -> DataFrame:
     """Write ``<folder>/<name>.parquet``, replacing it, and return the table as written."""
     path = table_path(folder, name)

@@ -20,6 +20,7 @@ class PlainModel:
             p = 1 / (1 + np.exp(-x @ solution))
             gradient = x.T @ (weights * (p - y)) + penalty @ solution
             solution -= np.linalg.solve((x.T * weights * p * (1 - p)) @ x + penalty, gradient)
+        assert np.abs(gradient).max() < 1e-6, "Newton's method did not converge"
         self.coefficients = pd.Series(solution, inputs.columns)
 
     def inputs(self, rows: pd.DataFrame) -> pd.DataFrame:

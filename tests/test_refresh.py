@@ -50,7 +50,7 @@ def refreshed(spark, odd_folder, tmp_path_factory):
         (work / output).mkdir(parents=True)
         (work / output / "part-00000").write_text("half written")
     delivery = deliver(odd_folder, tmp_path_factory.mktemp("delivery"))
-    return work, rows(refresh_from_raw_files(spark, delivery, work))
+    return work, rows(refresh_from_raw_files(spark, delivery, work, by_student=True))
 
 
 def test_landing_changes_no_cell_and_keeps_the_order(spark, odd_folder, refreshed):
@@ -103,6 +103,14 @@ def test_reports_give_the_same_on_the_curated_base(spark, odd_folder, refreshed,
     assert_matches_sql(report, SQL.statement(name), odd_folder)
 
 
+def test_the_base_stores_each_students_rows_together(refreshed):
+    parts = list((refreshed[0] / "cleaned" / "presencas_aulas.parquet").glob("*.parquet"))
+    assert parts
+    for part in parts:
+        students = pq.read_table(part)["aluno_id"].to_pylist()
+        assert students == sorted(students)
+
+
 def test_a_report_on_raw_cells_refuses_the_curated_base(spark, refreshed):
     with pytest.raises(ValueError, match="reads raw tables"):
         REPORTS["top_blank_columns"](spark, refreshed[0] / "cleaned")

@@ -18,6 +18,8 @@ from rollbook.operators.joins import (
     with_group_figures,
 )
 from rollbook.operators.ordering import first_and_last, running_total, top_per_group, with_position
+from rollbook.runtime import materialize
+from rollbook.sources.parquet import clustered_by
 from tests.support import assert_same_rows, physical_plan, rows
 
 
@@ -116,6 +118,12 @@ def test_lookup_of_small_parents_shuffles_nothing(skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_clustering_splits_a_key_that_outgrows_a_partition(skewed, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    clustered = materialize(clustered_by(skewed[0], "key"))
+    assert max(task_sizes(clustered)) < 90_000 / 4
+
+
 def test_running_total_crosses_slices(spark, as_on_a_cluster):
     draws = random.Random(2)
     groups = {"big": 3000, None: 300, "one": 1}
