@@ -12,6 +12,7 @@ from rollbook.plans import (
     attendance,
     cleaned,
     consistency,
+    corrections,
     curation,
     dashboard,
     exams,
@@ -27,6 +28,7 @@ from rollbook.plans import (
 _TOPICS = (
     curation,
     cleaned,
+    corrections,
     profiling,
     quality,
     consistency,

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.contracts import is_invalid
 from rollbook.operators.frames import column, literal_frame
-from rollbook.plans.quality import ROW_REMOVING_RULES, correction_counts, top_validation_failures
+from rollbook.plans.corrections import ROW_REMOVING_RULES, correction_counts
+from rollbook.plans.quality import top_validation_failures
 from rollbook.runtime import in_parallel, scratch_folder, side_by_side
 from rollbook.school.cleaning import clean
 from rollbook.school.dataset import SchoolData, Source, open_school

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.text import has_content
 from rollbook.operators.contracts import VIOLATION_SCHEMA, rule_names, violations
-from rollbook.operators.dedup import is_marked, key_repeats
+from rollbook.operators.dedup import key_repeats
 from rollbook.operators.frames import literal_frame, per_column, stack, stack_labelled
 from rollbook.operators.joins import flag_matches
 from rollbook.operators.ordering import top_per_group
-from rollbook.operators.standardize import ID, NUMBER, read_as
-from rollbook.plans.consistency import results_over_limits, wrong_teacher_names
-from rollbook.school.dataset import SchoolData, Source, open_school
+from rollbook.operators.standardize import ID
+from rollbook.school.dataset import Source, open_school
 from rollbook.school.schema import POSITION, Table
 from rollbook.school.tables import (
     ADMISSIONS,
@@ -21,15 +20,10 @@ from rollbook.school.tables import (
     ENROLMENTS,
     MANIFEST,
     RESULTS,
-    SCORE_RANGE,
     STUDENTS,
     TABLES,
-    TYPED_TEACHER_NAME,
 )
 
-ROW_REMOVING_RULES = ("marked_duplicate", "repeated_key")
-
-_SCORE_COLUMNS = {ENROLMENTS: "nota_diagnostico", RESULTS: "nota"}
 _POPULATIONS = {
     "registered": STUDENTS,
     "enrolled": ENROLMENTS,
@@ -79,21 +73,6 @@ def top_validation_failures(spark: SparkSession, source: Source, per_table: int
     return top_per_group(failures, ["table_name"], order, per_table, "failure_rank")
 
 
-def correction_counts(school: SchoolData) -> DataFrame:
-    """Per table and cleaning rule, the ``row_count`` that it corrects or flags, zeros included.
-
-    Impossible scores and exceeded limits are counted on all raw rows, and differing teacher names
-    only on the rows that survive de-duplication.
-    """
-    return school.per_table(TABLES, lambda table: _corrections(school, table))
-
-
-def out_of_range_scores(spark: SparkSession, source: Source) -> DataFrame:
-    """The impossible scores that cleaning blanks out, as typed, to be corrected at the source."""
-    school = open_school(spark, source)
-    return school.per_table(_SCORE_COLUMNS, lambda table: _impossible_scores(school, table))
-
-
 def repeated_keys(spark: SparkSession, source: Source) -> DataFrame:
     """Keys that several raw rows hold. One version is a plain re-send, and more are a conflict."""
     school = open_school(spark, source)
@@ -193,39 +172,3 @@ def reconcile_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     return actual.join(declared, "table_name", "left").withColumns(
         {"declared_rows": F.col("declared_rows").try_cast("bigint"), "status": status}
     )
-
-
-def _corrections(school: SchoolData, table: Table) -> DataFrame:
-    raw, rows = school.raw(table), F.count("*")
-    # Repeats are the unmarked raw rows less the cleaned ones; the final sum takes the difference.
-    if table.duplicate_marker:
-        marked = F.count_if(is_marked(raw, *table.duplicate_marker))
-        terms = [raw.agg(marked.alias("marked_duplicate"), (rows - marked).alias("repeated_key"))]
-    else:
-        terms = [raw.agg(rows.alias("repeated_key"))]
-    terms.append(school.cleaned_count(table).select(F.negative("row_count").alias("repeated_key")))
-    if table in _SCORE_COLUMNS:
-        terms.append(_impossible_scores(school, table).agg(rows.alias("score_out_of_range")))
-    if TYPED_TEACHER_NAME in table.fields:
-        terms.append(wrong_teacher_names(school, table).agg(rows.alias("teacher_name_differs")))
-    if table is RESULTS:
-        terms.append(
-            results_over_limits(school.spark, school).agg(
-                F.count_if("over_questions").alias("correct_over_questions"),
-                F.count_if("over_time").alias("time_over_limit"),
-            )
-        )
-    counts = stack(term.unpivot([], term.columns, "rule_name", "row_count") for term in terms)
-    return counts.groupBy("rule_name").agg(F.sum("row_count").alias("row_count"))
-
-
-def _impossible_scores(school: SchoolData, table: Table) -> DataFrame:
-    raw, name = school.raw(table), _SCORE_COLUMNS[table]
-    scores = raw.select(
-        POSITION,
-        read_as(raw, table.key, ID).alias("record_id"),
-        read_as(raw, "aluno_id", ID).alias("aluno_id"),
-        F.col(name).alias("raw_text"),
-        read_as(raw, name, NUMBER).alias("score"),
-    )
-    return scores.where(SCORE_RANGE.broken_by(F.col("score")))

@@ -9,7 +9,8 @@ from rollbook.operators.contracts import failed_columns
 from rollbook.operators.frames import literal_frame
 from rollbook.operators.standardize import standardize
 from rollbook.runtime import cached
-from rollbook.school.schema import Table
+from rollbook.school.cleaning import read_cells
+from rollbook.school.schema import POSITION, Table
 from rollbook.school.stored import StoredTable
 from rollbook.sources import files
 from rollbook.streaming.job import ArrivalJob
@@ -52,10 +53,15 @@ class ValidatedStream(ArrivalJob):
         """The raw records that passed."""
         return self._read("accepted", self.table.raw_schema)
 
-    def read(self) -> DataFrame:
-        """The quarantine: the raw records that failed, and their ``failed_columns``."""
+    def quarantined(self) -> DataFrame:
+        """The raw records that failed, with the names of their ``failed_columns``."""
         return self._read("quarantine", f"{self.table.raw_schema}, failed_columns array<string>")
 
+    def read(self) -> DataFrame:
+        """What there is to correct: each quarantined record's position, key and failed columns."""
+        columns = [POSITION, self.table.key, "failed_columns"]
+        return read_cells(self.quarantined(), self.table, columns)
+
     def _judged(self, records: DataFrame) -> DataFrame:
         kinds = {field.name: field.unbounded().kind for field in self.table.fields if field.rule}
         values = standardize(records.select(F.struct("*").alias("record"), *kinds), kinds)

@@ -79,7 +79,7 @@ def test_each_record_is_accepted_or_quarantined_exactly_once(spark, odd_folder,
     job = stream_with_a_crash(
         lambda: ValidatedStream(spark, tmp_path / "out", ENROLMENTS), odd_folder, tmp_path / "in"
     )
-    sorted_out = job.accepted().union(job.read().drop("failed_columns"))
+    sorted_out = job.accepted().union(job.quarantined().drop("failed_columns"))
     assert_same_rows(sorted_out, SchoolData(spark, odd_folder).raw(ENROLMENTS))
 
 
