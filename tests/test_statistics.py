@@ -79,6 +79,15 @@ def test_auc_equals_the_share_of_won_pairs(spark, as_on_a_cluster):
     assert_same_rows(roc_auc(frame, ["team"], "x", "label"), expected)
 
 
+def test_sliced_results_are_the_same_after_all_shuffle_output_is_lost(spark, values):
+    labelled = values.selectExpr("*", "pmod(hash(x), 2) AS label")
+    jvm_spark = spark._jvm.org.apache.spark.SparkEnv.get()
+    for result in (box_summary(values, ["team"], "x"), roc_auc(labelled, ["team"], "x", "label")):
+        before = rows(result)
+        jvm_spark.mapOutputTracker().removeOutputsOnExecutor(jvm_spark.executorId())
+        assert_same_rows(result, before)
+
+
 def correlate(spark, pairs):
     return rows(point_biserial(literal_frame(spark, pairs, "flag boolean, x double"), "flag", "x"))
 
