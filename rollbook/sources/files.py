@@ -70,9 +70,14 @@ def read_text(spark: SparkSession, path: Path) -> str:
 
 def write_text(spark: SparkSession, path: Path, text: str) -> None:
     """Write a small text file, replacing its content."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: Path, content: bytes) -> None:
+    """Write a small file, replacing its content."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def make_scratch_folder(spark: SparkSession, parent: Path, purpose: str) -> str:
