@@ -34,6 +34,7 @@ RanksFile = str | os.PathLike[str]
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _REMEMBERED_PAIRS = 200_000
 _START = -1
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def encode_documents(documents: DataFrame, ranks_file: RanksFile) -> DataFrame:
@@ -52,7 +53,7 @@ def decode_documents(encoded: DataFrame, ranks_file: RanksFile) -> DataFrame:
     spark = encoded.sparkSession
     tokens = Vocabulary.read(ranks_file).tokens
     known = spark.sparkContext.broadcast(
-        (pa.array(list(tokens)), pa.array([*tokens.values(), "�".encode()], pa.large_binary()))
+        (pa.array(list(tokens)), pa.array([*tokens.values(), _UNKNOWN], pa.large_binary()))
     )
 
     def decode(id_lists: pa.Array) -> pa.Array:

@@ -6,11 +6,24 @@ for some of them, and ``embeddings`` (vec_id, embedding).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import bpe, packing, quality, sharding
+from rollbook.llm import (
+    bpe,
+    jaccard,
+    line_runs,
+    neighbours,
+    packing,
+    passages,
+    pii,
+    quality,
+    sharding,
+    toxicity,
+)
 from rollbook.llm.frames import text_of
+from rollbook.llm.pii_examples import plant_examples
+from rollbook.llm.pii_spans import BASE_KINDS
 from rollbook.llm.vocabularies import vocabulary_path
 from rollbook.sources import files
 from rollbook.sources.parquet import table_path
@@ -27,6 +40,29 @@ def read_table(spark: SparkSession, folder: files.Path, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def deduplicated_passages(spark: SparkSession, folder: files.Path) -> DataFrame:
+    """Every text without its later copies of passages of 50 words or more, and what was cut."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return passages.remove_repeated_passages(documents)
+
+
+def toxicity_scores(spark: SparkSession, folder: files.Path) -> DataFrame:
+    """Score every text, with a quarter of the ids held out of training for an honest evaluation."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    model = toxicity.ToxicityModel.fit(documents, labels.where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: files.Path) -> DataFrame:
+    """Each document's class under links of 90% Jaccard similarity between three-word shingles."""
+    documents = read_table(spark, folder, "documents")
+    return jaccard.jaccard_components(documents, shingle_words=3, similarity=0.9)
+
+
 def token_round_trip(spark: SparkSession, folder: files.Path) -> DataFrame:
     """Encode and decode every text: its token count, and digests of its ids and decoded bytes."""
     ranks = vocabulary_path(RANKS_FILE)
@@ -39,6 +75,18 @@ def token_round_trip(spark: SparkSession, folder: files.Path) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, folder: files.Path) -> DataFrame:
+    """The 20 largest inner products among all vectors, for each whose id is divisible by 20."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def deduplicated_lines(spark: SparkSession, folder: files.Path) -> DataFrame:
+    """Every text without its later copies of repeated runs of lines, and what was cut."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_runs.remove_repeated_lines(documents)
+
+
 def quality_verdicts(spark: SparkSession, folder: files.Path) -> DataFrame:
     """Judge every document by rules that reject at most 5% of the good ones in each language."""
     documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
@@ -65,6 +113,26 @@ def shard_manifest(spark: SparkSession, folder: files.Path) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, folder: files.Path) -> DataFrame:
+    """Each document's counts and digest of base spans, and all its spans as ``kind:start:end``."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(entries, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long")
+
+    documents = read_table(spark, folder, "documents")
+    base = F.filter("spans", lambda span: span["base"])
+    return pii.find_pii(documents, pii.PiiModel.fit(plant_examples(documents))).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packing_manifest(spark: SparkSession, folder: files.Path) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     documents = read_table(spark, folder, "documents")

@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 from pathlib import Path
 from typing import Any
 
@@ -34,17 +35,25 @@ def map_batches(
     frame: DataFrame, work: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """The rows that ``work`` yields, as arrays by column name, for each slice of the frame."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return chain.from_iterable(map(work, batches))
+
+    return map_partitions(frame, _named_after(work, each), schema)
+
+
+def map_partitions(
+    frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like :func:`map_batches`, for ``work`` that sums up all slices of a partition."""
     ship_library(frame.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                for columns in work(part):
-                    yield pa.record_batch(dict(columns), schema=arrow_schema)
+        for columns in work(chain.from_iterable(map(_slices, batches))):
+            yield pa.record_batch(dict(columns), schema=arrow_schema)
 
-    run.__name__ = getattr(work, "func", work).__name__
-    return frame.mapInArrow(run, schema)
+    return frame.mapInArrow(_named_after(work, run), schema)
 
 
 def batch_function(
@@ -59,8 +68,7 @@ def batch_function(
         parts = [pa.array(work(*part.columns), arrow_type) for part in _slices(batch)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
-    run.__name__ = getattr(work, "func", work).__name__
-    return F.arrow_udf(run, returns)
+    return F.arrow_udf(_named_after(work, run), returns)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -112,6 +120,12 @@ class Memo:
         return values.take(place[encoded.indices.to_numpy()])
 
 
+def _named_after(work: Callable, wrapper: Callable) -> Callable:
+    """The wrapper under the name of the work, which is what query plans show."""
+    wrapper.__name__ = getattr(work, "func", work).__name__
+    return wrapper
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The batch in order, halved until each part is small or a single row."""
     if batch.num_rows > 1 and batch.nbytes > _SLICE_BYTES:
