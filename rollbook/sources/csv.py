@@ -17,19 +17,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rollbook.functions.text import blank_if_null
 from rollbook.operators.frames import column, literal_frame
 from rollbook.sources import files
-from rollbook.sources.csv_lines import records_from_lines
-
-# A file beyond this size is not left to a single task.
-SPLIT_ABOVE_BYTES = 512 * 2**20
 
 _DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_PARSE_OPTIONS = {**_DIALECT, "mode": "FAILFAST"}
 _READ_OPTIONS = {
-    **_PARSE_OPTIONS,
+    **_DIALECT,
+    "mode": "FAILFAST",
     "header": "true",
     "enforceSchema": "false",
-    "multiLine": "true",
-    "lineSep": "\n",
+    # When it skips unused cells, the parser miscounts their quotes and misses malformed records.
+    "columnPruning": "false",
 }
 _WRITE_OPTIONS = {
     **_DIALECT,
@@ -43,6 +39,8 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
+# A line that ends inside a quoted cell. A quote opens a cell only as its first character.
+_ENDS_INSIDE_CELL = r'^(?:(?:"(?:[^"]++|"")*+")?+[^,]*+,)*?"(?:[^"]++|"")*+\z'
 
 
 def csv_path(folder: files.Path, name: str) -> str:
@@ -57,25 +55,28 @@ def write_csv(frame: DataFrame, folder: files.Path, name: str) -> str:
     return path
 
 
-def read_csv(
-    spark: SparkSession, path: files.Path, split_above: int = SPLIT_ABOVE_BYTES
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: files.Path, split_files: bool = False) -> DataFrame:
     """A CSV file or folder of part files, named by its header, with every cell as non-null text.
 
-    A record with too few or too many cells fails the job rather than being cut or padded.
+    Records end as the header does, with LF or with CRLF. A record with too few or too many cells
+    fails the job rather than being cut or padded.
+
+    A cell may hold line breaks, so each file is read by one task, and large tables should come as
+    part files. ``split_files`` lets many tasks share a file instead, after one pass has shown that
+    no cell holds a line break. It gives the same records or raises ``ValueError``.
     """
-    return _read_records(spark, os.fspath(path), split_above).drop("_file", "_offset")
+    return _read_records(spark, os.fspath(path), split_files).drop("_file", "_offset")
 
 
 def read_numbered_csv(
-    spark: SparkSession, path: files.Path, position: str, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession, path: files.Path, position: str, split_files: bool = False
 ) -> DataFrame:
     """Like :func:`read_csv`, with a first, bigint column ``position`` that gives the file order.
 
     The file's own column of that name is used if there is one. Otherwise the records get rising
     numbers, with gaps, and part files follow each other by name.
     """
-    records = _read_records(spark, os.fspath(path), split_above)
+    records = _read_records(spark, os.fspath(path), split_files)
     cells = [column(name) for name in records.columns if name not in (position, "_file", "_offset")]
     if position in records.columns:
         number = F.col(position).try_cast("bigint")
@@ -89,31 +90,31 @@ def read_numbered_csv(
     return numbered.select((F.col("_start") + F.col("_offset")).alias(position), *cells)
 
 
-def _read_records(spark: SparkSession, path: str, split_above: int) -> DataFrame:
+def _read_records(spark: SparkSession, path: str, split_files: bool) -> DataFrame:
     """The cells of each record, its ``_file`` and an ``_offset`` that rises within that file."""
     lines = spark.read.text(path, lineSep="\n")
     first = lines.first()
     if first is None:
         raise ValueError(f"{path} has no header")
+    if split_files and lines.where(F.col("value").rlike(_ENDS_INSIDE_CELL)).count():
+        raise ValueError(f"{path} cannot be split: a line ends inside a quoted cell")
+
     names = next(csv.reader([first.value]))
     schema = StructType([StructField(name, StringType()) for name in names])
-
-    # Spark's multi-line reader gives each file to one task, and in a file with CRLF record ends
-    # it also rewrites the CRLFs inside cells.
-    if first.value.endswith("\r") or files.has_file_over(spark, path, split_above):
-        parsed = F.from_csv("_text", schema.toDDL(), _PARSE_OPTIONS).alias("_cells")
-        records = records_from_lines(lines, first.value).select("_file", "_offset", parsed)
-        cells = [F.col("_cells")[name] for name in names]
-    else:
-        records = spark.read.options(**_READ_OPTIONS).csv(path, schema)
-        records = records.withColumns(
-            {"_file": F.col("_metadata.file_name"), "_offset": _row_in_task()}
-        )
-        cells = [column(name) for name in names]
-    text = (blank_if_null(cell).alias(name) for cell, name in zip(cells, names, strict=True))
-    return records.select("_file", "_offset", *text)
-
-
-def _row_in_task() -> Column:
-    """The low 33 bits of Spark's row id count the rows of a task in the order it reads them."""
-    return F.monotonically_increasing_id() % 2**33
+    ending = "\r\n" if first.value.endswith("\r") else "\n"
+    reader = spark.read.options(**_READ_OPTIONS, lineSep=ending, multiLine=not split_files)
+    return reader.csv(path, schema).select(
+        F.col("_metadata.file_name").alias("_file"),
+        _offset_in_file().alias("_offset"),
+        *(blank_if_null(column(name)).alias(name) for name in names),
+    )
+
+
+def _offset_in_file() -> Column:
+    """The byte at which the record's split starts, plus the rows that its task has read before."""
+    # The low 33 bits of Spark's row id count the rows of a task in the order it reads them.
+    start, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id() % 2**33
+    end = start + F.col("_metadata.file_block_length")
+    in_order = (start + row < end) | (end >= F.col("_metadata.file_size"))
+    problem = "too many splits in a task to keep their order; unset spark.sql.files.maxPartitionNum"
+    return F.when(in_order, start + row).otherwise(F.raise_error(problem))

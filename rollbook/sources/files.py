@@ -50,15 +50,6 @@ def list_names(spark: SparkSession, folder: Path) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def has_file_over(spark: SparkSession, path: Path, size: int) -> bool:
-    """Whether the file at the path, or any file in the folder there, exceeds ``size`` bytes."""
-    file_system, location = _locate(spark, path)
-    if file_system.getContentSummary(location).getLength() <= size:
-        return False
-    listing = spark.read.format("binaryFile").load(os.fspath(path))
-    return not listing.where(listing.length > size).isEmpty()
-
-
 def read_text(spark: SparkSession, path: Path) -> str:
     """The content of a small text file; empty if there is none."""
     file_system, location = _locate(spark, path)

@@ -5,9 +5,10 @@ import random
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from rollbook.operators.frames import literal_frame
-from rollbook.sources.csv import SPLIT_ABOVE_BYTES, read_csv, read_numbered_csv, write_csv
+from rollbook.sources.csv import read_csv, read_numbered_csv, write_csv
 from tests.support import assert_same_rows, rows
 
 HEADER = ["first", "with.dot", 'a, "quoted" name']
@@ -19,9 +20,9 @@ RECORDS = [
     for _ in range(3000)
 ] + [("", "", ""), ("007", "line\n" * 5000, "x" * 100_000), tuple(HEADER)]
 
-either_reader = pytest.mark.parametrize(
-    "split_above", [SPLIT_ABOVE_BYTES, 0], ids=["whole", "split"]
-)
+ONE_LINE_RECORDS = [record for record in RECORDS if "\n" not in "".join(record)]
+
+whole_or_split = pytest.mark.parametrize("split_files", [False, True], ids=["whole", "split"])
 
 
 @pytest.fixture(autouse=True)
@@ -45,24 +46,27 @@ def in_file_order(frame):
     return [row[1:] for row in numbered]
 
 
-@either_reader
+@whole_or_split
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
-def test_cells_and_their_order_survive(spark, tmp_path, split_above, ending, encoding):
-    path = write_file(tmp_path / "in.csv", RECORDS, ending=ending, encoding=encoding)
-    frame = read_numbered_csv(spark, path, "position", split_above)
+def test_cells_and_their_order_survive(spark, tmp_path, split_files, ending, encoding):
+    records = ONE_LINE_RECORDS if split_files else RECORDS
+    path = write_file(tmp_path / "in.csv", records, ending=ending, encoding=encoding)
+    frame = read_numbered_csv(spark, path, "position", split_files)
     assert frame.dtypes == [("position", "bigint"), *((name, "string") for name in HEADER)]
-    assert in_file_order(frame) == RECORDS
-    assert frame.count() == len(RECORDS)
-    assert in_file_order(frame.select("position", "`with.dot`")) == [r[1:2] for r in RECORDS]
+    assert in_file_order(frame) == records
+    assert frame.count() == len(records)
+    assert (frame.select(F.spark_partition_id()).distinct().count() > 1) == split_files
+    assert in_file_order(frame.select("position", "`with.dot`")) == [r[1:2] for r in records]
 
 
-@either_reader
-def test_part_files_follow_each_other_by_name(spark, tmp_path, split_above):
-    parts = {"part 1.csv": RECORDS[:10], "part 2 ç%.csv": RECORDS[10:500], "part 3.csv": []}
-    for name, records in parts.items():
-        write_file(tmp_path / name, records)
-    assert in_file_order(read_numbered_csv(spark, tmp_path, "n", split_above)) == RECORDS[:500]
+@whole_or_split
+def test_part_files_follow_each_other_by_name(spark, tmp_path, split_files):
+    records = (ONE_LINE_RECORDS if split_files else RECORDS)[:900]
+    parts = {"part 1.csv": records[:10], "part 2 ç%.csv": records[10:], "part 3.csv": []}
+    for name, part in parts.items():
+        write_file(tmp_path / name, part)
+    assert in_file_order(read_numbered_csv(spark, tmp_path, "n", split_files)) == records
 
 
 def test_a_position_column_in_the_file_is_used_and_must_be_a_number(spark, tmp_path):
@@ -73,25 +77,50 @@ def test_a_position_column_in_the_file_is_used_and_must_be_a_number(spark, tmp_p
         read_numbered_csv(spark, path, "n").collect()
 
 
-@either_reader
-def test_blank_lines_are_no_records(spark, tmp_path, split_above):
+@whole_or_split
+def test_blank_lines_are_no_records(spark, tmp_path, split_files):
     (tmp_path / "in.csv").write_text("a,b\n1,2\n\n3,4")
-    assert_same_rows(read_csv(spark, tmp_path, split_above), [("1", "2"), ("3", "4")])
+    assert_same_rows(read_csv(spark, tmp_path, split_files), [("1", "2"), ("3", "4")])
 
 
-@either_reader
+@whole_or_split
 @pytest.mark.parametrize("texts", [["a,b\n1,2,3\n"], ["a,b\n1\n"], ["a,b\n1,2\n", "b,a\n1,2\n"]])
-def test_malformed_files_fail_instead_of_losing_cells(spark, tmp_path, split_above, texts):
+def test_malformed_files_fail_instead_of_losing_cells(spark, tmp_path, split_files, texts):
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_text(text)
     with pytest.raises(Exception, match=r"(?i)malformed|header"):
-        read_csv(spark, tmp_path, split_above).collect()
+        read_csv(spark, tmp_path, split_files).collect()
+
+
+@whole_or_split
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("notes", [['tela de 15"', "b"], ['tela 15"', "b", 'régua 2" ou 3']])
+def test_a_quote_inside_a_cell_opens_nothing(spark, tmp_path, split_files, ending, notes):
+    records = [(str(number), note) for number, note in enumerate(notes)]
+    lines = ["id,note", *map(",".join, records)]
+    (tmp_path / "in.csv").write_bytes("".join(line + ending for line in lines).encode())
+    assert_same_rows(read_csv(spark, tmp_path, split_files), records)
+
+
+@whole_or_split
+@pytest.mark.parametrize("text", ['id,note\n1,tela 15"\n2"x\n', "id,note\r\n1,a\n2,b\n"])
+def test_records_are_never_merged(spark, tmp_path, split_files, text):
+    (tmp_path / "in.csv").write_bytes(text.encode())
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_csv(spark, tmp_path, split_files).collect()
+
+
+@whole_or_split
+def test_the_header_decides_how_records_end(spark, tmp_path, split_files):
+    (tmp_path / "in.csv").write_bytes(b"id,note\n1,a\r\n2,b\n")
+    assert_same_rows(read_csv(spark, tmp_path, split_files), [("1", "a\r"), ("2", "b")])
 
 
-def test_a_truncated_large_file_is_refused(spark, tmp_path):
-    (tmp_path / "in.csv").write_text('a,b\n1,"cut\n2,3\n')
-    with pytest.raises(Exception, match="in.csv has an unclosed quote"):
-        read_csv(spark, tmp_path, split_above=0).collect()
+@pytest.mark.parametrize("body", ['1,"cut\n2,3\n', '1,"a\nb,c"\n', '15","x""\ny"\n'])
+def test_a_file_with_a_line_break_in_a_cell_is_not_split(spark, tmp_path, body):
+    (tmp_path / "in.csv").write_text("a,b\n" + body)
+    with pytest.raises(ValueError, match="ends inside a quoted cell"):
+        read_csv(spark, tmp_path, split_files=True)
 
 
 def test_a_file_without_a_header_is_refused(spark, tmp_path):
