@@ -41,6 +41,17 @@ def possible_matches(frame: DataFrame, other: DataFrame, keys: Sequence[str]) ->
     Bloom filter of fixed size; with tens of millions of them it lets more rows through, but it
     never loses one. Null keys match.
     """
+    return _sifted(frame, other, keys, keep_matches=True)
+
+
+def certain_misses(frame: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that :func:`possible_matches` leaves out, also without a shuffle."""
+    return _sifted(frame, other, keys, keep_matches=False)
+
+
+def _sifted(
+    frame: DataFrame, other: DataFrame, keys: Sequence[str], keep_matches: bool
+) -> DataFrame:
     # Equal values hash alike only if their types are equal.
     digest = F.xxhash64(*(F.col(key).cast(frame.schema[key].dataType) for key in keys))
     slot = {
@@ -52,8 +63,9 @@ def possible_matches(frame: DataFrame, other: DataFrame, keys: Sequence[str]) ->
         return side.withColumn("_digest", digest).withColumns(slot)
 
     bloom = slotted(other.select(*keys)).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
-    candidates = slotted(frame).join(F.broadcast(bloom), "_word").where("(_set & _bits) = _bits")
-    return candidates.drop("_digest", "_set", *slot)
+    probed = slotted(frame).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.expr("(_set & _bits) <=> _bits")
+    return probed.where(may_match == keep_matches).drop("_digest", "_set", *slot)
 
 
 def with_group_figures(

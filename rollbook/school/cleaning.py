@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollbook.operators.dedup import drop_marked, keep_first
 from rollbook.operators.frames import column
@@ -37,6 +38,12 @@ def unmarked(raw: DataFrame, table: Table) -> DataFrame:
     return drop_marked(raw, *table.duplicate_marker) if table.duplicate_marker else raw
 
 
+def require_positions(raw: DataFrame, table: Table) -> DataFrame:
+    """The raw records; one without a position fails the job, as it could never lose or win."""
+    problem = F.raise_error(f"{table.name}: a record has no valid {POSITION}")
+    return raw.where(F.when(F.isnotnull(POSITION), True).otherwise(problem))
+
+
 def read_cells(raw: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
     """The given columns of every raw record, each read by its declared kind."""
     kinds = {field.name: field.kind for field in table.fields if field.name in columns}

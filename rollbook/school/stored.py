@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.dedup import DISPLACED, earlier_arrivals
-from rollbook.school.cleaning import first_records, read_cells
+from rollbook.school.cleaning import first_records, read_cells, require_positions
 from rollbook.school.schema import POSITION, Table
 from rollbook.sources import files
 from rollbook.sources.keyed_table import BATCH, KeyedTable
@@ -30,9 +30,9 @@ class StoredTable:
     def merge(self, raw: DataFrame, delivery: int) -> None:
         """Clean the raw records and merge them in. Nothing is ever deleted.
 
-        Deliveries are numbered upwards from 0, and a repeat of the latest one is skipped, so
-        a merge that was stopped can be run again. Of the stored table only keys and positions are
-        read, and only the rows that change are parsed and written.
+        Deliveries are numbered upwards from 0. A true repeat of the latest one is skipped, so a
+        merge that was stopped can be run again; other records under that number are refused. Of
+        the stored table only keys and positions are read, and only changes are parsed and written.
         """
         key = self.table.key
         incoming = first_records(raw, self.table)
@@ -40,7 +40,8 @@ class StoredTable:
         changes = earlier_arrivals(incoming, stored, key, POSITION).withColumn(
             "merge_action", F.when(F.isnull(DISPLACED), "inserted").otherwise("replaced")
         )
-        self._rows.upsert(read_cells(changes, self.table, self._columns), delivery)
+        rows = read_cells(changes, self.table, self._columns)
+        self._rows.upsert(rows, delivery, self._receipt(raw))
 
     def read(self) -> DataFrame:
         """The cleaned columns and the position of every current row."""
@@ -51,3 +52,10 @@ class StoredTable:
         touched = F.col(BATCH) == self._rows.last_batch()
         action = F.when(touched, F.col("merge_action")).otherwise("kept")
         return self._rows.read().withColumn("merge_action", action).drop(BATCH)
+
+    def _receipt(self, raw: DataFrame) -> str:
+        """The number of records, and a digest of them that does not depend on their order."""
+        cells = (F.coalesce(name, F.lit("")) for name in self.table.columns if name in raw.columns)
+        digest = F.sum(F.xxhash64(F.col(POSITION).cast("long"), *cells).cast("decimal(38, 0)"))
+        records, total = require_positions(raw, self.table).agg(F.count("*"), digest).first()
+        return f"{records} records, digest {total}"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.dedup import keep_first
 from rollbook.operators.frames import literal_frame
-from rollbook.operators.joins import possible_matches
-from rollbook.runtime import materialize
+from rollbook.operators.joins import certain_misses, possible_matches
+from rollbook.runtime import cached
 from rollbook.sources import files
 
 BATCH = "batch"
@@ -21,6 +21,10 @@ _FOLDER_NAME = re.compile(r"batches-(\d+)-(\d+)")
 _FOLD_EVERY = 8
 
 
+class BatchNumberError(ValueError):
+    """A batch came under a number that is past, or that another batch has had."""
+
+
 class KeyedTable:
     """A table with one row per key, kept as the rows that each numbered batch changed.
 
@@ -45,10 +49,17 @@ class KeyedTable:
         return max(self._live_folders(), default=-1)
 
     def read(self) -> DataFrame:
-        """The current rows, each with the ``batch`` that wrote it."""
-        folders = self._live_folders()
-        rows = self._scan(*folders.values())
-        return self._latest(rows) if len(folders) > 1 else rows
+        """The current rows, each with the ``batch`` that wrote it.
+
+        Of the oldest folder, which holds most rows, only those with a changed key are shuffled.
+        """
+        paths = [path for _, path in sorted(self._live_folders().items())]
+        base = self._scan(*paths[:1])
+        if len(paths) < 2:
+            return base
+        changes = self._scan(*paths[1:])
+        contested = possible_matches(base, changes, self.keys).unionByName(changes)
+        return certain_misses(base, changes, self.keys).unionByName(self._latest(contested))
 
     def candidates(self, keys: DataFrame) -> DataFrame:
         """The current rows with the given keys, and a few others. The rest is never shuffled."""
@@ -61,14 +72,22 @@ class KeyedTable:
         rows = self._scan(*(path for _, path in latest))
         return rows.where(F.col(BATCH).isin([batch for batch, _ in latest]))
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Add or replace rows that hold each key once. A repeat of the latest batch is skipped."""
+    def upsert(self, rows: DataFrame, batch: int, receipt: str = "") -> None:
+        """Add or replace rows that hold each key once.
+
+        ``receipt`` identifies the input that the rows were made from. A repeat of the latest batch
+        is skipped if it brings the same receipt, and refused otherwise.
+        """
         folders = self._live_folders()
         latest = max(folders, default=-1)
+        receipt_path = files.join(self.folder, "receipts", f"{batch:08d}")
         if batch < max(latest, 0):
-            raise ValueError(f"batch {batch} is out of order: {self.folder} is at batch {latest}")
+            raise BatchNumberError(f"batch {batch} is out of order: {self.folder} is at {latest}")
         if batch == latest:
+            if files.read_text(self.spark, receipt_path) != receipt:
+                raise BatchNumberError(f"{self.folder} has had a batch {batch} with other records")
             return
+        files.write_text(self.spark, receipt_path, receipt)
         span = 1
         while (batch + 1) % (span * _FOLD_EVERY) == 0:
             span *= _FOLD_EVERY
@@ -85,10 +104,10 @@ class KeyedTable:
     def add(self, amounts: DataFrame, batch: int) -> None:
         """Add amounts to a table of running sums, in which every column but the keys is a sum."""
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
-        added = materialize(amounts.groupBy(*self.keys).agg(*sums))
-        terms = added.withColumn(BATCH, F.lit(batch)).unionByName(self.candidates(added))
-        totals = terms.groupBy(*self.keys).agg(*sums, F.max(BATCH).alias(BATCH))
-        self.upsert(totals.where(F.col(BATCH) == batch), batch)
+        with cached(amounts.groupBy(*self.keys).agg(*sums)) as added:
+            terms = added.withColumn(BATCH, F.lit(batch)).unionByName(self.candidates(added))
+            totals = terms.groupBy(*self.keys).agg(*sums, F.max(BATCH).alias(BATCH))
+            self.upsert(totals.where(F.col(BATCH) == batch), batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later ones have absorbed. Expire them once no reader can still use them."""

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rollbook.school.cleaning import require_positions
 from rollbook.school.schema import Table
 from rollbook.sources import files
 
@@ -41,7 +42,7 @@ class ArrivalJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            reader.parquet(os.fspath(arrivals))
+            require_positions(reader.parquet(os.fspath(arrivals)), self.table)
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", files.join(self.folder, "checkpoint"))
             .trigger(**trigger)

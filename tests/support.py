@@ -9,6 +9,7 @@ from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from rollbook.operators.frames import literal_frame
@@ -28,7 +29,9 @@ _SPARK_TYPES = {
 
 
 def data_folder(scale: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+    if not (tables := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return str(Path(tables, scale))
 
 
 def rows(frame: DataFrame) -> list[tuple]:
@@ -109,6 +112,21 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(collected: DataFrame) -> int:
+    """The rows that all shuffles wrote when the frame was collected."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]

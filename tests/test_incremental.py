@@ -12,7 +12,7 @@ from rollbook.school.dataset import SchoolData
 from rollbook.school.schema import POSITION
 from rollbook.school.stored import StoredTable
 from rollbook.school.tables import ATTENDANCE, CLASSES, ENROLMENTS, RESULTS
-from rollbook.sources.keyed_table import KeyedTable
+from rollbook.sources.keyed_table import BatchNumberError, KeyedTable
 from rollbook.streaming.curation import CuratedStream, ValidatedStream
 from rollbook.streaming.monitors import AttendanceMonitor, DailyScoreMonitor
 from tests.support import SQL, assert_matches_sql, assert_same_rows, raw_table, rows, sql_rows
@@ -60,6 +60,24 @@ def test_merge_actions(spark, tmp_path):
     assert_same_rows(stored.read(), merged.drop("merge_action"))
 
 
+def test_a_reused_number_is_harmless_only_for_the_same_records(spark, tmp_path):
+    first, other = (raw_table(spark, ENROLMENTS, [{"matricula_id": key}, {}]) for key in "ab")
+    stored = StoredTable(spark, tmp_path, ENROLMENTS)
+    stored.merge(first, delivery=0)
+    stored.merge(first.fillna("").orderBy("matricula_id"), delivery=0)
+    with pytest.raises(BatchNumberError, match="batch 0 with other records"):
+        stored.merge(other, delivery=0)
+    assert_same_rows(stored.read().select("matricula_id"), [("a",), ("",)])
+
+
+@pytest.mark.parametrize("kind", [CuratedStream, ValidatedStream])
+def test_arriving_files_must_have_positions(spark, tmp_path, kind):
+    arrivals = str(tmp_path / "in")
+    raw_table(spark, RESULTS, [{"resultado_id": "r"}]).drop(POSITION).write.parquet(arrivals)
+    with pytest.raises(StreamingQueryException, match=f"no valid {POSITION}"):
+        kind(spark, tmp_path / "out", RESULTS).catch_up(arrivals)
+
+
 def test_merged_deliveries_equal_a_full_rebuild(spark, odd_folder, tmp_path, as_on_a_cluster):
     raw = SchoolData(spark, odd_folder).raw(ENROLMENTS)
     stored = StoredTable(spark, tmp_path, ENROLMENTS)

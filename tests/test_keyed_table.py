@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import literal_frame
+from rollbook.runtime import checkpoint_folder
+from rollbook.sources import files
 from rollbook.sources.keyed_table import BATCH, KeyedTable
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, shuffled_rows
 
 SCHEMA = "key string, amount bigint"
 
@@ -52,6 +54,20 @@ def test_a_repeated_batch_adds_nothing_twice(spark, table):
     assert contents(table) == [("a", 111), ("b", 2), ("c", 5)]
 
 
+def test_adding_leaves_no_checkpoint_behind(spark, table):
+    before = set(files.list_names(spark, checkpoint_folder(spark)))
+    table.add(frame_of(spark, a=1), 0)
+    assert set(files.list_names(spark, checkpoint_folder(spark))) <= before
+
+
+def test_reading_after_a_small_batch_does_not_shuffle_the_base(spark, table, as_on_a_cluster):
+    table.upsert(spark.range(50_000).selectExpr("string(id) AS key", "1L AS amount"), 0)
+    table.upsert(frame_of(spark, **{"7": 2, "new": 3}), 1)
+    current = table.read()
+    assert sum(row.amount for row in current.collect()) == 50_004
+    assert 0 < shuffled_rows(current) < 20
+
+
 def test_an_earlier_number_is_refused_rather_than_dropped(spark, table):
     table.upsert(frame_of(spark, a=1), 3)
     with pytest.raises(ValueError, match="out of order"):
