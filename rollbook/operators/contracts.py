@@ -81,9 +81,9 @@ def violations(frame: DataFrame, contract: Contract) -> DataFrame:
     missing column and ``type`` for a column of another type. The last two have no ``row_count``,
     and such a column's values go unchecked. Columns outside the contract pass.
     """
-    found = [_repeated_values(frame, each.name) for each in _usable(frame, contract) if each.unique]
-    if checks := _value_checks(frame, contract):
-        found.append(_failing_values(frame, checks))
+    keys = [each.name for each in _usable(frame, contract) if each.unique]
+    checks = _value_checks(frame, contract)
+    found = [_failing_values(frame, keys, checks)] if keys or checks else []
     if (problems := schema_problems(frame, contract)) or not found:
         rows = [(*problem, None, None) for problem in problems]
         found.append(literal_frame(frame.sparkSession, rows, VIOLATION_SCHEMA))
@@ -138,20 +138,36 @@ def _any_broken(checks: Sequence[_Check]) -> Column:
     return reduce(or_, (check.broken for check in checks), F.lit(False)).eqNullSafe(True)
 
 
-def _failing_values(frame: DataFrame, checks: Sequence[_Check]) -> DataFrame:
-    """All value rules in one pass; only the distinct failures are shuffled."""
-    findings = F.array(
-        *(F.when(broken, F.struct(*_finding(frame, name, rule))) for name, rule, broken in checks)
-    )
-    # Filtering out the valid rows would be pushed below the cleaning and parse every cell twice.
-    failures = frame.select(F.inline(F.when(_any_broken(checks), findings))).dropna(how="all")
-    return failures.groupBy(*failures.columns).agg(F.count("*").alias("row_count"))
+def _failing_values(frame: DataFrame, keys: Sequence[str], checks: Sequence[_Check]) -> DataFrame:
+    """All rules in one pass. Each row reports its keys and its failures, and these are counted.
 
+    They are counted by the first key before that is dropped, which needs no shuffle where the rows
+    are already partitioned by it, as after de-duplication.
+    """
+    sightings = [_Check(name, "unique", column(name).isNotNull()) for name in keys]
 
-def _repeated_values(frame: DataFrame, name: str) -> DataFrame:
-    counts = frame.groupBy(column(name)).agg(F.count(column(name)).alias("_rows"))
-    return counts.where(F.col("_rows") > 1).select(
-        *_finding(frame, name, "unique"), F.col("_rows").alias("row_count")
+    def findings(among: Sequence[_Check]) -> Column:
+        return F.array(
+            *(F.when(holds, F.struct(*_finding(frame, name, rule))) for name, rule, holds in among)
+        )
+
+    # Filtering out the valid rows would be pushed below the cleaning and parse every cell twice.
+    reports = F.when(_any_broken(checks), findings([*sightings, *checks]))
+    first_key = column(keys[0]) if keys else F.lit(0)
+    reported = frame.select(
+        first_key.alias("_key"),
+        F.inline(reports.otherwise(findings(sightings)) if keys else reports),
+    )
+    finding = reported.columns[1:]
+    seen_once = (F.col("rule_name") == "unique") & (F.col("row_count") == 1)
+    return (
+        reported.where(F.isnotnull("rule_name"))
+        .groupBy("_key", *finding)
+        .agg(F.count("*").alias("row_count"))
+        .where(~(seen_once & F.col("column_name").isin(keys[:1])))
+        .groupBy(*finding)
+        .agg(F.sum("row_count").alias("row_count"))
+        .where(~seen_once)
     )
 
 

@@ -48,10 +48,12 @@ def drop_marked(frame: DataFrame, name: str, marker: str) -> DataFrame:
 def key_repeats(frame: DataFrame, key: str, position: str) -> DataFrame:
     """Keys held by several rows: their ``records``, distinct ``versions`` and position range.
 
-    Rows are first grouped by their whole content, which spreads a hot key over all tasks.
+    Rows are first grouped by key and a digest of their content. That spreads a hot key over all
+    tasks, and no cell but the key is shuffled.
     """
-    content = [column(name) for name in frame.columns if name != position]
-    versions = frame.groupBy(*content).agg(
+    # As a JSON array, different cells can never give the same text.
+    cells = F.array(*(column(name).cast("string") for name in frame.columns if name != position))
+    versions = frame.groupBy(key, F.unhex(F.sha2(F.to_json(cells), 256)).alias("_digest")).agg(
         F.count("*").alias("_records"),
         F.min(position).alias("_first"),
         F.max(position).alias("_last"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import literal_frame
@@ -22,6 +22,11 @@ from rollbook.school.tables import (
     TYPED_TEACHER_NAME,
 )
 
+# Each flag, with the column of a result and the column of its exam that limits it.
+EXAM_LIMITS = {
+    "over_questions": ("acertos", "total_questoes"),
+    "over_time": ("tempo_finalizacao_min", "tempo_limite_min"),
+}
 # Two admissions that agree in all of these are one event entered twice.
 _ADMISSION_EVENT = ("aluno_id", "universidade", "curso_aprovado", "ano_vestibular")
 
@@ -30,31 +35,35 @@ def results_over_limits(spark: SparkSession, source: Source) -> DataFrame:
     """Raw results with more correct answers than questions, or more time than the exam allows."""
     school = open_school(spark, source)
     identity = [POSITION, "resultado_id", "simulado_id"]
-    limits = {
-        "over_questions": ("acertos", "total_questoes"),
-        "over_time": ("tempo_finalizacao_min", "tempo_limite_min"),
-    }
-    used, allowed = zip(*limits.values(), strict=True)
+    used, allowed = zip(*EXAM_LIMITS.values(), strict=True)
     results = read_cells(school.raw(RESULTS), RESULTS, [*identity, *used])
     compared = school.with_parent(results, RESULTS, MOCK_EXAMS, *allowed).select(
         *identity,
-        *(name for pair in limits.values() for name in pair),
-        *(
-            F.coalesce(F.col(amount) > F.col(limit), F.lit(False)).alias(flag)
-            for flag, (amount, limit) in limits.items()
-        ),
+        *(name for pair in EXAM_LIMITS.values() for name in pair),
+        *(exceeds_limit(flag).alias(flag) for flag in EXAM_LIMITS),
     )
     return compared.where(F.col("over_questions") | F.col("over_time"))
 
 
+def exceeds_limit(flag: str) -> Column:
+    """Whether a result is over one of the ``EXAM_LIMITS``; false where either side is unknown."""
+    amount, limit = EXAM_LIMITS[flag]
+    return F.coalesce(F.col(amount) > F.col(limit), F.lit(False))
+
+
+def teacher_name_differs() -> Column:
+    """Whether the typed name is not the registered one; null for an unknown teacher."""
+    return F.col(TYPED_TEACHER_NAME.name) != F.col("nome_professor")
+
+
 def teacher_name_mismatches(spark: SparkSession, source: Source) -> DataFrame:
     """Offerings and mock exams whose typed teacher name is not the one in the register."""
     tables = [table for table in TABLES if TYPED_TEACHER_NAME in table.fields]
     school = open_school(spark, source).require(TEACHERS, *tables)
-    return school.per_table(tables, lambda table: wrong_teacher_names(school, table))
+    return school.per_table(tables, lambda table: _wrong_teacher_names(school, table))
 
 
-def wrong_teacher_names(school: SchoolData, table: Table) -> DataFrame:
+def _wrong_teacher_names(school: SchoolData, table: Table) -> DataFrame:
     """One table's part of :func:`teacher_name_mismatches`; none if its export has no names."""
     columns = ["record_id", "professor_id", "given_name", "registered_name"]
     raw, typed = school.raw(table), TYPED_TEACHER_NAME.name
@@ -63,7 +72,7 @@ def wrong_teacher_names(school: SchoolData, table: Table) -> DataFrame:
     records = clean(raw, table, [table.key, "professor_id", typed])
     return (
         school.with_parent(records, table, TEACHERS, "nome_professor")
-        .where(F.col(typed) != F.col("nome_professor"))
+        .where(teacher_name_differs())
         .select(table.key, "professor_id", typed, "nome_professor")
         .toDF(*columns)
     )

@@ -2,36 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.operators.dedup import is_marked
-from rollbook.operators.frames import stack
-from rollbook.operators.standardize import ID, NUMBER, read_as
-from rollbook.plans.consistency import results_over_limits, wrong_teacher_names
+from rollbook.operators.standardize import ID, NUMBER, read_as, standardize
+from rollbook.plans.consistency import EXAM_LIMITS, exceeds_limit, teacher_name_differs
 from rollbook.school.dataset import SchoolData, Source, open_school
 from rollbook.school.schema import POSITION, Table
-from rollbook.school.tables import ENROLMENTS, RESULTS, SCORE_RANGE, TABLES, TYPED_TEACHER_NAME
+from rollbook.school.tables import (
+    ENROLMENTS,
+    MOCK_EXAMS,
+    RESULTS,
+    SCORE_RANGE,
+    TABLES,
+    TEACHERS,
+    TYPED_TEACHER_NAME,
+)
 
 ROW_REMOVING_RULES = ("marked_duplicate", "repeated_key")
 
 _SCORE_COLUMNS = {ENROLMENTS: "nota_diagnostico", RESULTS: "nota"}
+_NAME_RULE = "teacher_name_differs"
 
 
 def correction_counts(school: SchoolData) -> DataFrame:
     """Per table and cleaning rule, the ``row_count`` that it corrects or flags, zeros included.
 
     Impossible scores and exceeded limits are counted on all raw rows, and differing teacher names
-    only on the rows that survive de-duplication.
+    only on the rows that survive de-duplication. Each table's rules share one pass over it.
     """
-
-    def counts(table: Table) -> DataFrame:
-        tallies = _tallies(school, table)
-        return stack(each.unpivot([], each.columns, "rule_name", "row_count") for each in tallies)
-
-    return school.per_table(TABLES, counts)
+    return school.per_table(TABLES, lambda table: _tally(school, table))
 
 
 def out_of_range_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,30 +41,51 @@ def out_of_range_scores(spark: SparkSession, source: Source) -> DataFrame:
     return school.per_table(_SCORE_COLUMNS, lambda table: _impossible_scores(school, table))
 
 
-def _tallies(school: SchoolData, table: Table) -> Iterator[DataFrame]:
-    """One-row frames with a column for each rule that applies to the table."""
-    yield _removed_rows(school, table)
-    if table in _SCORE_COLUMNS:
-        yield _impossible_scores(school, table).agg(F.count("*").alias("score_out_of_range"))
-    if TYPED_TEACHER_NAME in table.fields:
-        yield wrong_teacher_names(school, table).agg(F.count("*").alias("teacher_name_differs"))
-    if table is RESULTS:
-        yield results_over_limits(school.spark, school).agg(
-            F.count_if("over_questions").alias("correct_over_questions"),
-            F.count_if("over_time").alias("time_over_limit"),
+def _tally(school: SchoolData, table: Table) -> DataFrame:
+    """A row for each rule that applies. An unmarked row that is not kept repeats a key."""
+    rows = _flagged_rows(school, table)
+    flags = rows.drop(table.key, POSITION).columns
+    counts = {name: F.count_if(name) for name in flags}
+    if school.needs_cleaning(table) or _NAME_RULE in flags:
+        if _NAME_RULE in flags:
+            counts[_NAME_RULE] = F.min_by(_NAME_RULE, POSITION).cast("long")
+        keys = rows.groupBy(table.key).agg(*(each.alias(name) for name, each in counts.items()))
+        totals = keys.agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in flags),
+            F.count_if(F.col("unmarked") > 0).alias("kept"),
         )
+    else:
+        # Where the cleaned table exists already, its size saves the shuffle by key.
+        totals = rows.agg(*(each.alias(name) for name, each in counts.items()))
+        totals = totals.withColumn("kept", school.cleaned_count(table).scalar())
+    rules = totals.withColumn("repeated_key", F.expr("unmarked - kept")).drop("unmarked", "kept")
+    return rules.unpivot([], rules.columns, "rule_name", "row_count")
+
+
+def _flagged_rows(school: SchoolData, table: Table) -> DataFrame:
+    """Each raw row's key and position, whether it is ``unmarked``, and a flag per rule."""
+    raw = school.raw(table)
+    flags = {"unmarked": F.lit(True)}
+    if table.duplicate_marker:
+        raw = raw.withColumn("_marked", is_marked(raw, *table.duplicate_marker))
+        flags = {"unmarked": ~F.col("_marked"), "marked_duplicate": F.col("_marked")}
+    used, allowed = zip(*EXAM_LIMITS.values(), strict=True)
+    compared = {*used, *_SCORE_COLUMNS.values(), TYPED_TEACHER_NAME.name}
+    needed = (field for field in table.fields if field.kind is ID or field.name in compared)
+    rows = standardize(raw, {f.name: f.unbounded().kind for f in needed if f.name in raw.columns})
 
-
-def _removed_rows(school: SchoolData, table: Table) -> DataFrame:
-    """A raw row that is neither marked nor kept repeats a key."""
-    raw, marker = school.raw(table), table.duplicate_marker
-    marked = is_marked(raw, *marker) if marker else F.lit(False)
-    before = raw.agg(F.count("*").alias("raw"), F.count_if(marked).alias("marked"))
-    removed = stack([before, school.cleaned_count(table).toDF("kept")]).agg(
-        F.sum("marked").alias("marked_duplicate"),
-        (F.sum("raw") - F.sum("marked") - F.sum("kept")).alias("repeated_key"),
-    )
-    return removed if marker else removed.drop("marked_duplicate")
+    if table in _SCORE_COLUMNS:
+        flags["score_out_of_range"] = SCORE_RANGE.broken_by(F.col(_SCORE_COLUMNS[table]))
+    if table is RESULTS:
+        rows = school.with_parent(rows, table, MOCK_EXAMS, *allowed, how="left")
+        flags["correct_over_questions"] = exceeds_limit("over_questions")
+        flags["time_over_limit"] = exceeds_limit("over_time")
+    if TYPED_TEACHER_NAME in table.fields:
+        flags[_NAME_RULE] = F.lit(False)
+        if TYPED_TEACHER_NAME.name in raw.columns:
+            rows = school.with_parent(rows, table, TEACHERS, "nome_professor", how="left")
+            flags[_NAME_RULE] = teacher_name_differs()
+    return rows.select(table.key, POSITION, *(flag.alias(name) for name, flag in flags.items()))
 
 
 def _impossible_scores(school: SchoolData, table: Table) -> DataFrame:

@@ -13,9 +13,9 @@ from rollbook.operators.contracts import is_invalid
 from rollbook.operators.frames import column, literal_frame
 from rollbook.plans.corrections import ROW_REMOVING_RULES, correction_counts
 from rollbook.plans.quality import top_validation_failures
-from rollbook.runtime import in_parallel, scratch_folder, side_by_side
+from rollbook.runtime import in_parallel, side_by_side
 from rollbook.school.cleaning import clean
-from rollbook.school.dataset import SchoolData, Source, open_school
+from rollbook.school.dataset import Source, open_school
 from rollbook.school.schema import Table
 from rollbook.school.tables import CLASSES, STUDENTS, TABLES
 from rollbook.sources import files
@@ -54,7 +54,7 @@ def curate_dataset(
     large data, where every later report then shuffles one row per student instead of per record.
     """
     school = open_school(spark, source).require(*TABLES)
-    output = _output_folder(school, output_folder, "curated")
+    output = school.output_folder(output_folder, "curated")
 
     def write_cleaned(table: Table) -> DataFrame:
         rows = clean(school.raw(table), table)
@@ -87,7 +87,7 @@ def cleaning_audit(
 ) -> DataFrame:
     """Count every correction that cleaning makes, and write the counts as ``corrections``."""
     school = open_school(spark, source)
-    output = _output_folder(school, output_folder, "audit")
+    output = school.output_folder(output_folder, "audit")
     return write_table(correction_counts(school), output, "corrections")
 
 
@@ -99,18 +99,10 @@ def export_cleaned_csv(
 ) -> DataFrame:
     """Write a cleaned table as CSV for other tools; returns the text that they will read."""
     school = open_school(spark, source)
-    output = _output_folder(school, output_folder, "export")
+    output = school.output_folder(output_folder, "export")
     return read_csv(spark, write_csv(school.cleaned(table), output, table.name))
 
 
-def _output_folder(school: SchoolData, chosen: files.Path | None, purpose: str) -> files.Path:
-    if chosen is None:
-        return scratch_folder(school.spark, purpose)
-    if school.folder is not None:
-        files.require_apart(school.spark, school.folder, chosen)
-    return chosen
-
-
 class _Shape(NamedTuple):
     row_count: int
     column_count: int

@@ -42,7 +42,7 @@ def validate_dataset(spark: SparkSession, source: Source) -> DataFrame:
     tables = school.present(TABLES)
     if not tables:
         return literal_frame(spark, [], f"table_name string, {VIOLATION_SCHEMA}")
-    return school.per_table(tables, lambda table: violations(school.cleaned(table), table.contract))
+    return school.per_table(tables, lambda each: violations(school.unchecked(each), each.contract))
 
 
 def validation_summary(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,9 +8,10 @@ from copy import copy
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollbook.operators.contracts import schema_problems
 from rollbook.operators.frames import stack_labelled
 from rollbook.operators.joins import lookup
-from rollbook.runtime import in_parallel, materialize
+from rollbook.runtime import in_parallel, materialize, scratch_folder
 from rollbook.school.cleaning import clean, read_cells, unmarked
 from rollbook.school.schema import POSITION, Table
 from rollbook.sources import files
@@ -22,12 +23,16 @@ class MissingTablesError(FileNotFoundError):
     """A job needs tables or files that are not there."""
 
 
+class UncleanedTableError(ValueError):
+    """A table has no positions, as if it were cleaned, and yet holds its values as text."""
+
+
 class SchoolData:
     """The tables in a folder (``<name>.parquet``, else ``<name>.csv``) or in given frames.
 
     A table with the position column ``linha`` is raw and gets cleaned as part of each query; one
-    without it is taken as cleaned. So every report runs on raw exports as well as on a curated
-    base, where it is spared the de-duplication shuffle and the parsing.
+    without it must have the cleaned types. So every report runs on raw exports as well as on a
+    curated base, where it is spared the de-duplication shuffle and the parsing.
     """
 
     def __init__(self, spark: SparkSession, source: files.Path | Mapping[str, DataFrame]) -> None:
@@ -70,14 +75,29 @@ class SchoolData:
 
     def cleaned(self, table: Table, *columns: str) -> DataFrame:
         """The cleaned table, or only the given columns of it."""
-        if self._needs_cleaning(table):
+        if not self.is_raw(table):
+            problems = schema_problems(self.stored(table), table.contract)
+            if as_text := [name for name, _, found in problems if found == "string"]:
+                raise UncleanedTableError(
+                    f"{table.name} has no {POSITION}, which raw records need, and is not cleaned "
+                    f"either: it holds {', '.join(as_text)} as text"
+                )
+        return self.unchecked(table, *columns)
+
+    def unchecked(self, table: Table, *columns: str) -> DataFrame:
+        """Like :meth:`cleaned`, but a table with wrong types is passed on, to be validated."""
+        if self.needs_cleaning(table):
             return clean(self.stored(table), table, columns)
         frame = self._cleaned[table] if table in self._cleaned else self.stored(table)
         return frame.select(*columns) if columns else frame
 
+    def needs_cleaning(self, table: Table) -> bool:
+        """Whether the table is there only as raw records."""
+        return table not in self._cleaned and self.is_raw(table)
+
     def cleaned_count(self, table: Table) -> DataFrame:
         """One row with the cleaned table's ``row_count``, found without sorting out the repeats."""
-        if not self._needs_cleaning(table):
+        if not self.needs_cleaning(table):
             return self.cleaned(table).agg(F.count("*").alias("row_count"))
         keys = read_cells(unmarked(self.stored(table), table), table, [table.key])
         return keys.agg(F.count_distinct(table.key).alias("row_count"))
@@ -120,7 +140,7 @@ class SchoolData:
 
         Those tables then offer no other cleaned columns.
         """
-        tables = [table for table in columns if self._needs_cleaning(table)]
+        tables = [table for table in columns if self.needs_cleaning(table)]
         frames = in_parallel(
             self.spark, lambda table: materialize(self.cleaned(table, *columns[table])), tables
         )
@@ -133,8 +153,13 @@ class SchoolData:
             self.cleaned(table).createOrReplaceTempView(table.name)
         return self.using_cleaned({table: self.spark.table(table.name) for table in tables})
 
-    def _needs_cleaning(self, table: Table) -> bool:
-        return table not in self._cleaned and self.is_raw(table)
+    def output_folder(self, chosen: files.Path | None, purpose: str) -> files.Path:
+        """The chosen folder, which must not be this dataset's own; by default a scratch folder."""
+        if chosen is None:
+            return scratch_folder(self.spark, purpose)
+        if self.folder is not None:
+            files.require_apart(self.spark, self.folder, chosen)
+        return chosen
 
     def _open(self, table: Table) -> None:
         if self.folder is None:

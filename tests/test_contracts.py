@@ -1,5 +1,7 @@
 """Each rule of a data contract catches a planted violation."""
 
+import pytest
+
 from rollbook.operators.contracts import (
     ColumnContract,
     Domain,
@@ -12,6 +14,8 @@ from rollbook.operators.contracts import (
 from rollbook.operators.frames import literal_frame
 from rollbook.plans.cleaned import clean_classes
 from rollbook.plans.quality import validate_dataset, validation_summary
+from rollbook.school.dataset import UncleanedTableError
+from rollbook.school.schema import POSITION
 from rollbook.school.tables import CLASSES
 from tests.support import assert_same_rows, raw_table, rows
 
@@ -67,6 +71,22 @@ def test_tables_that_are_not_supplied_are_skipped(spark):
     assert rows(validate_dataset(spark, {})) == []
 
 
+def test_raw_text_without_positions_is_validated_but_never_reported_on(spark):
+    source = {"aulas": raw_table(spark, CLASSES, [{"aula_id": "c"}]).drop(POSITION)}
+    with pytest.raises(UncleanedTableError, match="ano, data_aula, duracao_min as text"):
+        clean_classes(spark, source)
+    mistyped = validate_dataset(spark, source).where("rule_name = 'type'").select("column_name")
+    assert_same_rows(mistyped, [("ano",), ("data_aula",), ("duracao_min",)])
+
+
+def test_every_unique_column_is_checked(spark):
+    contract = [ColumnContract(name, "string", unique=True) for name in ("id", "level")]
+    assert_same_rows(
+        violations(literal_frame(spark, GOOD + BAD, SCHEMA), contract),
+        [("id", "unique", "a", None, 2), ("level", "unique", "low", None, 2)],
+    )
+
+
 def test_a_damaged_cleaned_table_is_caught(spark):
     cleaned = clean_classes(spark, {"aulas": raw_table(spark, CLASSES, [{"aula_id": "c"}])})
     summary = validation_summary(spark, {"aulas": cleaned.union(cleaned).drop("turma")})

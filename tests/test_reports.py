@@ -3,13 +3,16 @@
 import inspect
 import math
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from rollbook.plans import admissions, attendance, exams, profiling
+from rollbook.plans import admissions, attendance, exams, profiling, quality
 from rollbook.plans.catalog import REPORTS
+from rollbook.plans.corrections import correction_counts
+from rollbook.school.dataset import SchoolData
 from tests.support import (
     SQL,
     assert_same_rows,
@@ -23,6 +26,14 @@ from tests.support import (
 
 WITH_SQL = [name for name in REPORTS if name in SQL]
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+# For reports that promise an order, what their rows must be sorted by.
+ORDERS = {
+    "price_by_subject": lambda row: (row["mean_price"] is None, row["mean_price"] or 0),
+    "modality_by_year": lambda row: row["ano"],
+    "cancellation_by_year": lambda row: row["ano"],
+    "enrolment_status_share": lambda row: -row["enrolments"],
+    "category_spellings": lambda row: (row["table_name"], row["column_name"], -row["row_count"]),
+}
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +53,14 @@ def assert_as_defined(name, finished, folder):
     assert finished.types == types
     assert_same_rows(finished.rows, expected)
     assert not UNSCALABLE.search(finished.plan)
+    if name in ORDERS:
+        keys = [ORDERS[name](dict(zip(dict(types), row, strict=True))) for row in finished.rows]
+        assert len(keys) > 1 and keys == sorted(keys)
+
+
+def scans_by_key(frame):
+    """How often each table is scanned, with the tables named by their keys."""
+    return Counter(re.findall(r"FileScan parquet \[(?:linha#\w+,)?(\w+)", physical_plan(frame)))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
@@ -73,6 +92,25 @@ def test_a_per_student_rate_takes_two_shuffles(spark, odd_folder):
     assert physical_plan(attendance.attendance_rate(spark, odd_folder)).count("Exchange") == 2
 
 
+def test_validation_scans_and_shuffles_each_table_once(spark, odd_folder):
+    report = quality.validate_dataset(spark, odd_folder)
+    assert list(scans_by_key(report).values()) == [1] * 9
+    exchanges = Counter(re.findall(r"Exchange hashpartitioning\((\w+)", physical_plan(report)))
+    assert exchanges.pop("column_name") == exchanges.total() == 9
+
+
+def test_the_audit_scans_only_the_two_lookup_tables_again(spark, odd_folder):
+    scans = scans_by_key(correction_counts(SchoolData(spark, odd_folder)))
+    assert (scans.pop("professor_id"), scans.pop("simulado_id")) == (3, 2)
+    assert list(scans.values()) == [1] * 7
+
+
+def test_repeated_keys_shuffles_no_cell_but_the_key(spark, odd_folder):
+    plan = physical_plan(quality.repeated_keys(spark, odd_folder))
+    shuffled = re.findall(r"(\w+)#", " ".join(re.findall(r"hashpartitioning\((.*?)\)", plan)))
+    assert shuffled and all(re.fullmatch(r"\w+_id|_groupingexpression", name) for name in shuffled)
+
+
 def test_attendance_correlation(spark, odd_folder):
     students = sql_rows("student_attendance", odd_folder)
     r = np.corrcoef([[s["admitted"], s["attendance_rate"]] for s in students], rowvar=False)[0, 1]
