@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,20 +28,60 @@ def roc_auc(frame: DataFrame, groups: Sequence[str], score: str, label: str) ->
     )
     # Pair counts outgrow 64 bits from a few billion rows, so products are taken as doubles.
     positives, negatives = F.col("positives").cast("double"), F.col("negatives")
-    totals = [F.sum(name).alias(name) for name in ("positives", "negatives")]
-
     in_slice = Window.partitionBy(*groups, SLICE).orderBy(score)
     slices = (
         slice_in_order(counts, [*groups, score])
         .withColumn("_wins", positives * (sum_before(negatives, in_slice) + negatives / 2))
         .groupBy(*groups, SLICE)
-        .agg(*totals, F.sum("_wins").alias("_wins"))
+        .agg(*(F.sum(name).alias(name) for name in ("positives", "negatives", "_wins")))
+    )
+    return _across_slices(slices, groups)
+
+
+def roc_auc_between(
+    frame: DataFrame, groups: Sequence[str], score: str, label: str, cuts: Sequence[float]
+) -> DataFrame:
+    """Like :func:`roc_auc` for finite scores, in one shuffle, given some quantiles of them.
+
+    The scores between two ``cuts`` are a slice. Those equal to a cut, as a very frequent score is,
+    are a slice of their own that is only counted where it lies. Any cuts give the exact result.
+    """
+    edges = sorted({edge for cut in cuts for edge in (cut + 0.0, math.nextafter(cut, math.inf))})
+    splits = [-math.inf, *(edges or [0.0]), math.inf]
+    # Adding zero turns -0.0 into 0.0, which the search for a slice would tell apart.
+    plain = frame.withColumn(score, F.col(score) + 0.0)
+    sliced = Bucketizer(splits=splits, inputCol=score, outputCol=SLICE).transform(plain)
+    sliced = sliced.withColumn(SLICE, F.col(SLICE).cast("int"))
+    on_cut, is_positive = F.col(score).isin([cut + 0.0 for cut in cuts]), F.col(label) == 1
+    totals = [
+        F.count_if(is_positive).alias("positives"),
+        F.count_if(~is_positive).alias("negatives"),
+    ]
+    positives = F.col("positives").cast("double")
+
+    tied = sliced.where(on_cut).groupBy(*groups, SLICE).agg(*totals)
+    in_slice = Window.partitionBy(*groups, SLICE).orderBy(score)
+    between = (
+        sliced.where(~on_cut)
+        .withColumn("_rank", (F.rank().over(in_slice) + F.count("*").over(in_slice)) / 2)
+        .groupBy(*groups, SLICE)
+        .agg(*totals, F.sum(F.col("_rank") * F.col(label)).alias("_wins"))
+        .withColumn("_wins", F.col("_wins") - positives * (positives + 1) / 2)
     )
-    across_slices = Window.partitionBy(*groups).orderBy(SLICE)
-    wins = F.col("_wins") + positives * sum_before(negatives, across_slices)
-    pairs = F.sum(positives) * F.sum(negatives)
+    slices = between.union(tied.withColumn("_wins", positives * F.col("negatives") / 2))
+    return _across_slices(slices, groups)
+
+
+def _across_slices(slices: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add to the ``_wins`` within each slice those of its positives over all lower slices."""
+    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
+    lower = sum_before(negatives, Window.partitionBy(*groups).orderBy(SLICE))
     return (
-        slices.withColumn("_wins", wins)
+        slices.withColumn("_wins", F.col("_wins") + positives * lower)
         .groupBy(*groups)
-        .agg(*totals, F.try_divide(F.sum("_wins"), pairs).alias("auc"))
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.try_divide(F.sum("_wins"), F.sum(positives) * F.sum(negatives)).alias("auc"),
+        )
     )

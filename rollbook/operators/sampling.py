@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 _LOTS = 2**62
 
 
-def bounded_sample(frame: DataFrame, size: int, keys: Sequence[str], seed: int = 0) -> DataFrame:
+def bounded_sample(
+    frame: DataFrame, size: int, keys: Sequence[str], seed: int = 0, total: int | None = None
+) -> DataFrame:
     """The first ``size`` rows in a seeded hash order of the keys, or all rows if there are fewer.
 
     Rows far down that order are filtered out where they lie, so little more than the sample moves.
+    ``total`` is the frame's number of rows, if the caller knows it.
     """
-    total = frame.count()
+    total = frame.count() if total is None else total
     if total <= size:
         return frame
     lot = F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(_LOTS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from rollbook.school.dataset import SchoolData, Source, open_school
 from rollbook.school.students import attended, finished, with_outcome
 from rollbook.school.tables import ADMISSIONS, ATTENDANCE, ENROLMENTS, RESULTS, STUDENTS
 from rollbook.school.vocabularies import NOT_PROVIDED
+from rollbook.scoring.categories import OneHot
 from rollbook.scoring.labels import FOLDS, SEED, balanced_weight, label_counts, with_folds
-from rollbook.scoring.preparation import Features, MedianFill, OneHot, Scaling
+from rollbook.scoring.preparation import Features, MedianFill, Scaling
+from rollbook.scoring.training import TrainingSets
 
 # The columns of the modelling table, under the names that the school's analysts know them by.
 FEATURES = Features(
@@ -110,14 +112,15 @@ def feature_auc(spark: SparkSession, source: Source) -> DataFrame:
 
 def impute_median(spark: SparkSession, source: Source) -> DataFrame:
     """Each student's numeric features with gaps filled by the median, and flags for the gaps."""
-    filled, terms = _filled_features(spark, source)
-    return _one_row_per_term(filled, terms, "term_value")
+    students, fill = _numeric_features(spark, source)
+    return _one_row_per_term(fill.apply(students), fill.terms, "term_value")
 
 
 def standardize_features(spark: SparkSession, source: Source) -> DataFrame:
     """The filled features and their flags as z-scores, as the models receive them."""
-    filled, terms = _filled_features(spark, source)
-    return _one_row_per_term(Scaling.fit(filled, terms).apply(filled), terms, "z_value")
+    students, fill = _numeric_features(spark, source)
+    [scaling] = Scaling.fit_each(TrainingSets.whole(students), [fill])
+    return _one_row_per_term(scaling.apply(fill.apply(students)), fill.terms, "z_value")
 
 
 def one_hot_features(spark: SparkSession, source: Source) -> DataFrame:
@@ -125,7 +128,8 @@ def one_hot_features(spark: SparkSession, source: Source) -> DataFrame:
     students = materialize(
         student_features(spark, source).select(FEATURES.id, *FEATURES.categorical)
     )
-    one_hot = OneHot.fit(students, FEATURES.categorical, FEATURES.missing_category)
+    everyone = TrainingSets.whole(students)
+    [one_hot] = OneHot.fit_each(everyone, FEATURES.categorical, FEATURES.missing_category)
     return one_hot.as_rows(students, FEATURES.id)
 
 
@@ -148,13 +152,13 @@ def _with_label(students: DataFrame, school: SchoolData) -> DataFrame:
     return with_outcome(students, school).withColumn(FEATURES.label, label).drop("admitted")
 
 
-def _filled_features(spark: SparkSession, source: Source) -> tuple[DataFrame, list[str]]:
+def _numeric_features(spark: SparkSession, source: Source) -> tuple[DataFrame, MedianFill]:
     students = materialize(student_features(spark, source).select(FEATURES.id, *FEATURES.numeric))
-    fill = MedianFill.fit(students, FEATURES.numeric)
-    return fill.apply(students), list(fill.terms)
+    [fill] = MedianFill.fit_each(TrainingSets.whole(students), FEATURES.numeric)
+    return students, fill
 
 
-def _one_row_per_term(students: DataFrame, terms: Sequence[str], value_name: str) -> DataFrame:
+def _one_row_per_term(students: DataFrame, terms: Collection[str], value_name: str) -> DataFrame:
     if terms:
         return students.unpivot(FEATURES.id, list(terms), "term", value_name)
     schema = f"{FEATURES.id} string, term string, {value_name} double"

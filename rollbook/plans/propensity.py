@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.functions.measures import Bands, round_half_even
-from rollbook.operators.frames import literal_frame, stack_labelled
+from rollbook.operators.frames import literal_frame, stack, stack_labelled
 from rollbook.operators.histogram import histogram
 from rollbook.operators.joins import flag_matches
+from rollbook.operators.ordering import with_position
 from rollbook.plans.features import FEATURES, student_features
 from rollbook.runtime import materialize
 from rollbook.school.dataset import Source, open_school
@@ -19,9 +21,10 @@ from rollbook.school.students import school_years_enrolled
 from rollbook.school.tables import LAST_YEAR
 from rollbook.scoring.forest import Forest
 from rollbook.scoring.importance import auc_drops
-from rollbook.scoring.labels import FOLDS, SEED, label_counts, with_folds
-from rollbook.scoring.logistic import LogisticModel, logistic_scores
-from rollbook.scoring.validation import Scorer, auc_over_folds, held_out_scores
+from rollbook.scoring.labels import FOLDS, SEED, label_counts
+from rollbook.scoring.logistic import LogisticModel
+from rollbook.scoring.preparation import Preparation
+from rollbook.scoring.validation import CrossValidation, auc_over_folds
 from rollbook.sources import files
 from rollbook.sources.parquet import write_table
 
@@ -51,26 +54,33 @@ class Evaluation:
         self.spark, self.forest, self.folds, self.seed = spark, forest, folds, seed
         self.students = materialize(student_features(spark, source))
         self._rarer_label = min(label_counts(self.students, FEATURES.label).values())
+        self._fold_models: dict[int, LogisticModel] = {}
 
     @cached_property
     def model(self) -> LogisticModel | None:
         """The logistic model of all students."""
-        return LogisticModel.fit(self.students, FEATURES) if self._rarer_label else None
+        if not self._rarer_label:
+            return None
+        return LogisticModel.fit(Preparation.fit(self.students, FEATURES))
 
     @cached_property
     def logistic_probabilities(self) -> DataFrame:
         """Each student's fold and unrounded ``score`` from the logistic model of the others."""
-        return self._held_out(logistic_scores)
+        return self._held_out_scores(
+            lambda fold, rows: self._fold_model(fold).score(rows, FEATURES.id, FEATURES.label)
+        )
 
     @cached_property
     def forest_probabilities(self) -> DataFrame:
         """Each student's fold and unrounded ``score`` from the forest of the other folds."""
-        return self._held_out(self.forest.scores)
+        return self._held_out_scores(
+            lambda fold, rows: self.forest.scores(self._validation.preparations[fold], rows)
+        )
 
-    def auc(self) -> DataFrame:
-        """Both models' AUC on each of the same folds, with its mean and spread."""
-        models = {"logistic": self.logistic_probabilities, "forest": self.forest_probabilities}
-        summary = auc_over_folds(stack_labelled("model", models), ["model"], FEATURES.label)
+    def auc(self, models: Sequence[str] = ("logistic", "forest")) -> DataFrame:
+        """Each model's AUC on each of the same folds, with its mean and spread."""
+        scores = {name: getattr(self, f"{name}_probabilities") for name in models}
+        summary = auc_over_folds(stack_labelled("model", scores), ["model"], FEATURES.label)
         return summary.withColumnRenamed("rows", "students")
 
     def scores(self) -> DataFrame:
@@ -79,6 +89,26 @@ class Evaluation:
         shown = {"score": round_half_even(score, 3), "band": SCORE_BANDS.label(score)}
         return self.logistic_probabilities.withColumns(shown).orderBy(score.desc(), FEATURES.id)
 
+    def explanations(self) -> DataFrame:
+        """Each feature's part in each held-out score, against the mean of the training students."""
+        if self._validation is None:
+            return self._no_rows(
+                f"{FEATURES.id} string, feature string, fold int, band string, "
+                "base_log_odds double, contribution double, impact_rank int"
+            )
+        explained = self._validation.held_out(
+            lambda fold, rows: self._fold_model(fold).explain(rows, FEATURES.id)
+        )
+        return explained.select("*", F.posexplode("contributions")).select(
+            FEATURES.id,
+            "col.feature",
+            "fold",
+            SCORE_BANDS.label(F.col("score")).alias("band"),
+            "base_log_odds",
+            "col.contribution",
+            (F.col("pos") + 1).alias("impact_rank"),
+        )
+
     def segments(self) -> DataFrame:
         """The students and the actual admission rate of each band."""
         score = F.col("score")
@@ -100,17 +130,19 @@ class Evaluation:
 
     def coefficients(self) -> DataFrame:
         """The model's coefficients and odds ratios, ranked by magnitude, and its intercept."""
-        rows = []
-        if model := self.model:
-            ranked = sorted(model.coefficients.items(), key=lambda item: (-abs(item[1]), item[0]))
-            for rank, (term, value) in enumerate(ranked, start=1):
-                rows.append((term, value, math.exp(value), rank, rank <= 10))
-            rows.append(("intercept", model.intercept, math.exp(model.intercept), None, False))
-        return literal_frame(
-            self.spark,
-            rows,
-            "term string, coefficient double, odds_ratio double, "
-            "magnitude_rank int, top_ten boolean",
+        intercepts = [("intercept", self.model.intercept, None)] if self.model else []
+        schema = "term string, coefficient double, position long"
+        terms = literal_frame(self.spark, intercepts, schema)
+        if self.model:
+            sized = self.model.coefficients().withColumn("smallness", -F.abs("coefficient"))
+            terms = stack([with_position(sized, ["smallness", "term"]), terms])
+        rank = (F.col("position") + 1).cast("int")
+        return terms.orderBy(F.asc_nulls_last("position")).select(
+            "term",
+            "coefficient",
+            F.exp("coefficient").alias("odds_ratio"),
+            rank.alias("magnitude_rank"),
+            F.coalesce(rank <= 10, F.lit(False)).alias("top_ten"),
         )
 
     def importance(self, repeats: int = 30) -> DataFrame:
@@ -134,6 +166,7 @@ class Evaluation:
         outputs = (
             self.auc,
             self.scores,
+            self.explanations,
             self.segments,
             self.histogram,
             self.coefficients,
@@ -142,14 +175,21 @@ class Evaluation:
         return {each.__name__: write_table(each(), folder, each.__name__) for each in outputs}
 
     @cached_property
-    def _folded(self) -> DataFrame:
-        folded = with_folds(self.students, FEATURES.id, FEATURES.label, self.folds, self.seed)
-        return materialize(folded)
-
-    def _held_out(self, scorer: Scorer) -> DataFrame:
-        if self._rarer_label >= self.folds:
-            return held_out_scores(self._folded, FEATURES, scorer, self.folds)
-        return self._no_rows(f"{FEATURES.id} string, {FEATURES.label} int, fold int, score double")
+    def _validation(self) -> CrossValidation | None:
+        if self._rarer_label < self.folds:
+            return None
+        return CrossValidation(self.students, FEATURES, self.folds, self.seed)
+
+    def _fold_model(self, fold: int) -> LogisticModel:
+        if fold not in self._fold_models:
+            self._fold_models[fold] = LogisticModel.fit(self._validation.preparations[fold])
+        return self._fold_models[fold]
+
+    def _held_out_scores(self, score: Callable[[int, DataFrame], DataFrame]) -> DataFrame:
+        if self._validation is None:
+            schema = f"{FEATURES.id} string, {FEATURES.label} int, fold int, score double"
+            return self._no_rows(schema)
+        return self._validation.held_out(score).select(FEATURES.id, FEATURES.label, "fold", "score")
 
     def _no_rows(self, schema: str) -> DataFrame:
         return literal_frame(self.spark, [], schema)
@@ -160,6 +200,11 @@ def score_students(spark: SparkSession, source: Source) -> DataFrame:
     return Evaluation(spark, source).scores()
 
 
+def explain_scores(spark: SparkSession, source: Source) -> DataFrame:
+    """Which features push each student's score up or down, ranked by how much."""
+    return Evaluation(spark, source).explanations()
+
+
 def random_forest_scores(
     spark: SparkSession, source: Source, forest: Forest = DEFAULT_FOREST
 ) -> DataFrame:
@@ -205,8 +250,9 @@ def score_new_cohort(spark: SparkSession, source: Source, entry_year: int = LAST
         flag_matches(student_features(spark, school), newcomers, [FEATURES.id], "is_new")
     )
     training, cohort = students.where(~F.col("is_new")), students.where("is_new")
-    if all(label_counts(training, FEATURES.label).values()):
-        scores = LogisticModel.fit(training, FEATURES).score(cohort, FEATURES.id)
+    preparation = Preparation.fit(training, FEATURES)
+    if all(preparation.label_counts.values()):
+        scores = LogisticModel.fit(preparation).score(cohort, FEATURES.id)
     else:
         scores = literal_frame(spark, [], f"{FEATURES.id} string, score double")
     banded = scores.withColumn("band", SCORE_BANDS.label(F.col("score")))

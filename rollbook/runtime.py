@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.sources import files
+from rollbook.sources.parquet import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -54,6 +55,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, as Parquet: readers skip columns, and the planner sees its size."""
+    return write_table(frame, scratch_folder(frame.sparkSession, purpose), "rows")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame that is cheap to recompute in memory for the length of a ``with`` block."""

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.operators.auc import roc_auc
+from rollbook.operators.auc import roc_auc_between
 from rollbook.runtime import materialize, shuffle_tasks
 from rollbook.scoring.labels import SEED, shuffled_position
 from rollbook.scoring.logistic import LogisticModel
@@ -25,23 +25,30 @@ def auc_drops(frame: DataFrame, model: LogisticModel, repeats: int, seed: int =
     numbered = shuffled_position(model.effects(frame, id_column, label), id_column, seed)
     rows = numbered.select("position", label, F.struct(*names).alias("own"))
     # Each row is about to become hundreds, so the usual merging of small partitions is declined.
-    rows = materialize(rows.repartition(shuffle_tasks(frame.sparkSession), "position"))
+    tasks = shuffle_tasks(frame.sparkSession)
+    rows = materialize(rows.repartition(tasks, "position"))
 
     def log_odds(shuffled: str) -> Column:
         # The order of the additions never changes, so rows with equal effects tie exactly.
         return F.expr(" + ".join(f"{'lent' if n == shuffled else 'own'}.`{n}`" for n in names))
 
+    def scored(borrowers: list[Column]) -> DataFrame:
+        loans = rows.select(
+            F.posexplode(F.array(*borrowers)).alias("repeat", "position"),
+            F.col("own").alias("lent"),
+        )
+        scores = F.posexplode(F.array(*map(log_odds, names))).alias("index", "score")
+        return rows.join(loans, "position").select("repeat", label, scores)
+
     # Repeat 0 lends each row its own effects, and so measures the model as it is.
     position = F.col("position")
-    borrowers = F.array(position, *_permutations(position, rows.count(), repeats, seed))
-    loans = rows.select(
-        F.posexplode(borrowers).alias("repeat", "position"), F.col("own").alias("lent")
-    )
-    trials = rows.join(loans, "position").select(
-        "repeat", label, F.posexplode(F.array(*map(log_odds, names))).alias("index", "score")
-    )
+    borrowers = [position, *_permutations(position, rows.count(), repeats, seed)]
+    trials = scored(borrowers)
+    # All repeats have much the same scores, so the first two show where to cut them.
+    fractions = [step / tasks for step in range(tasks + 1)]
+    cuts = scored(borrowers[:2]).approxQuantile("score", fractions, 1 / (4 * tasks))
     baseline = F.min_by("auc", "repeat").over(Window.partitionBy("index"))
-    drops = roc_auc(trials, ["index", "repeat"], "score", label).select(
+    drops = roc_auc_between(trials, ["index", "repeat"], "score", label, cuts).select(
         F.get(F.lit(names), "index").alias("feature"),
         "repeat",
         baseline.alias("baseline_auc"),

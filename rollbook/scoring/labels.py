@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.ordering import with_position
+from rollbook.scoring.training import TrainingSets
 
 FOLDS = 5
 SEED = 42
@@ -15,8 +16,16 @@ SEED = 42
 
 def label_counts(frame: DataFrame, label: str) -> dict[int, int]:
     """The number of rows with label 0 and with label 1."""
-    counts = frame.agg(*(F.count_if(F.col(label) == value) for value in (0, 1))).first()
-    return dict(enumerate(counts))
+    return label_counts_of_sets(TrainingSets.whole(frame), label)[0]
+
+
+def label_counts_of_sets(sets: TrainingSets, label: str) -> list[dict[int, int]]:
+    """The label counts of each training set, from one pass over their table."""
+    counts = (
+        F.array(*(F.count_if(choice & (F.col(label) == value)) for value in (0, 1)))
+        for choice in sets.choices
+    )
+    return [dict(enumerate(pair)) for pair in sets.table.agg(*counts).first()]
 
 
 def balanced_weight(label: str, counts: Mapping[int, int]) -> Column:

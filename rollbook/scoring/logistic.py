@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from statistics import fmean
+from dataclasses import dataclass
+from functools import cached_property
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import look_up
-from rollbook.scoring.labels import balanced_weight, label_counts
+from rollbook.operators.frames import literal_frame
+from rollbook.operators.joins import lookup
+from rollbook.scoring.labels import balanced_weight
 from rollbook.scoring.preparation import Features, Preparation
 
 _MAX_ITERATIONS = 1000
@@ -19,74 +20,100 @@ _MAX_ITERATIONS = 1000
 _TOLERANCE = 1e-9
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LogisticModel:
-    """A fitted preparation with one coefficient per input. Scoring is plain column arithmetic."""
+    """A preparation with a coefficient for each numeric term and, by index, each category."""
 
-    features: Features
     preparation: Preparation
-    coefficients: Mapping[str, float]
+    numeric: dict[str, float]
+    categorical: np.ndarray
     intercept: float
 
     @classmethod
-    def fit(cls, training: DataFrame, features: Features) -> LogisticModel:
-        """Minimise the weighted sum of log-losses plus half the sum of squared coefficients.
-
-        The rows are read several times, so they should be materialized.
-        """
-        preparation = Preparation.fit(training, features)
-        counts = label_counts(training, features.label)
-        weight = balanced_weight(features.label, counts).alias("weight")
+    def fit(cls, preparation: Preparation) -> LogisticModel:
+        """Minimise the weighted sum of log-losses plus half the sum of squared coefficients."""
+        label, counts = preparation.features.label, preparation.label_counts
+        weight = balanced_weight(label, counts).alias("weight")
         fitted = LogisticRegression(
-            labelCol=features.label,
+            labelCol=label,
             weightCol="weight",
             # MLlib averages the losses instead of adding them, so the penalty shrinks alike.
             regParam=1 / sum(counts.values()),
             standardization=False,
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
-        ).fit(preparation.with_vector(training, features.label, weight))
-        values = fitted.coefficients.toArray().tolist()
-        coefficients = dict(zip(preparation.terms, values, strict=True))
-        return cls(features, preparation, coefficients, fitted.intercept)._centred()
+        ).fit(preparation.with_vector(preparation.training, label, weight))
+        terms, intercept = preparation.fill.terms, fitted.intercept
+        numeric, categorical = np.split(np.array(fitted.coefficients.toArray()), [len(terms)])
+
+        # Moving a feature's mean coefficient into the intercept changes no training score and
+        # minimises the penalty. With many rows, a solver stops short in that flat direction.
+        for span in preparation.one_hot.spans.values():
+            shift = float(categorical[span].mean())
+            categorical[span] -= shift
+            intercept += shift
+        by_term = dict(zip(terms, numeric.tolist(), strict=True))
+        return cls(preparation, by_term, categorical, intercept)
+
+    @property
+    def features(self) -> Features:
+        """The roles of the columns that the model reads."""
+        return self.preparation.features
+
+    def coefficients(self) -> DataFrame:
+        """Every ``term`` with its ``coefficient``."""
+        schema = "term string, coefficient double"
+        numeric = literal_frame(self._by_index.sparkSession, self.numeric.items(), schema)
+        categories = self.preparation.one_hot.terms.join(self._by_index, "term_index")
+        return numeric.union(categories.select(*numeric.columns))
 
     def score(self, frame: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns and ``score``, the probability of label 1."""
-        log_odds = sum(self._effects().values(), F.lit(self.intercept))
-        probability = (1 / (1 + F.exp(-log_odds))).alias("score")
-        return self.preparation.scale_numbers(frame).select(*kept, probability)
+        return self.effects(frame, *kept).select(*kept, self.probability().alias("score"))
+
+    def probability(self) -> Column:
+        """The probability of label 1, from the columns of :meth:`effects`."""
+        names = (*self.features.numeric, *self.features.categorical)
+        return 1 / (1 + F.exp(-sum(map(F.col, names), F.lit(self.intercept))))
 
     def effects(self, frame: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns and, under each feature's name, what it adds to the log-odds."""
-        columns = [effect.alias(name) for name, effect in self._effects().items()]
-        return self.preparation.scale_numbers(frame).select(*kept, *columns)
-
-    def _centred(self) -> LogisticModel:
-        """Move the mean of each feature's category coefficients into the intercept.
-
-        That changes no training score and minimises the penalty. The more rows there are, the
-        flatter the objective is in this direction, and an iterative solver stops short on it.
-        """
-        coefficients, intercept = dict(self.coefficients), self.intercept
-        for name in self.features.categorical:
-            terms = self.preparation.one_hot.terms_of(name).values()
-            shift = fmean(coefficients[term] for term in terms)
-            coefficients |= {term: coefficients[term] - shift for term in terms}
-            intercept += shift
-        return replace(self, coefficients=coefficients, intercept=intercept)
-
-    def _effects(self) -> dict[str, Column]:
         effects = dict.fromkeys(self.features.numeric, F.lit(0.0))
         for term, name in self.preparation.fill.terms.items():
-            effects[name] = effects[name] + F.col(term) * self.coefficients[term]
-        one_hot = self.preparation.one_hot
+            effects[name] = effects[name] + F.col(term) * self.numeric[term]
+        rows = self.preparation.one_hot.indexed(frame, self.features.id)
         for name in self.features.categorical:
-            terms = one_hot.terms_of(name)
-            table = {value: self.coefficients[term] for value, term in terms.items()}
-            effects[name] = F.coalesce(look_up(one_hot.category(name), table, "double"), F.lit(0.0))
-        return effects
+            coefficients = self._by_index.toDF(name, f"_effect_{name}")
+            rows = lookup(rows, coefficients, name, [self.features.id], "left")
+            effects[name] = F.coalesce(f"_effect_{name}", F.lit(0.0))
+        columns = [effect.alias(name) for name, effect in effects.items()]
+        return self.preparation.scale_numbers(rows).select(*kept, *columns)
 
+    def explain(self, frame: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns, ``score``, and what sets each row apart from the training rows.
 
-def logistic_scores(training: DataFrame, unseen: DataFrame, features: Features) -> DataFrame:
-    """The id, label and ``score`` of the unseen rows, under a model of the training rows."""
-    return LogisticModel.fit(training, features).score(unseen, features.id, features.label)
+        ``base_log_odds`` is the mean over those, and ``contributions`` holds each ``feature`` with
+        its ``contribution``, the largest magnitude first. Together they give the row's log-odds.
+        """
+        training = self.effects(self.preparation.training)
+        means = dict(zip(training.columns, training.groupBy().avg().first(), strict=True))
+
+        def entry(name: str) -> Column:
+            contribution = F.col(name) - means[name]
+            return F.struct(
+                (-F.abs(contribution)).alias("order"),
+                F.lit(name).alias("feature"),
+                contribution.alias("contribution"),
+            )
+
+        return self.effects(frame, *kept).select(
+            *kept,
+            self.probability().alias("score"),
+            F.lit(self.intercept + sum(means.values())).alias("base_log_odds"),
+            F.sort_array(F.array(*map(entry, means))).alias("contributions"),
+        )
+
+    @cached_property
+    def _by_index(self) -> DataFrame:
+        spark, schema = self.preparation.training.sparkSession, "term_index int, coefficient double"
+        return literal_frame(spark, enumerate(self.categorical.tolist()), schema)

@@ -1,7 +1,7 @@
 """From features to model inputs. Each step is fitted on training rows and applies to any rows.
 
 MLlib's own imputer and scaler use an approximate median and the sample deviation; these steps use
-the exact median and the population deviation.
+the exact median and the population deviation. Each is fitted for all training sets in one pass.
 """
 
 from __future__ import annotations
@@ -9,19 +9,18 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.functions.text import look_up
-from rollbook.operators.frames import per_column
 from rollbook.operators.quantiles import median_summary
+from rollbook.runtime import side_by_side
+from rollbook.scoring.categories import OneHot
+from rollbook.scoring.labels import label_counts_of_sets
+from rollbook.scoring.training import SET, TrainingSets
 
 INDICATOR_PREFIX = "missingindicator_"
 
-# Each category is a model parameter that every executor needs, so their number is checked.
-MAX_CATEGORIES = 20_000
-
 # A difference this small beside the mean is rounding noise, which scaling must not blow up.
 _NOISE = 1e-9
 
@@ -48,14 +47,19 @@ class MedianFill:
     flagged: tuple[str, ...]
 
     @classmethod
-    def fit(cls, training: DataFrame, columns: Sequence[str]) -> MedianFill:
-        cells = training.unpivot([], list(columns), "feature", "cell")
-        found = {row.feature: row for row in median_summary(cells, ["feature"], "cell").collect()}
-        rows = [found[name] for name in columns if name in found]
-        return cls(
-            medians={row.feature: row.median for row in rows if row["values"]},
-            flagged=tuple(row.feature for row in rows if row["values"] < row.rows),
-        )
+    def fit_each(cls, sets: TrainingSets, columns: Sequence[str]) -> list[MedianFill]:
+        """The filling of each training set."""
+        cells = sets.stacked.unpivot(SET, list(columns), "feature", "cell")
+        found = {row[:2]: row for row in median_summary(cells, [SET, "feature"], "cell").collect()}
+
+        def fill(number: int) -> MedianFill:
+            rows = [found[number, name] for name in columns if (number, name) in found]
+            return cls(
+                medians={row.feature: row.median for row in rows if row["values"]},
+                flagged=tuple(row.feature for row in rows if row["values"] < row.rows),
+            )
+
+        return [fill(number) for number in sets.numbers]
 
     @property
     def terms(self) -> dict[str, str]:
@@ -63,10 +67,16 @@ class MedianFill:
         flags = {INDICATOR_PREFIX + name: name for name in self.flagged}
         return {name: name for name in self.medians} | flags
 
-    def apply(self, frame: DataFrame) -> DataFrame:
+    @property
+    def values(self) -> dict[str, Column]:
+        """Each term's value."""
         filled = {name: F.coalesce(name, F.lit(median)) for name, median in self.medians.items()}
         flags = {INDICATOR_PREFIX + name: F.isnull(name).cast("double") for name in self.flagged}
-        return frame.withColumns(filled | flags)
+        return filled | flags
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        """The frame with a column for each term."""
+        return frame.withColumns(self.values)
 
 
 @dataclass(frozen=True)
@@ -76,14 +86,25 @@ class Scaling:
     moments: Mapping[str, tuple[float, float]]
 
     @classmethod
-    def fit(cls, training: DataFrame, columns: Sequence[str]) -> Scaling:
-        def moments(value: Column) -> Column:
-            return F.array(F.avg(value), F.stddev_pop(value))
-
-        rows = per_column(training, columns, moments, "moments").collect() if columns else []
-        return cls({name: (mean, deviation) for name, (mean, deviation) in rows})
+    def fit_each(cls, sets: TrainingSets, fills: Sequence[MedianFill]) -> list[Scaling]:
+        """The scaling of each training set's terms, once its own fill has been applied."""
+        values = (
+            F.when(F.col(SET) == number, F.array(*fill.values.values()).cast("array<double>"))
+            for number, fill in enumerate(fills)
+        )
+        moments = (
+            sets.stacked.select(SET, F.posexplode(F.coalesce(*values)))
+            .groupBy(SET, "pos")
+            .agg(F.avg("col"), F.stddev_pop("col"))
+        )
+        found = {row[:2]: row[2:] for row in moments.collect()}
+        return [
+            cls({term: found[number, place] for place, term in enumerate(fill.terms)})
+            for number, fill in enumerate(fills)
+        ]
 
     def apply(self, frame: DataFrame) -> DataFrame:
+        """The frame with each term replaced by its z-score."""
         return frame.withColumns({name: self._z_score(name) for name in self.moments})
 
     def _z_score(self, name: str) -> Column:
@@ -95,89 +116,51 @@ class Scaling:
         return F.when(F.abs(centred) > noise, centred).otherwise(0.0)
 
 
-@dataclass(frozen=True)
-class OneHot:
-    """One 0/1 input for every training category, sorted. An unseen category is all zeros."""
-
-    categories: Mapping[str, tuple[str, ...]]
-    missing_category: str
-
-    @classmethod
-    def fit(cls, training: DataFrame, columns: Sequence[str], missing_category: str) -> OneHot:
-        cells = training.unpivot([], list(columns), "feature", "category").fillna(missing_category)
-        found = cells.distinct().orderBy("category").limit(MAX_CATEGORIES + 1).collect()
-        if len(found) > MAX_CATEGORIES:
-            raise ValueError(f"{', '.join(columns)}: over {MAX_CATEGORIES} categories to encode")
-        categories = {n: tuple(row.category for row in found if row.feature == n) for n in columns}
-        return cls(categories, missing_category)
-
-    @property
-    def terms(self) -> list[str]:
-        """The names of the inputs, in order."""
-        return [term for name in self.categories for term in self.terms_of(name).values()]
-
-    def terms_of(self, name: str) -> dict[str, str]:
-        """Each category of one feature, with the name of its input."""
-        return {value: f"{name}_{value}" for value in self.categories[name]}
-
-    def category(self, name: str) -> Column:
-        """The feature's value, with null read as the missing category."""
-        return F.coalesce(name, F.lit(self.missing_category))
-
-    def as_rows(self, frame: DataFrame, id_column: str) -> DataFrame:
-        """One row per id and ``term``, with its ``term_index`` and 0/1 ``term_value``."""
-        held = F.array(*(F.concat(F.lit(f"{n}_"), self.category(n)) for n in self.categories))
-        terms = F.posexplode(F.lit(self.terms).cast("array<string>")).alias("term_index", "term")
-        value = F.array_contains("_held", F.col("term")).cast("int").alias("term_value")
-        listed = frame.select(id_column, held.alias("_held"), terms)
-        return listed.select(id_column, "term", "term_index", value)
-
-    def apply(self, frame: DataFrame) -> DataFrame:
-        """Replace each categorical feature by the sparse vector of its inputs."""
-        names = list(self.categories)
-        if not names:
-            return frame
-        indexes, vectors = ([f"_{part}_{name}" for name in names] for part in ("index", "vector"))
-        indexed = frame.select("*", *map(self._index, names, indexes))
-        encoder = OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=True).fit(indexed)
-        encoded = encoder.transform(indexed).drop(*names, *indexes)
-        return encoded.withColumnsRenamed(dict(zip(vectors, names, strict=True)))
-
-    def _index(self, name: str, alias: str) -> Column:
-        """An unseen category gets the last index, which is the one that the encoder drops."""
-        known = {value: index for index, value in enumerate(self.categories[name])}
-        index = F.coalesce(look_up(self.category(name), known, "int"), F.lit(len(known)))
-        description = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
-        return index.alias(alias, metadata=description)
-
-
 @dataclass(frozen=True)
 class Preparation:
-    """All three steps: numeric features filled and scaled, then categories encoded."""
+    """A training set with its label counts, and the three steps as fitted on it.
+
+    Numeric features are filled and scaled, and then the categories are encoded.
+    """
 
+    features: Features
+    training: DataFrame
+    label_counts: Mapping[int, int]
     fill: MedianFill
     scaling: Scaling
     one_hot: OneHot
 
     @classmethod
     def fit(cls, training: DataFrame, features: Features) -> Preparation:
-        fill = MedianFill.fit(training, features.numeric)
-        scaling = Scaling.fit(fill.apply(training), list(fill.terms))
-        one_hot = OneHot.fit(training, features.categorical, features.missing_category)
-        return cls(fill, scaling, one_hot)
+        """The preparation of a single training set."""
+        return cls.fit_each(TrainingSets.whole(training), features)[0]
 
-    @property
-    def terms(self) -> list[str]:
-        """The names of the model inputs, in the order of :meth:`with_vector`."""
-        return [*self.fill.terms, *self.one_hot.terms]
+    @classmethod
+    def fit_each(cls, sets: TrainingSets, features: Features) -> list[Preparation]:
+        """The preparation of each set. Their table is read several times, so materialize it."""
+
+        def numeric_steps() -> list[tuple[MedianFill, Scaling]]:
+            fills = MedianFill.fit_each(sets, features.numeric)
+            return list(zip(fills, Scaling.fit_each(sets, fills), strict=True))
+
+        counts, steps, encodings = side_by_side(
+            sets.table.sparkSession,
+            lambda: label_counts_of_sets(sets, features.label),
+            numeric_steps,
+            lambda: OneHot.fit_each(sets, features.categorical, features.missing_category),
+        )
+        return [
+            cls(features, sets.rows(number), counts[number], *steps[number], encodings[number])
+            for number in sets.numbers
+        ]
 
     def scale_numbers(self, frame: DataFrame) -> DataFrame:
         """The frame with each numeric input as a column of its own."""
         return self.scaling.apply(self.fill.apply(frame))
 
     def with_vector(self, frame: DataFrame, *kept: Column | str) -> DataFrame:
-        """The ``kept`` columns and all model inputs as the MLlib vector ``features``."""
-        inputs = [*self.fill.terms, *self.one_hot.categories]
-        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
-        assembled = assembler.transform(self.one_hot.apply(self.scale_numbers(frame)))
+        """The ``kept`` columns and the MLlib vector ``features``: numbers, then categories."""
+        encoded = self.one_hot.apply(self.scale_numbers(frame), self.features.id)
+        inputs = [*self.fill.terms, *self.one_hot.spans]
+        assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(encoded)
         return assembled.select(*kept, "features")

@@ -9,29 +9,33 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.auc import roc_auc
 from rollbook.operators.frames import stack
-from rollbook.runtime import in_parallel
-from rollbook.scoring.labels import FOLDS
-from rollbook.scoring.preparation import Features
+from rollbook.runtime import in_parallel, materialize
+from rollbook.scoring.labels import FOLDS, SEED, with_folds
+from rollbook.scoring.preparation import Features, Preparation
+from rollbook.scoring.training import TrainingSets
 
-# Fits on the first frame, and returns the id, label and score of each row of the second.
-Scorer = Callable[[DataFrame, DataFrame, Features], DataFrame]
 
+class CrossValidation:
+    """Stratified folds, and for each the preparation of all the others.
 
-def held_out_scores(
-    folded: DataFrame, features: Features, scorer: Scorer, folds: int = FOLDS
-) -> DataFrame:
-    """The id, label, ``fold`` and ``score`` of every row. The folds are fitted side by side.
-
-    The scorer gets the other folds' features unprepared, so medians, scales, categories and weights
-    are all fitted without the rows that they are then judged on.
+    Medians, scales, categories and weights are thus fitted without the rows that they judge.
     """
 
-    def score_fold(fold: int) -> DataFrame:
-        held_out = F.col("fold") == fold
-        scores = scorer(folded.where(~held_out), folded.where(held_out), features)
-        return scores.select(features.id, features.label, F.lit(fold).alias("fold"), "score")
+    def __init__(
+        self, table: DataFrame, features: Features, folds: int = FOLDS, seed: int = SEED
+    ) -> None:
+        self._folded = materialize(with_folds(table, features.id, features.label, folds, seed))
+        others = TrainingSets(self._folded, [F.col("fold") != fold for fold in range(folds)])
+        self.preparations = Preparation.fit_each(others, features)
+
+    def held_out(self, judge: Callable[[int, DataFrame], DataFrame]) -> DataFrame:
+        """What ``judge`` makes of each fold's number and rows, with ``fold``; run side by side."""
+
+        def judged(fold: int) -> DataFrame:
+            rows = self._folded.where(F.col("fold") == fold)
+            return judge(fold, rows).withColumn("fold", F.lit(fold))
 
-    return stack(in_parallel(folded.sparkSession, score_fold, range(folds)))
+        return stack(in_parallel(self._folded.sparkSession, judged, range(len(self.preparations))))
 
 
 def auc_over_folds(scores: DataFrame, groups: Sequence[str], label: str) -> DataFrame:

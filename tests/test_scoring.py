@@ -1,6 +1,8 @@
 """Preparation, folds and models on generated rows with a planted signal."""
 
+import re
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,14 +11,15 @@ from pyspark.sql import functions as F
 
 from rollbook.operators.frames import literal_frame
 from rollbook.runtime import materialize
-from rollbook.scoring import preparation
+from rollbook.scoring.categories import OneHot
 from rollbook.scoring.forest import Forest
 from rollbook.scoring.importance import auc_drops
 from rollbook.scoring.labels import balanced_weight, label_counts, with_folds
 from rollbook.scoring.logistic import LogisticModel
-from rollbook.scoring.preparation import Features, OneHot, Preparation
+from rollbook.scoring.preparation import Features, Preparation
+from rollbook.scoring.training import TrainingSets
 from tests.plain_model import PlainModel, plain_auc
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 FEATURES = Features("id", "y", ("signal", "bowl", "gappy", "constant", "absent"), ("kind",), "none")
 SCHEMA = (
@@ -46,7 +49,7 @@ def people(spark):
 
 @pytest.fixture(scope="module")
 def model(people):
-    return LogisticModel.fit(people, FEATURES)
+    return LogisticModel.fit(Preparation.fit(people, FEATURES))
 
 
 @pytest.fixture(scope="module")
@@ -60,10 +63,12 @@ def test_fitted_preparation_applies_to_other_rows(spark):
         ("b", 1, 3.0, 0.0, None, 0.1, None, None),
     ]
     fitted = Preparation.fit(literal_frame(spark, training, SCHEMA), FEATURES)
-    assert fitted.terms == [
+    assert list(fitted.fill.terms) == [
         *("signal", "bowl", "gappy", "constant"),
-        *("missingindicator_gappy", "missingindicator_absent", "kind_none", "kind_x"),
+        *("missingindicator_gappy", "missingindicator_absent"),
     ]
+    terms = fitted.one_hot.terms.select("term_index", "term")
+    assert sorted(rows(terms)) == [(0, "kind_none"), (1, "kind_x")]
     vectors = fitted.with_vector(literal_frame(spark, STRANGERS, SCHEMA), "id").collect()
     assert {name: vector.toArray().tolist() for name, vector in vectors} == {
         "nulls": [0, 0, 0, 0, 1, 0, 1, 0],
@@ -71,10 +76,35 @@ def test_fitted_preparation_applies_to_other_rows(spark):
     }
 
 
-def test_too_many_categories_are_refused_rather_than_cut(people, monkeypatch):
-    monkeypatch.setattr(preparation, "MAX_CATEGORIES", 100)
-    with pytest.raises(ValueError, match="over 100 categories"):
-        OneHot.fit(people, ["id"], "none")
+def test_sets_fitted_together_equal_sets_fitted_alone(people):
+    choices = [F.col("signal") > 0, F.isnotnull("gappy") & F.isnotnull("kind"), F.lit(False)]
+    together = Preparation.fit_each(TrainingSets(people, choices), FEATURES)
+    for choice, fitted in zip(choices, together, strict=True):
+        alone = Preparation.fit(people.where(choice), FEATURES)
+        assert (fitted.label_counts, fitted.fill) == (alone.label_counts, alone.fill)
+        moments = {term: pytest.approx(pair) for term, pair in alone.scaling.moments.items()}
+        assert fitted.scaling.moments == moments
+        assert sorted(rows(fitted.one_hot.terms)) == sorted(rows(alone.one_hot.terms))
+
+
+def test_tens_of_thousands_of_categories(spark, as_on_a_cluster):
+    features = Features("id", "y", ("x",), ("kind",), "none")
+    table = spark.range(75_000).selectExpr(
+        "string(id) AS id", "int(id % 2) AS y", "1d AS x", "string(id % 25000) AS kind"
+    )
+    records = [("a", 0, 1.0, "24999"), ("b", 0, 1.0, "unseen")]
+    asked = literal_frame(spark, records, table.schema.toDDL())
+    [one_hot] = OneHot.fit_each(TrainingSets.whole(table), ["kind"], "none")
+    encoded = one_hot.as_rows(asked, "id")
+    assert encoded.count() == 50_000
+    index = sorted(map(str, range(25_000))).index("24999")
+    assert rows(encoded.where("term_value = 1")) == [("a", "kind_24999", index, 1)]
+
+    model = LogisticModel.fit(Preparation.fit(table, features))
+    assert model.coefficients().count() == 25_001
+    # With three rows of one label, a category's optimum solves c = 3 / (1 + exp(c)).
+    effects = dict(rows(model.effects(asked, "id").select("id", "kind")))
+    assert effects == pytest.approx({"a": 0.8797, "b": 0.0}, abs=1e-3)
 
 
 @pytest.mark.parametrize(("labels", "weights"), [([0, 0, 0, 1], [2 / 3] * 3 + [2]), ([1], [1])])
@@ -99,15 +129,16 @@ def test_folds_are_balanced_shuffled_and_repeatable(people, configure):
 
 
 def test_logistic_fit_reaches_the_exact_optimum(model, plain):
-    found = {**model.coefficients, "intercept": model.intercept}
+    found = dict(rows(model.coefficients()), intercept=model.intercept)
     assert found == pytest.approx(plain.coefficients.to_dict(), abs=1e-3)
 
 
 def test_rounding_noise_in_a_constant_feature_does_not_disturb_the_fit(people, model):
     # Means of equal values can differ in their last digit, depending on how many were added.
     noisy = F.when(F.col("signal") > 0, 0.1).otherwise((0.1 + 0.1 + 0.1) / 3)
-    refitted = LogisticModel.fit(people.withColumn("constant", noisy), FEATURES)
-    assert refitted.coefficients == pytest.approx(model.coefficients, abs=1e-4)
+    refitted = LogisticModel.fit(Preparation.fit(people.withColumn("constant", noisy), FEATURES))
+    expected = dict(rows(model.coefficients()))
+    assert dict(rows(refitted.coefficients())) == pytest.approx(expected, abs=1e-4)
 
 
 def test_rows_with_nulls_and_unseen_categories_get_a_score(spark, model, plain):
@@ -117,7 +148,11 @@ def test_rows_with_nulls_and_unseen_categories_get_a_score(spark, model, plain):
 
 
 def test_importance_agrees_with_shuffling_and_rescoring(people, model, plain, as_on_a_cluster):
-    drops = auc_drops(people, model, repeats=30).toPandas()
+    drops = auc_drops(people, model, repeats=30)
+    # One shuffle takes the scores between the cuts, and the other only counts of the rest.
+    by_repeat = re.findall(r"Exchange \w+\(index#\d+, repeat#\d+, (\w+)#", physical_plan(drops))
+    assert by_repeat == ["_slice", "_slice"]
+    drops = drops.toPandas()
     table, draws = plain.training, np.random.default_rng(11)
     baseline = plain_auc(plain.score(table), table.y)
     assert drops.baseline_auc.unique() == pytest.approx([baseline], abs=1e-4)
@@ -131,24 +166,35 @@ def test_importance_agrees_with_shuffling_and_rescoring(people, model, plain, as
     assert set(drops[drops.feature.isin(["constant", "absent"])]["drop"]) == {0}
 
 
-@pytest.mark.parametrize("leaves", [Forest.leaves_per_tree, 64])
-def test_forest_finds_on_unseen_rows_what_a_line_cannot(people, leaves):
+def test_forests_find_on_unseen_rows_what_a_line_cannot(people):
     held_out = F.xxhash64("id") % 3 == 0
     training, unseen = people.where(~held_out), people.where(held_out)
     twins = unseen.union(unseen.withColumn("id", F.concat("id", F.lit(" again"))))
-    forest = Forest(trees=25, leaves_per_tree=leaves)
-    found = forest.scores(training, twins, FEATURES).toPandas().set_index("id")
-    table = unseen.toPandas()
-    scores = found.score[table.id]
-    assert len(found) == 2 * len(table) and scores.between(0, 1).all()
-    assert scores.tolist() == found.score[table.id + " again"].tolist()
-    linear = PlainModel(training.toPandas(), FEATURES).score(table)
-    assert plain_auc(scores, table.y) > max(0.78, plain_auc(linear, table.y) + 0.1)
-
-
-@pytest.mark.parametrize("size", [10, 8_000, 10**10])
+    table, preparation = unseen.toPandas(), Preparation.fit(training, FEATURES)
+    linear = plain_auc(PlainModel(training.toPandas(), FEATURES).score(table), table.y)
+    aucs = []
+    for forest in (Forest(trees=40), Forest(trees=40, max_training_rows=700)):
+        found = forest.scores(preparation, twins).toPandas().set_index("id")
+        scores = found.score[table.id]
+        assert len(found) == 2 * len(table) and scores.between(0, 1).all()
+        assert scores.tolist() == found.score[table.id + " again"].tolist()
+        aucs.append(plain_auc(scores, table.y))
+    assert training.count() > 700 and min(aucs) > max(0.78, linear + 0.1)
+    assert aucs[1] == pytest.approx(aucs[0], abs=0.03)
+
+
+def test_the_draw_of_training_rows_keeps_the_balance_and_ignores_partitioning(people, model):
+    forest, preparation = Forest(max_training_rows=300), model.preparation
+    drawn = sorted(rows(forest.drawn_rows(preparation).select("id", "y")))
+    assert len(drawn) == 300
+    assert sum(label for _, label in drawn) == pytest.approx(preparation.label_counts[1] / 5, abs=1)
+    reordered = replace(preparation, training=people.repartition(7).sortWithinPartitions("bowl"))
+    assert sorted(rows(forest.drawn_rows(reordered).select("id", "y"))) == drawn
+    assert Forest().drawn_rows(preparation).count() == people.count()
+
+
+@pytest.mark.parametrize("size", [10, 8_000, Forest.max_training_rows])
 def test_groves_hold_every_tree_once_and_stay_small(size):
-    forest = Forest()
-    groves = forest.groves(size)
+    groves = Forest().groves(size)
     assert [tree for grove in groves for tree in grove] == list(range(300))
-    assert len(groves[0]) * min(size, forest.leaves_per_tree) <= forest.leaves_per_grove
+    assert len(groves[0]) * size <= Forest.nodes_per_grove

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from rollbook.operators.auc import roc_auc
+from rollbook.operators.auc import roc_auc, roc_auc_between
 from rollbook.operators.correlation import point_biserial, two_sided_p_value
 from rollbook.operators.frames import literal_frame
 from rollbook.operators.histogram import histogram
@@ -67,6 +67,17 @@ def test_histogram(values):
     assert_same_rows(histogram(values, ["team"], "x", 12), expected)
 
 
+@pytest.mark.parametrize("cuts", [[], [0.0, 0.0, 0.35, 1.0, 99.0]])
+def test_auc_is_exact_between_any_cuts(spark, cuts):
+    draws = np.random.default_rng(3)
+    scores = [*draws.normal(size=300).round(1).tolist(), *[0.0, -0.0, 1.0] * 100]
+    labels = [int(draws.random() < 0.4 + score / 4) for score in scores]
+    records = zip([0, 1] * 300, scores, labels, strict=True)
+    frame = literal_frame(spark, records, "team int, x double, label int")
+    found = roc_auc_between(frame, ["team"], "x", "label", cuts)
+    assert_same_rows(found, roc_auc(frame, ["team"], "x", "label"))
+
+
 def test_auc_equals_the_share_of_won_pairs(spark, as_on_a_cluster):
     draws = np.random.default_rng(4)
     records, expected = [("wide", None, 1), ("unscored", None, 0)], [("unscored", 0, 0, None)]
