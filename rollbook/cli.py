@@ -12,14 +12,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.plans.catalog import REPORTS
+from rollbook.plans.comparison import compare_deliveries
 from rollbook.plans.curation import ContractError, curate_dataset
 from rollbook.plans.ingestion import ingest_raw_dataset, refresh_from_raw_files
 from rollbook.plans.propensity import Evaluation
-from rollbook.school.dataset import MissingTablesError, SchoolData
+from rollbook.school.dataset import MissingTablesError, SchoolData, UncleanedTableError
 from rollbook.school.stored import StoredTable
 from rollbook.school.tables import TABLES
 from rollbook.scoring.forest import Forest
 from rollbook.session import build_session
+from rollbook.sources.keyed_table import BatchNumberError
 from rollbook.sources.parquet import write_table
 from rollbook.streaming.curation import CuratedStream, ValidatedStream
 from rollbook.streaming.job import ArrivalJob
@@ -40,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = options.run(build_session(options.master), options)
         result.show(options.show, truncate=False)
-    except (MissingTablesError, ContractError) as error:
+    except (MissingTablesError, UncleanedTableError, ContractError, BatchNumberError) as error:
         print(f"rollbook: {error}", file=sys.stderr)
         return 1
     return 0
@@ -48,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def land(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land a delivery of CSV files under their table names."""
-    return ingest_raw_dataset(spark, options.delivery, options.output)
+    return ingest_raw_dataset(spark, options.delivery, options.output, options.split_files)
 
 
 def curate(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -59,10 +61,20 @@ def curate(spark: SparkSession, options: Namespace) -> DataFrame:
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Land, clean and publish a delivery in one go."""
     return refresh_from_raw_files(
-        spark, options.delivery, options.output, options.run_id, **_curation(options)
+        spark,
+        options.delivery,
+        options.output,
+        options.run_id,
+        options.split_files,
+        **_curation(options),
     )
 
 
+def compare(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Show how the answers from a sample differ from those from the full delivery."""
+    return compare_deliveries(spark, options.full, options.sample, options.output)
+
+
 def report(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run one of the reports that "list" names."""
     result = REPORTS[options.name](spark, options.source, **options.parameters)
@@ -78,8 +90,8 @@ def sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
     """Cross-validate the propensity models and write all their outputs."""
-    evaluation = Evaluation(spark, options.source, Forest(trees=options.trees))
-    return evaluation.publish(options.output)["auc"]
+    forest = Forest(trees=options.trees, max_training_rows=options.max_training_rows)
+    return Evaluation(spark, options.source, forest).publish(options.output)["auc"]
 
 
 def merge(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -127,19 +139,24 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument(name, choices=choices.get(name), metavar=name.upper())
         return sub
 
-    command(land, "delivery", "output")
+    landing = command(land, "delivery", "output")
     curating = command(curate, "source", "output")
     refreshing = command(refresh, "delivery", "output")
     refreshing.add_argument("--run-id", help="a name under which the run resumes after a stop")
+    for sub in (landing, refreshing):
+        sub.add_argument("--split-files", action="store_true", help="if no cell has a line break")
     for sub in (curating, refreshing):
         sub.add_argument("--strict", action="store_true", help="fail if validation does")
         sub.add_argument("--no-csv", action="store_false", dest="csv_copies", help="Parquet only")
         sub.add_argument("--by-student", action="store_true", help="store rows by student")
+    command(compare, "full", "sample", "output")
     sub = command(report, "name", "source", name=REPORTS)
     sub.add_argument("--output", help="folder to write the whole result to, as Parquet")
     sub.add_argument("--parameters", type=json.loads, default={}, help='as in {"years": [2024]}')
     command(sql, "source", "query")
-    command(evaluate, "source", "output").add_argument("--trees", type=int, default=Forest.trees)
+    sub = command(evaluate, "source", "output")
+    sub.add_argument("--trees", type=int, default=Forest.trees)
+    sub.add_argument("--max-training-rows", type=int, default=Forest.max_training_rows)
     sub = command(merge, "table", "source", "output", table=_TABLES)
     sub.add_argument("--delivery", type=int, required=True, help="its number, counted from 0")
     for sub in (

@@ -17,6 +17,7 @@ from rollbook.plans import (
     dashboard,
     exams,
     features,
+    forecast,
     offerings,
     outcomes,
     profiling,
@@ -41,6 +42,7 @@ _TOPICS = (
     retention,
     features,
     propensity,
+    forecast,
 )
 
 # A report is a public function of one of the topics whose parameters begin (spark, source).

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.frames import literal_frame
 from rollbook.plans.admissions import admission_rate_by_year
-from rollbook.plans.curation import curate_dataset
+from rollbook.plans.curation import REPORT_FOLDER, curate_dataset
 from rollbook.plans.exams import score_by_subject
 from rollbook.runtime import in_parallel
 from rollbook.school.dataset import MissingTablesError
@@ -20,6 +20,9 @@ from rollbook.sources.progress import Progress
 # A sample delivery's files are named with this prefix before the table name.
 SAMPLE_PREFIX = "amostra_"
 
+# The table that says which files were landed, and whether they were the full delivery or a sample.
+SOURCE_TABLE = "source"
+
 PUBLISHED_ANSWERS = (admission_rate_by_year, score_by_subject)
 
 
@@ -28,6 +31,7 @@ def refresh_from_raw_files(
     delivery_folder: files.Path,
     work_folder: files.Path,
     run_id: str | None = None,
+    split_files: bool = False,
     **curation: bool,
 ) -> DataFrame:
     """Land, clean and publish a delivery; returns the rows that each stage wrote per table.
@@ -43,8 +47,8 @@ def refresh_from_raw_files(
     files.require_apart(spark, delivery_folder, cleaned)
     check_delivery(spark, delivery_folder)
     stages = {
-        "landed": lambda: ingest_raw_dataset(spark, delivery_folder, landed),
-        "cleaned": lambda: curate_dataset(spark, landed, cleaned, **curation),
+        "landed": lambda: ingest_raw_dataset(spark, delivery_folder, landed, split_files),
+        "cleaned": lambda: curate_landed(spark, landed, cleaned, **curation),
         "published": lambda: publish_answers(spark, cleaned, published),
     }
     progress = Progress(spark, files.join(work_folder, "progress.json"), run_id)
@@ -56,27 +60,43 @@ def refresh_from_raw_files(
 
 
 def ingest_raw_dataset(
-    spark: SparkSession, delivery_folder: files.Path, landing_folder: files.Path
+    spark: SparkSession,
+    delivery_folder: files.Path,
+    landing_folder: files.Path,
+    split_files: bool = False,
 ) -> DataFrame:
     """Land the nine delivered files under their table names; returns the records in each copy.
 
     No cell changes. A copy consists of part files, which can be read in parallel, and carries the
-    position column so that the order of the delivered file is not lost.
+    position column so that the order of the delivered file is not lost. The returned rows are
+    written beside the copies as ``source``. For ``split_files``, see :func:`read_csv`.
     """
     files.require_apart(spark, delivery_folder, landing_folder)
     kind, delivered = check_delivery(spark, delivery_folder)
 
     def land(table: Table) -> tuple:
-        records = read_numbered_csv(spark, files.join(delivery_folder, delivered[table]), POSITION)
+        path = files.join(delivery_folder, delivered[table])
+        records = read_numbered_csv(spark, path, POSITION, split_files)
         copy = read_numbered_csv(spark, write_csv(records, landing_folder, table.name), POSITION)
         return table.name, delivered[table], kind, copy.count(), len(copy.columns) - 1
 
-    return literal_frame(
+    summary = literal_frame(
         spark,
         in_parallel(spark, land, TABLES),
         "table_name string, source_file string, source_kind string, "
         "row_count bigint, column_count int",
     )
+    write_table(summary.coalesce(1), landing_folder, SOURCE_TABLE)
+    return summary
+
+
+def curate_landed(
+    spark: SparkSession, landing_folder: files.Path, cleaned_folder: files.Path, **curation: bool
+) -> DataFrame:
+    """Curate a landed delivery, and add its ``source`` to the report, so that a sample says so."""
+    source = spark.read.parquet(table_path(landing_folder, SOURCE_TABLE))
+    write_table(source, files.join(cleaned_folder, REPORT_FOLDER), SOURCE_TABLE)
+    return curate_dataset(spark, landing_folder, cleaned_folder, **curation)
 
 
 def check_delivery(

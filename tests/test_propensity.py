@@ -5,10 +5,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.plans import propensity
+from rollbook.plans import forecast, propensity
 from rollbook.plans.features import FEATURES, stratified_folds
 from rollbook.school.tables import ADMISSIONS, ENROLMENTS
 from rollbook.scoring.forest import Forest
+from rollbook.scoring.preparation import Preparation
 from tests.plain_model import PlainModel, plain_auc, plain_forest
 from tests.support import assert_same_rows, data_folder, raw_school, rows, sql_rows
 
@@ -92,8 +93,8 @@ def test_the_forest_ranks_as_well_as_one_that_tries_every_threshold(evaluation,
     unseen = students[students.fold < 2]
     is_unseen = F.col("aluno_id").isin(*unseen.index)
     training, to_score = (evaluation.students.where(side) for side in (~is_unseen, is_unseen))
-    found = Forest().scores(training, to_score, FEATURES).toPandas().set_index("aluno_id")
-    scores = found.score[unseen.index]
+    found = Forest().scores(Preparation.fit(training, FEATURES), to_score)
+    scores = found.toPandas().set_index("aluno_id").score[unseen.index]
     plain = plain_forest(PlainModel(students.drop(unseen.index), FEATURES), unseen, trees=150)
     assert np.corrcoef(scores, plain)[0, 1] > 0.9
     assert plain_auc(scores, unseen.aprovado) == pytest.approx(
@@ -101,6 +102,49 @@ def test_the_forest_ranks_as_well_as_one_that_tries_every_threshold(evaluation,
     )
 
 
+def test_the_forest_reports_by_name(spark):
+    folder, forest = data_folder("sf0.001"), Forest(trees=6, groves_at_once=1)
+    scores = propensity.random_forest_scores(spark, folder, forest).toPandas()
+    students = [row["aluno_id"] for row in sql_rows("active_students", folder)]
+    assert sorted(scores.aluno_id) == sorted(students)
+    aucs = [plain_auc(fold.score, fold.aprovado) for _, fold in scores.groupby("fold")]
+    compared = propensity.cross_validated_auc(spark, folder, forest)
+    found = {row.model: row for row in compared.collect()}
+    assert set(found) == {"logistic", "forest"} and found["forest"].fold_aucs == pytest.approx(aucs)
+
+
+def test_contributions_are_offsets_from_the_training_mean(published, students):
+    found = published["explanations"].toPandas()
+    contributions = found.pivot(index="aluno_id", columns="feature", values="contribution")
+    for fold, held_out in students.groupby("fold"):
+        model = PlainModel(students[students.fold != fold], FEATURES)
+        parts = (model.inputs(held_out) - model.inputs(model.training).mean()) * model.coefficients
+        for name in (*FEATURES.numeric, *FEATURES.categorical):
+            expected = parts.filter(like=name).sum(axis=1).tolist()
+            assert contributions[name][held_out.index].tolist() == pytest.approx(expected, abs=5e-3)
+
+    scores = published["scores"].toPandas().set_index("aluno_id")
+    for student, own in found.sort_values("impact_rank").groupby("aluno_id"):
+        log_odds = own.base_log_odds.iloc[0] + own.contribution.sum()
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(scores.score[student], abs=1e-3)
+        assert set(zip(own.fold, own.band)) == {(scores.fold[student], scores.band[student])}
+        assert own.impact_rank.tolist() == list(range(1, 11))
+        assert own.contribution.abs().is_monotonic_decreasing
+
+
+def test_each_year_is_forecast_from_the_earlier_ones_alone(spark, folder, tmp_path):
+    cases, expected = pd.DataFrame(sql_rows("forecast_cases", folder)), []
+    for year, tested in cases[cases.ano > 2021].groupby("ano"):
+        training, labels = cases[cases.ano < year], tested.aprovado
+        scores = PlainModel(training, FEATURES).score(tested)
+        figures = scores[labels == 1].mean(), scores[labels == 0].mean(), plain_auc(scores, labels)
+        counts = year, len(training), len(tested), labels.sum()
+        expected.append(pytest.approx((*counts, *figures), abs=1e-3))
+    assert len(expected) == 4
+    assert rows(forecast.forecast_backtest(spark, folder, tmp_path)) == expected
+    assert len(pd.read_parquet(tmp_path / "backtest_cases.parquet")) == (cases.ano > 2021).sum()
+
+
 def test_coefficients_are_the_optimum_and_ranked_by_magnitude(published, students):
     found = published["coefficients"].toPandas().set_index("term")
     exact = PlainModel(students, FEATURES).coefficients
@@ -120,6 +164,10 @@ def test_importance_covers_the_original_features(published, students):
     assert found.highlighted.any() and found.highlighted.equals(found.auc_drop > 0.01)
 
 
+def test_the_most_important_feature_comes_first(evaluation):
+    assert evaluation.importance(repeats=2).toPandas().auc_drop.is_monotonic_decreasing
+
+
 def test_the_new_cohort_is_scored_by_a_model_of_everyone_else(spark, odd_folder):
     table = pd.DataFrame(sql_rows("student_features", odd_folder)).set_index("aluno_id")
     enrolments = pd.DataFrame(sql_rows("clean_enrolments", odd_folder))
@@ -139,6 +187,7 @@ def test_four_admitted_students_allow_a_fit_but_no_five_folds(spark):
     evaluation = propensity.Evaluation(spark, source)
     for output in (evaluation.auc, evaluation.scores, evaluation.segments, evaluation.histogram):
         assert rows(output()) == []
+    assert rows(evaluation.explanations()) == []
     # All students look alike, so the model has nothing to go on.
     assert all(abs(row.coefficient) < 1e-6 for row in evaluation.coefficients().collect())
     assert {row[1:] for row in rows(evaluation.importance(repeats=2))} == {(0.5, 0.0, 0.0, False)}

@@ -3,6 +3,7 @@
 import csv
 from collections import Counter
 from functools import partial
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from rollbook.operators.frames import literal_frame
 from rollbook.plans import ingestion
 from rollbook.plans.catalog import REPORTS
+from rollbook.plans.comparison import compare_deliveries
 from rollbook.plans.curation import ContractError, curate_dataset, export_cleaned_csv
 from rollbook.plans.ingestion import (
     check_delivery,
@@ -22,7 +24,16 @@ from rollbook.school.dataset import MissingTablesError, SchoolData
 from rollbook.school.schema import POSITION
 from rollbook.school.tables import OFFERINGS, TABLES
 from rollbook.sources.csv import read_csv
-from tests.support import SQL, assert_matches_sql, assert_same_rows, physical_plan, raw_school, rows
+from tests.support import (
+    SQL,
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    physical_plan,
+    raw_school,
+    rows,
+    sql_result,
+)
 
 
 def records_in_file_order(folder, table):
@@ -103,6 +114,26 @@ def test_reports_give_the_same_on_the_curated_base(spark, odd_folder, refreshed,
     assert_matches_sql(report, SQL.statement(name), odd_folder)
 
 
+def test_the_report_says_which_kind_of_delivery_it_is_about(refreshed):
+    source = pq.read_table(refreshed[0] / "cleaned" / "report" / "source.parquet")
+    assert source["source_kind"].to_pylist() == ["full"] * 9
+
+
+def test_a_sample_and_a_full_delivery_are_analysed_apart(spark, odd_folder, tmp_path):
+    sources = {"full": Path(data_folder("sf0.001")), "sample": odd_folder}
+    full, sample = (deliver(sources[kind], tmp_path / kind, kind == "sample") for kind in sources)
+    with pytest.raises(ValueError, match="the other a sample"):
+        compare_deliveries(spark, full, full, tmp_path / "out")
+
+    found = {row[0]: row for row in rows(compare_deliveries(spark, sample, full, tmp_path / "out"))}
+    assert found.keys() == sources.keys() and 0 < found["full"][-1] < 1
+    for kind, raw in sources.items():
+        [expected] = sql_result(SQL.statement("delivery_conclusions"), raw)[1]
+        assert found[kind][1:-1] == pytest.approx(expected)
+        source = pq.read_table(tmp_path / "out" / kind / "cleaned" / "report" / "source.parquet")
+        assert set(source["source_kind"].to_pylist()) == {kind}
+
+
 def test_the_base_stores_each_students_rows_together(refreshed):
     parts = list((refreshed[0] / "cleaned" / "presencas_aulas.parquet").glob("*.parquet"))
     assert parts
@@ -148,7 +179,7 @@ def test_only_the_same_run_skips_finished_stages(spark, odd_folder, tmp_path, mo
         return run
 
     monkeypatch.setattr(ingestion, "ingest_raw_dataset", stage("land"))
-    monkeypatch.setattr(ingestion, "curate_dataset", stage("curate"))
+    monkeypatch.setattr(ingestion, "curate_landed", stage("curate"))
     monkeypatch.setattr(ingestion, "publish_answers", stage("publish"))
     refresh = partial(refresh_from_raw_files, spark, deliver(odd_folder, tmp_path / "in"), tmp_path)
     with pytest.raises(OSError):
