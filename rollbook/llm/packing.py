@@ -25,11 +25,11 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from rollbook.llm.arrays import as_lists, bounds_of, flat_list, owners, ranges
 from rollbook.llm.bin_packing import Batch, plan_bins
-from rollbook.llm.frames import numbered, store, text_of, unpacked
-from rollbook.llm.vocabularies import encode_by_word
-from rollbook.llm.workers import Columns, Memo, map_batches
+from rollbook.llm.frames import numbered, text_of, unpacked
+from rollbook.llm.vocabularies import Encoder, word_encoder
+from rollbook.llm.workers import Columns, map_batches
 from rollbook.operators.frames import literal_frame
-from rollbook.runtime import materialize
+from rollbook.runtime import materialize, store
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, token_ids array<int>"
 _PLAN = "length long, first long, items long, first_sequence long, each long, first_offset long"
@@ -98,7 +98,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     return (
         packed.groupBy("sequence_id")
@@ -127,7 +127,7 @@ def _plan_rows(batches: list[Batch]) -> Iterator[tuple[int, ...]]:
         first += items
 
 
-def _encoder(tokenizer_file: str | os.PathLike[str]) -> partial:
+def _encoder(tokenizer_file: str | os.PathLike[str]) -> Encoder:
     """A function from texts to id lists, which goes word by word where that gives the same ids."""
     tokenizer = Tokenizer.from_file(os.fspath(tokenizer_file))
     tokenizer.no_truncation()
@@ -140,13 +140,16 @@ def _encoder(tokenizer_file: str | os.PathLike[str]) -> partial:
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
-    encode = partial(_encode, tokenizer)
-    return partial(encode_by_word, encode=Memo(encode)) if by_word else encode
+    if not by_word:
+        return partial(_encode, tokenizer)
+    # A byte-level token is spelled with one character per byte.
+    sizes = [len(tokenizer.id_to_token(each) or "") for each in range(tokenizer.get_vocab_size())]
+    return word_encoder(partial(_encode, tokenizer), np.array(sizes))
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     # Spark already runs a task on each core, and pickling loses the second setting.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.encode_special_tokens = True
-    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    return pa.array([encode([text])[0].ids for text in texts.to_pylist()], pa.list_(pa.int32()))

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from rollbook.llm.arrays import as_lists, flat_bytes, flat_list, tile
+from rollbook.llm.arrays import as_lists, bounds_of, flat_bytes, flat_list, tile
+from rollbook.llm.workers import Memo
+
+# Maps an Arrow array of texts to their lists of ids.
+Encoder = Callable[[pa.Array], pa.Array]
 
 # How byte-level vocabularies split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The bytes with which the UTF-8 form of a white-space character can begin.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
+_WORDS_PER_CALL = 128
 
 
 def vocabulary_path(name: str, folder: str | os.PathLike[str] | None = None) -> Path:
@@ -26,17 +32,38 @@ def vocabulary_path(name: str, folder: str | os.PathLike[str] | None = None) ->
     return Path(folder, name)
 
 
-def encode_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """The ids of whole texts, from an ``encode`` that splits by ``SPLIT_PATTERN``.
+def word_encoder(encode: Encoder, token_sizes: np.ndarray) -> Encoder:
+    """An encoder with the results of ``encode`` that gives it each distinct word only once.
 
-    A space before anything but white space always begins a match, and changes no match before it.
-    Texts are cut there, so that ``encode`` sees short strings, most of which repeat.
+    ``encode`` must split by ``SPLIT_PATTERN``. ``token_sizes`` has the bytes in each token, by id.
     """
+    return partial(encode_by_word, encode=Memo(partial(_encode_end_to_end, encode, token_sizes)))
+
+
+def encode_by_word(texts: pa.Array, encode: Encoder) -> pa.Array:
+    """Cut texts between matches, so that ``encode`` sees short strings, most of which repeat."""
     content, bounds = flat_bytes(texts)
+    words, word_bounds = tile(content, bounds, _match_starts(content, bounds))
+    ids, id_bounds = flat_list(encode(words))
+    return as_lists(ids, id_bounds[word_bounds])
+
+
+def _encode_end_to_end(encode: Encoder, token_sizes: np.ndarray, words: pa.Array) -> pa.Array:
+    """Save calls by appending each word that begins a match anywhere to the word before."""
+    content, bounds = flat_bytes(words)
+    starts_call = ~np.isin(bounds[:-1], _match_starts(content, bounds))
+    starts_call[::_WORDS_PER_CALL] = True
+    joined, _ = tile(content, bounds[[0, -1]], bounds[:-1][starts_call])
+    ids, _ = flat_list(encode(joined))
+    return as_lists(ids, bounds_of(token_sizes[ids.to_numpy()]).searchsorted(bounds))
+
+
+def _match_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The byte places of the spaces that are followed, in their text, by anything but white space.
+
+    Such a space always begins a match of ``SPLIT_PATTERN``, and changes no match before it.
+    """
     spaces = np.flatnonzero(content[:-1] == 0x20)
     ends_text = np.zeros(len(content) + 1, bool)
     ends_text[bounds] = True
-    cuts = spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]] & ~ends_text[spaces + 1]]
-    words, word_bounds = tile(content, bounds, cuts)
-    ids, id_bounds = flat_list(encode(words))
-    return as_lists(ids, id_bounds[word_bounds])
+    return spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]] & ~ends_text[spaces + 1]]

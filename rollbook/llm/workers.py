@@ -25,7 +25,7 @@ from rollbook.sources import files
 Columns = Mapping[str, Any]
 
 # Working arrays are several times the size of their input, so a batch is worked on in slices.
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 8 * 2**20
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -98,7 +98,7 @@ class Memo:
     full, the half that was seen first stays, since frequent words turn up early.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 * 2**20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._keys = pa.array([], pa.large_string())
