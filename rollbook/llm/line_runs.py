@@ -6,7 +6,7 @@ one run occurs form an interval whose longest common prefixes all reach that run
 interval the earliest place stays and the others are marked. Overlapping marks add up to the
 maximal repeated runs, which are cut out.
 
-Lines are split at ``\\n`` and compared exactly, by a 96-bit fingerprint. A blank line is a line with
+Lines are split at ``\\n`` and compared exactly, by a 96-bit fingerprint. A blank line is one with
 no characters. A copy earlier in the same document counts too. A null or empty text is unchanged.
 Rows with the same id and text are one document, and so not copies of each other. Texts are shuffled
 once, to meet their runs; all other steps move a few numbers per line.
@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import KEY, keyed, let, store, text_of, unpacked
+from rollbook.llm.frames import KEY, keyed, let, text_of, unpacked
 from rollbook.llm.suffix_array import suffix_array, with_ranks
 from rollbook.operators.joins import with_group_figures
 from rollbook.operators.ordering import running_total
+from rollbook.runtime import store
 
 
 def remove_repeated_lines(
@@ -42,7 +43,7 @@ def remove_repeated_lines(
     runs = F.col("runs")
     return unpacked(
         marked,
-        text=F.when(runs.isNull(), F.col("row.text")).otherwise(_without(text_of("row.text"), runs)),
+        text=F.coalesce(F.when(runs.isNotNull(), _without(text_of("row.text"), runs)), "row.text"),
         removed_lines=F.coalesce("removed", F.lit(0)),
         removed_runs=F.coalesce(runs, F.array()),
     )
@@ -53,7 +54,8 @@ def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFram
 
     ``needed`` is the length of the shortest run from this line on that is long enough, if any.
     """
-    lines = rows.select(*KEY, F.posexplode(F.split(text_of("row.text"), "\n")).alias("line", "text"))
+    split = F.split(text_of("row.text"), "\n")
+    lines = rows.select(*KEY, F.posexplode(split).alias("line", "text"))
     fingerprints = lines.select(
         *KEY,
         "line",
@@ -61,7 +63,8 @@ def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFram
         F.xxhash64("text").alias("hash"),
         F.crc32("text").alias("checksum"),
     )
-    repeated = with_ranks(fingerprints, ["hash", "checksum"], "id", least=2)
+    ranked = with_ranks(fingerprints, ["hash", "checksum"], "id", least=2)
+    repeated = ranked.drop("occurrences").repartition(*KEY).distinct()
 
     # Along consecutive lines, the line number and the count of repeated lines grow together.
     gap = F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line"))
@@ -73,6 +76,7 @@ def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFram
     remaining = F.max("line").over(sequence) - F.col("line") + 1
     remaining_chars = F.sum("chars").over(sequence) - F.col("chars_before")
     needed = F.greatest(F.max("line").over(within_reach) - F.col("line") + 1, F.lit(min_lines))
+    long_enough = (remaining >= min_lines) & (remaining_chars >= min_chars)
     return (
         repeated.withColumn("gap", gap)
         .withColumn("chars_before", chars_before)
@@ -81,7 +85,7 @@ def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFram
             "line",
             F.col("rank").alias("symbol"),
             remaining.alias("remaining"),
-            F.when((remaining >= min_lines) & (remaining_chars >= min_chars), needed).alias("needed"),
+            F.when(long_enough, needed).alias("needed"),
         )
         .sortWithinPartitions(*KEY, "line")
         .withColumn("at", F.monotonically_increasing_id())
