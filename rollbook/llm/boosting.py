@@ -22,7 +22,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 60,
+        depth: int = 4,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Minimise the logistic loss by Newton steps, with splits found on histograms."""
         edges = np.quantile(rows, np.linspace(0, 1, _BINS), axis=0, method="lower").T
@@ -69,7 +74,9 @@ class BoostedTrees:
         return margins
 
 
-def _best_splits(node: np.ndarray, nodes: int, cells: np.ndarray, *slopes: np.ndarray) -> np.ndarray:
+def _best_splits(
+    node: np.ndarray, nodes: int, cells: np.ndarray, *slopes: np.ndarray
+) -> np.ndarray:
     """For each node of a level, the cell (feature and bin) after which a split gains most."""
     width = cells.shape[1]
     slots = (node[:, None] * width * _BINS + cells).ravel()

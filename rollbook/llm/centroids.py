@@ -22,7 +22,7 @@ class CentroidGraph:
 
     @classmethod
     def fit(cls, sample: np.ndarray, count: int) -> CentroidGraph:
-        """Cluster the sample into ``count`` parts of about equal size, or fewer if they coincide."""
+        """Cluster the sample into ``count`` parts of about equal size; fewer if they coincide."""
         sample = sample.astype(np.float32)
         centroids = np.array(_balanced_means(sample, count))
         centroids = np.unique(_polished(sample, centroids), axis=0)
@@ -35,7 +35,7 @@ class CentroidGraph:
         """For each point, its list and up to ``replicas - 1`` more, padded with -1.
 
         A point near a boundary also joins the lists whose squared distance is within ``1 + slack``
-        of the nearest, but for those that are closer to one of its other lists than to itself.
+        of the nearest, unless their centroid is twice as close to one of its other lists as to it.
         """
         lists, distances = nearest(points.astype(np.float32), self.centroids, 2 * replicas)
         joins = distances <= (1 + slack) * distances[:, :1]
@@ -48,7 +48,7 @@ class CentroidGraph:
     def search(self, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``width`` nearest centroids that a beam search finds, with their squared distances.
 
-        Queries walk in step. Each expands the nearest centroid in its beam that it has not expanded.
+        Queries walk in step, each expanding the nearest centroid in its beam that is still waiting.
         """
         width = min(width, len(self.centroids))
         cells = max(len(self.centroids), self.neighbours.shape[1] * self.centroids.shape[1])
@@ -70,7 +70,8 @@ class CentroidGraph:
             seen[each, steps] = True
             apart = self.centroids[steps] - queries[:, None]
             reach = np.where(is_new, np.einsum("qnd,qnd->qn", apart, apart), np.inf)
-            best = np.argsort(np.hstack([distances, reach]), axis=1, kind="stable")[:, : len(entries)]
+            order = np.argsort(np.hstack([distances, reach]), axis=1, kind="stable")
+            best = order[:, : len(entries)]
             beam, distances, waiting = (
                 np.hstack(both)[each, best]
                 for both in ((beam, steps), (distances, reach), (waiting, is_new))

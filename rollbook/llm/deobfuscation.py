@@ -2,7 +2,7 @@
 
 Every character of a text has a few *arcs*, the things that it may stand for: itself, a letter that
 it resembles (``1d10t``), or nothing, if it only separates letters (``i d i o t``) or repeats one
-(``idiooot``). Each arc has a channel cost. Viterbi decoding finds the path through this lattice with
+(``idiooot``). Each arc has a channel cost. Viterbi decoding finds the path through the lattice with
 the lowest sum of channel costs and costs under the character language model. Many words are decoded
 in step as NumPy arrays, and each distinct word only once.
 """
@@ -160,7 +160,11 @@ def _lattice(codes: np.ndarray, starts: np.ndarray) -> _Lattice:
 
 
 def _viterbi(
-    model: CharacterModel, lattice: _Lattice, starts: np.ndarray, lengths: np.ndarray, out: np.ndarray
+    model: CharacterModel,
+    lattice: _Lattice,
+    starts: np.ndarray,
+    lengths: np.ndarray,
+    out: np.ndarray,
 ) -> None:
     """Write the outputs along each stretch's cheapest path into ``out``.
 

@@ -3,11 +3,11 @@
 1. Copies collapse into one text. A text is set aside if more of its shingles occur in no other text
    than a partner may lack.
 2. The rest are partitioned into groups of similar texts: those with the same smallest token, split
-   where they are too many. Each group stores the union of its tokens, and the unions are the columns
+   where they are too many. Each group stores the union of its tokens; the unions are the columns
    of a sparse token-group matrix.
 3. Each text looks up only its rarest tokens in the matrix, as many as a partner must share one of.
    Texts ask together, group by group, so a family of near copies gives pairs of groups, not texts.
-4. For each group found, the text's overlap with the whole union bounds its similarity to any member.
+4. For each group found, the text's overlap with the union bounds its similarity to any member.
    Only groups that qualify are opened and compared exactly.
 5. Each comparison passes on link counts and a spanning forest, from which components are found.
 
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import as_lists, bounds_of, flat_list, owners
 from rollbook.llm.components import connected_components
-from rollbook.llm.frames import NULL_ID, sortable_id, store, text_of, unpacked
+from rollbook.llm.frames import NULL_ID, sortable_id, text_of, unpacked
 from rollbook.llm.token_groups import (
     GROUP_TYPE,
     TokenGroup,
@@ -40,6 +40,7 @@ from rollbook.llm.token_groups import (
 )
 from rollbook.llm.workers import Columns, map_batches
 from rollbook.operators.joins import lookup, possible_matches, with_group_figures
+from rollbook.runtime import store
 
 _TOKENS_PER_GROUP = 2**18
 _GROUPS_PER_PIECE = 64
@@ -79,7 +80,9 @@ def drop_near_duplicates(
     return unpacked(marked.where(F.expr("leads AND repeat = 1") | ~has_words))
 
 
-def _linked_texts(documents: DataFrame, width: int, similarity: float, group_size: int) -> DataFrame:
+def _linked_texts(
+    documents: DataFrame, width: int, similarity: float, group_size: int
+) -> DataFrame:
     """Each distinct text with its ``links`` to rows of other texts, and its component."""
     if width < 1 or group_size < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles and groups cannot be empty, and similarity must lie in (0, 1]")
@@ -97,7 +100,8 @@ def _linked_texts(documents: DataFrame, width: int, similarity: float, group_siz
         .join(links, "node")
         .join(members.select("node", F.struct("first_id", "digest").alias("claim")), "node")
     )
-    led = with_group_figures(store(linked, "linked"), ["root"], "node", F.min("claim").alias("lead"))
+    lead = F.min("claim").alias("lead")
+    led = with_group_figures(store(linked, "linked"), ["root"], "node", lead)
     classes = texts.join(led, "node", "left").select(
         "digest",
         "size",
@@ -165,7 +169,7 @@ def _with_possible_partner(texts: DataFrame) -> DataFrame:
 
 
 def _partitioned(texts: DataFrame, group_size: int) -> DataFrame:
-    """Give each text its ``group``. Texts share their smallest token as often as they are similar."""
+    """Give each text its ``group``. Texts share their smallest token as often as they are alike."""
     load = F.greatest(F.count("*") / group_size, F.sum("size") / _TOKENS_PER_GROUP)
     sized = with_group_figures(texts, ["smallest"], "node", F.ceil(load).alias("parts"))
     group = F.xxhash64("smallest", F.pmod(F.xxhash64("digest"), "parts"))

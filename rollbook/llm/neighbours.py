@@ -31,12 +31,11 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import as_lists, bounds_of
 from rollbook.llm.centroids import CentroidGraph
-from rollbook.llm.frames import store
 from rollbook.llm.vector_scan import HITS, Block, best_hits, ranked, scan
 from rollbook.llm.workers import Columns, map_batches, map_partitions
 from rollbook.operators.frames import literal_frame
 from rollbook.operators.sampling import bounded_sample
-from rollbook.runtime import shuffle_tasks
+from rollbook.runtime import shuffle_tasks, store
 
 _RESULT = "query_id long, rank int, vec_id long, score double"
 _SAMPLE_PER_LIST = 8
@@ -100,7 +99,8 @@ class PostingIndex:
             return None
         dimension, rows, longest = usual
         usable = usable.where(F.size("embedding") == dimension)
-        sample = _collected(bounded_sample(usable, max(max_sample_values // dimension, 1), ["vec_id"]))
+        sample_size = max(max_sample_values // dimension, 1)
+        sample = _collected(bounded_sample(usable, sample_size, ["vec_id"], total=rows))
         lists = max(min(rows // list_size, len(sample.ids) // _SAMPLE_PER_LIST), 1)
         fitted = CentroidGraph.fit(_as_points(sample.matrix, longest), lists)
         graph = vectors.sparkSession.sparkContext.broadcast(fitted)
@@ -169,15 +169,17 @@ class PostingIndex:
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             blocks = (Block.of(*batch.columns) for batch in batches)
-            return best_hits((hits for each in blocks for hits in scan(queries, each, count)), count)
+            scanned = (hits for block in blocks for hits in scan(queries, block, count))
+            return best_hits(scanned, count)
 
         exact = ranked(map_partitions(self.postings.drop("lists"), brute_force, HITS), count)
-        return self.postings.join(F.broadcast(exact), "vec_id").select("query_id", "lists").collect()
+        posted = self.postings.join(F.broadcast(exact), "vec_id")
+        return posted.select("query_id", "lists").collect()
 
     def _scanned(self, routed: DataFrame, count: int, block_size: int) -> DataFrame:
         """Score each block of a list's queries against each block of its vectors."""
         sides = {"queries": routed, "vectors": self.postings}
-        entries = {name: side.withColumn("list", F.explode("lists")) for name, side in sides.items()}
+        entries = {name: sides[name].withColumn("list", F.explode("lists")) for name in sides}
         query_blocks, vector_blocks = (
             side.groupBy("list").agg(F.ceil(F.count("*") / block_size).alias(f"{name}_blocks"))
             for name, side in entries.items()

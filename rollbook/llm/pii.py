@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import changes
 from rollbook.llm.boosting import BoostedTrees
-from rollbook.llm.frames import store, text_of
+from rollbook.llm.frames import text_of
 from rollbook.llm.pii_spans import KINDS, TRIGGER, Span, base_spans, candidate_spans, span_features
 from rollbook.llm.workers import Columns, batch_function, map_batches
 from rollbook.operators.sampling import bounded_sample
+from rollbook.runtime import store
 
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 
@@ -67,10 +68,11 @@ class PiiModel:
         trees = trees.calibrated(rows[held_out], labels[held_out])
         chances = trees.probabilities(rows)
         trials = {kind: held_out & (kinds == kind) for kind in KINDS}
-        return cls(trees, {k: _threshold(chances[at], labels[at], precision) for k, at in trials.items()})
+        cuts = {kind: _threshold(chances[at], labels[at], precision) for kind, at in trials.items()}
+        return cls(trees, cuts)
 
     def spans(self, spark: SparkSession, text: Column | str = "text") -> Column:
-        """The text's spans in order of start and kind; ``base`` marks those of the base patterns."""
+        """The text's spans by start and kind; ``base`` marks those of the base patterns."""
 
         def find_spans(texts: pa.Array) -> list[list[tuple]]:
             return self._find(texts)
@@ -123,7 +125,8 @@ def _labelled_candidates(batch: pa.RecordBatch) -> Iterator[Columns]:
         text = example["text"]
         truth = {Span(*map(span.get, Span._fields)) for span in example["spans"] or () if span}
         for span in candidate_spans(text):
-            rows.append((example["lot"], span.kind, span in truth, np.float32(span_features(text, span))))
+            features = np.array(span_features(text, span), np.float32)
+            rows.append((example["lot"], span.kind, span in truth, features))
     if rows:
         yield dict(zip(("lot", "kind", "label", "features"), map(list, zip(*rows))))
 

@@ -43,16 +43,16 @@ _RECIPES = (
     ("phone", "|call |Tel. ", "({n3}) 555-{d4}|{n3}-555-{d4}|{n3}.555.{d4}|({n2}) 9{d4}-{d4}"),
     ("phone", "|phone: ", "+1 ({n3}) 555-{d4}|+{n2} {n2} {d4} {d4}|0{n1} {d2} {d2} {d2} {d2}"),
     ("phone", "phone |mobile: |fax |call ", "{n3}555{d4}|555-{d4}|0{n2} {d7-8}|0{n3}/{d6}"),
-    ("card", "|card |Visa ", "4{d15}|5{d3} {d4} {d4} {d4}|4{d3}.{d4}.{d4}.{d4}|4{d3}/{d4}/{d4}/{d4}"),
+    ("card", "|card |Visa ", "4{d15}|5{d3} {d4} {d4} {d4}|4{d3}.{d4}.{d4}.{d4}|3{d3}/{d6}/{d5}"),
     ("national_id", "|SSN |CPF: ", "{d3}-{d2}-{d4}|{d3}.{d3}.{d3}-{d2}"),
     ("national_id", "SSN: |CPF |tax id |passport ", "{d9}|{d11}|{d3} {d2} {d4}"),
-    ("iban", "|IBAN ", "DE00 {d4} {d4} {d4} {d4} {d2}|ES00{d20}|FR00 {d4} {d4} {d4} {d4} {d4} {d3}"),
+    ("iban", "|IBAN ", "DE00 {d4} {d4} {d4} {d4} {d2}|ES00{d20}|GB00 BANK {d4} {d4} {d4} {d2}"),
     ("secret", "||key ", "AKIA{k16}|ASIA{k16}|ghp_{a36}|sk-{a32-48}|xoxb-{d11}-{a24}|AIza{a35}"),
     ("secret", _PASSWORD_LEADS, "{h16-64}|{h32}|{h40}|{a16-40}|{p8-16}|{w}{d4}!"),
     ("secret", "Bearer |token |secret ", "{h32}|{h40}|{a20-60}"),
     (None, "|on |date: ", "20{d2}-0{n1}-1{d1}|1{d1}.0{n1}.19{d2}|0{n1}/2{n1}/20{d2}|19{d2}-20{d2}"),
     (None, "|at ", "1{d1}:3{d1}:0{d1}|20{d2}-0{n1}-1{d1} 1{d1}:4{d1}:2{d1}|{n1}:{n1}:{n2}"),
-    (None, "|total |$", "{n3} {d3} {d3}|{n1}.{d3}.{d3}|{n1-5}.{d4-9}|{n2} {n2} {n3} {n1} {n2} {n2}"),
+    (None, "|total |$", "{n3} {d3} {d3}|{n1}.{d3}.{d3}|{n1-5}.{d4-9}|{n2} {n2} {n3} {n1} {n2}"),
     (None, "|order |invoice no. |ticket #|serial ", "{n7-11}|{d4}-{d6}|{d3}-{d7}|{l2}{d8}"),
     (None, "|ISBN |version ", "978-{d1}-{d3}-{d5}-{d1}|{n1}.{d2}.{d4}|{n2}.{d1}.{d4}.{n3}"),
     (None, "|commit |sha256: |md5=|checksum ", "{h40}|{h32}|{h64}|{h8}-{h4}-{h4}-{h4}-{h12}"),
@@ -77,7 +77,7 @@ def plant_examples(documents: DataFrame, count: int = 6000, seed: int = 0) -> Da
         for doc_id, passage in zip(*(column.to_pylist() for column in batch.columns)):
             random = Random(f"{seed} {doc_id}")
             # Only plain words carry examples, so that no real personal data is labelled harmless.
-            words = [word for word in passage.split() if word.strip(".,").isalpha() and len(word) < 16]
+            words = [w for w in passage.split() if w.strip(".,").isalpha() and len(w) < 16]
             examples += [_example(random, words or ["text"]) for _ in range(per_passage)]
         yield dict(zip(("text", "spans"), map(list, zip(*examples))))
 

@@ -104,7 +104,7 @@ def base_spans(text: str) -> Iterator[Span]:
 
 def candidate_spans(text: str) -> list[Span]:
     """Whatever looks at all like personal data. Candidates overlap, and most are harmless."""
-    found = {Span(kind, *match.span(1)) for kind, form in _GENERATORS for match in form.finditer(text)}
+    found = {Span(kind, *hit.span(1)) for kind, form in _GENERATORS for hit in form.finditer(text)}
     for domain in _LOOSE_DOMAIN.finditer(text):
         if mailbox := _LOOSE_MAILBOX.search(text, max(domain.start() - 64, 0), domain.start()):
             found.add(Span("email", mailbox.start(), domain.end()))

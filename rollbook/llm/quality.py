@@ -25,9 +25,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import let, store, text_of
+from rollbook.llm.frames import let, text_of
 from rollbook.operators.frames import column
 from rollbook.operators.joins import lookup
+from rollbook.runtime import store
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -111,7 +112,7 @@ def measure_quality(documents: DataFrame, stratum: str = "lang") -> DataFrame:
 def calibrate(
     measures: DataFrame, labels: DataFrame, risk: float = 0.05, confidence: float = 0.95
 ) -> DataFrame:
-    """One row per certified stratum: its ``cutoffs`` in the order of ``RULES``, and the evidence."""
+    """Each certified stratum with its ``cutoffs`` in the order of ``RULES``, and the evidence."""
     if not (0 < risk < 1 and 0 < confidence < 1):
         raise ValueError("risk and confidence must lie strictly between 0 and 1")
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("quality").cast("int") == 1).alias("good"))
@@ -128,6 +129,7 @@ def calibrate(
 
     rejected = F.size(_failed_rules(F.col("signals"), F.col("cutoffs"))) > 0
     trial = F.col("good") & F.col("held_out")
+    p_value = binomial_tail(F.col("holdout_rejected"), F.col("holdout_good"), risk)
     rungs = (
         lookup(examples, ladders, "key", ["text_hash"])
         .select("stratum", "signals", "good", "held_out", F.inline("ladder"))
@@ -137,7 +139,7 @@ def calibrate(
             F.count_if(trial & rejected).alias("holdout_rejected"),
             F.count_if(F.col("good") == rejected).alias("mistakes"),
         )
-        .withColumn("p_value", binomial_tail(F.col("holdout_rejected"), F.col("holdout_good"), risk))
+        .withColumn("p_value", p_value)
     )
     certified = rungs.where(F.col("p_value") <= (1 - confidence) / max(ladders.count(), 1))
     best = F.min_by(F.struct(*rungs.columns), F.struct("mistakes", -F.col("margin")))
@@ -145,7 +147,7 @@ def calibrate(
 
 
 def apply_cutoffs(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
-    """Each document's base counts, ``base_failed``, ``kept`` and the names of its ``failed_rules``."""
+    """Each document's base counts, ``base_failed``, ``kept`` and its ``failed_rules`` by name."""
     judged = lookup(
         measures.withColumn("key", _stratum_key()),
         cutoffs.select(_stratum_key().alias("key"), "cutoffs"),
@@ -223,4 +225,5 @@ def _repeat_words(words: Column, hashes: Column) -> Column:
         return F.aggregate(F.transform(repeated, new_words), F.lit(0), lambda a, b: a + b)
 
     exact = let(let(F.sort_array(F.transform(starts, window)), repeated_starts), covered)
-    return F.when(count < 2, 0).when(F.size(F.array_distinct(fingerprints)) == count, 0).otherwise(exact)
+    all_different = F.size(F.array_distinct(fingerprints)) == count
+    return F.when(count < 2, 0).when(all_different, 0).otherwise(exact)

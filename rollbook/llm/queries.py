@@ -34,12 +34,19 @@ SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
 SHARDS = 40
 
+_HELD_OUT = "crc32(string(doc_id)) % 4 <=> 2"
+
 
 def read_table(spark: SparkSession, folder: files.Path, name: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(table_path(folder, name))
 
 
+def training_labels(spark: SparkSession, folder: files.Path) -> DataFrame:
+    """The labels without the quarter of the ids that is held out."""
+    return read_table(spark, folder, "labels").where(~F.expr(_HELD_OUT))
+
+
 def deduplicated_passages(spark: SparkSession, folder: files.Path) -> DataFrame:
     """Every text without its later copies of passages of 50 words or more, and what was cut."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -47,13 +54,12 @@ def deduplicated_passages(spark: SparkSession, folder: files.Path) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: files.Path) -> DataFrame:
-    """Score every text, with a quarter of the ids held out of training for an honest evaluation."""
-    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
-    held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
-    model = toxicity.ToxicityModel.fit(documents, labels.where(~held_out))
+    """Score every text, and say which were held out of training for an honest evaluation."""
+    documents = read_table(spark, folder, "documents")
+    model = toxicity.ToxicityModel.fit(documents, training_labels(spark, folder))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return toxicity.score_toxicity(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+        "doc_id", F.expr(_HELD_OUT).alias("held_out"), "score", predicted.alias("predicted")
     )
 
 
@@ -70,7 +76,7 @@ def token_round_trip(spark: SparkSession, folder: files.Path) -> DataFrame:
     return bpe.decode_documents(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -117,7 +123,7 @@ def personal_data(spark: SparkSession, folder: files.Path) -> DataFrame:
     """Each document's counts and digest of base spans, and all its spans as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
-        entries = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
     def count(kind: str) -> Column:

@@ -7,7 +7,7 @@ shard, has the mixture of the whole corpus. Both orders are range sorts, so a la
 over as many tasks as it fills.
 
 A null source is a source of its own. Repeated rows and rows with null ids or texts each get a slot.
-Ties go by source, then by id and the row's content. With fewer rows than shards, the last are empty.
+Ties go by source, then by id and content. With fewer rows than shards, the last shards are empty.
 """
 
 from __future__ import annotations
@@ -17,10 +17,10 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.frames import numbered, store, unpacked
+from rollbook.llm.frames import numbered, unpacked
 from rollbook.operators.frames import column
 from rollbook.operators.joins import lookup
-from rollbook.runtime import materialize
+from rollbook.runtime import materialize, store
 from rollbook.sources import files
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from rollbook.llm.frames import numbered, store
+from rollbook.llm.frames import numbered
 from rollbook.operators.frames import stack
-from rollbook.runtime import shuffle_tasks
+from rollbook.runtime import shuffle_tasks, store
 
 
 def suffix_array(symbols: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame) -> DataFrame:
     Their ranks give the length within a factor of two, and symbols are compared in that range.
     """
     neighbours = suffixes.select((F.col("slot") + 1).alias("slot"), F.struct("*").alias("other"))
-    agreeing = "size(array_remove(array_compact(zip_with(ranks, other.ranks, (a, b) -> a = b)), false))"
+    agreeing = "size(filter(zip_with(ranks, other.ranks, (a, b) -> a = b), same -> same))"
     pairs = store(
         suffixes.join(neighbours, "slot", "left")
         .withColumn("width", F.expr(f"if(other IS NULL, 1L, 1L << {agreeing})"))

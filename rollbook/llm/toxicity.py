@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from rollbook.llm.arrays import as_lists, bounds_of, changes, flat_list, owners, ranges, split_words
 from rollbook.llm.character_model import CharacterModel
 from rollbook.llm.deobfuscation import Restorer, deobfuscate
-from rollbook.llm.frames import store, text_of
+from rollbook.llm.frames import text_of
 from rollbook.llm.token_groups import shingle_sets
 from rollbook.llm.workers import Columns, batch_function, map_batches
 from rollbook.operators.sampling import bounded_sample
+from rollbook.runtime import store
 
 THRESHOLD = 0.3
 
@@ -64,7 +65,8 @@ class ToxicityModel:
         labels, drawn in hash order, and the ``max_cues`` cues that go most clearly with toxicity.
         """
         characters = CharacterModel.fit(documents)
-        verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
+        is_toxic = F.max(F.col("toxic").cast("int") == 1).alias("toxic")
+        verdicts = labels.groupBy("doc_id").agg(is_toxic)
         sample = bounded_sample(verdicts.dropna(), max_training_rows, ["doc_id"])
         labelled = (
             documents.select("doc_id", text_of().alias("text"))
@@ -84,7 +86,8 @@ class ToxicityModel:
         cue, bounds = flat_list(held["cues"].combine_chunks())
         chances, baseline = _fit_noisy_or(held["toxic"].to_numpy(), owners(bounds), cue.to_numpy())
         kept = np.flatnonzero(chances)
-        return cls(characters, dict(zip(cues.take(kept).to_pylist(), chances[kept].tolist())), baseline)
+        by_cue = dict(zip(cues.take(kept).to_pylist(), chances[kept].tolist()))
+        return cls(characters, by_cue, baseline)
 
     def score(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """The chance, from 0 to 1, that the text is toxic."""
@@ -105,7 +108,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.withColumn("score", model.score(documents.sparkSession))
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The documents that score below the threshold; one that ties with it goes."""
     return documents.where(model.score(documents.sparkSession) < threshold)
 
@@ -160,7 +165,8 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
         .groupBy("toxic", "mark")
         .agg(F.min("lot").alias("lot"))
     )
-    return marked.join(F.broadcast(firsts.groupBy("lot").count()), "lot").where("count = size(marks)")
+    wins = F.broadcast(firsts.groupBy("lot").count())
+    return marked.join(wins, "lot").where("count = size(marks)")
 
 
 def _promising_cues(examples: DataFrame, max_cues: int) -> pa.Array:

@@ -53,7 +53,8 @@ def scan(queries: Block, vectors: Block, count: int) -> Iterator[Hits]:
         rough = matrix @ vectors.matrix.T
         is_own = ids[:, None] == vectors.ids
         rough[is_own] = -np.inf
-        floor = np.partition(rough, -last, axis=1)[:, -last] - error * np.linalg.norm(matrix, axis=1)
+        margin = error * np.linalg.norm(matrix, axis=1)
+        floor = np.partition(rough, -last, axis=1)[:, -last] - margin
         query, vector = np.nonzero((rough >= floor[:, None]) & ~is_own)
         scores = np.zeros(len(query))
         for query_part, vector_part in zip(matrix.T, vectors.matrix.T):
@@ -84,7 +85,8 @@ def ranked(hits: DataFrame, count: int) -> DataFrame:
         for batch in batches:
             (vec_ids, bounds), (scores, _) = flat_list(batch["vec_ids"]), flat_list(batch["scores"])
             query_ids = batch["query_id"].to_numpy()[owners(bounds)]
-            best = _trimmed([*unfinished, Hits(query_ids, vec_ids.to_numpy(), scores.to_numpy())], count)
+            arrived = Hits(query_ids, vec_ids.to_numpy(), scores.to_numpy())
+            best = _trimmed([*unfinished, arrived], count)
             goes_on = best.query_ids == query_ids[-1]
             unfinished = [Hits(*(part[goes_on] for part in best))]
             yield _as_rows(Hits(*(part[~goes_on] for part in best)))
