@@ -14,16 +14,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm import jaccard, line_runs, packing, pii, toxicity
-from rollbook.llm.frames import store, unpacked
+from rollbook.llm import jaccard, line_runs, packing, pii, queries, toxicity
+from rollbook.llm.frames import unpacked
 from rollbook.llm.pii_examples import plant_examples
-from rollbook.llm.queries import END_OF_DOCUMENT, SEQUENCE_LENGTH, TOKENIZER_FILE, read_table
 from rollbook.llm.vocabularies import vocabulary_path
+from rollbook.runtime import store
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's ``labels`` finds toxic."""
-    model = toxicity.ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels"))
+    model = toxicity.ToxicityModel.fit(docs, queries.training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
@@ -46,8 +46,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise and pack: one row per piece, with its token ids, sequence and offset."""
-    tokenizer = vocabulary_path(TOKENIZER_FILE)
-    return packing.pack_documents(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    tokenizer = vocabulary_path(queries.TOKENIZER_FILE)
+    return packing.pack_documents(docs, tokenizer, queries.SEQUENCE_LENGTH, queries.END_OF_DOCUMENT)
 
 
 STAGES = [
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, with a Parquet table on shared storage after each."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
