@@ -1,11 +1,8 @@
 """Byte-level BPE by prefix dynamic programming: encoding, decoding, appends and edits.
 
-A token sequence is the encoding of its bytes exactly when each two neighbours are the encoding of
-their own bytes. So of all tokens that end at some byte, only one can follow the encoding of what
-lies before it. The *prefix table* stores that last token for every byte prefix, and the ids are
-read from it backwards. No entry depends on later bytes, which makes appends exact and keeps the
-effect of an edit local. Each match of the split pattern starts afresh, and the ids equal those of
-``tiktoken`` without special tokens.
+The *prefix table* (see :mod:`rollbook.llm.prefix_table`) holds the one valid last token of every
+byte prefix. No entry depends on later bytes, which makes appends exact and keeps the effect of an
+edit local. The ids equal those of ``tiktoken`` without special tokens.
 
 Nothing here shuffles. A null or empty text has no ids, and null or empty ids decode to no bytes.
 Time is linear in the text, also for one endless word. Repeated rows give repeated results.
@@ -13,39 +10,36 @@ Time is linear in the text, also for one endless word. Repeated rows give repeat
 
 from __future__ import annotations
 
-import base64
 import os
-from collections.abc import Iterator
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.llm.arrays import as_strings, flat_bytes, flat_list
 from rollbook.llm.frames import text_of, unpacked
-from rollbook.llm.vocabularies import SPLIT_PATTERN, encode_by_word
-from rollbook.llm.workers import Memo, batch_function
+from rollbook.llm.prefix_table import Vocabulary
+from rollbook.llm.vocabularies import word_encoder
+from rollbook.llm.workers import batch_function
 
 RanksFile = str | os.PathLike[str]
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
-_REMEMBERED_PAIRS = 200_000
-_START = -1
 _UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 def encode_documents(documents: DataFrame, ranks_file: RanksFile) -> DataFrame:
     """Add ``token_ids``. The ranks file has a base64 token and its rank on each line."""
     spark = documents.sparkSession
-    memo = spark.sparkContext.broadcast(Memo(Vocabulary.read(ranks_file).encode_all))
+    vocabulary = Vocabulary.read(ranks_file)
+    encoder = spark.sparkContext.broadcast(word_encoder(vocabulary.encode_all, vocabulary.sizes))
 
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_by_word(texts, memo.value)
+        return encoder.value(texts)
 
-    return documents.withColumn("token_ids", batch_function(spark, encode, "array<int>")(text_of()))
+    # The mark keeps the optimiser from encoding again for each later use of the ids.
+    once = batch_function(spark, encode, "array<int>").asNondeterministic()
+    return documents.withColumn("token_ids", once(text_of()))
 
 
 def decode_documents(encoded: DataFrame, ranks_file: RanksFile) -> DataFrame:
@@ -109,111 +103,3 @@ def _edit(
     )
     results = {name: F.col("edited")[name] for name in ("text", "last_tokens", "token_ids")}
     return unpacked(frame.select(F.struct("*").alias("row"), edited.alias("edited")), **results)
-
-
-class Vocabulary:
-    """Tokens by rank, where the rank is both a token's id and the priority of its merge."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        if any(bytes([value]) not in ranks for value in range(256)):
-            raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
-        self._longest_ending_in = {token[-2:]: len(token) for token in sorted(ranks, key=len)}
-        self._valid_pairs: dict[tuple[int, int], bool] = {}
-
-    @classmethod
-    def read(cls, ranks_file: RanksFile) -> Vocabulary:
-        """The vocabulary in a ranks file."""
-        entries = map(bytes.split, Path(ranks_file).read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in filter(None, entries)})
-
-    def extend(self, table: list[int], match: bytes) -> list[int]:
-        """Complete the prefix table of a match in place, and return the match's ids."""
-        for end in range(len(table) + 1, len(match) + 1):
-            longest = self._longest_ending_in.get(match[max(end - 2, 0) : end], 1)
-            for start in range(max(end - longest, 0), end):
-                token = self.ranks.get(match[start:end])
-                if token is not None and self._follows(table[start - 1] if start else _START, token):
-                    table.append(token)
-                    break
-        # A match that is a token stands for itself, even if no order of merges leads to it.
-        if match in self.ranks:
-            return [self.ranks[match]]
-        ids, end = [], len(match)
-        while end:
-            ids.append(table[end - 1])
-            end -= len(self.tokens[ids[-1]])
-        return ids[::-1]
-
-    def encode_all(self, texts: pa.Array) -> pa.Array:
-        """The ids of many short texts. In sorted order, each match appends to the one before."""
-        split = [_SPLIT.findall(text) for text in texts.to_pylist()]
-        ids, table, previous = {}, [], b""
-        for match in sorted({match for matches in split for match in matches}):
-            content = match.encode()
-            del table[_shared_length(previous, content) :]
-            ids[match], previous = self.extend(table, content), content
-        joined = [[token for match in matches for token in ids[match]] for matches in split]
-        return pa.array(joined, pa.list_(pa.int32()))
-
-    def edit(
-        self, text: str, table: list[int] | None, start: int, end: int, replacement: str
-    ) -> tuple[str, list[int], list[int]]:
-        """The text, prefix table and ids after an edit.
-
-        An old entry is kept if the bytes from the start of its match up to it are unchanged.
-        """
-        edited = text[:start] + replacement + text[end:]
-        edit_start = len(text[:start].encode())
-        edit_end = edit_start + len(replacement.encode())
-        moved_by = edit_end - len(text[:end].encode())
-        old_starts = {place for place, _ in _matches(text)} if table else set()
-        new_table, ids = [], []
-        for place, match in _matches(edited):
-            entries = []
-            if place < edit_start and place in old_starts:
-                entries = table[place : min(place + len(match), edit_start)]
-                inner = (at for at in range(1, len(entries)) if place + at in old_starts)
-                del entries[next(inner, len(entries)) :]
-            elif place >= edit_end and place - moved_by in old_starts:
-                entries = table[place - moved_by : place - moved_by + len(match)]
-            ids += self.extend(entries, match)
-            new_table += entries
-        return edited, new_table, ids
-
-    def _follows(self, before: int, token: int) -> bool:
-        """Whether merging the bytes of the two tokens gives back just these two."""
-        valid = self._valid_pairs.get((before, token))
-        if valid is None:
-            if len(self._valid_pairs) >= _REMEMBERED_PAIRS:
-                self._valid_pairs.clear()
-            pair = [self.tokens[each] for each in (before, token) if each != _START]
-            valid = self._valid_pairs[before, token] = self._merged(b"".join(pair)) == pair
-        return valid
-
-    def _merged(self, content: bytes) -> list[bytes]:
-        """Plain BPE: join the two neighbours that give the lowest rank, leftmost first."""
-        parts = [content[at : at + 1] for at in range(len(content))]
-        while True:
-            ranks = map(self.ranks.get, map(bytes.__add__, parts, parts[1:]))
-            possible = [(rank, at) for at, rank in enumerate(ranks) if rank is not None]
-            if not possible:
-                return parts
-            _, at = min(possible)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-
-
-def _matches(text: str) -> Iterator[tuple[int, bytes]]:
-    """The byte place and bytes of each match of the split pattern."""
-    place = 0
-    for match in map(str.encode, _SPLIT.findall(text)):
-        yield place, match
-        place += len(match)
-
-
-def _shared_length(first: bytes, second: bytes) -> int:
-    for at, (one, other) in enumerate(zip(first, second)):
-        if one != other:
-            return at
-    return min(len(first), len(second))
