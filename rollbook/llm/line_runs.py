@@ -52,7 +52,8 @@ def remove_repeated_lines(
 def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The lines that occur more than once, as input for the suffix array.
 
-    ``needed`` is the length of the shortest run from this line on that is long enough, if any.
+    ``shortest`` is the length of the first run from this line on that is long enough, if any is.
+    Runs beyond ``longest`` are long enough without this line, and so are left to the next one.
     """
     split = F.split(text_of("row.text"), "\n")
     lines = rows.select(*KEY, F.posexplode(split).alias("line", "text"))
@@ -77,40 +78,49 @@ def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFram
     remaining_chars = F.sum("chars").over(sequence) - F.col("chars_before")
     needed = F.greatest(F.max("line").over(within_reach) - F.col("line") + 1, F.lit(min_lines))
     long_enough = (remaining >= min_lines) & (remaining_chars >= min_chars)
+    next_shortest = F.lead("shortest").over(sequence.orderBy("line"))
     return (
         repeated.withColumn("gap", gap)
         .withColumn("chars_before", chars_before)
         .select(
             *KEY,
+            "gap",
             "line",
             F.col("rank").alias("symbol"),
             remaining.alias("remaining"),
-            F.when(long_enough, needed).alias("needed"),
+            F.when(long_enough, needed).alias("shortest"),
         )
+        .withColumn("longest", F.greatest("shortest", F.coalesce(next_shortest, "remaining")))
+        .drop("gap")
         .sortWithinPartitions(*KEY, "line")
         .withColumn("at", F.monotonically_increasing_id())
     )
 
 
 def _later_copies(suffixes: DataFrame, lines: DataFrame) -> DataFrame:
-    """The shortest long-enough run at each place but the earliest of its interval."""
-    starts = store(
-        suffixes.join(lines.where("needed IS NOT NULL"), "at").select(
+    """The long-enough runs at each place but the earliest of their interval.
+
+    There are at most two runs per line. Among those of one length, a new interval begins wherever
+    the common prefix with the suffix before is shorter than that.
+    """
+    runs = store(
+        suffixes.join(lines.where("shortest IS NOT NULL"), "at").select(
             "slot",
-            "needed",
+            "lcp",
             F.struct(*KEY, "line").alias("place"),
-            F.expr("int(lcp < needed)").alias("opens_interval"),
+            F.explode(F.sequence("shortest", "longest")).alias("length"),
         ),
-        "run-starts",
+        "runs",
     )
-    intervals = running_total(starts, [], ["slot"], F.col("opens_interval")).select(
-        "place", "needed", F.expr("before + opens_interval").alias("interval")
+    opens = F.expr("int(lcp < length)")
+    intervals = running_total(runs, [], ["length", "slot"], opens).select(
+        "place", "length", (F.col("before") + opens).alias("interval")
     )
     earliest = F.min("place").alias("earliest")
     return (
         with_group_figures(store(intervals, "intervals"), ["interval"], "place", earliest)
         .where("place > earliest")
-        .select("place.*", F.expr("place.line + needed").alias("end"))
+        .select("place.*", F.expr("place.line + length").alias("end"))
     )
 
 
