@@ -145,3 +145,17 @@ def packing_manifest(spark: SparkSession, folder: files.Path) -> DataFrame:
     tokenizer = vocabulary_path(TOKENIZER_FILE)
     pieces = packing.cut_pieces(documents, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
     return packing.place_pieces(pieces.drop("token_ids"), SEQUENCE_LENGTH)
+
+
+QUERIES = (
+    deduplicated_passages,
+    deduplicated_lines,
+    near_duplicate_classes,
+    toxicity_scores,
+    quality_verdicts,
+    personal_data,
+    token_round_trip,
+    packing_manifest,
+    shard_manifest,
+    nearest_embeddings,
+)
