@@ -10,7 +10,7 @@ each match extends to the right, and the same on the reversed text gives how far
 window is a later copy if an earlier suffix matches far enough in both directions.
 
 A very frequent head is dealt over several buckets. Windows that are first in such a bucket are then
-compared across buckets by fingerprint, so the result is that of comparing all windows of the corpus.
+compared across buckets by fingerprint, so the result is that of comparing all the corpus's windows.
 
 Words lie between ASCII white space and are compared exactly, by hash. A copy earlier in the same
 document counts too. Null, empty and short texts are unchanged. Rows with the same id and text are
@@ -21,16 +21,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import changes, flat_list, owners, ranges, split_words, window_hashes
-from rollbook.llm.frames import KEY, keyed, store, text_of, unpacked
+from rollbook.llm.arrays import (
+    changes,
+    flat_bytes,
+    flat_list,
+    owners,
+    ranges,
+    split_words,
+    window_hashes,
+)
+from rollbook.llm.frames import KEY, keyed, text_of, unpacked
 from rollbook.llm.workers import Columns, batch_function, map_batches
 from rollbook.operators.joins import lookup, possible_matches
+from rollbook.runtime import store
 
 # A suffix is the minimiser of the windows that start from min_left to max_left words before it.
 _SUFFIXES = "id long, version long, head long, position int, min_left int, max_left int"
@@ -41,7 +51,7 @@ _CUT = "struct<text: string, words: long, spans: array<struct<start: int, end: i
 def remove_repeated_passages(
     documents: DataFrame, min_words: int = 50, head_words: int = 16, bucket_size: int = 512
 ) -> DataFrame:
-    """Cut from ``text`` every passage of ``min_words`` or more that also starts at an earlier place.
+    """Cut from ``text`` every passage of ``min_words`` or more that also starts somewhere earlier.
 
     Adds ``removed_words``, and ``removed_spans`` in code points of the original text with the
     ``end`` excluded. ``head_words`` and ``bucket_size`` change the work but never the result.
@@ -75,7 +85,8 @@ def remove_repeated_passages(
     stretches = store(map_batches(buckets, partial(_match, **shape), _STRETCHES), "stretches")
 
     copies = _later_copies(stretches).groupBy(*KEY)
-    marked = rows.join(copies.agg(F.collect_list(F.struct("start", "end")).alias("cuts")), KEY, "left")
+    cuts = copies.agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    marked = rows.join(cuts, KEY, "left")
     cut = batch_function(documents.sparkSession, _cut, _CUT)
     text_to_cut = text_of(F.when(F.isnotnull("cuts"), F.col("row.text")))
     return unpacked(
@@ -87,10 +98,11 @@ def remove_repeated_passages(
 
 
 def _later_copies(stretches: DataFrame) -> DataFrame:
-    """The copies found inside buckets, and all but the earliest of each window that is undecided."""
-    turn = F.row_number().over(Window.partitionBy("head", "fingerprint").orderBy(*KEY, "start"))
-    across = stretches.where("fingerprint IS NOT NULL").withColumn("turn", turn).where("turn > 1")
-    return stretches.where("fingerprint IS NULL").union(across.drop("turn"))
+    """The copies found inside buckets, and all but the earliest of each undecided window."""
+    undecided, place = stretches.where("fingerprint IS NOT NULL"), [*KEY, "start"]
+    earliest = undecided.groupBy("head", "fingerprint").agg(F.min(F.struct(*place)).alias("place"))
+    across = undecided.join(earliest.select("place.*"), place, "anti")
+    return stretches.where("fingerprint IS NULL").unionByName(across)
 
 
 def _sample_suffixes(batch: pa.RecordBatch, min_words: int, reach: int) -> Iterator[Columns]:
@@ -118,7 +130,7 @@ def _sample_suffixes(batch: pa.RecordBatch, min_words: int, reach: int) -> Itera
 
 
 def _fetch_words(batch: pa.RecordBatch, min_words: int, reach: int) -> Iterator[Columns]:
-    """Give each suffix 32-bit codes of the words around it; zeros where its windows do not reach."""
+    """Give each suffix 32-bit codes of the words around it, or zeros beyond its windows."""
     words = split_words(batch["text"])
     codes = words.fingerprints().astype(np.uint32)
     suffixes, bounds = flat_list(batch["suffixes"])
@@ -153,7 +165,8 @@ def _match(batch: pa.RecordBatch, min_words: int, reach: int) -> Iterator[Column
     copied = np.zeros((len(suffixes), reach + 1), bool)
     for left in range(reach + 1):
         rows = np.flatnonzero((min_left <= left) & (left <= max_left))
-        window = rightwards.interval(min_words - left) * len(suffixes) + leftwards.interval(left + 1)
+        before, after = leftwards.interval(left + 1), rightwards.interval(min_words - left)
+        window = before * len(suffixes) + after
         firsts = rows[np.unique(window[rows], return_index=True)[1]]
         copied[rows, left] = True
         copied[firsts, left] = False
@@ -184,7 +197,7 @@ class _SortedRows:
 
 
 def _cut(texts: pa.Array, cuts: pa.Array) -> list[tuple]:
-    """Each text without the words in its stretches, their number, and the spans that they filled."""
+    """Each text without the words in its stretches, their number, and the spans they filled."""
     words = split_words(texts)
     stretches, bounds = flat_list(cuts)
     first_word = words.bounds[owners(bounds)]
@@ -194,13 +207,14 @@ def _cut(texts: pa.Array, cuts: pa.Array) -> list[tuple]:
     )
     goes = np.cumsum(opened - closed) > 0
 
+    content, text_bounds = flat_bytes(texts)
     results = [(None, 0, [])] * len(texts)
     for at in np.flatnonzero(np.diff(bounds)):
         own = slice(words.bounds[at], words.bounds[at + 1])
         edges = np.flatnonzero(np.diff(goes[own], prepend=False, append=False))
         places = np.column_stack([words.starts[own][edges[::2]], words.ends[own][edges[1::2] - 1]])
-        content, places = texts[at].as_buffer().to_pybytes(), places.ravel().tolist()
-        parts = [content[start:end].decode() for start, end in zip([0, *places], [*places, None])]
+        places = [text_bounds[at], *places.ravel(), text_bounds[at + 1]]
+        parts = [content[start:end].tobytes().decode() for start, end in pairwise(places)]
         spans = np.cumsum([len(part) for part in parts[:-1]]).reshape(-1, 2)
         results[at] = ("".join(parts[::2]), int(goes[own].sum()), list(map(tuple, spans.tolist())))
     return results
