@@ -145,7 +145,11 @@ def _without(text: Column, runs: Column) -> Column:
     """The lines between the runs, joined again."""
 
     def kept(lines: Column) -> Column:
+        # Inside a lambda, slice() would copy all the lines for every gap.
+        def gap(start: Column, end: Column) -> Column:
+            return F.transform(F.array_remove(F.sequence(start, end), end), lambda at: lines[at])
+
         starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.size(lines))
-        return F.zip_with(starts, ends, lambda start, end: F.slice(lines, start + 1, end - start))
+        return F.zip_with(starts, ends, gap)
 
     return F.array_join(F.flatten(let(F.split(text, "\n"), kept)), "\n")

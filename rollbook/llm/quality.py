@@ -201,15 +201,19 @@ def _failed_rules(signals: Column, cutoffs: Column) -> Column:
     return F.array_compact(F.array(*failures))
 
 
+def _window_at(items: Column, start: Column) -> list[Column]:
+    # Inside a lambda, slice() would copy the whole array for every window.
+    return [F.get(items, start + step) for step in range(REPEAT_WINDOW)]
+
+
 def _repeat_words(words: Column, hashes: Column) -> Column:
     """Hashes rule out a repeat in most texts; the others have their windows sorted and compared."""
     count = F.size(words) - (REPEAT_WINDOW - 1)
-    starts = F.sequence(F.lit(1), count)
-    fingerprints = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, REPEAT_WINDOW)))
+    starts = F.sequence(F.lit(0), count - 1)
+    fingerprints = F.transform(starts, lambda at: F.xxhash64(*_window_at(hashes, at)))
 
     def window(at: Column) -> Column:
-        content = F.array_join(F.slice(words, at, REPEAT_WINDOW), " ")
-        return F.struct(content.alias("content"), at.alias("at"))
+        return F.struct(F.concat_ws(" ", *_window_at(words, at)).alias("content"), at.alias("at"))
 
     def repeated_starts(in_order: Column) -> Column:
         def has_twin(each: Column, at: Column) -> Column:
