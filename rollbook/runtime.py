@@ -7,6 +7,8 @@ import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +23,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _checkpoint_lock = threading.Lock()
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -57,7 +60,28 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def store(frame: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`materialize`, as Parquet: readers skip columns, and the planner sees its size."""
-    return write_table(frame, scratch_folder(frame.sparkSession, purpose), "rows")
+    return _store_in(_workspace.get(), frame, purpose)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A block at whose end the tables that this thread has stored in it are deleted.
+
+    It yields a function like :func:`store` for the results that must outlast the block.
+    """
+    keep = partial(_store_in, _workspace.get())
+    with files.temporary_folder(spark, checkpoint_folder(spark), "workspace") as folder:
+        token = _workspace.set(folder)
+        try:
+            yield keep
+        finally:
+            _workspace.reset(token)
+
+
+def _store_in(parent: str | None, frame: DataFrame, purpose: str) -> DataFrame:
+    spark = frame.sparkSession
+    folder = files.make_scratch_folder(spark, parent or checkpoint_folder(spark), purpose)
+    return write_table(frame, folder, "rows")
 
 
 @contextmanager

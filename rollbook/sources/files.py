@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -80,6 +81,17 @@ def make_scratch_folder(spark: SparkSession, parent: Path, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: Path, purpose: str) -> Iterator[str]:
+    """A new scratch folder that goes away, with its content, at the end of a ``with`` block."""
+    folder = make_scratch_folder(spark, parent, purpose)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: Path):
     location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

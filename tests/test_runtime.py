@@ -10,6 +10,8 @@ from rollbook.runtime import (
     in_parallel,
     materialize,
     scratch_folder,
+    store,
+    workspace,
 )
 from rollbook.sources import files
 
@@ -27,6 +29,15 @@ def test_materialized_rows_are_written_to_the_shared_folder(spark):
     assert frame.count() == 5
 
 
+def test_a_workspace_deletes_its_own_tables_and_no_others(spark):
+    earlier = store(spark.range(1), "test")
+    with workspace(spark) as keep:
+        passing = store(spark.range(2), "test")
+        kept = keep(passing.union(earlier), "test")
+    assert not any(files.exists(spark, path) for path in passing.inputFiles())
+    assert [each.count() for each in (earlier, kept, store(kept, "test"))] == [1, 3, 3]
+
+
 def test_a_cluster_must_name_the_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
