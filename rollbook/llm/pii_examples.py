@@ -54,6 +54,8 @@ _RECIPES = (
     (None, "|at ", "1{d1}:3{d1}:0{d1}|20{d2}-0{n1}-1{d1} 1{d1}:4{d1}:2{d1}|{n1}:{n1}:{n2}"),
     (None, "|total |$", "{n3} {d3} {d3}|{n1}.{d3}.{d3}|{n1-5}.{d4-9}|{n2} {n2} {n3} {n1} {n2}"),
     (None, "|order |invoice no. |ticket #|serial ", "{n7-11}|{d4}-{d6}|{d3}-{d7}|{l2}{d8}"),
+    (None, "||serial ", "{d16}|{d12-20}|{d4} {d4} {d4} {d4}|{d4}-{d4}-{d4}-{d4}|{d4}.{d6}.{d5}"),
+    (None, "||version ", "{n3}.{n3}.3{d2}.{n3}|{n2}.9{d2}.{n1}.{n2}|+{n1-7}|XX00{d18}"),
     (None, "|ISBN |version ", "978-{d1}-{d3}-{d5}-{d1}|{n1}.{d2}.{d4}|{n2}.{d1}.{d4}.{n3}"),
     (None, "|commit |sha256: |md5=|checksum ", "{h40}|{h32}|{h64}|{h8}-{h4}-{h4}-{h4}-{h12}"),
     (None, "name=|color: |type = \"|Note: |width=|mode: ", "{w}{w}|{l6-12}|{l4}_{l5}|{d4}px|#{h6}"),
@@ -107,9 +109,10 @@ def _example(random: Random, words: list[str]) -> tuple[str, list[Span]]:
 
 
 def _with_checksum(kind: str | None, value: str) -> str:
-    if kind == "card":
+    """The value with a right checksum, or with a wrong one if it is a harmless long number."""
+    if kind == "card" or (kind is None and re.fullmatch(r"(\d[ .-]?){12,}", value)):
         endings = (value[:-1] + digit for digit in string.digits)
-        return next(each for each in endings if passes_luhn(re.sub(r"\D", "", each)))
+        return next(each for each in endings if passes_luhn(re.sub(r"\D", "", each)) == bool(kind))
     if kind == "iban":
         return f"{value[:2]}{98 - iban_remainder(value):02}{value[4:]}"
     return value

@@ -104,6 +104,7 @@ def test_context_decides_what_is_redacted(spark, model):
         "the number 078-05-1120 is theirs": "the number [NATIONAL_ID] is theirs",
     }
     harmless = [f"see commit {value} for it", "on 2021-03-15 at 12:30:05", "order 123456789 left"]
+    harmless += ["a 4111111111111112 fails its check", "and 300.400.1.20 is no address"]
     wanted = [*redactions.values(), *harmless, *ODD_TEXTS]
     documents = with_clashing_columns(corpus(spark, [*redactions, *harmless, *ODD_TEXTS]))
     found = redact_pii(documents.union(documents), model).orderBy("doc_id").collect()
