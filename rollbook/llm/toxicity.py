@@ -28,7 +28,7 @@ from rollbook.llm.frames import text_of
 from rollbook.llm.token_groups import shingle_sets
 from rollbook.llm.workers import Columns, batch_function, map_batches
 from rollbook.operators.sampling import bounded_sample
-from rollbook.runtime import store
+from rollbook.runtime import store, workspace
 
 THRESHOLD = 0.3
 
@@ -74,15 +74,11 @@ class ToxicityModel:
             .groupBy("text")
             .agg(F.max("toxic").alias("toxic"))
         )
-        examples = _without_near_copies(deobfuscate(labelled, characters))
-        cues = _promising_cues(examples, max_cues)
-
-        def held_cues(batch: pa.RecordBatch) -> Iterator[Columns]:
-            text, cue, _ = _find_cues(batch["restored"], cues)
-            bounds = bounds_of(np.bincount(text, minlength=len(batch)))
-            yield {"toxic": batch["toxic"], "cues": as_lists(cue, bounds)}
-
-        held = map_batches(examples, held_cues, "toxic boolean, cues array<int>").toArrow()
+        restored = deobfuscate(labelled, characters).withColumn("lot", F.xxhash64("text"))
+        with workspace(documents.sparkSession):
+            examples = _without_near_copies(store(restored.drop("text"), "toxicity-examples"))
+            cues = _promising_cues(examples, max_cues)
+            held = _held_cues(examples, cues).toArrow()
         cue, bounds = flat_list(held["cues"].combine_chunks())
         chances, baseline = _fit_noisy_or(held["toxic"].to_numpy(), owners(bounds), cue.to_numpy())
         kept = np.flatnonzero(chances)
@@ -155,18 +151,15 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     def lowest_shingles(texts: pa.Array) -> list[np.ndarray]:
         return [tokens[:_MARKS] for tokens in shingle_sets(texts, _MARK_WORDS)]
 
-    marks = batch_function(examples.sparkSession, lowest_shingles, "array<long>")("text")
-    marked = store(
-        examples.select("toxic", "restored", marks.alias("marks"), F.xxhash64("text").alias("lot")),
-        "toxicity-examples",
-    )
+    marks = batch_function(examples.sparkSession, lowest_shingles, "array<long>")("restored")
+    marked = store(examples.select("toxic", "lot", marks.alias("marks")), "marks")
     firsts = (
-        marked.select("toxic", "lot", F.explode("marks").alias("mark"))
-        .groupBy("toxic", "mark")
-        .agg(F.min("lot").alias("lot"))
+        marked.select("toxic", F.struct("lot", "marks").alias("example"), F.explode("marks"))
+        .groupBy("toxic", "col")
+        .agg(F.min("example").alias("example"))
     )
-    wins = F.broadcast(firsts.groupBy("lot").count())
-    return marked.join(wins, "lot").where("count = size(marks)")
+    winners = firsts.groupBy("example").count().where("count = size(example.marks)")
+    return examples.join(F.broadcast(winners.select("example.lot")), "lot")
 
 
 def _promising_cues(examples: DataFrame, max_cues: int) -> pa.Array:
@@ -192,6 +185,17 @@ def _promising_cues(examples: DataFrame, max_cues: int) -> pa.Array:
     return pa.array([row.cue for row in best.collect()], pa.large_string())
 
 
+def _held_cues(examples: DataFrame, cues: pa.Array) -> DataFrame:
+    """Each example's label, and the indexes of the cues that it holds."""
+
+    def held_cues(batch: pa.RecordBatch) -> Iterator[Columns]:
+        text, cue, _ = _find_cues(batch["restored"], cues)
+        bounds = bounds_of(np.bincount(text, minlength=len(batch)))
+        yield {"toxic": batch["toxic"], "cues": as_lists(cue, bounds)}
+
+    return map_batches(examples, held_cues, "toxic boolean, cues array<int>")
+
+
 def _fit_noisy_or(toxic: np.ndarray, text: np.ndarray, cue: np.ndarray) -> tuple[np.ndarray, float]:
     """Each cue's chance and the baseline, by expectation maximisation under a sparse prior.
 

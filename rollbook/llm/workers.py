@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import chain
 from pathlib import Path
 from typing import Any
@@ -25,7 +26,7 @@ from rollbook.sources import files
 Columns = Mapping[str, Any]
 
 # Working arrays are several times the size of their input, so a batch is worked on in slices.
-_SLICE_BYTES = 8 * 2**20
+_SLICE_BYTES = 4 * 2**20
 
 _shipped_to: set[str] = set()
 _shipping = threading.Lock()
@@ -50,8 +51,9 @@ def map_partitions(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(chain.from_iterable(map(_slices, batches))):
-            yield pa.record_batch(dict(columns), schema=arrow_schema)
+        with _returning_memory():
+            for columns in work(chain.from_iterable(map(_slices, batches))):
+                yield pa.record_batch(dict(columns), schema=arrow_schema)
 
     return frame.mapInArrow(_named_after(work, run), schema)
 
@@ -63,10 +65,12 @@ def batch_function(
     ship_library(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
-    def run(*columns):
-        batch = pa.record_batch(list(columns), names=[str(at) for at in range(len(columns))])
-        parts = [pa.array(work(*part.columns), arrow_type) for part in _slices(batch)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        with _returning_memory():
+            for given in batches:
+                columns = list(given) if isinstance(given, tuple) else [given]
+                for part in _slices(pa.record_batch(columns, names=[""] * len(columns))):
+                    yield pa.array(work(*part.columns), arrow_type)
 
     return F.arrow_udf(_named_after(work, run), returns)
 
@@ -98,7 +102,7 @@ class Memo:
     full, the half that was seen first stays, since frequent words turn up early.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 24 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._keys = pa.array([], pa.large_string())
@@ -120,6 +124,14 @@ class Memo:
         return values.take(place[encoded.indices.to_numpy()])
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Let Arrow and NumPy share one heap, and trim it before the worker waits for its next task."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield
+    pa.system_memory_pool().release_unused()
+
+
 def _named_after(work: Callable, wrapper: Callable) -> Callable:
     """The wrapper under the name of the work, which is what query plans show."""
     wrapper.__name__ = getattr(work, "func", work).__name__
