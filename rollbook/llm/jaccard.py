@@ -40,7 +40,7 @@ from rollbook.llm.token_groups import (
 )
 from rollbook.llm.workers import Columns, map_batches
 from rollbook.operators.joins import lookup, possible_matches, with_group_figures
-from rollbook.runtime import store
+from rollbook.runtime import store, workspace
 
 _TOKENS_PER_GROUP = 2**18
 _GROUPS_PER_PIECE = 64
@@ -87,13 +87,17 @@ def _linked_texts(
     if width < 1 or group_size < 1 or not 0 < similarity <= 1:
         raise ValueError("shingles and groups cannot be empty, and similarity must lie in (0, 1]")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    texts = store(_distinct_texts(documents, width, threshold), "texts")
-    members = store(_partitioned(_with_possible_partner(texts), group_size), "members")
-    groups = store(_token_groups(documents, members, width), "token-groups")
-    probes = store(_probes(groups, threshold), "probes")
-    pairs = _group_pairs(groups, probes, threshold)
-    forests = store(_compared(groups, pairs, threshold), "forests")
+    with workspace(documents.sparkSession) as keep:
+        texts = store(_distinct_texts(documents, width, threshold), "texts")
+        members = store(_partitioned(_with_possible_partner(texts), group_size), "members")
+        groups = store(_token_groups(documents, members, width), "token-groups")
+        pairs = _group_pairs(groups, store(_probes(groups, threshold), "probes"), threshold)
+        forests = store(_compared(groups, pairs, threshold), "forests")
+        return keep(_classes(texts, members, forests), "classes")
 
+
+def _classes(texts: DataFrame, members: DataFrame, forests: DataFrame) -> DataFrame:
+    """The texts with their components. The one with the smallest id ``leads`` its component."""
     links = forests.groupBy("node").agg(F.sum("links").alias("links"))
     linked = (
         connected_components(forests.select("node", "root"))
@@ -102,7 +106,7 @@ def _linked_texts(
     )
     lead = F.min("claim").alias("lead")
     led = with_group_figures(store(linked, "linked"), ["root"], "node", lead)
-    classes = texts.join(led, "node", "left").select(
+    return texts.join(led, "node", "left").select(
         "digest",
         "size",
         "copies",
@@ -111,7 +115,6 @@ def _linked_texts(
         F.coalesce("lead.first_id", "first_id").alias("component_id"),
         F.expr("(lead.digest = digest) IS NOT FALSE").alias("leads"),
     )
-    return store(classes, "classes")
 
 
 def _digest() -> Column:

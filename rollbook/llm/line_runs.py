@@ -21,7 +21,7 @@ from rollbook.llm.frames import KEY, keyed, let, text_of, unpacked
 from rollbook.llm.suffix_array import suffix_array, with_ranks
 from rollbook.operators.joins import with_group_figures
 from rollbook.operators.ordering import running_total
-from rollbook.runtime import store
+from rollbook.runtime import store, workspace
 
 
 def remove_repeated_lines(
@@ -36,10 +36,12 @@ def remove_repeated_lines(
     if min_lines < 1 or min_chars < 1:
         raise ValueError("a run needs at least one line and one character")
     rows = keyed(documents)
-    lines = store(_repeated_lines(rows, min_lines, min_chars), "repeated-lines")
-    suffixes = suffix_array(lines.select("at", "symbol", "remaining"))
-    marked = rows.join(_merged(_later_copies(suffixes, lines)), KEY, "left")
+    with workspace(documents.sparkSession) as keep:
+        lines = store(_repeated_lines(rows, min_lines, min_chars), "repeated-lines")
+        suffixes = suffix_array(lines.select("at", "symbol", "remaining"))
+        found = keep(_merged(_later_copies(suffixes, lines)), "repeated-runs")
 
+    marked = rows.join(found, KEY, "left")
     runs = F.col("runs")
     return unpacked(
         marked,

@@ -40,7 +40,7 @@ from rollbook.llm.arrays import (
 from rollbook.llm.frames import KEY, keyed, text_of, unpacked
 from rollbook.llm.workers import Columns, batch_function, map_batches
 from rollbook.operators.joins import lookup, possible_matches
-from rollbook.runtime import store
+from rollbook.runtime import store, workspace
 
 # A suffix is the minimiser of the windows that start from min_left to max_left words before it.
 _SUFFIXES = "id long, version long, head long, position int, min_left int, max_left int"
@@ -60,8 +60,24 @@ def remove_repeated_passages(
         raise ValueError("a head must have from 1 to min_words words, and a bucket cannot be empty")
     rows = keyed(documents)
     texts = rows.select(*KEY, text_of("row.text").alias("text"))
-    shape = {"min_words": min_words, "reach": min_words - head_words}
+    with workspace(documents.sparkSession) as keep:
+        stretches = store(_matched(texts, min_words, head_words, bucket_size), "stretches")
+        listed = F.collect_list(F.struct("start", "end")).alias("cuts")
+        cuts = keep(_later_copies(stretches).groupBy(*KEY).agg(listed), "cuts")
+
+    cut = batch_function(documents.sparkSession, _cut, _CUT)
+    text_to_cut = text_of(F.when(F.isnotnull("cuts"), F.col("row.text")))
+    return unpacked(
+        rows.join(cuts, KEY, "left").withColumn("cut", cut(text_to_cut, "cuts")),
+        text=F.coalesce("cut.text", "row.text"),
+        removed_words=F.col("cut.words"),
+        removed_spans=F.col("cut.spans"),
+    )
+
 
+def _matched(texts: DataFrame, min_words: int, head_words: int, bucket_size: int) -> DataFrame:
+    """Sample the suffixes, give words to those with a repeated head, and match them by bucket."""
+    shape = {"min_words": min_words, "reach": min_words - head_words}
     suffixes = store(map_batches(texts, partial(_sample_suffixes, **shape), _SUFFIXES), "suffixes")
     heads = suffixes.groupBy("head").count().where("count > 1")
     heads = heads.select("head", F.ceil(F.col("count") / bucket_size).alias("buckets"))
@@ -82,19 +98,7 @@ def remove_repeated_passages(
         .groupBy("head", "bucket")
         .agg(F.collect_list(F.struct(*with_words.columns)).alias("suffixes"))
     )
-    stretches = store(map_batches(buckets, partial(_match, **shape), _STRETCHES), "stretches")
-
-    copies = _later_copies(stretches).groupBy(*KEY)
-    cuts = copies.agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
-    marked = rows.join(cuts, KEY, "left")
-    cut = batch_function(documents.sparkSession, _cut, _CUT)
-    text_to_cut = text_of(F.when(F.isnotnull("cuts"), F.col("row.text")))
-    return unpacked(
-        marked.withColumn("cut", cut(text_to_cut, "cuts")),
-        text=F.coalesce("cut.text", "row.text"),
-        removed_words=F.col("cut.words"),
-        removed_spans=F.col("cut.spans"),
-    )
+    return map_batches(buckets, partial(_match, **shape), _STRETCHES)
 
 
 def _later_copies(stretches: DataFrame) -> DataFrame:
