@@ -46,6 +46,7 @@ from rollbook.runtime import store, workspace
 _SUFFIXES = "id long, version long, head long, position int, min_left int, max_left int"
 _STRETCHES = "id long, version long, start int, end int, head long, fingerprint long"
 _CUT = "struct<text: string, words: long, spans: array<struct<start: int, end: int>>>"
+_SUFFIXES_AT_ONCE = 2**15
 
 
 def remove_repeated_passages(
@@ -138,15 +139,18 @@ def _fetch_words(batch: pa.RecordBatch, min_words: int, reach: int) -> Iterator[
     words = split_words(batch["text"])
     codes = words.fingerprints().astype(np.uint32)
     suffixes, bounds = flat_list(batch["suffixes"])
-    columns = {field.name: suffixes.field(field.name).to_numpy() for field in suffixes.type}
-
-    padded = np.pad(codes, (reach, min_words))
-    starts = words.bounds[owners(bounds)] + columns["position"]
-    context = np.lib.stride_tricks.sliding_window_view(padded, reach + min_words)[starts]
+    first_words = words.bounds[owners(bounds)]
     steps = np.arange(-reach, min_words)
-    context[steps < -columns["max_left"][:, None]] = 0
-    context[steps >= min_words - columns["min_left"][:, None]] = 0
-    yield {**columns, "context": [row.tobytes() for row in context]}
+    around = np.lib.stride_tricks.sliding_window_view(np.pad(codes, (reach, min_words)), len(steps))
+
+    # A text that repeats one word has a suffix at every word, hence the blocks.
+    for first in range(0, len(suffixes), _SUFFIXES_AT_ONCE):
+        block = slice(first, first + _SUFFIXES_AT_ONCE)
+        columns = {name: suffixes[block].field(name).to_numpy() for name in suffixes.type.names}
+        context = around[first_words[block] + columns["position"]]
+        context[steps < -columns["max_left"][:, None]] = 0
+        context[steps >= min_words - columns["min_left"][:, None]] = 0
+        yield {**columns, "context": [row.tobytes() for row in context]}
 
 
 def _match(batch: pa.RecordBatch, min_words: int, reach: int) -> Iterator[Columns]:

@@ -51,7 +51,7 @@ def test_later_copies_go_as_by_brute_force(spark, as_on_a_cluster, head_words, b
     passage = [*invented_words(random, 58), "ção", "😀"]
     word_lists = [random.choices("ab", k=random.randint(0, 60)) for _ in range(40)]
     word_lists += [mutated(random, passage, random.randint(0, 6)) for _ in range(30)]
-    word_lists += [passage[:11], passage[-12:], ["x"] * 3000]
+    word_lists += [passage[:11], passage[-12:], ["x"] * 40_000]
     word_lists += [invented_words(random, 20_000) + passage]
     gaps = [" ", "\n", " \t"]
     texts = ["".join(word + random.choice(gaps) for word in each) for each in word_lists]
