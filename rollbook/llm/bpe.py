@@ -37,9 +37,7 @@ def encode_documents(documents: DataFrame, ranks_file: RanksFile) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return encoder.value(texts)
 
-    # The mark keeps the optimiser from encoding again for each later use of the ids.
-    once = batch_function(spark, encode, "array<int>").asNondeterministic()
-    return documents.withColumn("token_ids", once(text_of()))
+    return documents.withColumn("token_ids", batch_function(spark, encode, "array<int>")(text_of()))
 
 
 def decode_documents(encoded: DataFrame, ranks_file: RanksFile) -> DataFrame:
@@ -55,9 +53,13 @@ def decode_documents(encoded: DataFrame, ranks_file: RanksFile) -> DataFrame:
         ids, id_bounds = flat_list(id_lists)
         places = pc.index_in(ids, value_set=known_ids.cast(ids.type)).fill_null(len(known_ids))
         content, bounds = flat_bytes(spellings.take(places))
-        return as_strings(content, bounds[id_bounds]).view(pa.large_binary())
+        decoded = as_strings(content, bounds[id_bounds]).view(pa.large_binary())
+        return pa.StructArray.from_arrays([id_lists, decoded], ["token_ids", "decoded"])
 
-    return encoded.withColumn("decoded", batch_function(spark, decode, "binary")("token_ids"))
+    # With the ids passing through, Spark runs this in one worker with an encoder that precedes it.
+    both = batch_function(spark, decode, "struct<token_ids: array<int>, decoded: binary>")
+    paired = encoded.withColumn("token_ids", both("token_ids"))
+    return paired.withColumns({name: F.col("token_ids")[name] for name in ("token_ids", "decoded")})
 
 
 def with_prefix_table(documents: DataFrame, ranks_file: RanksFile) -> DataFrame:
