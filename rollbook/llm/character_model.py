@@ -32,8 +32,6 @@ _SLOT_BITS = 22
 _UNKNOWN = 1 / 64
 # A history seen n times has the weight _TRUST * n / (n + _DOUBT) against the shorter ones.
 _TRUST, _DOUBT = 0.95, 2.0
-# Words are counted first and spelled out once this many distinct ones have come together.
-_WORDS_AT_ONCE = 250_000
 
 
 class CharacterModel:
@@ -105,10 +103,11 @@ def _slots(contexts: np.ndarray, symbols) -> np.ndarray:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """One partition's counts by slot."""
     counts = np.zeros(2**_SLOT_BITS, np.int64)
-    for words in _word_counts(batches):
-        codes, bounds = code_points(words["values"])
+    for batch in batches:
+        words, occurrences = pc.value_counts(split_words(batch["text"]).strings).flatten()
+        codes, bounds = code_points(pc.utf8_lower(words))
         symbols = np.insert(symbols_of(codes), bounds[1:], BOUNDARY)
-        weights = np.repeat(words["counts"].to_numpy(), np.diff(bounds) + 1)
+        weights = np.repeat(occurrences.to_numpy(), np.diff(bounds) + 1)
         histories = np.full(len(symbols), BOUNDARY)
         for _ in range(_HISTORY):
             histories[1:] = _after(histories[:-1], symbols[:-1])
@@ -118,23 +117,3 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             np.add.at(counts, _slots(context, _ANY_SYMBOL), weights)
     slots = np.flatnonzero(counts)
     yield {"slot": slots, "count": counts[slots]}
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Lower-cased words as ``values`` with their ``counts``; a word may come more than once."""
-
-    def summed(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
-        grouped = pa.Table.from_batches(parts).group_by("values", use_threads=False)
-        totals = grouped.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})
-        return totals.to_batches(max_chunksize=2**14)
-
-    waiting = []
-    for batch in batches:
-        counted = pc.value_counts(split_words(batch["text"]).strings)
-        words = pc.utf8_lower(counted.field("values"))
-        waiting.append(pa.record_batch({"values": words, "counts": counted.field("counts")}))
-        if sum(map(len, waiting)) > _WORDS_AT_ONCE:
-            yield from summed(waiting)
-            waiting = []
-    if waiting:
-        yield from summed(waiting)

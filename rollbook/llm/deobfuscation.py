@@ -110,17 +110,17 @@ def _decode(model: CharacterModel, units: pa.Array) -> pa.Array:
     if len(units) == 0:
         return units
     codes, bounds = code_points(pc.utf8_lower(units))
-    place = np.arange(len(codes)) - np.repeat(bounds[:-1], np.diff(bounds))
-    edges = np.append(np.flatnonzero(place % _STRETCH == 0), len(codes))
+    counts = -(-np.diff(bounds) // _STRETCH)
+    starts = np.repeat(bounds[:-1], counts) + _STRETCH * ranges(np.zeros_like(counts), counts)
+    lengths = np.diff(starts, append=len(codes))
+    # Stretches of like length are decoded together, so that a block takes few steps.
+    suspects = np.flatnonzero(np.logical_or.reduceat(_may_have_choice(codes, starts), starts))
+    suspects = suspects[np.argsort(lengths[suspects], kind="stable")]
+    block_starts = np.flatnonzero(changes(lengths[suspects].cumsum() // _CHARS_AT_ONCE))
     restored = codes.astype(np.int32)
-    blocks = np.append(np.flatnonzero(changes(edges[:-1] // _CHARS_AT_ONCE)), len(edges) - 1)
-    for first, last in zip(blocks, blocks[1:]):
-        block = restored[edges[first] : edges[last]]
-        starts, lengths = edges[first:last] - edges[first], np.diff(edges[first : last + 1])
-        lattice = _lattice(block, starts)
-        has_choice = lattice.bounds[starts + lengths] - lattice.bounds[starts] > lengths
-        open_ones = has_choice & np.logical_or.reduceat(symbols_of(block) != BOUNDARY, starts)
-        _viterbi(model, lattice, starts[open_ones], lengths[open_ones], block)
+    for block in np.split(suspects, block_starts)[1:]:
+        places = ranges(starts[block], lengths[block])
+        restored[places] = _decode_block(model, restored[places], lengths[block])
 
     written = restored != _NOTHING
     text = restored[written].astype("<u4").tobytes().decode("utf-32-le")
@@ -128,6 +128,27 @@ def _decode(model: CharacterModel, units: pa.Array) -> pa.Array:
     return pa.array([text[start:end] for start, end in zip(cuts, cuts[1:])], pa.large_string())
 
 
+def _may_have_choice(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A quick test that holds for every character with several arcs, and for few others."""
+    later_letter = symbols_of(codes) != BOUNDARY
+    later_letter[starts] = False
+    return (
+        np.isin(codes, [*map(ord, LOOKALIKES)], kind="table")
+        | np.isin(codes, [*map(ord, SEPARATORS + MASK)], kind="table") & np.roll(later_letter, -1)
+        | later_letter & (codes == np.roll(codes, 1))
+    )
+
+
+def _decode_block(model: CharacterModel, codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What each character of consecutive stretches with these lengths stands for."""
+    starts, outputs = bounds_of(lengths)[:-1], codes.copy()
+    lattice = _lattice(codes, starts)
+    has_choice = lattice.bounds[starts + lengths] - lattice.bounds[starts] > lengths
+    open_ones = has_choice & np.logical_or.reduceat(symbols_of(codes) != BOUNDARY, starts)
+    _viterbi(model, lattice, starts[open_ones], lengths[open_ones], outputs)
+    return outputs
+
+
 def _lattice(codes: np.ndarray, starts: np.ndarray) -> _Lattice:
     """The arcs of consecutive stretches of characters that begin at ``starts``."""
     continues = np.ones(len(codes), bool)
@@ -187,8 +208,9 @@ def _viterbi(
         spelling, history[writes] = model.step(history[writes], symbols_of(output[writes]))
         cost[writes] += spelling
         ends = lengths[stretch] == step + 1
-        closing, history[ends] = model.step(history[ends], BOUNDARY)
-        cost[ends] += closing
+        if ends.any():
+            closing, history[ends] = model.step(history[ends], BOUNDARY)
+            cost[ends] += closing
 
         order = np.lexsort((cost, history, stretch))
         best = order[changes(stretch[order]) | changes(history[order])]
