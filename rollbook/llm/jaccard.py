@@ -42,7 +42,7 @@ from rollbook.llm.workers import Columns, map_batches
 from rollbook.operators.joins import lookup, possible_matches, with_group_figures
 from rollbook.runtime import store, workspace
 
-_TOKENS_PER_GROUP = 2**18
+_TOKENS_PER_GROUP, _TEXT_BYTES_PER_GROUP = 2**18, 2**23
 _GROUPS_PER_PIECE = 64
 # Unshared tokens are counted in a part of the hash range, this many times the share that is spare.
 _SCREEN_FACTOR = 1.6
@@ -131,8 +131,7 @@ def _distinct_texts(documents: DataFrame, width: int, similarity: Fraction) -> D
         sizes = np.array([len(tokens) for tokens in sets])
         lowest = [tokens[: tokens.searchsorted(highest)] for tokens in sets]
         yield {
-            "id": batch["id"],
-            "digest": batch["digest"],
+            **{name: batch[name] for name in ("id", "digest", "bytes")},
             "size": sizes,
             "spare": spare_tokens(sizes, similarity),
             "smallest": [tokens[0] if len(tokens) else 0 for tokens in sets],
@@ -140,14 +139,15 @@ def _distinct_texts(documents: DataFrame, width: int, similarity: Fraction) -> D
         }
 
     texts = documents.select(sortable_id().alias("id"), _digest(), text_of().alias("text"))
-    schema = "id long, digest binary, size long, spare long, smallest long, lowest array<long>"
+    figures = ["bytes", "size", "spare", "smallest"]
+    schema = f"id long, digest binary, {' long, '.join(figures)} long, lowest array<long>"
     return (
-        map_batches(texts, profile, schema)
+        map_batches(texts.withColumn("bytes", F.octet_length("text")), profile, schema)
         .groupBy("digest")
         .agg(
             F.min("id").alias("first_id"),
             F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("size", "spare", "smallest", "lowest")),
+            *(F.first(name).alias(name) for name in (*figures, "lowest")),
         )
         .sortWithinPartitions("digest")
         .withColumn("node", F.monotonically_increasing_id())
@@ -173,7 +173,11 @@ def _with_possible_partner(texts: DataFrame) -> DataFrame:
 
 def _partitioned(texts: DataFrame, group_size: int) -> DataFrame:
     """Give each text its ``group``. Texts share their smallest token as often as they are alike."""
-    load = F.greatest(F.count("*") / group_size, F.sum("size") / _TOKENS_PER_GROUP)
+    load = F.greatest(
+        F.count("*") / group_size,
+        F.sum("size") / _TOKENS_PER_GROUP,
+        F.sum("bytes") / _TEXT_BYTES_PER_GROUP,
+    )
     sized = with_group_figures(texts, ["smallest"], "node", F.ceil(load).alias("parts"))
     group = F.xxhash64("smallest", F.pmod(F.xxhash64("digest"), "parts"))
     return sized.select("node", "digest", "first_id", "copies", group.alias("group"))
