@@ -33,7 +33,7 @@ def keyed(documents: DataFrame) -> DataFrame:
     """Each document's ``KEY``, with its own columns out of the way in the struct ``row``."""
     return documents.select(
         sortable_id().alias("id"),
-        F.xxhash64(text_of()).alias("version"),
+        F.xxhash64("text").alias("version"),
         F.struct("*").alias("row"),
     )
 
