@@ -3,8 +3,8 @@
 Lines get ids, and each document becomes sequences of ids; a line that occurs only once ends a
 sequence, since no repeat can cross it. In the suffix array of those sequences, the places where
 one run occurs form an interval whose longest common prefixes all reach that run's length. In each
-interval the earliest place stays and the others are marked. Overlapping marks add up to the
-maximal repeated runs, which are cut out.
+interval of a long or common run, the earliest place stays and the others are marked. Overlapping
+marks add up to the maximal repeated runs, which are cut out.
 
 Lines are split at ``\\n`` and compared exactly, by a 96-bit fingerprint. A blank line is one with
 no characters. A copy earlier in the same document counts too. A null or empty text is unchanged.
@@ -25,12 +25,13 @@ from rollbook.runtime import store, workspace
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 1, min_chars: int = 40
+    documents: DataFrame, min_lines: int = 1, min_chars: int = 40, min_documents: int = 3
 ) -> DataFrame:
     """Cut from ``text`` every run of lines that also starts at an earlier place in the corpus.
 
-    A run must have ``min_lines`` lines and ``min_chars`` characters, padding aside. So a long
-    boilerplate line goes by itself, but a short one such as ``}`` only within a longer repeat.
+    A run must have ``min_lines`` lines, and either ``min_chars`` characters, padding aside, or at
+    least one and a place in ``min_documents`` documents. So boilerplate goes however short it is,
+    but a blank line, or a short one that recurs by rare chance, only within a longer repeat.
     Adds ``removed_lines``, and ``removed_runs`` as line numbers from 0 with the ``end`` excluded.
     """
     if min_lines < 1 or min_chars < 1:
@@ -39,7 +40,7 @@ def remove_repeated_lines(
     with workspace(documents.sparkSession) as keep:
         lines = store(_repeated_lines(rows, min_lines, min_chars), "repeated-lines")
         suffixes = suffix_array(lines.select("at", "symbol", "remaining"))
-        found = keep(_merged(_later_copies(suffixes, lines)), "repeated-runs")
+        found = keep(_merged(_later_copies(suffixes, lines, min_documents)), "repeated-runs")
 
     marked = rows.join(found, KEY, "left")
     runs = F.col("runs")
@@ -54,8 +55,8 @@ def remove_repeated_lines(
 def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The lines that occur more than once, as input for the suffix array.
 
-    ``shortest`` is the length of the first run from this line on that is long enough, if any is.
-    Runs beyond ``longest`` are long enough without this line, and so are left to the next one.
+    ``long_runs`` lists the lengths of runs from this line on that go wherever they are repeated,
+    and ``nonblank_runs`` those of runs that go if they are common.
     """
     split = F.split(text_of("row.text"), "\n")
     lines = rows.select(*KEY, F.posexplode(split).alias("line", "text"))
@@ -72,15 +73,22 @@ def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFram
     # Along consecutive lines, the line number and the count of repeated lines grow together.
     gap = F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line"))
     sequence = Window.partitionBy(*KEY, "gap")
-    chars_before = F.sum("chars").over(sequence.orderBy("line")) - F.col("chars")
-    within_reach = sequence.orderBy("chars_before").rangeBetween(
-        Window.unboundedPreceding, min_chars - 1
-    )
+    in_order = sequence.orderBy("line")
+    chars_before = F.sum("chars").over(in_order) - F.col("chars")
     remaining = F.max("line").over(sequence) - F.col("line") + 1
     remaining_chars = F.sum("chars").over(sequence) - F.col("chars_before")
-    needed = F.greatest(F.max("line").over(within_reach) - F.col("line") + 1, F.lit(min_lines))
-    long_enough = (remaining >= min_lines) & (remaining_chars >= min_chars)
-    next_shortest = F.lead("shortest").over(sequence.orderBy("line"))
+
+    def shortest(chars: int) -> Column:
+        """The length of the first run from this line on with enough lines and ``chars``, if any."""
+        reach = sequence.orderBy("chars_before").rangeBetween(Window.unboundedPreceding, chars - 1)
+        needed = F.greatest(F.max("line").over(reach) - F.col("line") + 1, F.lit(min_lines))
+        return F.when((remaining >= min_lines) & (remaining_chars >= chars), needed)
+
+    def lengths(least: str) -> Column:
+        """From ``least`` up. Runs that are enough without this line are left to the next one."""
+        most = F.greatest(least, F.coalesce(F.lead(least).over(in_order), "remaining"))
+        return F.when(F.isnotnull(least), F.sequence(least, most)).otherwise(F.array())
+
     return (
         repeated.withColumn("gap", gap)
         .withColumn("chars_before", chars_before)
@@ -90,38 +98,45 @@ def _repeated_lines(rows: DataFrame, min_lines: int, min_chars: int) -> DataFram
             "line",
             F.col("rank").alias("symbol"),
             remaining.alias("remaining"),
-            F.when(long_enough, needed).alias("shortest"),
+            shortest(min_chars).alias("long"),
+            shortest(1).alias("nonblank"),
         )
-        .withColumn("longest", F.greatest("shortest", F.coalesce(next_shortest, "remaining")))
-        .drop("gap")
+        .withColumns({"long_runs": lengths("long"), "nonblank_runs": lengths("nonblank")})
+        .drop("gap", "long", "nonblank")
         .sortWithinPartitions(*KEY, "line")
         .withColumn("at", F.monotonically_increasing_id())
     )
 
 
-def _later_copies(suffixes: DataFrame, lines: DataFrame) -> DataFrame:
-    """The long-enough runs at each place but the earliest of their interval.
+def _later_copies(suffixes: DataFrame, lines: DataFrame, min_documents: int) -> DataFrame:
+    """The long or common runs at each place but the earliest of their interval.
 
-    There are at most two runs per line. Among those of one length, a new interval begins wherever
+    There are at most four runs per line. Among those of one length, a new interval begins wherever
     the common prefix with the suffix before is shorter than that.
     """
     runs = store(
-        suffixes.join(lines.where("shortest IS NOT NULL"), "at").select(
+        suffixes.join(lines.where("size(nonblank_runs) > 0"), "at")
+        .withColumn("length", F.explode(F.array_union("long_runs", "nonblank_runs")))
+        .select(
             "slot",
             "lcp",
             F.struct(*KEY, "line").alias("place"),
-            F.explode(F.sequence("shortest", "longest")).alias("length"),
+            "length",
+            F.array_contains("long_runs", F.col("length")).alias("is_long"),
         ),
         "runs",
     )
     opens = F.expr("int(lcp < length)")
     intervals = running_total(runs, [], ["length", "slot"], opens).select(
-        "place", "length", (F.col("before") + opens).alias("interval")
+        "place", "length", "is_long", (F.col("before") + opens).alias("interval")
     )
-    earliest = F.min("place").alias("earliest")
+    # A long run goes in any case, so only the documents of short ones are counted.
+    holder = F.when(~F.col("is_long"), F.col("place").dropFields("line"))
+    figures = F.min("place").alias("earliest"), F.count_distinct(holder).alias("holders")
     return (
-        with_group_figures(store(intervals, "intervals"), ["interval"], "place", earliest)
+        with_group_figures(store(intervals, "intervals"), ["interval"], "place", *figures)
         .where("place > earliest")
+        .where(F.col("is_long") | (F.col("holders") >= min_documents))
         .select("place.*", F.expr("place.line + length").alias("end"))
     )
 

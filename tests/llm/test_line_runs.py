@@ -18,17 +18,24 @@ from tests.llm.corpus import (
 from tests.support import rows
 
 
-def plainly_deduplicated(texts, min_lines, min_chars):
-    """Each text without every long enough run that also starts earlier, and the lines removed."""
+def plainly_deduplicated(texts, min_lines, min_chars, min_documents):
+    """Each text without every long or common run that starts earlier too, and the lines removed."""
+
+    def runs_of(text):
+        lines = (text or "").split("\n")
+        for start in range(len(lines)):
+            for end in range(start + min_lines, len(lines) + 1):
+                yield tuple(lines[start:end]), range(start, end)
+
+    holders = Counter(run for text in texts for run in dict(runs_of(text)))
     seen, results = set(), []
     for text in texts:
         lines, gone = (text or "").split("\n"), set()
-        for start in range(len(lines)):
-            for end in range(start + min_lines, len(lines) + 1):
-                run = tuple(lines[start:end])
-                if run in seen and sum(len(line.strip(" \t\r")) for line in run) >= min_chars:
-                    gone.update(range(start, end))
-                seen.add(run)
+        for run, places in runs_of(text):
+            floor = 1 if holders[run] >= min_documents else min_chars
+            if run in seen and sum(len(line.strip(" \t\r")) for line in run) >= floor:
+                gone.update(places)
+            seen.add(run)
         kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         results.append((kept if gone else text, tuple(sorted(gone))))
     return results
@@ -52,8 +59,10 @@ def test_suffixes_are_sorted_with_exact_common_prefixes(spark, as_on_a_cluster):
     assert rows(found.orderBy("slot")) == wanted
 
 
-@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 12), (3, 1)])
-def test_later_copies_go_as_by_brute_force(spark, min_lines, min_chars):
+@pytest.mark.parametrize(
+    ("min_lines", "min_chars", "min_documents"), [(1, 12, 1000), (3, 1, 3), (1, 12, 3), (2, 40, 4)]
+)
+def test_later_copies_go_as_by_brute_force(spark, min_lines, min_chars, min_documents):
     random = Random(min_lines)
     stock = ["", "}", " ok\r", "short", "ção 😀", "a long line of boilerplate"]
 
@@ -63,10 +72,10 @@ def test_later_copies_go_as_by_brute_force(spark, min_lines, min_chars):
     texts = ["\n".join(line() for _ in range(random.randint(1, 8))) for _ in range(80)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, texts[3], "again\n" * 7, texts[5]]
     ids = [*range(len(texts) - 1), None]
-    wanted = list(zip(ids, plainly_deduplicated(texts, min_lines, min_chars)))
+    wanted = list(zip(ids, plainly_deduplicated(texts, min_lines, min_chars, min_documents)))
 
     documents = with_clashing_columns(corpus(spark, [*texts, texts[40]], [*ids, 40]))
-    found = remove_repeated_lines(documents, min_lines, min_chars).collect()
+    found = remove_repeated_lines(documents, min_lines, min_chars, min_documents).collect()
     assert_clashing_columns_survive(found)
     results = Counter()
     for row in found:
@@ -77,6 +86,15 @@ def test_later_copies_go_as_by_brute_force(spark, min_lines, min_chars):
     assert results == Counter([*wanted, wanted[40]])
 
 
+def test_a_short_footer_of_many_documents_goes_but_a_chance_repeat_stays(spark):
+    pages = [f"top {at}\n\nbody {at}\nAll rights reserved.\nend {at}" for at in range(30)]
+    by_chance = ["first\nYes.\nsecond\nYes.\nthird\nYes.", "fourth\nYes.", "fourth\nYes."]
+    documents = corpus(spark, [*pages, *by_chance], [*range(30), 30, 31, 31])
+    found = remove_repeated_lines(documents).orderBy("doc_id").collect()
+    later_pages = [page.replace("All rights reserved.\n", "") for page in pages[1:]]
+    assert [row.text for row in found] == [pages[0], *later_pages, *by_chance]
+
+
 def test_an_empty_corpus(spark):
     found = remove_repeated_lines(corpus(spark, []))
     assert found.columns == ["doc_id", "text", "removed_lines", "removed_runs"]
