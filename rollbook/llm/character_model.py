@@ -24,7 +24,7 @@ from rollbook.llm.workers import Columns, map_partitions
 BOUNDARY = np.uint64(ord(" "))
 
 # A history is packed into one integer, 16 bits for each symbol and the latest lowest.
-_HISTORY = 4
+HISTORY = 4
 _SYMBOL_BITS = 16
 _ANY_SYMBOL = np.uint64(0)
 _SLOT_BITS = 22
@@ -91,7 +91,7 @@ def _after(histories: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
 def _contexts(histories: np.ndarray) -> Iterator[np.ndarray]:
     """Hashes of the last 0, 1, 2, ... symbols of each history."""
-    for length in range(_HISTORY + 1):
+    for length in range(HISTORY + 1):
         recent = histories & np.uint64(2 ** (_SYMBOL_BITS * length) - 1)
         yield scramble(recent * MULTIPLIER + np.uint64(length + 1))
 
@@ -109,7 +109,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         symbols = np.insert(symbols_of(codes), bounds[1:], BOUNDARY)
         weights = np.repeat(occurrences.to_numpy(), np.diff(bounds) + 1)
         histories = np.full(len(symbols), BOUNDARY)
-        for _ in range(_HISTORY):
+        for _ in range(HISTORY):
             histories[1:] = _after(histories[:-1], symbols[:-1])
         weights[(histories == BOUNDARY) & (symbols == BOUNDARY)] = 0
         for context in _contexts(histories):

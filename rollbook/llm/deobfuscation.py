@@ -27,7 +27,7 @@ from rollbook.llm.arrays import (
     split_words,
     tile,
 )
-from rollbook.llm.character_model import BOUNDARY, CharacterModel, code_points, symbols_of
+from rollbook.llm.character_model import BOUNDARY, HISTORY, CharacterModel, code_points, symbols_of
 from rollbook.llm.frames import text_of
 from rollbook.llm.workers import Memo, batch_function
 
@@ -62,7 +62,7 @@ _DOUBLED, _STRETCHED = 7.0, 1.5
 
 # Three or more words in a row of at most two characters may be one word spaced out.
 _FRAGMENT_CHARS, _FRAGMENTS = 2, 3
-# An endless word is decoded in consecutive stretches of this many characters.
+# A long unit is cut about this often, but only where that cannot change how it is decoded.
 _STRETCH = 96
 _CHARS_AT_ONCE = 2**16
 _NOTHING = -1
@@ -110,15 +110,12 @@ def _decode(model: CharacterModel, units: pa.Array) -> pa.Array:
     if len(units) == 0:
         return units
     codes, bounds = code_points(pc.utf8_lower(units))
-    counts = -(-np.diff(bounds) // _STRETCH)
-    starts = np.repeat(bounds[:-1], counts) + _STRETCH * ranges(np.zeros_like(counts), counts)
-    lengths = np.diff(starts, append=len(codes))
+    starts, lengths = _open_stretches(codes, bounds)
     # Stretches of like length are decoded together, so that a block takes few steps.
-    suspects = np.flatnonzero(np.logical_or.reduceat(_may_have_choice(codes, starts), starts))
-    suspects = suspects[np.argsort(lengths[suspects], kind="stable")]
-    block_starts = np.flatnonzero(changes(lengths[suspects].cumsum() // _CHARS_AT_ONCE))
+    by_length = np.argsort(lengths, kind="stable")
+    block_starts = np.flatnonzero(changes(lengths[by_length].cumsum() // _CHARS_AT_ONCE))
     restored = codes.astype(np.int32)
-    for block in np.split(suspects, block_starts)[1:]:
+    for block in np.split(by_length, block_starts)[1:]:
         places = ranges(starts[block], lengths[block])
         restored[places] = _decode_block(model, restored[places], lengths[block])
 
@@ -128,12 +125,32 @@ def _decode(model: CharacterModel, units: pa.Array) -> pa.Array:
     return pa.array([text[start:end] for start, end in zip(cuts, cuts[1:])], pa.large_string())
 
 
+def _open_stretches(codes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and lengths of the stretches to decode, which do not depend on each other.
+
+    After ``HISTORY`` characters with no choice, all paths are in the same state. A unit is cut only
+    at such characters, and the stretches on both sides hold them, so the later one gets that state
+    too. A unit without any, such as a spaced-out sentence, is one stretch however long it is.
+    """
+    sizes = np.diff(bounds)
+    has_letter = np.logical_or.reduceat(symbols_of(codes) != BOUNDARY, bounds[:-1])
+    choices = bounds_of(_may_have_choice(codes, bounds[:-1]) & np.repeat(has_letter, sizes))
+    places = ranges(bounds[:-1] + _STRETCH, np.maximum(sizes - _STRETCH - HISTORY, 0))
+    settled = places[choices[places + HISTORY] == choices[places]]
+    cuts = settled[changes(settled // _STRETCH)]
+    starts = np.sort(np.append(bounds[:-1], cuts))
+    ends = np.sort(np.append(bounds[1:], cuts + HISTORY))
+    is_open = choices[ends] > choices[starts]
+    return starts[is_open], (ends - starts)[is_open]
+
+
 def _may_have_choice(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """A quick test that holds for every character with several arcs, and for few others."""
-    later_letter = symbols_of(codes) != BOUNDARY
+    is_lookalike = np.isin(codes, [*map(ord, LOOKALIKES)], kind="table")
+    later_letter = is_lookalike | (symbols_of(codes) != BOUNDARY)
     later_letter[starts] = False
     return (
-        np.isin(codes, [*map(ord, LOOKALIKES)], kind="table")
+        is_lookalike
         | np.isin(codes, [*map(ord, SEPARATORS + MASK)], kind="table") & np.roll(later_letter, -1)
         | later_letter & (codes == np.roll(codes, 1))
     )
@@ -144,8 +161,7 @@ def _decode_block(model: CharacterModel, codes: np.ndarray, lengths: np.ndarray)
     starts, outputs = bounds_of(lengths)[:-1], codes.copy()
     lattice = _lattice(codes, starts)
     has_choice = lattice.bounds[starts + lengths] - lattice.bounds[starts] > lengths
-    open_ones = has_choice & np.logical_or.reduceat(symbols_of(codes) != BOUNDARY, starts)
-    _viterbi(model, lattice, starts[open_ones], lengths[open_ones], outputs)
+    _viterbi(model, lattice, starts[has_choice], lengths[has_choice], outputs)
     return outputs
 
 
@@ -215,7 +231,8 @@ def _viterbi(
         order = np.lexsort((cost, history, stretch))
         best = order[changes(stretch[order]) | changes(history[order])]
         stretch, history, cost = stretch[best], history[best], cost[best]
-        trail.append((starts[stretch] + step, output[best], parent[best], ends[best]))
+        survivors = starts[stretch] + step, output[best], parent[best], ends[best]
+        trail.append(np.array(survivors, np.int32))
 
     on_path = np.empty(0, np.int64)
     for at, output, parent, ends in reversed(trail):

@@ -86,6 +86,21 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert cheapest[restored] == pytest.approx(min(cheapest.values()))
 
 
+def test_an_insult_is_restored_at_any_place_in_a_long_spaced_out_sentence(model):
+    texts = [f"{'a ' * letters}d a y, i d i o t, d a y" for letters in range(38, 100)]
+    assert [text for text in restore(model, *texts) if "idiot," not in text] == []
+
+
+def test_cutting_long_units_changes_nothing(model, monkeypatch):
+    random = Random(3)
+    pieces = ["1d10t", "good", "loser", "s.t.u.p.1.d", "fooool", "st*pid", ",", "-", "2024" * 30]
+    texts = ["".join(random.choices(pieces, k=60)) for _ in range(30)]
+    texts += [" ".join(prose(random, 80).replace(" ", "")) for _ in range(10)]
+    in_stretches = restore(model, *texts)
+    monkeypatch.setattr(deobfuscation, "_STRETCH", max(map(len, texts)))
+    assert in_stretches == restore(model, *texts)
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     random = Random(2)
     insults = ["idiot", "1d10t", "l o s e r", "fooool"]
