@@ -16,7 +16,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret")
 
 # No span of any kind can lie in a text in which this finds nothing.
-TRIGGER = r"[0-9@=:]|[A-Z]{16}|[\[({] ?[Aa][Tt] ?[\])}]| [Dd][Oo][Tt] "
+TRIGGER = r"[0-9@=:]|[A-Z]{16}|(?i:[\[({] ?(?:at|dot) ?[\])}]| dot | at [^ .]+\.[^ \n.])"
 
 _MAILBOX = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")

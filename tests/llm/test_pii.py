@@ -7,8 +7,9 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from rollbook.llm import queries
@@ -25,6 +26,8 @@ from tests.llm.corpus import (
 from tests.support import data_folder, rows
 
 PIECES = [*"a_@.-+ (é10", "255", "256", "1.2.3", "x.y", "4111111111111111", "+1 ", "555 0100"]
+LOOSE_PIECES = ["ana", "ção", "ana at ção", " AT ", "(at)", ".com", " dot ", " [dot] ", "{ DOT }"]
+LOOSE_PIECES += [*" \n-=:", "ABCDEFGH"]
 
 
 def plain_spans(text):
@@ -64,6 +67,22 @@ def model(documents):
 def test_base_spans_equal_their_plain_patterns(text):
     assert list(base_spans(text)) == plain_spans(text)
     assert re.search(TRIGGER, text) or not plain_spans(text)
+    assert re.search(TRIGGER, text) or not candidate_spans(text)
+
+
+@settings(max_examples=2000, deadline=None)
+@given(text=st.lists(st.sampled_from(LOOSE_PIECES), max_size=8).map("".join))
+@example(text="ana at example [dot] com")
+@example(text="ana at example(dot)com")
+@example(text="ana at example.com")
+def test_every_text_with_a_candidate_has_a_trigger(text):
+    assert pc.match_substring_regex(text, TRIGGER).as_py() or not candidate_spans(text)
+
+
+def test_spelt_out_addresses_are_redacted_without_another_trigger(spark, model):
+    texts = ["write to ana at example [dot] com", "write to ana at example(dot)com"]
+    found = redact_pii(corpus(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.text for row in found] == ["write to [EMAIL]"] * 2
 
 
 @pytest.mark.parametrize("unit", ["a", "7", "a@", "1.", "+1", "A", "= ", "0:", "a-"])
