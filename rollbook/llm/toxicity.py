@@ -27,13 +27,16 @@ from rollbook.llm.deobfuscation import Restorer, deobfuscate
 from rollbook.llm.frames import text_of
 from rollbook.llm.token_groups import shingle_sets
 from rollbook.llm.workers import Columns, batch_function, map_batches
+from rollbook.operators.joins import with_group_figures
 from rollbook.operators.sampling import bounded_sample
-from rollbook.runtime import store, workspace
+from rollbook.runtime import shuffle_tasks, store, workspace
 
 THRESHOLD = 0.3
 
 _STEM_LENGTHS = range(4, 9)
 _MARKS, _MARK_WORDS = 4, 5
+# Two examples are near copies if they share at least this part of all their shingles.
+_NEAR_COPY = 0.5
 # A cue is considered if it has this many uses in toxic texts, and those are this share of all.
 _MIN_SUPPORT, _MIN_PRECISION = 2, 0.5
 # A cue stays only if it explains more toxic texts than this; the prior also adds harmless ones.
@@ -143,23 +146,42 @@ def _find_cues(
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
-    """The examples that come first, within their label, for each of their few lowest shingles.
+    """The examples but those that an exact comparison shows to be near copies of an earlier one.
 
     A family of toxic near copies would otherwise make all of its rare words look toxic.
     """
 
+    def jaccard(texts: pa.Array, others: pa.Array) -> list[float]:
+        sets = list(zip(shingle_sets(texts, _MARK_WORDS), shingle_sets(others, _MARK_WORDS)))
+        shared = (len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets)
+        return [both / max(len(a) + len(b) - both, 1) for (a, b), both in zip(sets, shared)]
+
+    spark = examples.sparkSession
+    # A large family is dealt into pieces, and each piece meets its own copy of the first text.
+    piece = F.pmod("lot", F.lit(shuffle_tasks(spark)))
+    pairs = store(_possible_copies(examples).withColumn("piece", piece), "possible-copies")
+    firsts = examples.selectExpr("lot AS first", "restored AS original").join(
+        F.broadcast(pairs.select("first", "piece").distinct()), "first"
+    )
+    compared = examples.join(F.broadcast(pairs), "lot").join(
+        firsts.hint("merge"), ["first", "piece"]
+    )
+    similarity = batch_function(spark, jaccard, "double")("restored", "original")
+    copies = store(compared.where(similarity >= _NEAR_COPY).select("lot"), "near-copies")
+    return examples.join(F.broadcast(copies), "lot", "left_anti")
+
+
+def _possible_copies(examples: DataFrame) -> DataFrame:
+    """Each ``lot`` with the ``first`` of its label to share each of its few lowest shingles."""
+
     def lowest_shingles(texts: pa.Array) -> list[np.ndarray]:
         return [tokens[:_MARKS] for tokens in shingle_sets(texts, _MARK_WORDS)]
 
     marks = batch_function(examples.sparkSession, lowest_shingles, "array<long>")("restored")
-    marked = store(examples.select("toxic", "lot", marks.alias("marks")), "marks")
-    firsts = (
-        marked.select("toxic", F.struct("lot", "marks").alias("example"), F.explode("marks"))
-        .groupBy("toxic", "col")
-        .agg(F.min("example").alias("example"))
-    )
-    winners = firsts.groupBy("example").count().where("count = size(example.marks)")
-    return examples.join(F.broadcast(winners.select("example.lot")), "lot")
+    marked = examples.select("toxic", "lot", F.explode(marks).alias("mark"))
+    first = F.min("lot").alias("first")
+    paired = with_group_figures(store(marked, "marks"), ["toxic", "mark"], "lot", first)
+    return paired.where("first < lot").select("lot", "first").distinct()
 
 
 def _promising_cues(examples: DataFrame, max_cues: int) -> pa.Array:

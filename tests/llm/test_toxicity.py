@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rollbook.llm import deobfuscation, queries
+from rollbook.llm import deobfuscation, queries, toxicity
 from rollbook.llm.character_model import BOUNDARY, symbols_of
 from rollbook.llm.deobfuscation import Restorer, deobfuscate
 from rollbook.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity
@@ -117,6 +117,17 @@ def test_disguised_insults_are_caught_anywhere_in_a_text(spark, model):
     assert_clashing_columns_survive(kept)
 
 
+def test_near_copies_count_once_but_a_shared_passage_drops_no_example(spark):
+    random = Random(4)
+    passage, original = prose(random, 30), prose(random, 200)
+    unrelated = [(True, f"{prose(random, 60)}\n{passage}") for _ in range(40)]
+    family = [(True, f"{original} {ending}") for ending in INSULTS]
+    labelled = [*unrelated, (False, original), *family]
+    records = [(lot, *example) for lot, example in enumerate(labelled)]
+    examples = literal_frame(spark, records, "lot long, toxic boolean, restored string")
+    assert sorted(rows(toxicity._without_near_copies(examples))) == records[:42]
+
+
 def test_nothing_to_learn_from(spark):
     model = ToxicityModel.fit(corpus(spark, []), literal_frame(spark, [], LABELS))
     documents = corpus(spark, [None, "Idiot"])
