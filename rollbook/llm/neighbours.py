@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by largest inner product, over balanced posting lists.
+"""Nearest neighbours by largest inner product, over balanced posting lists.
 
 After Chen et al., "SPANN" (2021). Centroids of about equally large clusters are fitted on a bounded
 sample and kept in memory as a graph. Every vector is posted to its nearest list, and a vector near
@@ -6,6 +6,10 @@ a boundary to several. A query walks the graph to its nearest centroids, drops t
 much farther than the very nearest, and is scored exactly against the lists that remain. How far to
 search is not guessed: it is set by measuring recall against brute force on some of the queries.
 
+That recall is a mean, under which an unusual query can miss all of its neighbours. So an exact
+check follows: each query also visits the lists whose extent allows a score as high as its last hit.
+Clustered vectors leave few such lists; for vectors without any structure it is nearly all of them.
+
 One added coordinate gives all vectors the same length, so that the largest inner product is the
 smallest distance. A list that is long all the same, as for many copies of one vector, is scanned
 in blocks, and so is a crowd of queries; nothing is cut off.
@@ -29,7 +33,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollbook.llm.arrays import as_lists, bounds_of
+from rollbook.llm.arrays import as_lists, bounds_of, flat_list, owners
 from rollbook.llm.centroids import CentroidGraph
 from rollbook.llm.vector_scan import HITS, Block, best_hits, ranked, scan
 from rollbook.llm.workers import Columns, map_batches, map_partitions
@@ -42,6 +46,10 @@ _SAMPLE_PER_LIST = 8
 _FIRST_WIDTH = 8
 # Keeps a distance ratio finite for a query that lies on a centroid.
 _LEAST_DISTANCE = 1e-4
+# The check visits lists a shelf at a time, so that a query is not copied once for every list.
+_LISTS_PER_SHELF = 8
+_BOUNDS_AT_ONCE = 2**20
+_ROUNDING = 1e-9
 
 
 class Reach(NamedTuple):
@@ -55,10 +63,28 @@ class Reach(NamedTuple):
     recall: float = math.nan
 
 
+class Extents(NamedTuple):
+    """Per list: a ball around the vectors that are at home in it, and their greatest length."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    lengths: np.ndarray
+
+    def may_reach(self, queries: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """For each query and list, whether a vector there can give at least the query's score."""
+        norms = np.linalg.norm(queries, axis=1, keepdims=True)
+        longest = norms * self.lengths
+        highest = np.minimum(queries @ self.centres.T + norms * self.radii, longest)
+        return (self.lengths > 0) & (highest + _ROUNDING * longest >= scores[:, None])
+
+
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, count: int, recall: float = 0.96
 ) -> DataFrame:
-    """Each query's ``count`` best vectors found: ``query_id``, ``rank``, ``vec_id``, ``score``."""
+    """Each query's ``count`` best vectors: ``query_id``, ``rank``, ``vec_id``, ``score``.
+
+    ``recall`` is the share that the graph search should find before the check adds the rest.
+    """
     index = PostingIndex.build(vectors)
     if index is None:
         return literal_frame(vectors.sparkSession, [], _RESULT)
@@ -67,9 +93,13 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class PostingIndex:
-    """The centroid graph, and all vectors with the ``lists`` that each is posted to."""
+    """The centroid graph, and all vectors with the ``lists`` that each is posted to.
+
+    The nearest of those is its ``home``, and ``extents`` covers every vector there.
+    """
 
     graph: Broadcast
+    extents: Broadcast
     postings: DataFrame
     dimension: int
 
@@ -106,11 +136,21 @@ class PostingIndex:
         graph = vectors.sparkSession.sparkContext.broadcast(fitted)
 
         def post(batch: pa.RecordBatch) -> Iterator[Columns]:
-            points = _as_points(Block.of(*batch.columns).matrix, longest)
-            joined = graph.value.closure(points, replicas, slack)
-            yield _with_lists(batch, joined, joined >= 0)
-
-        return cls(graph, store(map_batches(usable, post, _listed(usable)), "postings"), dimension)
+            matrix, centres = Block.of(*batch.columns).matrix, _centres(graph.value, longest)
+            joined = graph.value.closure(_as_points(matrix, longest), replicas, slack)
+            apart = np.column_stack([np.linalg.norm(matrix - centres[n], axis=1) for n in joined.T])
+            apart[joined < 0] = np.inf
+            yield {
+                **_with_lists(batch, joined, joined >= 0),
+                "home": joined[np.arange(len(joined)), apart.argmin(axis=1)],
+                "radius": apart.min(axis=1),
+                "length": np.linalg.norm(matrix, axis=1),
+            }
+
+        schema = f"{_listed(usable)}, home int, radius double, length double"
+        postings = store(map_batches(usable, post, schema), "postings")
+        extents = _extents(postings, _centres(fitted, longest))
+        return cls(graph, vectors.sparkSession.sparkContext.broadcast(extents), postings, dimension)
 
     def tune(self, queries: DataFrame, count: int, recall: float, trials: int = 256) -> Reach:
         """The shortest reach that finds this share of the true neighbours of ``trials`` queries."""
@@ -137,7 +177,7 @@ class PostingIndex:
     def search(
         self, queries: DataFrame, count: int, reach: Reach, block_size: int = 1024
     ) -> DataFrame:
-        """The best ``count`` vectors in the lists that each query opens."""
+        """Each query's best ``count`` vectors: those within reach, and any that beat them."""
         graph, fitting = self.graph, self._fitting(queries)
 
         def route(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -145,16 +185,16 @@ class PostingIndex:
             yield _with_lists(batch, lists, ratios <= reach.ratio)
 
         routed = store(map_batches(fitting, route, _listed(fitting)), "routed-queries")
-        found = store(self._scanned(routed, count, block_size), "neighbours")
+        hits = self._scanned(routed, self.postings, count, block_size)
+        found = store(ranked(hits, count), "neighbours")
 
-        # A query whose lists held too few vectors asks all lists instead.
-        wanted = min(count, self.postings.count() - 1)
-        served = found.where(F.col("rank") == max(wanted, 1)).select("query_id")
-        unserved = routed.join(served.toDF("vec_id"), "vec_id", "anti")
-        if unserved.isEmpty():
+        unsettled = store(self._unsettled(routed, found.where(F.col("rank") == count)), "unsettled")
+        if unsettled.isEmpty():
             return found
-        everywhere = unserved.withColumn("lists", F.sequence(F.lit(0), F.lit(self.lists - 1)))
-        return found.join(served, "query_id").union(self._scanned(everywhere, count, block_size))
+        shelf = (F.col("home") / _LISTS_PER_SHELF).cast("int")
+        shelved = self.postings.withColumn("lists", F.array(shelf))
+        known = found.select("query_id", F.array("vec_id"), F.array("score"))
+        return ranked(self._scanned(unsettled, shelved, count, block_size).union(known), count)
 
     @property
     def lists(self) -> int:
@@ -172,13 +212,35 @@ class PostingIndex:
             scanned = (hits for block in blocks for hits in scan(queries, block, count))
             return best_hits(scanned, count)
 
-        exact = ranked(map_partitions(self.postings.drop("lists"), brute_force, HITS), count)
+        vectors = self.postings.select("vec_id", "embedding")
+        exact = ranked(map_partitions(vectors, brute_force, HITS), count)
         posted = self.postings.join(F.broadcast(exact), "vec_id")
         return posted.select("query_id", "lists").collect()
 
-    def _scanned(self, routed: DataFrame, count: int, block_size: int) -> DataFrame:
-        """Score each block of a list's queries against each block of its vectors."""
-        sides = {"queries": routed, "vectors": self.postings}
+    def _unsettled(self, routed: DataFrame, last_hits: DataFrame) -> DataFrame:
+        """The queries, their ``lists`` now the shelves on which an unopened list may do better."""
+        extents, lists = self.extents, self.lists
+        step = max(_BOUNDS_AT_ONCE // lists, 1)
+
+        def check(batch: pa.RecordBatch) -> Iterator[Columns]:
+            for start in range(0, len(batch), step):
+                part = batch.slice(start, step)
+                queries = Block.of(part["vec_id"], part["embedding"]).matrix
+                wanted = extents.value.may_reach(queries, part["score"].to_numpy())
+                opened, bounds = flat_list(part["lists"])
+                wanted[owners(bounds), opened.to_numpy()] = False
+                shelves = np.logical_or.reduceat(wanted, range(0, lists, _LISTS_PER_SHELF), axis=1)
+                yield _with_lists(part, np.indices(shelves.shape)[1], shelves)
+
+        # A query that is still short of hits has no score to beat.
+        scores = last_hits.selectExpr("query_id AS vec_id", "score")
+        to_beat = routed.join(scores, "vec_id", "left").fillna(-math.inf, "score")
+        return map_batches(to_beat, check, _listed(routed)).where(F.size("lists") > 0)
+
+    @staticmethod
+    def _scanned(routed: DataFrame, postings: DataFrame, count: int, block_size: int) -> DataFrame:
+        """The hits of each block of a list's queries in each block of its vectors."""
+        sides = {"queries": routed, "vectors": postings}
         entries = {name: sides[name].withColumn("list", F.explode("lists")) for name in sides}
         query_blocks, vector_blocks = (
             side.groupBy("list").agg(F.ceil(F.count("*") / block_size).alias(f"{name}_blocks"))
@@ -205,7 +267,7 @@ class PostingIndex:
             return best_hits((hits for pair in pairs for hits in scan(*pair, count)), count)
 
         cells = blocks("queries", "vectors").join(blocks("vectors", "queries"), cell)
-        return ranked(map_partitions(cells, scan_cells, HITS), count)
+        return map_partitions(cells, scan_cells, HITS)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -235,6 +297,18 @@ def _as_points(matrix: np.ndarray, longest: float) -> np.ndarray:
     return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
 
 
+def _centres(graph: CentroidGraph, longest: float) -> np.ndarray:
+    """The centroids in the space of the original vectors."""
+    return graph.centroids[:, :-1].astype(float) * longest
+
+
+def _extents(postings: DataFrame, centres: np.ndarray) -> Extents:
+    radii, lengths = np.zeros((2, len(centres)))
+    for home, radius, length in postings.groupBy("home").max("radius", "length").collect():
+        radii[home], lengths[home] = radius * (1 + _ROUNDING), length
+    return Extents(centres, radii, lengths)
+
+
 def _probe(graph: CentroidGraph, queries: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each query's nearest lists, with their squared distances as multiples of the nearest's."""
     directions = queries / np.linalg.norm(queries, axis=1, keepdims=True)

@@ -68,6 +68,19 @@ def test_few_lists_give_high_recall_on_vectors_of_any_length(spark, clustered):
     assert recall(by_query(index.search(asking, 10, reach, block_size=16)), vectors, 10) >= 0.9
 
 
+@pytest.mark.parametrize("longest", [1.0, 1e7])
+def test_queries_far_from_every_cluster_miss_no_neighbour(spark, longest):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(20, 16))[random.integers(20, size=3000)]
+    points += random.normal(size=points.shape) / 10
+    points[::1000] = random.normal(size=(3, 16))
+    points[7] *= longest
+    vectors = dict(enumerate(points.tolist()))
+    table = literal_frame(spark, vectors.items(), SCHEMA)
+    found = by_query(nearest_neighbours(table, table.where("vec_id % 50 = 0"), 20))
+    assert found == {at: brute_force(vectors, at, 20) for at in range(0, 3000, 50)}
+
+
 def test_ties_odd_rows_and_lists_that_are_too_short(spark, as_on_a_cluster):
     random = np.random.default_rng(1)
     vectors = dict(enumerate([[0.1, 0.7, 0.3]] * 40 + random.normal(size=(60, 3)).tolist()))
