@@ -1,6 +1,7 @@
 """CSV keeps every cell, checked against Python's own reader and writer."""
 
 import csv
+import gzip
 import random
 from datetime import date, datetime
 
@@ -148,6 +149,16 @@ def test_other_tools_read_what_was_written_and_a_rewrite_replaces_it(spark, tmp_
     assert_same_rows(read_csv(spark, path), RECORDS)
 
 
+def test_gzip_parts_hold_the_same_bytes_in_less_space(spark, tmp_path):
+    frame = literal_frame(spark, RECORDS, "a string, b string, c string").coalesce(1)
+    write_csv(frame, tmp_path, "plain")
+    path = write_csv(frame, tmp_path, "packed", gzip=True)
+    [plain], [packed] = tmp_path.glob("plain.csv/*.csv"), tmp_path.glob("packed.csv/*.csv.gz")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert packed.stat().st_size < plain.stat().st_size / 3
+    assert in_file_order(read_numbered_csv(spark, path, "position")) == RECORDS
+
+
 def test_typed_cells_are_written_plainly(spark, tmp_path):
     records = [(2023, 7.5, date(2023, 3, 5), datetime(2023, 3, 5, 9, 7)), (None,) * 4]
     frame = literal_frame(spark, records, "a bigint, b double, c date, d timestamp_ntz")
