@@ -41,6 +41,7 @@ def curate_dataset(
     csv_copies: bool = True,
     strict: bool = False,
     by_student: bool = False,
+    gzip_copies: bool = False,
 ) -> DataFrame:
     """Clean, write and validate the nine raw tables; returns each written table's shape.
 
@@ -52,6 +53,7 @@ def curate_dataset(
     Each table is de-duplicated and parsed once; its copy and its validation read what was written.
     ``by_student`` spends one more shuffle to store each student's rows together. That pays off on
     large data, where every later report then shuffles one row per student instead of per record.
+    ``gzip_copies`` compresses the part files of the CSV copies.
     """
     school = open_school(spark, source).require(*TABLES)
     output = school.output_folder(output_folder, "curated")
@@ -67,7 +69,7 @@ def curate_dataset(
 
     def copy_and_measure(table: Table) -> _Shape:
         if csv_copies:
-            write_csv(written[table], output, table.name)
+            write_csv(written[table], output, table.name, gzip_copies)
         return _Shape.of(written[table], table)
 
     corrections, failures, shapes = side_by_side(

@@ -91,12 +91,21 @@ def ingest_raw_dataset(
 
 
 def curate_landed(
-    spark: SparkSession, landing_folder: files.Path, cleaned_folder: files.Path, **curation: bool
+    spark: SparkSession,
+    landing_folder: files.Path,
+    cleaned_folder: files.Path,
+    gzip_copies: bool = True,
+    **curation: bool,
 ) -> DataFrame:
-    """Curate a landed delivery, and add its ``source`` to the report, so that a sample says so."""
+    """Curate a landed delivery, and add its ``source`` to the report, so that a sample says so.
+
+    The records exist as text twice already, so the CSV copies are compressed by default.
+    """
     source = spark.read.parquet(table_path(landing_folder, SOURCE_TABLE))
     write_table(source, files.join(cleaned_folder, REPORT_FOLDER), SOURCE_TABLE)
-    return curate_dataset(spark, landing_folder, cleaned_folder, **curation)
+    return curate_dataset(
+        spark, landing_folder, cleaned_folder, gzip_copies=gzip_copies, **curation
+    )
 
 
 def check_delivery(
