@@ -183,6 +183,13 @@ def test_forests_find_on_unseen_rows_what_a_line_cannot(people):
     assert aucs[1] == pytest.approx(aucs[0], abs=0.03)
 
 
+def test_scoring_tasks_follow_the_number_of_rows_and_not_their_layout(people, model):
+    scattered = people.repartition(12)
+    for forest, tasks in ((Forest(), 1), (Forest(rows_per_scoring_task=400), 4)):
+        to_score = forest.rows_to_score(model.preparation, scattered)
+        assert (to_score.rdd.getNumPartitions(), to_score.count()) == (tasks, 1500)
+
+
 def test_the_draw_of_training_rows_keeps_the_balance_and_ignores_partitioning(people, model):
     forest, preparation = Forest(max_training_rows=300), model.preparation
     drawn = sorted(rows(forest.drawn_rows(preparation).select("id", "y")))
