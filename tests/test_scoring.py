@@ -190,6 +190,12 @@ def test_scoring_tasks_follow_the_number_of_rows_and_not_their_layout(people, mo
         assert (to_score.rdd.getNumPartitions(), to_score.count()) == (tasks, 1500)
 
 
+def test_each_grove_leaves_its_votes_as_a_compact_table(people, model):
+    scores = Forest(trees=2).scores(model.preparation, people)
+    assert physical_plan(scores).count("FileScan parquet") == 2
+    assert scores.count() == 1500
+
+
 def test_the_draw_of_training_rows_keeps_the_balance_and_ignores_partitioning(people, model):
     forest, preparation = Forest(max_training_rows=300), model.preparation
     drawn = sorted(rows(forest.drawn_rows(preparation).select("id", "y")))
