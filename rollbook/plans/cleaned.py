@@ -14,44 +14,44 @@ from rollbook.school.dataset import Source, open_school
 
 def clean_teachers(spark: SparkSession, source: Source) -> DataFrame:
     """The teacher register, with tidy names, emails and subject lists."""
-    return open_school(spark, source).cleaned(tables.TEACHERS)
+    return open_school(spark, source).cleaned_whole(tables.TEACHERS)
 
 
 def clean_students(spark: SparkSession, source: Source) -> DataFrame:
     """The student register, with tidy names, national ids, contacts and towns."""
-    return open_school(spark, source).cleaned(tables.STUDENTS)
+    return open_school(spark, source).cleaned_whole(tables.STUDENTS)
 
 
 def clean_offerings(spark: SparkSession, source: Source) -> DataFrame:
     """Course offerings, without the teacher name that the register already holds."""
-    return open_school(spark, source).cleaned(tables.OFFERINGS)
+    return open_school(spark, source).cleaned_whole(tables.OFFERINGS)
 
 
 def clean_enrolments(spark: SparkSession, source: Source) -> DataFrame:
     """Enrolments, with impossible diagnostic scores blanked out."""
-    return open_school(spark, source).cleaned(tables.ENROLMENTS)
+    return open_school(spark, source).cleaned_whole(tables.ENROLMENTS)
 
 
 def clean_admissions(spark: SparkSession, source: Source) -> DataFrame:
     """University admissions, without those that staff marked as entered twice."""
-    return open_school(spark, source).cleaned(tables.ADMISSIONS)
+    return open_school(spark, source).cleaned_whole(tables.ADMISSIONS)
 
 
 def clean_mock_exams(spark: SparkSession, source: Source) -> DataFrame:
     """Mock exams, without the teacher name that the register already holds."""
-    return open_school(spark, source).cleaned(tables.MOCK_EXAMS)
+    return open_school(spark, source).cleaned_whole(tables.MOCK_EXAMS)
 
 
 def clean_results(spark: SparkSession, source: Source) -> DataFrame:
     """Mock-exam results, with start times read and impossible scores blanked out."""
-    return open_school(spark, source).cleaned(tables.RESULTS)
+    return open_school(spark, source).cleaned_whole(tables.RESULTS)
 
 
 def clean_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Class meetings."""
-    return open_school(spark, source).cleaned(tables.CLASSES)
+    return open_school(spark, source).cleaned_whole(tables.CLASSES)
 
 
 def clean_attendance(spark: SparkSession, source: Source) -> DataFrame:
     """Attendance records, the largest table."""
-    return open_school(spark, source).cleaned(tables.ATTENDANCE)
+    return open_school(spark, source).cleaned_whole(tables.ATTENDANCE)

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.functions.measures import Bands, distinct_estimate, round_half_even
-from rollbook.operators.dedup import drop_marked, earlier_arrivals, keep_first, key_repeats
+from rollbook.operators.dedup import (
+    drop_marked,
+    earlier_arrivals,
+    keep_first,
+    keep_first_in_place,
+    key_repeats,
+)
 from rollbook.operators.frames import literal_frame
 from rollbook.operators.joins import (
     flag_matches,
@@ -18,9 +24,11 @@ from rollbook.operators.joins import (
     with_group_figures,
 )
 from rollbook.operators.ordering import first_and_last, running_total, top_per_group, with_position
+from rollbook.plans.cleaned import clean_attendance
 from rollbook.runtime import materialize
+from rollbook.school.tables import ATTENDANCE
 from rollbook.sources.parquet import clustered_by
-from tests.support import assert_same_rows, physical_plan, rows
+from tests.support import assert_same_rows, physical_plan, raw_school, rows, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -47,6 +55,20 @@ def test_keep_first_shrinks_a_hot_key_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in plan.partition("Exchange")[2]
 
 
+def test_keeping_rows_in_place_settles_hot_null_and_rare_repeats(spark):
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 50 = 1 THEN id + 1 WHEN id > 20 THEN id END"
+    frame = spark.range(9000, numPartitions=4).selectExpr("id", f"string({key}) AS key")
+    kept = keep_first_in_place(frame, ["key"], "id", keys_per_task=2000)
+    assert_same_rows(kept, keep_first(frame, ["key"], "id"))
+
+
+def test_cleaning_a_whole_table_shuffles_little_more_than_its_repeats(spark):
+    records = [{"presenca_id": str(n % 2000), "aula_id": str(n)} for n in range(2020)]
+    cleaned = clean_attendance(spark, raw_school(spark, {ATTENDANCE: records}))
+    assert sorted(int(row[1]) for row in rows(cleaned)) == list(range(2000))
+    assert shuffled_rows(cleaned) < 200
+
+
 def test_marker_is_dropped_in_any_spelling(spark):
     cells = ["Cadastro duplicado?", "CADASTRO  DUPLICADO", "", None, "duplicado"]
     frame = literal_frame(spark, zip(cells), "note string")
