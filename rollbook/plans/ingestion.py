@@ -67,8 +67,8 @@ def ingest_raw_dataset(
 ) -> DataFrame:
     """Land the nine delivered files under their table names; returns the records in each copy.
 
-    No cell changes. A copy consists of part files, which can be read in parallel, and carries the
-    position column so that the order of the delivered file is not lost. The returned rows are
+    No cell changes. A copy consists of gzip part files, which can be read in parallel, and carries
+    the position column so that the order of the delivered file is not lost. The returned rows are
     written beside the copies as ``source``. For ``split_files``, see :func:`read_csv`.
     """
     files.require_apart(spark, delivery_folder, landing_folder)
@@ -77,7 +77,8 @@ def ingest_raw_dataset(
     def land(table: Table) -> tuple:
         path = files.join(delivery_folder, delivered[table])
         records = read_numbered_csv(spark, path, POSITION, split_files)
-        copy = read_numbered_csv(spark, write_csv(records, landing_folder, table.name), POSITION)
+        landed = write_csv(records, landing_folder, table.name, gzip=True)
+        copy = read_numbered_csv(spark, landed, POSITION)
         return table.name, delivered[table], kind, copy.count(), len(copy.columns) - 1
 
     summary = literal_frame(

@@ -71,6 +71,12 @@ def test_landing_changes_no_cell_and_keeps_the_order(spark, odd_folder, refreshe
         assert in_order == records_in_file_order(odd_folder, table)
 
 
+def test_landed_files_are_compressed(refreshed):
+    for table in TABLES:
+        parts = (refreshed[0] / "landed" / f"{table.name}.csv").glob("part-*")
+        assert {part.suffix for part in parts} == {".gz"}
+
+
 def test_a_refresh_compresses_the_cleaned_copies(refreshed):
     for table in TABLES:
         parts = (refreshed[0] / "cleaned" / f"{table.name}.csv").glob("part-*")
