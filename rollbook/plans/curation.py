@@ -14,7 +14,7 @@ from rollbook.operators.frames import column, literal_frame
 from rollbook.plans.corrections import ROW_REMOVING_RULES, correction_counts
 from rollbook.plans.quality import top_validation_failures
 from rollbook.runtime import in_parallel, side_by_side
-from rollbook.school.cleaning import clean
+from rollbook.school.cleaning import clean_whole
 from rollbook.school.dataset import Source, open_school
 from rollbook.school.schema import Table
 from rollbook.school.tables import CLASSES, STUDENTS, TABLES
@@ -59,7 +59,7 @@ def curate_dataset(
     output = school.output_folder(output_folder, "curated")
 
     def write_cleaned(table: Table) -> DataFrame:
-        rows = clean(school.raw(table), table)
+        rows = clean_whole(school.raw(table), table)
         if by_student and any(field.parent is STUDENTS for field in table.fields):
             rows = clustered_by(rows, STUDENTS.key)
         return write_table(rows, output, table.name)
@@ -102,7 +102,7 @@ def export_cleaned_csv(
     """Write a cleaned table as CSV for other tools; returns the text that they will read."""
     school = open_school(spark, source)
     output = school.output_folder(output_folder, "export")
-    return read_csv(spark, write_csv(school.cleaned(table), output, table.name))
+    return read_csv(spark, write_csv(school.cleaned_whole(table), output, table.name))
 
 
 class _Shape(NamedTuple):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators.frames import literal_frame
-from rollbook.plans import ingestion
+from rollbook.plans import curation, ingestion
 from rollbook.plans.catalog import REPORTS
 from rollbook.plans.comparison import compare_deliveries
 from rollbook.plans.curation import ContractError, curate_dataset, export_cleaned_csv
@@ -22,8 +22,9 @@ from rollbook.plans.ingestion import (
 )
 from rollbook.school.dataset import MissingTablesError, SchoolData
 from rollbook.school.schema import POSITION
-from rollbook.school.tables import OFFERINGS, TABLES
+from rollbook.school.tables import ATTENDANCE, OFFERINGS, TABLES
 from rollbook.sources.csv import read_csv
+from rollbook.sources.parquet import write_table
 from tests.support import (
     SQL,
     assert_matches_sql,
@@ -32,6 +33,7 @@ from tests.support import (
     physical_plan,
     raw_school,
     rows,
+    shuffled_rows,
     sql_result,
 )
 
@@ -231,6 +233,21 @@ def test_a_strict_run_fails_only_after_writing_everything(spark, tmp_path):
     assert (offering.preco_lista, offering["sala.nova"]) == (-1, " 12 ")
 
 
+def test_curation_shuffles_few_records_and_writes_plain_copies(spark, tmp_path, monkeypatch):
+    frames = {}
+
+    def write_and_note(frame, folder, name):
+        frames[name] = frame
+        return write_table(frame, folder, name)
+
+    monkeypatch.setattr(curation, "write_table", write_and_note)
+    records = [{"presenca_id": str(n % 2000)} for n in range(2020)]
+    curate_dataset(spark, raw_school(spark, {ATTENDANCE: records}), tmp_path)
+    assert len(rows(frames[ATTENDANCE.name])) == 2000
+    assert shuffled_rows(frames[ATTENDANCE.name]) < 200
+    assert {part.suffix for part in tmp_path.glob("*.csv/part-*")} == {".csv"}
+
+
 def test_exporting_twice_leaves_each_record_once(spark, odd_folder, tmp_path):
     first = rows(export_cleaned_csv(spark, odd_folder, tmp_path))
     assert_same_rows(export_cleaned_csv(spark, odd_folder, tmp_path), first)
