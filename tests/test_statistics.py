@@ -10,7 +10,7 @@ from rollbook.operators.correlation import point_biserial, two_sided_p_value
 from rollbook.operators.frames import literal_frame
 from rollbook.operators.histogram import histogram
 from rollbook.operators.quantiles import box_summary, median_summary, numeric_summary
-from tests.support import assert_same_rows, physical_plan, rows
+from tests.support import assert_same_rows, physical_plan, rows, shuffled_rows
 
 _DRAWS = np.random.default_rng(3)
 SAMPLES = {
@@ -78,6 +78,15 @@ def test_auc_is_exact_between_any_cuts(spark, cuts):
     assert_same_rows(found, roc_auc(frame, ["team"], "x", "label"))
 
 
+def test_auc_between_cuts_does_not_shuffle_a_row_per_score(spark):
+    frame = spark.range(40_000, numPartitions=2).selectExpr(
+        "0 AS team", "double(id) AS x", "int(id % 2) AS label"
+    )
+    found = roc_auc_between(frame, ["team"], "x", "label", [10_000.0, 30_000.5])
+    assert_same_rows(found, [(0, 20_000, 20_000, 20_001 / 40_000)])
+    assert shuffled_rows(found) < 100
+
+
 def test_auc_equals_the_share_of_won_pairs(spark, as_on_a_cluster):
     draws = np.random.default_rng(4)
     records, expected = [("wide", None, 1), ("unscored", None, 0)], [("unscored", 0, 0, None)]
