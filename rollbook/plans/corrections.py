@@ -55,8 +55,11 @@ def _tally(school: SchoolData, table: Table) -> DataFrame:
             F.count_if(F.col("unmarked") > 0).alias("kept"),
         )
     else:
+        if flags == ["unmarked"]:
+            totals = school.raw_count(table).toDF("unmarked")
+        else:
+            totals = rows.agg(*(each.alias(name) for name, each in counts.items()))
         # Where the cleaned table exists already, its size saves the shuffle by key.
-        totals = rows.agg(*(each.alias(name) for name, each in counts.items()))
         totals = totals.withColumn("kept", school.cleaned_count(table).scalar())
     rules = totals.withColumn("repeated_key", F.expr("unmarked - kept")).drop("unmarked", "kept")
     return rules.unpivot([], rules.columns, "rule_name", "row_count")

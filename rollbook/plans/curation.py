@@ -24,6 +24,9 @@ from rollbook.sources.parquet import clustered_by, write_table
 
 REPORT_FOLDER = "report"
 
+# A cleaning plan holds large expressions, so building many at once takes a lot of memory.
+_CLEANED_AT_ONCE = 3
+
 _SUMMARY_SCHEMA = (
     "table_name string, raw_rows bigint, row_count bigint, column_count int, "
     "null_cells bigint, invalid_rows bigint, passed boolean"
@@ -59,24 +62,26 @@ def curate_dataset(
     output = school.output_folder(output_folder, "curated")
 
     def write_cleaned(table: Table) -> DataFrame:
-        rows = clean_whole(school.raw(table), table)
+        rows = clean_whole(school.raw(table), table, school.census(table))
         if by_student and any(field.parent is STUDENTS for field in table.fields):
             rows = clustered_by(rows, STUDENTS.key)
         return write_table(rows, output, table.name)
 
-    written = dict(zip(TABLES, in_parallel(spark, write_cleaned, TABLES), strict=True))
-    curated, report = school.using_cleaned(written), files.join(output, REPORT_FOLDER)
+    frames = in_parallel(spark, write_cleaned, TABLES, _CLEANED_AT_ONCE)
+    written = dict(zip(TABLES, frames, strict=True))
 
     def copy_and_measure(table: Table) -> _Shape:
         if csv_copies:
             write_csv(written[table], output, table.name, gzip_copies)
         return _Shape.of(written[table], table)
 
-    corrections, failures, shapes = side_by_side(
+    shapes = dict(zip(TABLES, in_parallel(spark, copy_and_measure, TABLES), strict=True))
+    sizes = {table: shape.row_count for table, shape in shapes.items()}
+    curated, report = school.using_cleaned(written, sizes), files.join(output, REPORT_FOLDER)
+    corrections, failures = side_by_side(
         spark,
         lambda: write_table(correction_counts(curated), report, "corrections"),
         lambda: write_table(top_validation_failures(spark, curated), report, "failures"),
-        lambda: dict(zip(TABLES, in_parallel(spark, copy_and_measure, TABLES), strict=True)),
     )
     summary = write_table(_summary(shapes, corrections), report, "shapes")
     if strict and (failed := sorted({row.table_name for row in failures.collect()})):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rollbook.operators.frames import literal_frame
@@ -9,7 +11,7 @@ from rollbook.plans.admissions import admission_rate_by_year
 from rollbook.plans.curation import REPORT_FOLDER, curate_dataset
 from rollbook.plans.exams import score_by_subject
 from rollbook.runtime import in_parallel
-from rollbook.school.dataset import MissingTablesError
+from rollbook.school.dataset import MissingTablesError, SchoolData, open_school
 from rollbook.school.schema import POSITION, Table
 from rollbook.school.tables import TABLES
 from rollbook.sources import files
@@ -46,9 +48,15 @@ def refresh_from_raw_files(
     )
     files.require_apart(spark, delivery_folder, cleaned)
     check_delivery(spark, delivery_folder)
+    copies = SchoolData(spark, landed)
+
+    def count(table: Table) -> int:
+        # Cleaning starts from this census, so one reading of the copy serves both stages.
+        return copies.census(table).row_count
+
     stages = {
-        "landed": lambda: ingest_raw_dataset(spark, delivery_folder, landed, split_files),
-        "cleaned": lambda: curate_landed(spark, landed, cleaned, **curation),
+        "landed": lambda: ingest_raw_dataset(spark, delivery_folder, landed, split_files, count),
+        "cleaned": lambda: curate_landed(spark, copies, cleaned, **curation),
         "published": lambda: publish_answers(spark, cleaned, published),
     }
     progress = Progress(spark, files.join(work_folder, "progress.json"), run_id)
@@ -64,12 +72,16 @@ def ingest_raw_dataset(
     delivery_folder: files.Path,
     landing_folder: files.Path,
     split_files: bool = False,
+    count_copy: Callable[[Table], int] | None = None,
 ) -> DataFrame:
     """Land the nine delivered files under their table names; returns the records in each copy.
 
     No cell changes. A copy consists of gzip part files, which can be read in parallel, and carries
     the position column so that the order of the delivered file is not lost. The returned rows are
     written beside the copies as ``source``. For ``split_files``, see :func:`read_csv`.
+
+    Each copy is read back to count its records. A caller that has to read the copies anyway can
+    give ``count_copy``, which is then asked for the number as soon as a table has landed.
     """
     files.require_apart(spark, delivery_folder, landing_folder)
     kind, delivered = check_delivery(spark, delivery_folder)
@@ -78,8 +90,11 @@ def ingest_raw_dataset(
         path = files.join(delivery_folder, delivered[table])
         records = read_numbered_csv(spark, path, POSITION, split_files)
         landed = write_csv(records, landing_folder, table.name, gzip=True)
-        copy = read_numbered_csv(spark, landed, POSITION)
-        return table.name, delivered[table], kind, copy.count(), len(copy.columns) - 1
+        if count_copy:
+            row_count = count_copy(table)
+        else:
+            row_count = read_numbered_csv(spark, landed, POSITION).count()
+        return table.name, delivered[table], kind, row_count, len(records.columns) - 1
 
     summary = literal_frame(
         spark,
@@ -93,20 +108,20 @@ def ingest_raw_dataset(
 
 def curate_landed(
     spark: SparkSession,
-    landing_folder: files.Path,
+    landing_folder: files.Path | SchoolData,
     cleaned_folder: files.Path,
     gzip_copies: bool = True,
     **curation: bool,
 ) -> DataFrame:
     """Curate a landed delivery, and add its ``source`` to the report, so that a sample says so.
 
-    The records exist as text twice already, so the CSV copies are compressed by default.
+    The records exist as text twice already, so the CSV copies are compressed by default. The
+    landing folder may be given as an open dataset, whose censuses are then used again.
     """
-    source = spark.read.parquet(table_path(landing_folder, SOURCE_TABLE))
+    landed = open_school(spark, landing_folder)
+    source = spark.read.parquet(table_path(landed.folder, SOURCE_TABLE))
     write_table(source, files.join(cleaned_folder, REPORT_FOLDER), SOURCE_TABLE)
-    return curate_dataset(
-        spark, landing_folder, cleaned_folder, gzip_copies=gzip_copies, **curation
-    )
+    return curate_dataset(spark, landed, cleaned_folder, gzip_copies=gzip_copies, **curation)
 
 
 def check_delivery(

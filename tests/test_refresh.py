@@ -22,7 +22,7 @@ from rollbook.plans.ingestion import (
 )
 from rollbook.school.dataset import MissingTablesError, SchoolData
 from rollbook.school.schema import POSITION
-from rollbook.school.tables import ATTENDANCE, OFFERINGS, TABLES
+from rollbook.school.tables import ADMISSIONS, ATTENDANCE, OFFERINGS, TABLES
 from rollbook.sources.csv import read_csv
 from rollbook.sources.parquet import write_table
 from tests.support import (
@@ -32,6 +32,7 @@ from tests.support import (
     data_folder,
     physical_plan,
     raw_school,
+    records_read,
     rows,
     shuffled_rows,
     sql_result,
@@ -205,6 +206,53 @@ def test_only_the_same_run_skips_finished_stages(spark, odd_folder, tmp_path, mo
     assert started[4:] == ["land", "curate", "publish"] * 4
 
 
+def deliver_records(spark, records, folder):
+    for name, frame in raw_school(spark, records).items():
+        pq.write_table(frame.toArrow(), folder / f"{name}.parquet")
+    return deliver(folder, folder / "in")
+
+
+def test_a_refresh_reads_no_table_only_to_count_it(spark, tmp_path):
+    records = [{"presenca_id": str(n % 2000)} for n in range(2020)]
+    delivery = deliver_records(spark, {ATTENDANCE: records}, tmp_path)
+    read = records_read(spark, lambda: refresh_from_raw_files(spark, delivery, tmp_path / "work"))
+    # Landing, the census, unique and repeated rows, the CSV copy, the shape and the validation.
+    assert round(read / len(records)) == 7
+
+
+def test_odd_keys_count_alike_when_cleaning_resumes_after_landing(spark, tmp_path, monkeypatch):
+    def die(*_, **__):
+        raise OSError("machine lost")
+
+    marked = {"chamada": "Cadastro duplicado?"}
+    records = {
+        ATTENDANCE: [{"presenca_id": key} for key in (None, "", " ", "a", "a", "A")],
+        ADMISSIONS: [{"aprovacao_id": "x", **marked}, {"aprovacao_id": "x"}, marked],
+    }
+    delivery, work = deliver_records(spark, records, tmp_path), tmp_path / "work"
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(ingestion, "curate_landed", die)
+        refresh_from_raw_files(spark, delivery, work, run_id="stopped")
+
+    for run_id in ("stopped", "whole"):
+        counts = refresh_from_raw_files(spark, delivery, work, run_id=run_id)
+        assert_same_rows(
+            counts.where("row_count > 0 AND stage != 'published'"),
+            [
+                ("landed", ADMISSIONS.name, 3),
+                ("landed", ATTENDANCE.name, 6),
+                ("cleaned", ADMISSIONS.name, 1),
+                ("cleaned", ATTENDANCE.name, 4),
+            ],
+        )
+        corrections = spark.read.parquet(f"{work}/cleaned/report/corrections.parquet")
+        assert corrections.count() == 16
+        assert_same_rows(
+            corrections.where("row_count != 0"),
+            [(ADMISSIONS.name, "marked_duplicate", 2), (ATTENDANCE.name, "repeated_key", 2)],
+        )
+
+
 def test_nothing_is_published_from_an_unfinished_base(spark, tmp_path):
     for table in TABLES:
         (tmp_path / f"{table.name}.parquet").mkdir()
