curate_dataset: check unique keys in tasks of a fixed size

Symptom: Validating a large written table spilled to disk, before and after its shuffle.
Evidence: The uniqueness check kept a wide hash entry for every row in each scanning task, though nothing could be merged there. On 0.10 GB those tasks peaked at 235 MB and validation shuffled 107 MB.
Fix: A row now reports just its bare key, and the keys go uncounted to a number of tasks that follows the table's row count. Every key is still compared exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1505 -> 1368 s, shuffle 2.11 -> 1.58 GB, spill 0.23 -> 0.00 GB, read 7.79 -> 7.78 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 738 -> 338 MB; at 6 GB of input CPU 6900 -> 5890 s, shuffle 13.92 -> 11.37 GB, spill 14.59 -> 0.00 GB, read 47.51 -> 47.48 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 1980 -> 805 MB; with hot keys, at 1 GB of input CPU 1604 -> 1389 s, shuffle 2.11 -> 1.58 GB, spill 0.23 -> 0.00 GB, read 7.85 -> 7.85 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 738 -> 338 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,8 @@ VIOLATION_SCHEMA = (
     "column_name string, rule_name string, bad_text string, bad_number double, row_count bigint"
 )
 
+_KEYS_PER_TASK = 2**18
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -74,16 +77,19 @@ class _Check(NamedTuple):
     broken: Column
 
 
-def violations(frame: DataFrame, contract: Contract) -> DataFrame:
+def violations(frame: DataFrame, contract: Contract, size: int | None = None) -> DataFrame:
     """Every distinct way in which the frame breaks the contract, with the rows affected.
 
     Besides the value rules, ``rule_name`` is ``unique`` for a repeated key, ``present`` for a
     missing column and ``type`` for a column of another type. The last two have no ``row_count``,
     and such a column's values go unchecked. Columns outside the contract pass.
+
+    For a stored table that has been de-duplicated, give its number of rows as ``size``. Its keys
+    are then compared in tasks of a fixed size, however large the table and its files are.
     """
     keys = [each.name for each in _usable(frame, contract) if each.unique]
     checks = _value_checks(frame, contract)
-    found = [_failing_values(frame, keys, checks)] if keys or checks else []
+    found = [_failing_values(frame, keys, checks, size)] if keys or checks else []
     if (problems := schema_problems(frame, contract)) or not found:
         rows = [(*problem, None, None) for problem in problems]
         found.append(literal_frame(frame.sparkSession, rows, VIOLATION_SCHEMA))
@@ -138,7 +144,9 @@ def _any_broken(checks: Sequence[_Check]) -> Column:
     return reduce(or_, (check.broken for check in checks), F.lit(False)).eqNullSafe(True)
 
 
-def _failing_values(frame: DataFrame, keys: Sequence[str], checks: Sequence[_Check]) -> DataFrame:
+def _failing_values(
+    frame: DataFrame, keys: Sequence[str], checks: Sequence[_Check], size: int | None
+) -> DataFrame:
     """All rules in one pass. Each row reports its keys and its failures, and these are counted.
 
     They are counted by the first key before that is dropped, which needs no shuffle where the rows
@@ -159,20 +167,33 @@ def _failing_values(frame: DataFrame, keys: Sequence[str], checks: Sequence[_Che
         F.inline(reports.otherwise(findings(sightings)) if keys else reports),
     )
     finding = reported.columns[1:]
-    seen_once = (F.col("rule_name") == "unique") & (F.col("row_count") == 1)
-    return (
-        reported.where(F.isnotnull("rule_name"))
-        .groupBy("_key", *finding)
+    is_sighting, once = F.col("rule_name") == "unique", F.col("row_count") == 1
+    # Every row reports its first key, so that entry is counted as the bare key, with no details.
+    details = F.when(~(is_sighting & F.col("column_name").isin(keys[:1])), F.struct(*finding))
+    entries = reported.where(F.isnotnull("rule_name")).select("_key", details.alias("_details"))
+    if keys and size and size > _KEYS_PER_TASK:
+        # Counting unique keys before the shuffle would only fill the scanning tasks' memory.
+        entries = entries.repartition(math.ceil(size / _KEYS_PER_TASK), "_key")
+    counted = (
+        entries.groupBy("_key", "_details")
         .agg(F.count("*").alias("row_count"))
-        .where(~(seen_once & F.col("column_name").isin(keys[:1])))
+        .where(~(F.isnull("_details") & once))
+    )
+    if keys:
+        repeated_key = F.struct(*_finding(frame, keys[0], "unique", held_in="_key"))
+        counted = counted.withColumn("_details", F.coalesce("_details", repeated_key))
+    return (
+        counted.select("_details.*", "row_count")
         .groupBy(*finding)
         .agg(F.sum("row_count").alias("row_count"))
-        .where(~seen_once)
+        .where(~(is_sighting & once))
     )
 
 
-def _finding(frame: DataFrame, name: str, rule_name: str) -> list[Column]:
-    value, nothing = column(name), F.lit(None)
+def _finding(
+    frame: DataFrame, name: str, rule_name: str, held_in: str | None = None
+) -> list[Column]:
+    value, nothing = column(held_in or name), F.lit(None)
     numeric = isinstance(frame.schema[name].dataType, NumericType)
     return [
         F.lit(name).alias("column_name"),

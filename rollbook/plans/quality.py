@@ -42,7 +42,11 @@ def validate_dataset(spark: SparkSession, source: Source) -> DataFrame:
     tables = school.present(TABLES)
     if not tables:
         return literal_frame(spark, [], f"table_name string, {VIOLATION_SCHEMA}")
-    return school.per_table(tables, lambda each: violations(school.unchecked(each), each.contract))
+
+    def failures(table: Table) -> DataFrame:
+        return violations(school.unchecked(table), table.contract, school.cleaned_size(table))
+
+    return school.per_table(tables, failures)
 
 
 def validation_summary(spark: SparkSession, source: Source) -> DataFrame:

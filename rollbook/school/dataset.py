@@ -117,6 +117,10 @@ class SchoolData:
             return self._known_count(self._censuses[table].row_count)
         return self.raw(table).agg(F.count("*").alias("row_count"))
 
+    def cleaned_size(self, table: Table) -> int | None:
+        """The cleaned table's number of rows, if that was given to :meth:`using_cleaned`."""
+        return self._cleaned_sizes.get(table)
+
     def cleaned_count(self, table: Table) -> DataFrame:
         """One row with the cleaned table's ``row_count``, found without sorting out the repeats."""
         if table in self._cleaned_sizes:

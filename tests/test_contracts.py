@@ -1,5 +1,7 @@
 """Each rule of a data contract catches a planted violation."""
 
+import re
+
 import pytest
 
 from rollbook.operators.contracts import (
@@ -17,7 +19,7 @@ from rollbook.plans.quality import validate_dataset, validation_summary
 from rollbook.school.dataset import UncleanedTableError
 from rollbook.school.schema import POSITION
 from rollbook.school.tables import CLASSES
-from tests.support import assert_same_rows, raw_table, rows
+from tests.support import assert_same_rows, physical_plan, raw_table, rows
 
 SCHEMA = "id string, score double, level string, extra string"
 CONTRACT = [
@@ -87,6 +89,26 @@ def test_every_unique_column_is_checked(spark):
     )
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(1_000_000, 4), (10_000_000, 39)])
+def test_a_large_tables_keys_are_dealt_out_uncounted_by_its_size(spark, size, tasks):
+    frame = spark.range(size).selectExpr("string(id) AS id", "1D AS score", "'low' AS level")
+    plan = physical_plan(violations(frame, CONTRACT, size))
+    _, before_shuffle = re.split(rf"Exchange hashpartitioning\(_key#\d+, {tasks}\)", plan)
+    assert "Aggregate" not in before_shuffle
+
+
+@pytest.mark.parametrize("size", [None, 1_000_000])
+@pytest.mark.parametrize("unique", [True, False])
+def test_null_and_repeated_keys_are_found_however_they_are_dealt_out(spark, size, unique):
+    contract = [ColumnContract("id", "bigint", (NotNull(),), unique), CONTRACT[1]]
+    records = [(1, 101.0), (1, 101.0), (1, None), (None, 101.0), (None, None), (2, 5.0)]
+    frame = literal_frame(spark, records, "id bigint, score double")
+    expected = [("id", "not_null", None, None, 2), ("score", "range", None, 101.0, 3)]
+    repeats = [("id", "unique", None, 1.0, 3)] if unique else []
+    assert_same_rows(violations(frame, contract, size), expected + repeats)
+    assert rows(violations(frame.limit(0), contract, size)) == []
+
+
 def test_a_damaged_cleaned_table_is_caught(spark):
     cleaned = clean_classes(spark, {"aulas": raw_table(spark, CLASSES, [{"aula_id": "c"}])})
     summary = validation_summary(spark, {"aulas": cleaned.union(cleaned).drop("turma")})

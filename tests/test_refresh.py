@@ -1,6 +1,7 @@
 """From delivered CSV files to the published answers."""
 
 import csv
+import re
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -9,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from rollbook.operators import contracts
 from rollbook.operators.frames import literal_frame
 from rollbook.plans import curation, ingestion
 from rollbook.plans.catalog import REPORTS
@@ -296,6 +298,20 @@ def test_curation_shuffles_few_records_and_writes_plain_copies(spark, tmp_path,
     assert {part.suffix for part in tmp_path.glob("*.csv/part-*")} == {".csv"}
 
 
+def test_curation_compares_keys_in_tasks_of_a_fixed_size(spark, tmp_path, monkeypatch):
+    plans = {}
+
+    def write_and_note(frame, folder, name):
+        plans[name] = physical_plan(frame)
+        return write_table(frame, folder, name)
+
+    monkeypatch.setattr(curation, "write_table", write_and_note)
+    monkeypatch.setattr(contracts, "_KEYS_PER_TASK", 10)
+    records = [{"presenca_id": str(n % 45)} for n in range(60)]
+    curate_dataset(spark, raw_school(spark, {ATTENDANCE: records}), tmp_path, csv_copies=False)
+    assert re.findall(r"hashpartitioning\(_key#\d+, (\d+)\)", plans["failures"]) == ["5"]
+
+
 def test_exporting_twice_leaves_each_record_once(spark, odd_folder, tmp_path):
     first = rows(export_cleaned_csv(spark, odd_folder, tmp_path))
     assert_same_rows(export_cleaned_csv(spark, odd_folder, tmp_path), first)
