@@ -76,7 +76,8 @@ class AttendanceMonitor(ArrivalJob):
 
     def _movements(self, changes: DataFrame) -> DataFrame:
         added = changes.select(*self._GROUP, F.lit(1).alias("records"), "attended")
-        displaced = changes.where(F.isnotnull(DISPLACED)).select(f"{DISPLACED}.*")
+        # Parquet can skip rows by the statistics of a field, but not by those of a whole struct.
+        displaced = changes.where(F.isnotnull(f"{DISPLACED}.{POSITION}")).select(f"{DISPLACED}.*")
         taken_back = displaced.select(
             *self._GROUP, F.lit(-1).alias("records"), F.negative("attended").alias("attended")
         )

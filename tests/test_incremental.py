@@ -15,7 +15,15 @@ from rollbook.school.tables import ATTENDANCE, CLASSES, ENROLMENTS, RESULTS
 from rollbook.sources.keyed_table import BatchNumberError, KeyedTable
 from rollbook.streaming.curation import CuratedStream, ValidatedStream
 from rollbook.streaming.monitors import AttendanceMonitor, DailyScoreMonitor
-from tests.support import SQL, assert_matches_sql, assert_same_rows, raw_table, rows, sql_rows
+from tests.support import (
+    SQL,
+    assert_matches_sql,
+    assert_same_rows,
+    raw_table,
+    records_read,
+    rows,
+    sql_rows,
+)
 
 
 def stream_with_a_crash(new_job, source, arrivals):
@@ -148,6 +156,29 @@ def test_an_earlier_record_takes_back_a_count_even_across_a_stop(spark, tmp_path
     assert rows(job.read()) == [("b", None, None, 1, 0, 0.0)]
 
 
+def test_changes_that_displace_nothing_are_read_back_once(spark, tmp_path):
+    records = [{"presenca_id": str(n), "aluno_id": str(n % 5)} for n in range(2000)]
+    job = AttendanceMonitor(spark, tmp_path, {"aulas": raw_table(spark, CLASSES, [])})
+    read = records_read(spark, lambda: job.apply(raw_table(spark, ATTENDANCE, records), 0))
+    assert round(read / len(records)) == 1
+
+
+def test_several_counts_are_taken_back_at_once_also_under_null_ids(spark, tmp_path):
+    def batch(*records):
+        names = (POSITION, "presenca_id", "aluno_id", "aula_id", "status_presenca")
+        return raw_table(spark, ATTENDANCE, [dict(zip(names, r, strict=True)) for r in records])
+
+    classes = raw_table(spark, CLASSES, [{"aula_id": "c", "ano": "2024", "turma": "A"}])
+    job = AttendanceMonitor(spark, tmp_path, {"aulas": classes})
+    late = [(10 + n, key, None, None, "Presente") for n, key in enumerate([None, "p", "q", "r"])]
+    job.apply(batch(*late, (20, "s", None, None, None), (21, "p", "a", "c", "Presente")), 0)
+    job.apply(batch(), 1)
+    assert rows(job.read()) == [("", None, None, 5, 4, 0.8)]
+    early = [(n, key, "a", "c", "Ausente") for n, key in enumerate(["", "p", "q"])]
+    job.apply(batch(*early, (5, "s", "a", "c", "Atrasado")), 2)
+    assert_same_rows(job.read(), [("", None, None, 1, 1, 1.0), ("a", 2024, "A", 4, 1, 0.25)])
+
+
 def test_daily_scores_equal_counting_every_record(spark, odd_folder, tmp_path):
     subjects = {e["simulado_id"]: e["materia"] for e in sql_rows("clean_mock_exams", odd_folder)}
     results, days = defaultdict(dict), defaultdict(list)
